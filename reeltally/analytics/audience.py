@@ -71,45 +71,28 @@ def user_profiles(events: DataFrame) -> DataFrame:
         .groupBy("user_id")
         .agg(F.count_distinct("movie_id").alias("movies_played"))
     )
-    devices = (
-        events.where(filled("device"))
-        .groupBy("user_id", "device")
-        .count()
-        .groupBy("user_id")
-        .agg(F.min(F.struct(-F.col("count"), "device"))["device"].alias("main_device"))
-    )
-    profiles = _habits(events).join(movies, "user_id", "left").join(devices, "user_id", "left")
-    return profiles.fillna({"movies_played": 0}).select(
-        "user_id",
-        "event_count",
-        "movies_played",
-        "total_duration",
-        "avg_rating",
-        "first_seen",
-        "last_seen",
-        "active_days",
-        "longest_streak",
-        "main_device",
-        "last_country",
-    )
+    habits = _habits(events)
+    profiles = habits.join(movies, "user_id", "left").fillna({"movies_played": 0})
+    return profiles.select(*habits.columns[:2], "movies_played", *habits.columns[2:])
 
 
 def _habits(events: DataFrame) -> DataFrame:
-    """The parts of a profile that can be put together from the user's days."""
-    located = F.when(filled("country", "timestamp"), F.struct(-F.unix_micros("timestamp"), "country"))
-    days = events.groupBy("user_id", utc_day().alias("day")).agg(
+    """The parts of a profile that can be put together from a user's totals per day, country and device."""
+    parts = events.groupBy("user_id", utc_day().alias("day"), "country", "device").agg(
         F.count("*").alias("event_count"),
         total("duration_seconds", "total_duration"),
         *rating_weights(),
         F.min("timestamp").alias("first_seen"),
         F.max("timestamp").alias("last_seen"),
-        F.min(located).alias("latest"),
     )
     own_days = Window.partitionBy("user_id").orderBy("day")
-    continues = F.datediff("day", F.lag("day").over(own_days)).eqNullSafe(1)
+    continues = F.coalesce(F.datediff("day", F.lag("day").over(own_days)) <= 1, F.lit(False))
+    by_use = F.when(filled("device"), F.struct(-F.col("device_events"), "device"))
+    by_recency = F.when(filled("country", "day"), F.struct(-F.unix_micros("last_seen"), "country"))
     return (
-        days.withColumn("streak_start", F.when(~continues, F.col("day")))
+        parts.withColumn("streak_start", F.when(~continues, F.col("day")))
         .withColumn("streak", F.datediff("day", F.max("streak_start").over(own_days)) + 1)
+        .withColumn("device_events", F.sum("event_count").over(Window.partitionBy("user_id", "device")))
         .groupBy("user_id")
         .agg(
             total("event_count"),
@@ -117,9 +100,10 @@ def _habits(events: DataFrame) -> DataFrame:
             mean_rating(weighted=True),
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
-            F.count("day").alias("active_days"),
+            F.size(F.collect_set("day")).cast("long").alias("active_days"),
             F.coalesce(F.max("streak"), F.lit(0)).cast("long").alias("longest_streak"),
-            F.min("latest")["country"].alias("last_country"),
+            F.min(by_use)["device"].alias("main_device"),
+            F.min(by_recency)["country"].alias("last_country"),
         )
     )
 

@@ -82,8 +82,8 @@ def offset_gaps(messages: DataFrame, block_bits: int = OFFSET_BLOCK_BITS) -> Dat
     A topic has few partitions, so each is searched in blocks of ``2 ** block_bits`` offsets side by side.
     """
     order = ["message_offset", "broker_time"]
-    block = F.shiftright("message_offset", block_bits)
-    neighbours = with_previous(messages.select("partition_id", *order), ["partition_id"], order, block)
+    block = F.shiftright("message_offset", block_bits).alias("_slice")
+    neighbours = with_previous(messages.select("partition_id", *order, block), ["partition_id"], order)
     before, after = F.col("previous.message_offset"), F.col("message_offset")
     return neighbours.where(after - before > 1).select(
         "partition_id",

@@ -21,7 +21,7 @@ TARGET_FILE_BYTES = 256 * 1024 * 1024
 
 def metrics_table(spark: SparkSession, path: str) -> PartitionedTable:
     """The metrics table at ``path``. An empty country or device is stored as null."""
-    return PartitionedTable(spark, path, CELL, LAYOUT)
+    return PartitionedTable(spark, path, CELL, LAYOUT, required="total_views")
 
 
 def read_newest_day(table: PartitionedTable, with_file: bool = False) -> DataFrame:

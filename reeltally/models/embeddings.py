@@ -1,41 +1,51 @@
-"""A vector for each movie, such that movies played one after the other lie close together."""
+"""A vector for each movie, such that movies played one after the other lie close together.
+
+Every movie starts at a random point and moves, again and again, to the weighted mean of its neighbours. This
+is the random projection of Chen et al., "Fast and Accurate Network Embeddings via Very Sparse Random
+Projection" (2019). Each pass is one join and one sum, so no machine ever holds all the vectors.
+"""
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.analytics.affinity import play_steps
-from reeltally.operators.ranking import rank_all
-from reeltally.session import shuffle_width
+from reeltally.functions.predicates import filled
+from reeltally.operators.joins import join_on
 from reeltally.sources.workspace import materialize
 
 
-def movie_embeddings(events: DataFrame, dimensions: int = 32, passes: int = 6, alpha=10.0, reg=0.1) -> DataFrame:
-    """An ``embedding`` of length 1 for every played movie, so that dot products are cosine similarities.
+def movie_embeddings(events: DataFrame, dimensions: int = 32, passes: int = 4) -> DataFrame:
+    """An ``embedding`` of length 1 for every movie with a timed play, so dot products are cosine similarities."""
+    links = materialize(_neighbours(events))
+    start = F.array(*[F.xxhash64("movie_id", F.lit(axis)).cast("double") for axis in range(dimensions)])
+    pulls = F.array(*[F.sum(F.col("embedding")[axis] * F.col("pull")) for axis in range(dimensions)])
+
+    vectors = _unit_length(links.where(F.col("movie_id") == F.col("neighbour")), start)
+    for _ in range(passes):
+        neighbours = join_on(links, vectors.toDF("neighbour", "embedding"), ["neighbour"])
+        vectors = materialize(_unit_length(neighbours.groupBy("movie_id").agg(pulls.alias("sum")), F.col("sum")))
+    return vectors
+
+
+def _neighbours(events: DataFrame) -> DataFrame:
+    """The ``pull`` of each ``neighbour`` on a movie, the movie itself included.
 
-    The matrix of how many users played two movies back to back is factorised by implicit ALS, which keeps
-    both the matrix and the vectors distributed. Each user counts once per path, so no account can dominate.
+    It grows with the users who played the two back to back, each counted once per direction so that no account
+    dominates, and is damped for neighbours that follow everything.
     """
     paths = materialize(play_steps(events).distinct().groupBy("source", "target").count())
-    movies = rank_all(paths.select(F.col("target").alias("movie_id")).distinct(), ["movie_id"])
-    movies = materialize(movies.select("movie_id", F.col("place").cast("int").alias("id")))
-    if movies.isEmpty():
-        return movies.select("movie_id", F.array().cast("array<double>").alias("embedding"))
-
-    links = paths.join(movies.toDF("source", "user"), "source").join(movies.toDF("target", "item"), "target")
-    # Each movie is also its own neighbour, which draws neighbours together and gives lone movies a vector.
-    matrix = (
-        links.select("user", "item", "count")
-        .union(links.select("item", "user", "count"))
-        .union(paths.join(movies.toDF("target", "id"), "target").select("id", "id", "count"))
-        .groupBy("user", "item")
-        .agg(F.log1p(F.sum("count")).alias("rating"))
+    moves = paths.where(filled("source"))
+    links = (
+        moves.union(moves.select("target", "source", "count"))
+        .union(paths.select("target").distinct().select("target", "target", F.lit(1)))
+        .toDF("movie_id", "neighbour", "viewers")
     )
-    als = ALS(rank=dimensions, maxIter=passes, implicitPrefs=True, alpha=alpha, regParam=reg, seed=0)
-    factors = als.setNumBlocks(shuffle_width(events.sparkSession)).fit(matrix).itemFactors
-    return movies.join(factors, "id").select("movie_id", _unit(F.col("features")).alias("embedding"))
+    traffic = links.groupBy("neighbour").agg(F.sum("viewers").alias("traffic"))
+    pull = F.col("viewers") / F.sqrt("traffic")
+    return join_on(links, traffic, ["neighbour"]).select("movie_id", "neighbour", pull.alias("pull"))
 
 
-def _unit(vector: Column) -> Column:
-    squares = F.aggregate(vector, F.lit(0.0), lambda total, part: total + part * part)
-    return F.aggregate(vector, F.lit(0.0), lambda total, part: total + part * part, lambda total: F.transform(vector, lambda part: part / F.sqrt(total)))
+def _unit_length(movies: DataFrame, vector: Column) -> DataFrame:
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, part: total + part * part))
+    measured = movies.select("movie_id", vector.alias("vector")).withColumn("length", length)
+    return measured.select("movie_id", F.transform("vector", lambda part: part / F.col("length")).alias("embedding"))

@@ -68,7 +68,8 @@ def unusual_accounts(events: DataFrame, threshold: float = 5.0) -> DataFrame:
 
 def _flag(value: Column, known: tuple[str, ...]) -> Column:
     """One bit for each known value, and none for anything else."""
-    return F.coalesce(*[F.when(value == name, 1 << bit) for bit, name in enumerate(known)], F.lit(0))
+    bits = F.map_from_arrays(F.lit(list(known)), F.lit([1 << bit for bit in range(len(known))]))
+    return F.coalesce(F.try_element_at(bits, value), F.lit(0))
 
 
 def _excess(name: str, quartiles: list[float] | None, deviation: float | None) -> Column:

@@ -32,16 +32,17 @@ def closest_movies(
     """
     lengths = viewings.groupBy("user_id").agg(F.count("*").alias("length"))
     longest = lengths.where(F.col("length") >= giant_history).orderBy(F.desc("length"), "user_id")
-    giants = [row.user_id for row in longest.take(_MASK_BITS)]
+    giants = dict(longest.take(_MASK_BITS))
     movies = viewings.groupBy("movie_id").agg(
-        F.count("*").alias("audience"), F.bit_or(_giant_bit(giants)).alias("mask")
+        F.count("*").alias("audience"), F.bit_or(_giant_bit(list(giants))).alias("mask")
     )
     movies = materialize(movies.where(F.col("audience") >= MIN_SHARED_VIEWERS))
 
-    ordinary = join_on(viewings, lengths.where(~F.col("user_id").isin(giants)), ["user_id"])
+    ordinary = join_on(viewings, lengths.where(~F.col("user_id").isin(list(giants))), ["user_id"])
     meetings = _tile_meetings(ordinary, tile_side).withColumn("viewers", F.lit(1))
     if len(giants) >= MIN_SHARED_VIEWERS:
-        meetings = meetings.unionByName(_giant_candidates(movies, n).withColumn("viewers", F.lit(0)))
+        salts = min(max(giants.values()) // tile_side + 1, shuffle_width(viewings.sparkSession))
+        meetings = meetings.unionByName(_giant_candidates(movies, n, salts).withColumn("viewers", F.lit(0)))
     pairs = (
         meetings.groupBy(F.least("one", "two").alias("movie_id"), F.greatest("one", "two").alias("other"))
         .agg(F.sum("viewers").alias("viewers"))
@@ -103,29 +104,28 @@ def _tile_meetings(viewings: DataFrame, tile_side: int) -> DataFrame:
     )
 
 
-def _giant_candidates(movies: DataFrame, n: int) -> DataFrame:
+def _giant_candidates(movies: DataFrame, n: int, salts: int) -> DataFrame:
     """The pairs that could reach a top ``n`` although only giants watched both movies.
 
     Movies with equal masks share equally many giants with any other movie, so among them a smaller audience
     is always the better match. Only the ``n + 1`` smallest of each mask can win a place through giants alone.
     """
-    width = shuffle_width(movies.sparkSession)
     movies = movies.where(F.bit_count("mask") >= MIN_SHARED_VIEWERS)
     bits = F.filter(F.sequence(F.lit(0), F.lit(_MASK_BITS - 1)), lambda bit: F.getbit("mask", bit) == 1)
     seekers = movies.select(
         F.col("movie_id").alias("one"),
         "mask",
         F.explode(bits).alias("bit"),
-        F.pmod(F.hash("movie_id"), F.lit(width)).alias("salt"),
+        F.pmod(F.hash("movie_id"), F.lit(salts)).alias("salt"),
     )
     smallest = (
         top_per_group(movies, ["mask"], n + 1, ["audience", "movie_id"])
         .select(F.col("movie_id").alias("two"), F.col("mask").alias("mask2"), F.explode(bits).alias("bit"))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(width - 1))))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     )
     common = _common_giants()
     return (
-        seekers.repartition(width, "bit", "salt")
+        seekers.repartition(shuffle_width(movies.sparkSession), "bit", "salt")
         .join(smallest, ["bit", "salt"])
         .where(common.bitwiseAND(-common) == _bit(F.col("bit")))
         .where((F.bit_count(common) >= MIN_SHARED_VIEWERS) & (F.col("one") != F.col("two")))

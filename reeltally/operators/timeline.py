@@ -1,106 +1,147 @@
 """Running values and predecessors in time order within a key, without sorting a busy key in one task.
 
-An ordinary key takes a plain window. A busy key is first reduced to its distinct instants and cut into
-one-minute slices. Each slice is windowed on its own, opened by one carried row that stands for all earlier
-slices. Both ways give the same answer, so which keys count as busy affects speed only.
+A sample tells which keys are busy, and where to cut time so that their rows fall into equal slices. Each
+slice is windowed on its own, opened by one *carried* row that stands for all earlier slices. An instant that
+alone fills a slice, as a flood of copies does, is split further. The rows are shuffled once either way, and
+the result never depends on the sample; only the balance of the tasks does.
 """
 
+import math
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from reeltally.functions.clock import MINUTE, period_number
-from reeltally.operators.joins import join_on
+from reeltally.session import shuffle_width
 
 BUSY_ROWS_SETTING = "spark.reeltally.busyKeyRows"
 _DEFAULT_BUSY_ROWS = 25_000
-_SAMPLED_ROWS_PER_BUSY_KEY = 50
+_SAMPLED_ROWS_PER_BUSY_KEY = 100
 _MAX_BUSY_KEYS = 10_000
+_SLICES_PER_TASK = 8
+_MAX_SLICES = 20_000
+
+# Microseconds are clamped to this, which doubles hold exactly. A null time counts as the lowest.
+_TIME_LIMIT = 2**52
 
 Aggregate = Callable[[Column | str], Column]
 
 
 @dataclass(frozen=True)
 class Timelines:
-    """Rows grouped by ``keys`` and ordered by ``timestamp``. ``busy`` holds the hashes of the busy keys."""
+    """Rows grouped by ``keys`` and ordered by ``timestamp``.
+
+    ``busy`` holds the hashes of the busy keys and ``cuts`` the quantiles of their rows' times.
+    """
 
     keys: tuple[str, ...]
-    busy: tuple[int, ...]
+    busy: tuple[int, ...] = ()
+    cuts: tuple[int, ...] = ()
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "Timelines":
-        """Find the busiest keys of ``rows`` from a sample of the key columns."""
-        busy_rows = int(rows.sparkSession.conf.get(BUSY_ROWS_SETTING, str(_DEFAULT_BUSY_ROWS)))
+        """Find the busy keys of ``rows``, and the cuts for them, from a sample."""
+        spark = rows.sparkSession
+        busy_rows = int(spark.conf.get(BUSY_ROWS_SETTING, str(_DEFAULT_BUSY_ROWS)))
         fraction = min(1.0, _SAMPLED_ROWS_PER_BUSY_KEY / busy_rows)
-        counts = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).count()
-        busiest = counts.where(F.col("count") >= busy_rows * fraction).orderBy(F.desc("count"))
-        return cls(tuple(keys), tuple(row[0] for row in busiest.take(_MAX_BUSY_KEYS)))
+        sample = rows.sample(fraction, seed=0)
+        counts = sample.groupBy(F.xxhash64(*keys)).count().where(F.col("count") >= busy_rows * fraction)
+        busy = [row[0] for row in counts.orderBy(F.desc("count")).take(_MAX_BUSY_KEYS)]
+        if not busy:
+            return cls(tuple(keys))
+        slices = min(_SLICES_PER_TASK * shuffle_width(spark), _MAX_SLICES)
+        times = sample.where(_is_among(keys, busy)).select(_time().alias("time"))
+        cuts = times.approxQuantile("time", [part / slices for part in range(slices + 1)], 0.25 / slices)
+        return cls(tuple(keys), tuple(busy), tuple(map(int, cuts)))
 
     def running(self, rows: DataFrame, name: str, aggregate: Aggregate, value: Column) -> DataFrame:
         """Add ``name``: the sum, minimum or maximum of ``value`` over the key's rows up to this instant.
 
         Rows at the same instant all count and share the result. Null times come first.
         """
-        so_far = Window.partitionBy(*self.keys).orderBy("timestamp")
-
-        def sliced(busy: DataFrame) -> DataFrame:
-            instant = [*self.keys, "timestamp"]
-            instants = busy.groupBy(*instant).agg(aggregate(value).alias(name))
-            opened = _with_carried_rows(instants, self.keys, _minute(), name, aggregate)
-            order = Window.partitionBy(*self.keys, "_slice").orderBy(F.desc("_carried"), "timestamp")
-            results = opened.withColumn(name, aggregate(name).over(order)).where(~F.col("_carried"))
-            return join_on(busy, results.select(*instant, name), instant)
-
-        return self._route(rows, lambda calm: calm.withColumn(name, aggregate(value).over(so_far)), sliced)
+        if not self.busy:
+            so_far = Window.partitionBy(*self.keys).orderBy("timestamp")
+            return rows.withColumn(name, aggregate(value).over(so_far))
+
+        sliced = self._sliced(rows).withColumns({name: value, "_flood": self._is_flood()})
+        slices = sliced.where(self._is_busy()).groupBy(*self.keys, "_slice", "_flood")
+        # A flood stays spread as it was read. Each of its parts is handed the result for the whole instant.
+        flood, parts = F.col("_flood"), shuffle_width(rows.sparkSession)
+        to_its_end = aggregate(name).over(Window.partitionBy(*self.keys).orderBy("_slice"))
+        carried = (
+            slices.agg(aggregate(name).alias(name))
+            .withColumn(name, F.when(flood, to_its_end).otherwise(aggregate(name).over(_earlier(self.keys))))
+            .withColumn("_part", F.explode_outer(F.when(flood, F.sequence(F.lit(0), F.lit(parts - 1)))))
+        )
+        own = {name: F.when(~flood, F.col(name)), "_part": F.when(flood, F.spark_partition_id() % parts)}
+        so_far = Window.partitionBy(*self.keys, "_slice", "_part").orderBy("_own", "timestamp")
+        opened = _opened(sliced.withColumns(own), carried)
+        return opened.withColumn(name, aggregate(name).over(so_far)).where("_own").select(*rows.columns, name)
 
     def steps(self, rows: DataFrame, detail: str) -> DataFrame:
         """The distinct ``timestamp, detail`` pairs of each key, with the pair before as ``previous``."""
         order = ("timestamp", detail)
+        rows = rows.select(*self.keys, *order)
+        if self._floods():
+            rows = rows.where(~self._is_flood()).union(rows.where(self._is_flood()).distinct())
+        if self.busy:
+            paired = with_previous(self._sliced(rows), self.keys, order, self._is_busy()).drop("_slice")
+        else:
+            in_order = Window.partitionBy(*self.keys).orderBy(*order)
+            paired = rows.withColumn("previous", F.lag(F.struct(*order)).over(in_order))
+        # Other copies are neighbours once sorted, so they go without a shuffle of their own.
+        return paired.where(~F.struct(*order).eqNullSafe(F.col("previous")))
+
+    def _is_busy(self) -> Column:
+        return _is_among(self.keys, self.busy)
+
+    def _floods(self) -> list[int]:
+        """The instants that fill more than one quantile. A clamped time is not one instant."""
+        return [time for time, count in Counter(self.cuts).items() if count > 1 and abs(time) != _TIME_LIMIT]
+
+    def _is_flood(self) -> Column:
+        return self._is_busy() & _time().isin(self._floods())
+
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slice``, which rises with time for busy keys and is null for others. A flood is its own."""
+        edges = sorted({-math.inf, *self.cuts, *(time + 1 for time in self._floods()), math.inf})
+        slicer = Bucketizer(splits=edges, inputCol="_time", outputCol="_slice")
+        return slicer.transform(rows.withColumn("_time", F.when(self._is_busy(), _time()))).drop("_time")
+
+
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], is_sliced: Column | None = None
+) -> DataFrame:
+    """Add ``previous``, the ``order`` columns of the key's preceding row, sorting one ``_slice`` at a time.
 
-        def plain(calm: DataFrame) -> DataFrame:
-            previous = F.lag(F.struct(*order)).over(Window.partitionBy(*self.keys).orderBy(*order))
-            # Copies are neighbours once sorted, so they go without a shuffle of their own.
-            return calm.withColumn("previous", previous).where(~F.struct(*order).eqNullSafe(F.col("previous")))
-
-        def sliced(busy: DataFrame) -> DataFrame:
-            return with_previous(busy.distinct(), self.keys, order, _minute())
-
-        return self._route(rows.select(*self.keys, *order), plain, sliced)
+    ``_slice`` must never fall along ``order``. ``is_sliced`` may pick out the keys that have more than one.
+    """
+    marked = rows.withColumn("_row", F.struct(*order))
+    slices = (marked if is_sliced is None else marked.where(is_sliced)).groupBy(*keys, "_slice")
+    carried = slices.agg(F.max("_row").alias("_row")).withColumn("_row", F.max("_row").over(_earlier(keys)))
+    previous = F.lag("_row").over(Window.partitionBy(*keys, "_slice").orderBy("_own", *order))
+    return _opened(marked, carried).withColumn("previous", previous).where("_own").select(*rows.columns, "previous")
 
-    def _route(
-        self,
-        rows: DataFrame,
-        plain: Callable[[DataFrame], DataFrame],
-        sliced: Callable[[DataFrame], DataFrame],
-    ) -> DataFrame:
-        if not self.busy:
-            return plain(rows)
-        is_busy = F.xxhash64(*self.keys).isin(*self.busy)
-        return plain(rows.where(~is_busy)).unionByName(sliced(rows.where(is_busy)))
 
+def _is_among(keys: Sequence[str], hashes: Sequence[int]) -> Column:
+    """Whether the keys have one of these hashes. As text, a long list reaches the JVM in one call."""
+    return F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{value}L' for value in hashes)})")
 
-def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_of: Column) -> DataFrame:
-    """Add ``previous``, the ``order`` columns of the key's preceding row, sorting one slice at a time.
 
-    ``slice_of`` must never fall along ``order``.
-    """
-    opened = _with_carried_rows(rows.withColumn("_row", F.struct(*order)), keys, slice_of, "_row", F.max)
-    previous = F.lag("_row").over(Window.partitionBy(*keys, "_slice").orderBy(F.desc("_carried"), *order))
-    return opened.withColumn("previous", previous).where(~F.col("_carried")).select(*rows.columns, "previous")
+def _time() -> Column:
+    micros = F.unix_micros("timestamp")
+    clamped = F.greatest(F.least(micros, F.lit(_TIME_LIMIT)), F.lit(-_TIME_LIMIT))
+    return F.when(micros.isNull(), -_TIME_LIMIT - 1).otherwise(clamped)
 
 
-def _minute() -> Column:
-    return period_number("timestamp", MINUTE)
+def _earlier(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _with_carried_rows(
-    rows: DataFrame, keys: Sequence[str], slice_of: Column, name: str, aggregate: Aggregate
-) -> DataFrame:
-    """``rows`` plus, for each slice, one row whose column ``name`` aggregates all earlier slices."""
-    rows = rows.withColumns({"_slice": slice_of, "_carried": F.lit(False)})
-    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    slices = rows.groupBy(*keys, "_slice").agg(aggregate(name).alias(name))
-    carried = slices.withColumns({name: aggregate(name).over(earlier), "_carried": F.lit(True)})
-    return rows.unionByName(carried, allowMissingColumns=True)
+def _opened(rows: DataFrame, carried: DataFrame) -> DataFrame:
+    """Both kinds of row together. Ordering by ``_own`` puts the carried row first in its slice."""
+    own = rows.withColumn("_own", F.lit(True))
+    return own.unionByName(carried.withColumn("_own", F.lit(False)), allowMissingColumns=True)

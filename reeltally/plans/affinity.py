@@ -51,7 +51,7 @@ def movie_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 FREQUENT_MOVIE_SETS_SQL = f"""
     WITH {_SEEN},
     common AS (
-        SELECT *, (SELECT count(DISTINCT user_id) FROM seen) AS users, audience / users AS own FROM seen
+        SELECT *, audience / users AS own FROM (SELECT *, count(DISTINCT user_id) OVER () AS users FROM seen)
         WHERE audience >= 5 AND audience * 200 >= users
     ),
     sets AS (

@@ -26,13 +26,15 @@ class PartitionedTable:
 
     A *slice* is one value, as text, of the first partition column, which is a day or a bucket number. Jobs
     list and read only the slices that they touch. Partitions are replaced by Spark's dynamic partition
-    overwrite; one that ends up without rows holds a single blank row instead, which reading leaves out.
+    overwrite, which cannot write an empty one. A table whose partitions may lose all their rows therefore names
+    a ``required`` column: an emptied partition holds one blank row, null there, which reading leaves out.
     """
 
     spark: SparkSession
     path: str
     schema: T.StructType
     partition_by: tuple[str, ...]
+    required: str | None = None
 
     def slices(self) -> list[str | None]:
         """The slices that have a folder."""
@@ -50,8 +52,8 @@ class PartitionedTable:
         """
         extra = record(_metadata=record(file_path=TEXT))
         rows = self._scan("parquet", self.schema, slices, extra)
-        content = [F.col(name).isNotNull() for name in self.schema.names if name not in self.partition_by]
-        rows = rows.where(F.greatest(F.lit(False), *content))
+        if self.required:
+            rows = rows.where(F.col(self.required).isNotNull())
         return rows.select(*self.schema.names, *(["_metadata.file_path"] if with_file else []))
 
     def data_files(self, slices: Iterable[str | None] | None = None) -> DataFrame:

@@ -4,20 +4,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reeltally.functions.clock import utc_day
+from reeltally.functions.clock import DAY, shifted, utc_day
 from reeltally.functions.measures import cell_measures
 from reeltally.lake.metrics import LAYOUT, metrics_table
 from reeltally.schema import CELL, CELL_KEY
 from reeltally.streaming.runner import Run, start_appending, start_updating, timed_events, with_lateness
 
+# Spark's first watermark is 1970, which would drop older events even from the very first batch. Its clock
+# is therefore set 2,000 years ahead, a whole number of calendar cycles.
+_DAYS_AHEAD = 730_485
+
 
 def stream_daily_metrics(events: DataFrame, lateness: str | None = None) -> DataFrame:
     """The daily rollup as a streaming aggregate. Its days are windows, so that a watermark can close them."""
     return (
-        with_lateness(events, lateness)
+        with_lateness(events.withColumn("timestamp", shifted("timestamp", _DAYS_AHEAD * DAY)), lateness)
         .groupBy(F.window("timestamp", "1 day"), "movie_id", "country", "device")
         .agg(*cell_measures())
-        .withColumn("event_date", utc_day("window.start"))
+        .withColumn("event_date", F.date_sub(utc_day("window.start"), _DAYS_AHEAD))
         .select(CELL.names)
     )
 

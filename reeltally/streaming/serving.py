@@ -138,7 +138,7 @@ def start_trending(
 
 def continue_watching_table(spark: SparkSession, path: str) -> PartitionedTable:
     """The movies that each user left without a stop, partitioned by a hash of the user."""
-    return PartitionedTable(spark, path, _UNFINISHED, ("user_bucket",))
+    return PartitionedTable(spark, path, _UNFINISHED, ("user_bucket",), required="user_id")
 
 
 def start_continue_watching(messages: DataFrame, path: str, run: Run) -> StreamingQuery:

@@ -35,7 +35,7 @@ _SPAN = ("user_id", "started_at", "ended_at")
 
 def visits_table(spark: SparkSession, path: str) -> PartitionedTable:
     """One row per visit, partitioned by the day it ended."""
-    return PartitionedTable(spark, path, _VISIT, ("end_date",))
+    return PartitionedTable(spark, path, _VISIT, ("end_date",), required="user_id")
 
 
 def start_visits(events: DataFrame, path: str, run: Run, idle_minutes: int = 90) -> StreamingQuery:

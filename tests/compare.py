@@ -1,6 +1,8 @@
 """Comparing a Spark result with DuckDB's, as multisets of rows."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -57,3 +59,9 @@ def assert_same_frames(actual: DataFrame, expected: DataFrame) -> None:
 
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_tables(actual.toArrow(), pa.table(connect(data_dir).sql(sql)))
+
+
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as shown:
+        result.explain()
+    return shown.getvalue()
