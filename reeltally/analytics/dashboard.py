@@ -97,18 +97,18 @@ def top_movies(cells: DataFrame, n: int = TOP_SIZE) -> DataFrame:
     return top(movies, n, [F.desc("total_views"), "movie_id"])
 
 
-def rating_bin(bins: int = RATING_BINS) -> Column:
-    """Which of ``bins`` equal parts of the rating scale a cell is in: 0 below it, the last above it."""
-    low, high = RATING_RANGE
+def rating_bin(bins: int = RATING_BINS, scale: tuple[int, int] = RATING_RANGE) -> Column:
+    """Which of ``bins`` equal parts of the ``scale`` a cell is in: 0 below it, the last above it."""
+    low, high = scale
     # Exact fractions keep a rating that lies on an edge, such as 3.4, in the bin that starts there.
     starts = [float(low + Fraction(high - low, bins) * number) for number in range(bins)]
     return sum((cell_rating() >= start).cast("int") for start in starts)
 
 
-def rating_histogram(cells: DataFrame, bins: int = RATING_BINS) -> DataFrame:
+def rating_histogram(cells: DataFrame, bins: int = RATING_BINS, scale: tuple[int, int] = RATING_RANGE) -> DataFrame:
     """How many rated cells fall in each bin."""
     rated = cells.where(filled("avg_rating") & ~F.isnan("avg_rating"))
-    return rated.groupBy(rating_bin(bins).alias("rating_bin")).agg(F.count("*").alias("cells"))
+    return rated.groupBy(rating_bin(bins, scale).alias("rating_bin")).agg(F.count("*").alias("cells"))
 
 
 def watchlist_vs_rating(cells: DataFrame) -> DataFrame:
@@ -124,6 +124,7 @@ def country_engagement(cells: DataFrame, weighted: bool = False) -> DataFrame:
 
 def panels(cells: DataFrame) -> DataFrame:
     """One day's summary panels as one table: the total, each country, device and rating bin, and the top ten."""
+    cells = cells.withColumn("avg_rating", cell_rating())
     labels = {
         "total": F.lit(ALL),
         "country": F.col("country"),

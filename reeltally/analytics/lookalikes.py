@@ -5,7 +5,7 @@ similar. So users are filed under *signatures*, small subsets of their history,
 shortest histories under each. The work grows in line with the viewings, however popular a movie is.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.analytics.affinity import viewings
@@ -25,13 +25,15 @@ def similar_viewers(events: DataFrame, n: int = 5, pair_reach: int = 2) -> DataF
     seen = viewings(events)
     lengths = seen.groupBy("user_id").agg(F.count("*").alias("length"))
     audiences = seen.groupBy("movie_id").agg(F.count("*").alias("audience")).where(F.col("audience") > 1)
-    shareable = materialize(join_on(join_on(seen, audiences, ["movie_id"]), lengths, ["user_id"]))
+    shareable = join_on(join_on(seen, audiences, ["movie_id"]), lengths, ["user_id"])
+    shareable = materialize(shareable.withColumn("signatures", _signatures(pair_reach)))
 
     # Shared movies are counted by looking each movie of the shorter history up in the longer one.
-    pairs = _candidates(shareable, n, pair_reach)
+    pairs = _candidates(shareable, n)
+    lookup = shareable.select(F.col("user_id").alias("longer"), "movie_id").hint("shuffle_hash")
     shared = (
         join_on(pairs, shareable.select(F.col("user_id").alias("shorter"), "movie_id"), ["shorter"])
-        .join(shareable.select(F.col("user_id").alias("longer"), "movie_id"), ["longer", "movie_id"], "semi")
+        .join(lookup, ["longer", "movie_id"], "semi")
         .groupBy(pairs.columns)
         .count()
     )
@@ -45,19 +47,20 @@ def similar_viewers(events: DataFrame, n: int = 5, pair_reach: int = 2) -> DataF
     return best.select("user_id", "other_user_id", "place", "similarity")
 
 
-def _candidates(seen: DataFrame, n: int, pair_reach: int) -> DataFrame:
-    """Distinct pairs of users worth comparing, as the ``shorter`` and the ``longer`` history.
+def _signatures(pair_reach: int) -> Column:
+    """A viewing's signatures: its movie alone, and paired with each of the user's next few by popularity.
 
-    A user's signatures are each of their movies, and each movie paired with the next few in order of
-    popularity: one hit says little about a user, but two do.
+    Sharing one hit says little about two users, but sharing two does. A very long history is sorted in parts.
     """
     part = F.pmod(F.xxhash64("movie_id"), F.ceil(F.col("length") / _HISTORY_PART))
     by_popularity = Window.partitionBy("user_id", part).orderBy("audience", "movie_id")
-    signatures = [F.xxhash64("movie_id")] + [
-        F.xxhash64("movie_id", F.lead("movie_id", ahead).over(by_popularity)) for ahead in range(1, pair_reach + 1)
-    ]
-    filed = seen.select("user_id", "length", F.array_distinct(F.array(*signatures)).alias("signatures"))
-    filed = filed.select(F.struct("length", "user_id").alias("user"), F.explode("signatures").alias("signature"))
+    partners = [F.lead("movie_id", ahead).over(by_popularity) for ahead in range(1, pair_reach + 1)]
+    return F.array_distinct(F.array(F.xxhash64("movie_id"), *[F.xxhash64("movie_id", other) for other in partners]))
+
+
+def _candidates(seen: DataFrame, n: int) -> DataFrame:
+    """Distinct pairs of users worth comparing, as the ``shorter`` and the ``longer`` history."""
+    filed = seen.select(F.struct("length", "user_id").alias("user"), F.explode("signatures").alias("signature"))
     shortest = top_per_group(filed, ["signature"], n + 1, ["user.length", F.xxhash64("user", "signature")])
     shorter, longer = F.least("user", "other"), F.greatest("user", "other")
     return (

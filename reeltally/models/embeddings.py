@@ -5,12 +5,12 @@ is the random projection of Chen et al., "Fast and Accurate Network Embeddings v
 Projection" (2019). Each pass is one join and one sum, so no machine ever holds all the vectors.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.analytics.affinity import play_steps
 from reeltally.functions.predicates import filled
-from reeltally.operators.joins import join_on
+from reeltally.operators.joins import join_on, repeated_join
 from reeltally.sources.workspace import materialize
 
 
@@ -20,10 +20,11 @@ def movie_embeddings(events: DataFrame, dimensions: int = 32, passes: int = 4) -
     start = F.array(*[F.xxhash64("movie_id", F.lit(axis)).cast("double") for axis in range(dimensions)])
     pulls = F.array(*[F.sum(F.col("embedding")[axis] * F.col("pull")) for axis in range(dimensions)])
 
-    vectors = _unit_length(links.where(F.col("movie_id") == F.col("neighbour")), start)
-    for _ in range(passes):
-        neighbours = join_on(links, vectors.toDF("neighbour", "embedding"), ["neighbour"])
-        vectors = materialize(_unit_length(neighbours.groupBy("movie_id").agg(pulls.alias("sum")), F.col("sum")))
+    vectors = _unit_length(links.where(F.col("movie_id") == F.col("neighbour")).withColumn("vector", start))
+    with repeated_join(links, "neighbour") as with_links:
+        for _ in range(passes):
+            moved = with_links(vectors.toDF("neighbour", "embedding")).groupBy("movie_id").agg(pulls.alias("vector"))
+            vectors = materialize(_unit_length(moved))
     return vectors
 
 
@@ -45,7 +46,7 @@ def _neighbours(events: DataFrame) -> DataFrame:
     return join_on(links, traffic, ["neighbour"]).select("movie_id", "neighbour", pull.alias("pull"))
 
 
-def _unit_length(movies: DataFrame, vector: Column) -> DataFrame:
+def _unit_length(movies: DataFrame) -> DataFrame:
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, part: total + part * part))
-    measured = movies.select("movie_id", vector.alias("vector")).withColumn("length", length)
+    measured = movies.withColumn("length", length)
     return measured.select("movie_id", F.transform("vector", lambda part: part / F.col("length")).alias("embedding"))

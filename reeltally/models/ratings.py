@@ -7,16 +7,16 @@ Each offset is shrunk towards 0 as if it had a few more ratings that were exactl
 import datetime as dt
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.analytics.ratings import latest_ratings
 from reeltally.functions.clock import midnight
-from reeltally.operators.joins import join_on
+from reeltally.operators.joins import join_on, repeated_join
 from reeltally.schema import RATING_RANGE, VIEWING_KEY
 from reeltally.sources.workspace import materialize
 
-_PASSES_PER_CHECKPOINT = 2
+_PASSES_PER_CHECKPOINT = 3
 
 
 class Offsets(NamedTuple):
@@ -31,18 +31,18 @@ def fit_offsets(ratings: DataFrame, passes: int, shrinkage: float) -> Offsets:
     """Fit by alternating: in each pass, all movies given the users, then all users given the movies."""
     mean = ratings.agg(F.avg("rating")).first()[0] or sum(RATING_RANGE) / 2
 
-    def refit(rows: DataFrame, key: str, known: str, name: str) -> DataFrame:
-        unexplained = F.col("rating") - mean - F.col(known)
-        return rows.groupBy(key).agg((F.sum(unexplained) / (F.count("*") + shrinkage)).alias(name))
-
-    with_users = ratings.withColumn("user_offset", F.lit(0.0))
-    for number in range(1, passes + 1):
-        movies = refit(with_users, "movie_id", "user_offset", "movie_offset")
-        if number % _PASSES_PER_CHECKPOINT == 0:
-            movies = materialize(movies)
-        users = refit(join_on(ratings, movies, ["movie_id"]), "user_id", "movie_offset", "user_offset")
-        with_users = join_on(ratings, users, ["user_id"])
-    return Offsets(mean, movies, users)
+    def offset(known: Column, name: str) -> Column:
+        return (F.sum(F.col("rating") - mean - known) / (F.count("*") + shrinkage)).alias(name)
+
+    of_user, of_movie = offset(F.col("movie_offset"), "user_offset"), offset(F.col("user_offset"), "movie_offset")
+    movies = ratings.groupBy("movie_id").agg(offset(F.lit(0), "movie_offset"))
+    with repeated_join(ratings, "movie_id") as with_movies, repeated_join(ratings, "user_id") as with_users:
+        for number in range(2, passes + 1):
+            users = with_movies(movies).groupBy("user_id").agg(of_user)
+            movies = with_users(users).groupBy("movie_id").agg(of_movie)
+            if number % _PASSES_PER_CHECKPOINT == 1 or number == passes:
+                movies = materialize(movies)
+    return Offsets(mean, movies, join_on(ratings, movies, ["movie_id"]).groupBy("user_id").agg(of_user))
 
 
 def debiased_movie_ratings(ratings: DataFrame, passes: int = 10, shrinkage: float = 5) -> DataFrame:

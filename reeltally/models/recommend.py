@@ -27,24 +27,27 @@ def recommend_movies(events: DataFrame, n: int = 10, successors: int = 20, taste
     users = materialize(seen.groupBy("user_id").agg(F.count("*").alias("length")))
     chart = seen.groupBy("movie_id").agg((F.count("*") / max(users.count(), 1)).alias("popularity"))
     chart = materialize(rank_all(chart, [F.desc("popularity"), "movie_id"]))
-
-    by_taste = join_on(seen.toDF("user_id", "source"), _likely_successors(steps, successors), ["source"])
-    by_taste = by_taste.select("user_id", F.col("target").alias("movie_id"), "chance")
-    deep_enough = F.explode(F.sequence(F.lit(1), F.col("length") + n)).alias("place")
-    by_chart = users.select("user_id", deep_enough).join(chart, "place").select(*VIEWING_KEY, F.lit(0.0))
-    candidates = by_taste.union(by_chart).groupBy(*VIEWING_KEY).agg(F.sum("chance").alias("chance"))
-    candidates = candidates.join(seen, list(VIEWING_KEY), "anti")
-
-    score = F.col("popularity") + taste_weight * F.col("chance") / F.col("length")
-    scored = join_on(candidates.join(chart, "movie_id"), users, ["user_id"]).select(*VIEWING_KEY, score.alias("score"))
+    model = _likely_successors(steps, successors).join(chart.drop("place"), "movie_id")
+
+    histories = join_on(seen, users, ["user_id"]).withColumnRenamed("movie_id", "source")
+    by_taste = join_on(histories, model, ["source"]).withColumn("taste", F.col("chance") / F.col("length"))
+    by_chart = users.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("length") + n))).join(chart, "place")
+    score = F.max("popularity") + taste_weight * F.coalesce(F.sum("taste"), F.lit(0))
+    scored = (
+        by_taste.unionByName(by_chart, allowMissingColumns=True)
+        .unionByName(seen.withColumn("played", F.lit(True)), allowMissingColumns=True)
+        .groupBy(*VIEWING_KEY)
+        .agg(score.alias("score"), F.count("played").alias("played"))
+        .where(F.col("played") == 0)
+    )
     best = top_per_group(scored, ["user_id"], n, [F.desc("score"), "movie_id"])
     return best.select("user_id", "place", "movie_id", "score")
 
 
 def _likely_successors(steps: DataFrame, count: int) -> DataFrame:
-    """The ``chance`` that a viewer goes on from ``source`` to ``target``; each user has one vote per path."""
+    """The ``chance`` that a viewer goes on from ``source`` to ``movie_id``; each user has one vote per path."""
     paths = steps.where(filled("source"))
     leaving = paths.groupBy("source").agg(F.count("*").alias("leaving"))
     likeliest = top_per_group(paths.groupBy("source", "target").count(), ["source"], count, [F.desc("count"), "target"])
     chance = F.col("count") / (F.col("leaving") + _SHRINKAGE)
-    return likeliest.join(leaving, "source").select("source", "target", chance.alias("chance"))
+    return likeliest.join(leaving, "source").select("source", "target", chance).toDF("source", "movie_id", "chance")

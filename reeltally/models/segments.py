@@ -43,8 +43,9 @@ def viewer_segments(events: DataFrame, segments: int = 5) -> DataFrame:
 
 def _fit(points: DataFrame, segments: int) -> KMeansModel:
     """K-means, started afresh in the rare case that a segment ends up empty."""
+    k_means = KMeans(k=segments, maxIter=50, tol=0.01, predictionCol="segment")
     for seed in range(_STARTS):
-        model = KMeans(k=segments, seed=seed, initSteps=2 + seed, maxIter=50, tol=0.01, predictionCol="segment").fit(points)
+        model = k_means.setSeed(seed).setInitSteps(2 + seed).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == segments:
             break
     return model

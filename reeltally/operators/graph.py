@@ -1,52 +1,58 @@
 """Iterative algorithms on tables of links."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.operators.joins import join_on
+from reeltally.operators.joins import join_on, repeated_join
 from reeltally.sources.workspace import materialize
 
 _STEPS_PER_CHECKPOINT = 5
+_POOL = "pool"
 
 
 def page_rank(nodes: DataFrame, links: DataFrame, steps: int, damping: float) -> DataFrame:
     """Each ``node`` with its ``in_weight``, ``out_weight`` and ``score`` after exactly ``steps`` updates.
 
     ``links`` has one ``source, target, weight`` row per linked pair. Nodes without outgoing links share their
-    score among all nodes. Their total is tracked as the score of one extra node, the null *pool*, which makes
-    every update one join and one sum with nothing to collect in between.
+    score among all nodes. Their total is tracked as the score of one extra node, the *pool*, which makes every
+    update one join and one sum with nothing to collect in between.
     """
     outgoing = links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("out_weight"))
     incoming = links.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("in_weight"))
     nodes = materialize(nodes.join(incoming, "node", "left").join(outgoing, "node", "left").fillna(0))
     size, dead_ends = nodes.agg(F.count("*"), F.count_if(F.col("out_weight") == 0)).first()
-    even_share = F.when(F.col("node").isNull(), dead_ends).otherwise(1) / max(size, 1)
+    even_share = F.when(F.col("id") == _POOL, dead_ends).otherwise(1) / max(size, 1)
 
-    pool = nodes.sparkSession.range(1).select(F.lit(None).alias("node"))
-    scores = nodes.select("node").union(pool).withColumn("score", even_share)
-    from_pool = scores.select(F.lit(None).alias("node"), F.col("node").alias("target"), "score")
-    flows = materialize(_flows(nodes, links).union(from_pool))
+    pool = nodes.sparkSession.range(1).select(F.lit(_POOL))
+    scores = nodes.select(_id("node").alias("id")).union(pool).withColumn("score", even_share)
+    flows = materialize(_flows(nodes, links).union(scores.select(F.lit(_POOL), "id", "score")))
+    passed = [F.col("receiver").alias("id"), (F.col("score") * F.col("share")).alias("passed")]
+    updated = ((1 - damping) * even_share + damping * F.sum("passed")).alias("score")
 
-    for step in range(1, steps + 1):
-        passed = join_on(flows, scores, ["node"]).groupBy(F.col("target").alias("node"))
-        scores = passed.agg(F.sum(F.col("score") * F.col("share")).alias("score"))
-        scores = scores.withColumn("score", (1 - damping) * even_share + damping * F.col("score"))
-        if step % _STEPS_PER_CHECKPOINT == 0:
-            scores = materialize(scores)
-    return nodes.join(scores, "node")
+    with repeated_join(flows, "id") as with_flows:
+        for step in range(1, steps + 1):
+            scores = with_flows(scores).select(passed).groupBy("id").agg(updated)
+            if step % _STEPS_PER_CHECKPOINT == 0 or step == steps:
+                scores = materialize(scores)
+    return nodes.join(scores, _id("node") == F.col("id")).drop("id")
+
+
+def _id(node: str) -> Column:
+    """A node's name with a mark before it, so that it differs from the pool's."""
+    return F.concat(F.lit("+"), node)
 
 
 def _flows(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """The ``share`` of its score that each ``node`` passes to a ``target``; dead ends also feed the pool."""
+    """The ``share`` of its score that each ``id`` passes to a ``receiver``. The pool gets what dead ends get."""
     sources = nodes.select(F.col("node").alias("source"), "out_weight")
     targets = nodes.select(F.col("node").alias("target"), (F.col("out_weight") == 0).alias("dead_end"))
-    receivers = F.when(F.col("dead_end"), F.array("target", F.lit(None))).otherwise(F.array("target"))
+    receivers = F.array_compact(F.array(_id("target"), F.when(F.col("dead_end"), _POOL)))
     return (
         links.join(sources, "source")
         .join(targets, "target")
         .select(
-            F.col("source").alias("node"),
-            F.explode(receivers).alias("target"),
+            _id("source").alias("id"),
+            F.explode(receivers).alias("receiver"),
             (F.col("weight") / F.col("out_weight")).alias("share"),
         )
     )

@@ -1,10 +1,15 @@
-"""Joins in which a null key matches a null key."""
+"""Joins that match null keys, or that are repeated, and hold up under a hot key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.operators.skew import busy_keys, is_among
+from reeltally.session import overridden, shuffle_width
+from reeltally.sources.workspace import cached
+
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on equally named ``keys``, with null equal to null.
@@ -16,3 +21,33 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     aliases = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+
+
+@contextmanager
+def repeated_join(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function that joins ``rows`` to a table with one row per ``key``, for use in every pass of a loop.
+
+    ``rows`` are shuffled once and cached, so each pass moves only the small table. The rows of a busy key are
+    spread over all tasks, and its one row in the small table is copied to each. Materialize the loop's result
+    before leaving the block.
+    """
+    width, busy = shuffle_width(rows.sparkSession), busy_keys(rows, [key])
+    on = [key, "_shard"] if busy else [key]
+    if busy:
+        shards = F.when(is_among([key], busy), width).otherwise(1)
+        rows = rows.withColumn("_shard", F.pmod(F.hash(*rows.columns), shards))
+
+    # Every pass has the same balanced plan, so it needs no replanning and can reuse its compiled code.
+    fixed_plan = {
+        "spark.sql.shuffle.partitions": str(width),
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.codegen.useIdInClassName": "false",
+    }
+    with overridden(rows.sparkSession, fixed_plan), cached(rows.repartition(width, *on)) as placed:
+
+        def join(values: DataFrame) -> DataFrame:
+            if busy:
+                values = values.withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+            return placed.join(values.hint("shuffle_hash"), on).drop("_shard")
+
+        yield join

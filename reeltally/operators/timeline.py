@@ -15,12 +15,9 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from reeltally.operators.skew import busy_keys, is_among, probe
 from reeltally.session import shuffle_width
 
-BUSY_ROWS_SETTING = "spark.reeltally.busyKeyRows"
-_DEFAULT_BUSY_ROWS = 25_000
-_SAMPLED_ROWS_PER_BUSY_KEY = 100
-_MAX_BUSY_KEYS = 10_000
 _SLICES_PER_TASK = 8
 _MAX_SLICES = 20_000
 
@@ -44,18 +41,13 @@ class Timelines:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "Timelines":
         """Find the busy keys of ``rows``, and the cuts for them, from a sample."""
-        spark = rows.sparkSession
-        busy_rows = int(spark.conf.get(BUSY_ROWS_SETTING, str(_DEFAULT_BUSY_ROWS)))
-        fraction = min(1.0, _SAMPLED_ROWS_PER_BUSY_KEY / busy_rows)
-        sample = rows.sample(fraction, seed=0)
-        counts = sample.groupBy(F.xxhash64(*keys)).count().where(F.col("count") >= busy_rows * fraction)
-        busy = [row[0] for row in counts.orderBy(F.desc("count")).take(_MAX_BUSY_KEYS)]
+        busy = busy_keys(rows, keys)
         if not busy:
             return cls(tuple(keys))
-        slices = min(_SLICES_PER_TASK * shuffle_width(spark), _MAX_SLICES)
-        times = sample.where(_is_among(keys, busy)).select(_time().alias("time"))
+        slices = min(_SLICES_PER_TASK * shuffle_width(rows.sparkSession), _MAX_SLICES)
+        times = probe(rows).where(is_among(keys, busy)).select(_time().alias("time"))
         cuts = times.approxQuantile("time", [part / slices for part in range(slices + 1)], 0.25 / slices)
-        return cls(tuple(keys), tuple(busy), tuple(map(int, cuts)))
+        return cls(tuple(keys), busy, tuple(map(int, cuts)))
 
     def running(self, rows: DataFrame, name: str, aggregate: Aggregate, value: Column) -> DataFrame:
         """Add ``name``: the sum, minimum or maximum of ``value`` over the key's rows up to this instant.
@@ -96,7 +88,7 @@ class Timelines:
         return paired.where(~F.struct(*order).eqNullSafe(F.col("previous")))
 
     def _is_busy(self) -> Column:
-        return _is_among(self.keys, self.busy)
+        return is_among(self.keys, self.busy)
 
     def _floods(self) -> list[int]:
         """The instants that fill more than one quantile. A clamped time is not one instant."""
@@ -126,11 +118,6 @@ def with_previous(
     return _opened(marked, carried).withColumn("previous", previous).where("_own").select(*rows.columns, "previous")
 
 
-def _is_among(keys: Sequence[str], hashes: Sequence[int]) -> Column:
-    """Whether the keys have one of these hashes. As text, a long list reaches the JVM in one call."""
-    return F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{value}L' for value in hashes)})")
-
-
 def _time() -> Column:
     micros = F.unix_micros("timestamp")
     clamped = F.greatest(F.least(micros, F.lit(_TIME_LIMIT)), F.lit(-_TIME_LIMIT))

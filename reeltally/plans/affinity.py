@@ -79,7 +79,9 @@ MOVIE_FLOW_RANK_SQL = f"""
         SELECT lag(movie_id) OVER (PARTITION BY user_id ORDER BY timestamp, movie_id) AS source, movie_id
         FROM (SELECT DISTINCT user_id, timestamp, movie_id FROM {KNOWN_EVENTS} WHERE action = 'play')
     ),
-    links AS MATERIALIZED (SELECT source, movie_id, count(*) AS weight FROM plays WHERE source <> movie_id GROUP BY ALL),
+    links AS MATERIALIZED (
+        SELECT source, movie_id, count(*) AS weight FROM plays WHERE source <> movie_id GROUP BY ALL
+    ),
     scores AS (
         SELECT movie_id, (SELECT coalesce(sum(weight), 0) FROM links l WHERE l.movie_id = m.movie_id) AS in_weight,
             (SELECT coalesce(sum(weight), 0) FROM links l WHERE l.source = m.movie_id) AS out_weight,

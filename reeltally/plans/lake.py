@@ -36,7 +36,10 @@ def _stored_metrics_table(spark: SparkSession, data_dir: str) -> PartitionedTabl
 
 
 DASHBOARD_REPORT_SQL = f"""
-    WITH newest AS (FROM {_LAID_OUT} QUALIFY event_date = max(event_date) OVER ()),
+    WITH newest AS (
+        SELECT * REPLACE (if(isnan(avg_rating), NULL, avg_rating) AS avg_rating) FROM {_LAID_OUT}
+        QUALIFY event_date = max(event_date) OVER ()
+    ),
     labelled AS (
         SELECT 'total' AS panel, 'All' AS label, * FROM newest
         UNION ALL SELECT 'country', country, * FROM newest
@@ -125,6 +128,11 @@ def list_metric_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.list_partitions(_stored_metrics_table(spark, data_dir))
 
 
+def last_file_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay the stored metrics out as the partitioned table, and return the cells of its newest day's last file."""
+    return metrics.read_last_file(_stored_metrics_table(spark, data_dir))
+
+
 INGEST_AND_QUARANTINE_SQL = f"""
     SELECT partition_id, message_offset, reason IS NULL AS accepted, reason, timestamp::DATE AS event_date
     FROM (

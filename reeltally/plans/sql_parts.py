@@ -38,7 +38,8 @@ KNOWN_EVENTS = """(
     SELECT * FROM user_events WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND timestamp IS NOT NULL
 )"""
 
-SESSION_NUMBER = "count(*) FILTER (action = 'play') OVER (PARTITION BY user_id, movie_id ORDER BY timestamp NULLS FIRST)"
+SESSION_NUMBER = """count(*) FILTER (action = 'play')
+    OVER (PARTITION BY user_id, movie_id ORDER BY timestamp NULLS FIRST)"""
 
 MEAN_RATING = "avg(avg_rating) FILTER (NOT isnan(avg_rating))"
 

@@ -34,10 +34,12 @@ def shuffle_width(spark: SparkSession) -> int:
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` for the length of a block, then put back what was there."""
-    before = {name: spark.conf.get(name, None) for name in settings}
+    current = {name: spark.conf.get(name, None) for name in settings}
+    # What is already in force is left alone, so blocks that overlap in two threads leave nothing behind.
+    before = {name: value for name, value in current.items() if value != settings[name]}
     try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
+        for name in before:
+            spark.conf.set(name, settings[name])
         yield
     finally:
         for name, value in before.items():

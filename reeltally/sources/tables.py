@@ -40,7 +40,7 @@ def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def empty(spark: SparkSession, columns: T.StructType) -> DataFrame:
     """A typed frame without rows, which Spark optimises away."""
-    return spark.range(0).limit(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in columns])
+    return spark.range(1).where(F.lit(False)).select([F.lit(None).cast(f.dataType).alias(f.name) for f in columns])
 
 
 def on_all_cores(scan: DataFrame) -> DataFrame:

@@ -25,8 +25,8 @@ SEND_TIMEOUT_MS = 30_000
 
 
 def _partition_of(partitions: int) -> Column:
-    """Messages have no key, so their bytes choose the partition; a task that is run again chooses alike."""
-    return F.pmod(F.xxhash64("value"), F.lit(partitions))
+    """Messages have no key, so they take the partitions in turn, which spreads even a flood of copies."""
+    return F.monotonically_increasing_id() % partitions
 
 
 @dataclass(frozen=True)
@@ -36,14 +36,15 @@ class KafkaTopic:
     brokers: str
     name: str = DEFAULT_TOPIC
     partitions: int = DEFAULT_PARTITIONS
+    fail_on_data_loss: bool = False
 
-    def read_options(self, start: Start, fail_on_data_loss: bool = False) -> dict[str, str]:
+    def read_options(self, start: Start) -> dict[str, str]:
         """The connector's options for consuming."""
         return {
             "kafka.bootstrap.servers": self.brokers,
             "subscribe": self.name,
             "startingOffsets": start,
-            "failOnDataLoss": str(fail_on_data_loss).lower(),
+            "failOnDataLoss": str(self.fail_on_data_loss).lower(),
         }
 
     def write_options(self) -> dict[str, str]:
@@ -79,7 +80,7 @@ class KafkaTopic:
         return self.from_records(reader.options(**self.read_options("earliest")).load())
 
     def stream(self, spark: SparkSession, checkpoint: str, start: Start = "latest") -> DataFrame:
-        """The messages as a stream that passes over lost offsets. ``start`` only matters the first time."""
+        """The messages as a stream. Spark itself keeps where it first started in ``checkpoint``."""
         reader = spark.readStream.format("kafka").options(**self.read_options(start))
         return self.from_records(reader.option("minPartitions", spark.sparkContext.defaultParallelism).load())
 

@@ -11,9 +11,9 @@ from py4j.protocol import Py4JJavaError
 from reeltally.analytics.rollup import daily_metrics
 from reeltally.lake import ingest, metrics, upserts
 from reeltally.lake.report import write_report
-from reeltally.plans.lake import list_metric_partitions
+from reeltally.plans.lake import last_file_metrics, list_metric_partitions
 from reeltally.sources.partitioned import PartitionedTable
-from tests.builders import at, cell, cells, event, events, june, messages, rows
+from tests.builders import at, cell, cells, event, events, june, messages, rows, write_tables
 from tests.compare import assert_matches_sql
 
 
@@ -71,7 +71,12 @@ def test_the_report_filters_everything_but_the_options(spark, table, tmp_path):
     assert rows(report.cells, "event_date", "country") == [(june(2), "DE")]
     assert rows(report.points) == [(None, 0, 1, "DE")]
     assert rows(report.panels.where("panel = 'total'"), "total_views", "view_share") == [(1, 1.0)]
-    assert rows(metrics.read_last_file(table), "event_date", "country") == [(june(2), "US")]
+
+
+def test_the_last_file_is_that_of_the_newest_day_last_country_and_last_device(spark, tmp_path):
+    others = [cell(None), cell(1), cell(2, country="DE"), cell(2, device="mobile")]
+    data_dir = write_tables(tmp_path, stored_metrics=[*others, cell(2, total_views=5), cell(2, total_views=6)])
+    assert rows(last_file_metrics(spark, data_dir), "total_views") == [(5,), (6,)]
 
 
 def test_partitions_are_listed_with_their_rows_and_files(spark, awkward_dir):

@@ -13,7 +13,8 @@ from reeltally.operators.graph import follow_to_roots
 from reeltally.operators.overlap import closest_movies
 from reeltally.operators.quantiles import nearest_rank, values_at
 from reeltally.operators.ranking import rank_all
-from reeltally.operators.timeline import BUSY_ROWS_SETTING, Timelines
+from reeltally.operators.skew import BUSY_ROWS_SETTING
+from reeltally.operators.timeline import Timelines
 from reeltally.plans.directory import all_queries, sql_of
 from reeltally.schema import LONG, TEXT, VIEWING_KEY, record
 from reeltally.session import overridden
@@ -70,9 +71,18 @@ def test_no_task_gets_most_of_a_busy_key(spark, micros):
 
 
 @pytest.mark.parametrize(
-    "name", ["assign_sessions", "action_transitions", "engagement_funnel", "shared_account_days", "stream_sessions"]
+    "name",
+    [
+        "assign_sessions",
+        "action_transitions",
+        "engagement_funnel",
+        "shared_account_days",
+        "stream_sessions",
+        "movie_flow_rank",
+        "debiased_movie_ratings",
+    ],
 )
-def test_queries_give_the_same_result_when_keys_are_sliced(spark, awkward_dir, name):
+def test_queries_give_the_same_result_when_keys_are_split(spark, awkward_dir, name):
     query = all_queries()[name]
     with overridden(spark, {BUSY_ROWS_SETTING: "5"}):
         assert_matches_sql(query(spark, awkward_dir), sql_of(query), awkward_dir)
