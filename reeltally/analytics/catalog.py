@@ -1,4 +1,4 @@
-"""Viewing figures joined to the movie catalog. Every join comes after a reduction, so no movie is hot in it."""
+"""Viewing figures joined to the movie catalog. Events are always reduced before the join."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reeltally.functions.clock import week_start
 from reeltally.functions.measures import cell_measures, cell_rating, total
 from reeltally.functions.predicates import did, filled, in_domain
+from reeltally.operators.joins import join_on
 from reeltally.schema import VIEWING_KEY
 
 
@@ -70,7 +71,7 @@ def completion_rates(events: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     watched, runtime = F.col("watched"), F.col("runtime_seconds").cast("long")
     return (
-        viewers.join(catalog.where(F.col("runtime_seconds") > 0), "movie_id")
+        join_on(viewers, catalog.where(F.col("runtime_seconds") > 0), ["movie_id"])
         .groupBy("movie_id")
         .agg(
             F.count("*").alias("viewers"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reeltally.analytics.dashboard import TOP_SIZE, newest_date, views_by
 from reeltally.functions.measures import total
 from reeltally.functions.predicates import filled
+from reeltally.operators.joins import join_on
 from reeltally.operators.ranking import rank_all, top, top_per_group
 
 WEEK = 7
@@ -26,9 +27,9 @@ def daily_country_charts(cells: DataFrame, n: int = TOP_SIZE) -> DataFrame:
     own, rivals = F.col("own_views"), F.col("rival_views")
     did_better = (rivals > own) | ((rivals == own) & (F.col("rival") < F.col("movie_id")))
     entry = [*chart, "movie_id"]
+    returning = entries.join(day_before("movie_id", "own_views"), entry)
     previous = (
-        entries.join(day_before("movie_id", "own_views"), entry)
-        .join(day_before("rival", "rival_views"), chart)
+        join_on(returning, day_before("rival", "rival_views"), chart)
         .groupBy(*entry)
         .agg((F.count_if(did_better) + 1).cast("int").alias("previous_place"))
     )

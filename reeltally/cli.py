@@ -123,6 +123,11 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     _deliver(all_queries()[args.name](spark, args.data), args.output)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _add_topic_options(command: ArgumentParser) -> None:
     place = command.add_mutually_exclusive_group(required=True)
     place.add_argument("--brokers", help="Kafka bootstrap servers")
@@ -134,6 +139,7 @@ def _add_topic_options(command: ArgumentParser) -> None:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="reeltally", description=__doc__)
     parser.add_argument("--master", help="Spark master; leave out under spark-submit")
+    parser.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as NAME=VALUE")
     parser.add_argument("--s3-endpoint", help="object store behind s3a:// paths; keys come from the environment")
     parser.add_argument("--s3-path-style", action=BooleanOptionalAction, default=True)
     parser.add_argument("--s3-ssl", action=BooleanOptionalAction, default=True)
@@ -198,7 +204,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     store = object_store_settings(args.s3_endpoint, args.s3_path_style, args.s3_ssl) if args.s3_endpoint else {}
     try:
-        args.action(build_session(args.master, store), args)
+        args.action(build_session(args.master, store | dict(args.conf)), args)
     except Exception:
         log.exception("%s failed", args.command)
         return 1

@@ -7,16 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.operators.skew import busy_keys, is_among
-from reeltally.session import overridden, shuffle_width
+from reeltally.session import SHUFFLE_PARTITIONS, overridden, shuffle_width
 from reeltally.sources.workspace import cached
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on equally named ``keys``, with null equal to null.
 
-    Use it also to join rows back to an aggregate of themselves. A plain join would run in the aggregate's
-    own partitions, where adaptive execution cannot split a hot key; here both sides get a shuffle of their
-    own, so it can.
+    Use it also wherever a key may be hot. A plain join shares its partitions with an aggregate on the same key
+    just before or after it, and adaptive execution then leaves a hot key whole. This join always gets
+    partitions of its own, which adaptive execution is free to split.
     """
     aliases = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
@@ -39,7 +39,7 @@ def repeated_join(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], D
 
     # Every pass has the same balanced plan, so it needs no replanning and can reuse its compiled code.
     fixed_plan = {
-        "spark.sql.shuffle.partitions": str(width),
+        SHUFFLE_PARTITIONS: str(width),
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.codegen.useIdInClassName": "false",
     }

@@ -1,6 +1,6 @@
 """Finding the busy keys of a table. Operators split these over many tasks; results never depend on it."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,14 +16,14 @@ def probe(rows: DataFrame) -> DataFrame:
     return rows.sample(min(1.0, _SAMPLED_ROWS_PER_BUSY_KEY / _busy_rows(rows)), seed=0)
 
 
-def busy_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[int, ...]:
-    """The hashes of the keys with many rows: the busiest ten thousand at most."""
+def busy_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The hash of each key with many rows, the busiest ten thousand at most, and its rows in the probe."""
     enough = min(_SAMPLED_ROWS_PER_BUSY_KEY, _busy_rows(rows))
     counts = probe(rows).groupBy(F.xxhash64(*keys)).count().where(F.col("count") >= enough)
-    return tuple(row[0] for row in counts.orderBy(F.desc("count")).take(_MAX_BUSY_KEYS))
+    return dict(counts.orderBy(F.desc("count")).take(_MAX_BUSY_KEYS))
 
 
-def is_among(keys: Sequence[str], hashes: Sequence[int]) -> Column:
+def is_among(keys: Sequence[str], hashes: Iterable[int]) -> Column:
     """Whether the keys have one of these hashes. As text, a long list reaches the JVM in one call."""
     return F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{value}L' for value in hashes)})")
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from reeltally.operators.skew import busy_keys, is_among, probe
 from reeltally.session import shuffle_width
 
+_SAMPLED_ROWS_PER_SLICE = 5
 _SLICES_PER_TASK = 8
 _MAX_SLICES = 20_000
 
@@ -44,10 +45,11 @@ class Timelines:
         busy = busy_keys(rows, keys)
         if not busy:
             return cls(tuple(keys))
-        slices = min(_SLICES_PER_TASK * shuffle_width(rows.sparkSession), _MAX_SLICES)
+        supported = math.ceil(sum(busy.values()) / _SAMPLED_ROWS_PER_SLICE)
+        slices = min(supported, _SLICES_PER_TASK * shuffle_width(rows.sparkSession), _MAX_SLICES)
         times = probe(rows).where(is_among(keys, busy)).select(_time().alias("time"))
         cuts = times.approxQuantile("time", [part / slices for part in range(slices + 1)], 0.25 / slices)
-        return cls(tuple(keys), busy, tuple(map(int, cuts)))
+        return cls(tuple(keys), tuple(busy), tuple(map(int, cuts)))
 
     def running(self, rows: DataFrame, name: str, aggregate: Aggregate, value: Column) -> DataFrame:
         """Add ``name``: the sum, minimum or maximum of ``value`` over the key's rows up to this instant.
@@ -99,7 +101,7 @@ class Timelines:
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
         """Add ``_slice``, which rises with time for busy keys and is null for others. A flood is its own."""
-        edges = sorted({-math.inf, *self.cuts, *(time + 1 for time in self._floods()), math.inf})
+        edges = sorted({-math.inf, -_TIME_LIMIT, *self.cuts, *(time + 1 for time in self._floods()), math.inf})
         slicer = Bucketizer(splits=edges, inputCol="_time", outputCol="_slice")
         return slicer.transform(rows.withColumn("_time", F.when(self._is_busy(), _time()))).drop("_time")
 

@@ -8,12 +8,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -26,9 +29,18 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs locally rather than on a cluster."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_width(spark: SparkSession) -> int:
-    """Tasks for a shuffle that Spark must not resize: the configured number, or else one per core."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
+    """Tasks for a shuffle that Spark must not resize: the configured number, or else one per core.
+
+    A cluster may not have all its cores yet, so there it is never below Spark's own default.
+    """
+    fewest = 1 if is_single_machine(spark) else int(spark.conf.get(SHUFFLE_PARTITIONS))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS, None) or max(spark.sparkContext.defaultParallelism, fewest))
 
 
 @contextmanager

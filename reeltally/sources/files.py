@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The length of a file in bytes."""
+    store, location = _locate(spark, path)
+    return store.getFileStatus(location).getLen()
+
+
 def is_local(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is on a mounted disk rather than in a distributed or object store."""
     return _locate(spark, path)[0].getUri().getScheme() == "file"

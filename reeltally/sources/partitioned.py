@@ -62,9 +62,9 @@ class PartitionedTable:
         return self._scan("binaryFile", listing, slices, record()).select(*self.partition_by, "path", "length")
 
     def as_stored(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with empty text in partition columns made null, since a folder name cannot hold it."""
+        """``rows`` with the partition values that a folder name cannot tell from null, such as "", made null."""
         texts = [name for name in self.partition_by if self.schema[name].dataType == TEXT]
-        return rows.withColumns({name: F.nullif(F.col(name), F.lit("")) for name in texts})
+        return rows.withColumns({name: F.when(~F.col(name).isin("", _NULL_FOLDER), F.col(name)) for name in texts})
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` in new files."""
@@ -183,7 +183,7 @@ class PartitionedTable:
             rows = rows.repartition(shuffle_width(self.spark), *self.partition_by, FILE_NUMBER)
         else:
             # A small partition goes to one task and one file; a large one is split over many.
-            rows = rows.hint("rebalance", *self.partition_by)
+            rows = rows.hint("rebalance", shuffle_width(self.spark), *self.partition_by)
         writer = rows.select(self.schema.names).write.partitionBy(*self.partition_by)
         writer = writer.options(partitionOverwriteMode="dynamic", **files.write_options(self.spark, self.path))
         # Writing costs per file as well as per byte, so tasks with few bytes must not be merged.

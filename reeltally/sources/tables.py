@@ -1,5 +1,7 @@
 """Plain Parquet tables: the six inputs, each ``NAME.parquet`` in one folder, and write-once results."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -7,6 +9,8 @@ from pyspark.sql import types as T
 from reeltally import schema
 from reeltally.sources import files
 
+_SMALL_BYTES_PER_CORE = 1024 * 1024
+
 
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of decoded events."""
@@ -44,9 +48,11 @@ def empty(spark: SparkSession, columns: T.StructType) -> DataFrame:
 
 
 def on_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan that has far fewer splits than there are cores, before costly work on each row."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 4 <= cores else scan
+    """Spread a scan whose files are too small for Spark to split, before costly work on each row."""
+    spark, paths = scan.sparkSession, [unquote(uri) for uri in scan.inputFiles()]
+    cores = spark.sparkContext.defaultParallelism
+    is_small = len(paths) < cores and sum(files.size(spark, path) for path in paths) < cores * _SMALL_BYTES_PER_CORE
+    return scan.repartition(cores) if is_small else scan
 
 
 def save(frame: DataFrame, path: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reeltally.functions.codec import decode_events
 from reeltally.functions.predicates import filled
-from reeltally.session import overridden, shuffle_width
+from reeltally.session import SHUFFLE_PARTITIONS, overridden, shuffle_width
 from reeltally.sources import files, tables
 from reeltally.sources.partitioned import PartitionedTable
 
@@ -67,7 +67,7 @@ def start_appending(rows: DataFrame, table: PartitionedTable, run: Run) -> Strea
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, run: Run) -> StreamingQuery:
-    defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(shuffle_width(spark))}
+    defaults = {**_STATE_SETTINGS, SHUFFLE_PARTITIONS: str(shuffle_width(spark))}
     if files.is_local(spark, run.checkpoint):
         defaults |= _LOCAL_SETTINGS | files.write_options(spark, run.checkpoint)
     unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}

@@ -34,10 +34,10 @@ def start_sessions(messages: DataFrame, path: str, run: Run) -> StreamingQuery:
     """Number play sessions on the stream. A late play raises the numbers of the events after it."""
     table = numbered_events_table(messages.sparkSession, path)
     events = timed_events(messages).select(*_MESSAGE_KEYS.names, "action", "timestamp")
-    return start_updating(events, lambda batch, _: renumber(batch, table), run)
+    return start_updating(events, lambda batch, _: _renumber(batch, table), run)
 
 
-def renumber(batch: DataFrame, table: PartitionedTable) -> None:
+def _renumber(batch: DataFrame, table: PartitionedTable) -> None:
     """Store a batch of events with their numbers, and correct the stored numbers that its plays change."""
     table.recover()
     with cached(batch):
@@ -72,7 +72,7 @@ def _match(batch: DataFrame, plays: PartitionedTable, table: PartitionedTable, r
     table.recover()
     with cached(batch):
         # A repeated batch appends its plays again, which cannot change a latest play.
-        plays.append(batch.where(did("play")))
+        plays.append(batch.where(did("play")).select(_PLAY.names).distinct())
         nearby = utc_days(shifted("timestamp", -reach), shifted("timestamp", reach))
         days = table.slices_of(batch.select(F.explode(nearby).alias("event_date")))
         known = table.read(days).withColumnRenamed("rated_at", "timestamp").join(batch, list(POSITION), "anti")

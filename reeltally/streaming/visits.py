@@ -13,7 +13,7 @@ from reeltally.functions.clock import MINUTE, period_number, shifted, utc_day, u
 from reeltally.functions.measures import total
 from reeltally.functions.predicates import did, filled
 from reeltally.operators.joins import join_on
-from reeltally.schema import DATE, INSTANT, INT, LONG, TEXT, record
+from reeltally.schema import DATE, INSTANT, LONG, TEXT, record
 from reeltally.sources.partitioned import PartitionedTable
 from reeltally.sources.workspace import cached
 from reeltally.streaming.runner import Run, start_updating
@@ -28,7 +28,7 @@ _VISIT = record(
     end_date=DATE,
 )
 _ACTIVITY = record(
-    user_id=TEXT, timestamp=INSTANT, played=TEXT, duration_seconds=INT, event_date=DATE, batch_id=LONG
+    user_id=TEXT, played=TEXT, first_seen=INSTANT, event_count=LONG, total_duration=LONG, event_date=DATE, batch_id=LONG
 )
 _SPAN = ("user_id", "started_at", "ended_at")
 
@@ -43,28 +43,34 @@ def start_visits(events: DataFrame, path: str, run: Run, idle_minutes: int = 90)
     spark = events.sparkSession
     table = visits_table(spark, path)
     log = PartitionedTable(spark, f"{run.checkpoint}/activity", _ACTIVITY, ("event_date", "batch_id"))
-    activity = events.where(filled("user_id", "timestamp")).select(
-        "user_id",
-        "timestamp",
-        F.when(did("play"), F.col("movie_id")).alias("played"),
-        "duration_seconds",
-        utc_day().alias("event_date"),
-    )
+    idle = idle_minutes * MINUTE
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            log.replace(batch.withColumn("batch_id", F.lit(batch_id)))
-            _update_visits(batch, log, table, idle_minutes * MINUTE)
-
-    return start_updating(activity, apply, run)
+        with cached(_activity(batch, idle)) as activity:
+            log.replace(activity.withColumns({"event_date": utc_day("first_seen"), "batch_id": F.lit(batch_id)}))
+            _update_visits(activity, log, table, idle)
+
+    played = F.when(did("play"), F.col("movie_id")).alias("played")
+    timed = events.where(filled("user_id", "timestamp")).select("user_id", "timestamp", played, "duration_seconds")
+    return start_updating(timed, apply, run)
+
+
+def _activity(events: DataFrame, idle: int) -> DataFrame:
+    """Events summed up per user, played movie and period of ``idle`` seconds. No visit ends within a period."""
+    return events.groupBy("user_id", period_number("timestamp", idle).alias("period"), "played").agg(
+        F.min("timestamp").alias("first_seen"),
+        F.max("timestamp").alias("last_seen"),
+        F.count("*").alias("event_count"),
+        total("duration_seconds", "total_duration"),
+    )
 
 
-def _update_visits(batch: DataFrame, log: PartitionedTable, table: PartitionedTable, idle: int) -> None:
+def _update_visits(activity: DataFrame, log: PartitionedTable, table: PartitionedTable, idle: int) -> None:
+    """Merge new activity into the visits near it. Even the busiest user brings only one span per period."""
     table.recover()
-    # Events within one period of the idle time are one visit, so a user has only a few spans per day.
     spans = (
-        batch.groupBy("user_id", period_number("timestamp", idle))
-        .agg(F.min("timestamp").alias("started_at"), F.max("timestamp").alias("ended_at"))
+        activity.groupBy("user_id", "period")
+        .agg(F.min("first_seen").alias("started_at"), F.max("last_seen").alias("ended_at"))
         .select(*_SPAN)
     )
     reached = spans.select("user_id", _each_day(margin=idle))
@@ -98,11 +104,7 @@ def _count(visits: DataFrame, log: PartitionedTable) -> DataFrame:
     days = visits.select(*_SPAN, _each_day())
     return (
         join_on(log.read(log.slices_of(days)), days, ["user_id", "event_date"])
-        .where(F.col("timestamp").between(F.col("started_at"), F.col("ended_at")))
+        .where(F.col("first_seen").between(F.col("started_at"), F.col("ended_at")))
         .groupBy(*_SPAN)
-        .agg(
-            F.count("*").alias("event_count"),
-            F.count_distinct("played").alias("movies_played"),
-            total("duration_seconds", "total_duration"),
-        )
+        .agg(total("event_count"), F.count_distinct("played").alias("movies_played"), total("total_duration"))
     )

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from reeltally.session import build_session
+from reeltally.session import SHUFFLE_PARTITIONS, build_session, overridden
 from tests import builders
 
 
@@ -23,6 +23,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def two_partitions(spark: SparkSession) -> Iterator[None]:
+    """Fewer tasks and state stores, for tests on a handful of rows."""
+    with overridden(spark, {SHUFFLE_PARTITIONS: "2"}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -6,6 +6,8 @@ from reeltally.cli import main
 from reeltally.lake.metrics import metrics_table
 from tests.builders import at, event, june, rows, write_tables
 
+pytestmark = pytest.mark.usefixtures("two_partitions")
+
 
 @pytest.fixture
 def run(spark, tmp_path, monkeypatch):

@@ -16,6 +16,8 @@ from reeltally.sources.partitioned import PartitionedTable
 from tests.builders import at, cell, cells, event, events, june, messages, rows, write_tables
 from tests.compare import assert_matches_sql
 
+pytestmark = pytest.mark.usefixtures("two_partitions")
+
 
 @pytest.fixture
 def table(spark, tmp_path):

@@ -13,6 +13,8 @@ from reeltally.streaming.runner import Run
 from tests.builders import at, cell, cells, event, events, june, rows
 from tests.compare import assert_same_frames
 
+pytestmark = pytest.mark.usefixtures("two_partitions")
+
 
 class Stream:
     """One job with its topic, checkpoint and table. Every feed is a new start from the checkpoint."""
@@ -90,7 +92,7 @@ def test_tailing_skips_history_but_not_what_arrives_during_a_stop(stream):
     assert rows(job.feed(event(), event())) == []
     job.feed(event())
     job.feed(event(), event())
-    assert rows(job.repeat_last_batch(), "messages", "timed_events") == [(3, 3)]
+    assert rows(job.repeat_last_batch().groupBy().sum("messages", "timed_events")) == [(3, 3)]
 
 
 def test_copies_are_dropped_however_far_apart(stream):
