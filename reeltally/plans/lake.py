@@ -117,6 +117,7 @@ COMPACT_METRICS_LAKE_SQL = f"SELECT DISTINCT * FROM {_LAID_OUT}"
 def compact_metrics_lake(spark: SparkSession, data_dir: str, appends: int = 3) -> DataFrame:
     """Store the metrics by several appends, compact the table, and return its rows."""
     table, cells = _new_metrics_table(spark), tables.cells(spark, data_dir)
+    # Every row goes into exactly one of the appends.
     for number in range(appends):
         table.append(cells.where(F.pmod(F.hash("movie_id"), F.lit(appends)) == number))
     metrics.compact(table)

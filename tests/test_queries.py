@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from reeltally.plans import lake, streams
 from reeltally.plans.directory import all_queries, sql_of
 from tests.compare import assert_matches_sql, physical_plan
 
@@ -11,8 +12,15 @@ QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
-@pytest.mark.parametrize("name", WITH_SQL)
+def cases():
+    for name in WITH_SQL:
+        writes_partitions = QUERIES[name].__module__ in (lake.__name__, streams.__name__)
+        yield pytest.param(name, "small_dir", marks=[pytest.mark.slow] if writes_partitions else [])
+        yield name, "awkward_dir"
+        yield name, "empty_dir"
+
+
+@pytest.mark.parametrize(("name", "tables"), list(cases()))
 def test_query_matches_its_sql(spark, request, name, tables):
     data_dir = request.getfixturevalue(tables)
     result = QUERIES[name](spark, data_dir)
