@@ -1,8 +1,8 @@
 """Streams that relate each event to the plays before it.
 
 A play that arrives late changes rows that were written long ago, and no watermark may give up on it. The
-history therefore stays in Parquet, not in the state store, and each batch corrects the rows that it affects
-with the same operators as the batch jobs.
+history therefore stays in Parquet, not in the state store. Each batch takes the history of its own viewings
+through the same operators as the batch jobs, and appends only its new rows and the corrections to old ones.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,74 +15,97 @@ from reeltally.functions.predicates import did, filled
 from reeltally.operators.joins import join_on
 from reeltally.operators.timeline import Timelines
 from reeltally.schema import DATE, INSTANT, INT, LONG, POSITION, TEXT, VIEWING_KEY, extend, record
+from reeltally.sources.corrected import CorrectedTable
 from reeltally.sources.partitioned import PartitionedTable
 from reeltally.sources.workspace import cached
 from reeltally.streaming.runner import Run, start_updating, timed_events
 
+BATCHES_PER_SETTLING = 24
+
 _MESSAGE_KEYS = record(partition_id=LONG, message_offset=LONG, user_id=TEXT, movie_id=TEXT)
 _NUMBERED = extend(_MESSAGE_KEYS, action=TEXT, timestamp=INSTANT, session_id=LONG, event_date=DATE)
 _MATCHED = extend(_MESSAGE_KEYS, rating=INT, rated_at=INSTANT, played_at=INSTANT, event_date=DATE)
 _PLAY = record(user_id=TEXT, movie_id=TEXT, timestamp=INSTANT, event_date=DATE)
 
 
-def numbered_events_table(spark: SparkSession, path: str) -> PartitionedTable:
+def numbered_events_table(spark: SparkSession, path: str) -> CorrectedTable:
     """Every timed message with its session number, partitioned by the day it happened."""
-    return PartitionedTable(spark, path, _NUMBERED, ("event_date",))
+    return CorrectedTable(PartitionedTable(spark, path, _NUMBERED, ("event_date",)), "session_id")
 
 
-def start_sessions(messages: DataFrame, path: str, run: Run) -> StreamingQuery:
+def start_sessions(
+    messages: DataFrame, path: str, run: Run, settle_every: int = BATCHES_PER_SETTLING
+) -> StreamingQuery:
     """Number play sessions on the stream. A late play raises the numbers of the events after it."""
     table = numbered_events_table(messages.sparkSession, path)
-    events = timed_events(messages).select(*_MESSAGE_KEYS.names, "action", "timestamp")
-    return start_updating(events, lambda batch, _: _renumber(batch, table), run)
 
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        _renumber(batch, table)
+        if (batch_id + 1) % settle_every == 0:
+            table.settle()
+
+    events = timed_events(messages).withColumn("event_date", utc_day())
+    return start_updating(events.select(*_MESSAGE_KEYS.names, "action", "timestamp", "event_date"), apply, run)
 
-def _renumber(batch: DataFrame, table: PartitionedTable) -> None:
+
+def _renumber(batch: DataFrame, table: CorrectedTable) -> None:
     """Store a batch of events with their numbers, and correct the stored numbers that its plays change."""
-    table.recover()
+    table.versions.recover()
     with cached(batch):
-        history = join_on(table.read().drop("event_date"), batch.select(*VIEWING_KEY).distinct(), VIEWING_KEY, "semi")
-        # A repeated batch finds its own events stored already.
-        history = history.join(batch, list(POSITION), "anti").withColumnRenamed("session_id", "stored_id")
-        with cached(history.unionByName(batch, allowMissingColumns=True)) as events:
-            changed = number_sessions(events).where(~F.col("session_id").eqNullSafe(F.col("stored_id")))
-            table.upsert(changed.withColumn("event_date", utc_day()), POSITION)
+        history = _of_same_viewings(table.versions.read(), batch)
+        # A repeated batch meets its own stored rows here, and so has nothing left to write.
+        events = table.current(history.unionByName(batch, allowMissingColumns=True))
+        with cached(events.withColumnRenamed("session_id", "stored_id")) as events:
+            table.versions.append(number_sessions(events).where(~F.col("session_id").eqNullSafe(F.col("stored_id"))))
 
 
-def matched_ratings_table(spark: SparkSession, path: str) -> PartitionedTable:
+def matched_ratings_table(spark: SparkSession, path: str) -> CorrectedTable:
     """Every rating message with the play that preceded it, if any, partitioned by the day it was given."""
-    return PartitionedTable(spark, path, _MATCHED, ("event_date",))
+    return CorrectedTable(PartitionedTable(spark, path, _MATCHED, ("event_date",)), "played_at")
 
 
-def start_ratings_after_play(messages: DataFrame, path: str, run: Run, within_hours: int = 6) -> StreamingQuery:
+def start_ratings_after_play(
+    messages: DataFrame, path: str, run: Run, within_hours: int = 6, settle_every: int = BATCHES_PER_SETTLING
+) -> StreamingQuery:
     """Tie each rating to the user's latest play of that movie in the hours before, whichever arrives first.
 
     The plays seen so far are kept by day beside the checkpoint.
     """
-    spark = messages.sparkSession
-    table = matched_ratings_table(spark, path)
-    plays = PartitionedTable(spark, f"{run.checkpoint}/plays", _PLAY, ("event_date",))
+    table = matched_ratings_table(messages.sparkSession, path)
+    plays = PartitionedTable(messages.sparkSession, f"{run.checkpoint}/plays", _PLAY, ("event_date",))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        _match(batch, plays, table, within_hours * HOUR)
+        if (batch_id + 1) % settle_every == 0:
+            table.settle()
+
     events = timed_events(messages).where(filled(*VIEWING_KEY) & did("play", "rate"))
     events = events.select(*_MESSAGE_KEYS.names, "action", "timestamp", "rating", utc_day().alias("event_date"))
-    return start_updating(events, lambda batch, _: _match(batch, plays, table, within_hours * HOUR), run)
+    return start_updating(events, apply, run)
 
 
-def _match(batch: DataFrame, plays: PartitionedTable, table: PartitionedTable, reach: int) -> None:
+def _match(batch: DataFrame, plays: PartitionedTable, table: CorrectedTable, reach: int) -> None:
     """Match the batch's ratings, and the stored ones of the same viewings within ``reach`` seconds of it."""
-    table.recover()
+    table.versions.recover()
     with cached(batch):
         # A repeated batch appends its plays again, which cannot change a latest play.
         plays.append(batch.where(did("play")).select(_PLAY.names).distinct())
         nearby = utc_days(shifted("timestamp", -reach), shifted("timestamp", reach))
-        days = table.slices_of(batch.select(F.explode(nearby).alias("event_date")))
-        known = table.read(days).withColumnRenamed("rated_at", "timestamp").join(batch, list(POSITION), "anti")
+        days = plays.slices_of(batch.select(F.explode(nearby).alias("event_date")))
+        known = table.current(table.versions.read(days)).withColumnRenamed("rated_at", "timestamp")
         known = known.unionByName(plays.read(days).withColumn("action", F.lit("play")), allowMissingColumns=True)
-        known = join_on(known, batch.select(*VIEWING_KEY).distinct(), VIEWING_KEY, "semi")
+        # Stored ratings have no action, which tells them from the batch's own.
+        rows = _of_same_viewings(known, batch).unionByName(batch.where(did("rate")), allowMissingColumns=True)
 
-        with cached(known.unionByName(batch.where(did("rate")), allowMissingColumns=True)) as rows:
+        with cached(rows):
             play_time = F.when(did("play"), F.col("timestamp"))
-            rows = Timelines.of(rows, VIEWING_KEY).running(rows, "last_play", F.max, play_time)
+            matched = Timelines.of(rows, VIEWING_KEY).running(rows, "last_play", F.max, play_time)
             in_reach = F.when(F.col("last_play") >= shifted("timestamp", -reach), F.col("last_play"))
             best = F.greatest("played_at", in_reach)
-            changed = rows.where(filled(*POSITION) & (did("rate") | ~best.eqNullSafe(F.col("played_at"))))
-            table.upsert(changed.withColumns({"played_at": best, "rated_at": F.col("timestamp")}), POSITION)
+            changed = matched.where(filled(*POSITION) & (did("rate") | ~best.eqNullSafe(F.col("played_at"))))
+            table.versions.append(changed.withColumns({"played_at": best, "rated_at": F.col("timestamp")}))
+
+
+def _of_same_viewings(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored rows whose user and movie also occur in the batch."""
+    return join_on(stored, batch.select(*VIEWING_KEY).distinct(), VIEWING_KEY, "semi")

@@ -23,13 +23,14 @@ class Stream:
         self.spark, self.job, self.start = spark, job, start
         self.topic = FolderTopic(str(folder / "topic"))
         self.checkpoint = folder / "checkpoint"
-        self.table = table(spark, str(folder / "table"))
+        self.path = str(folder / "table")
+        self.table = table(spark, self.path)
 
     def feed(self, *records):
         if records:
             self.topic.publish(events(self.spark, *records))
         messages = self.topic.stream(self.spark, str(self.checkpoint), self.start)
-        self.job(messages, self.table.path, Run(str(self.checkpoint))).awaitTermination()
+        self.job(messages, self.path, Run(str(self.checkpoint))).awaitTermination()
         return self.table.read()
 
     def repeat_last_batch(self):
@@ -128,6 +129,23 @@ def test_a_play_may_arrive_after_its_rating(stream):
     ]
 
 
+@pytest.mark.parametrize(
+    ("start", "table", "corrected"),
+    [
+        (sessions.start_sessions, sessions.numbered_events_table, 1),
+        (sessions.start_ratings_after_play, sessions.matched_ratings_table, at(1, "11:00")),
+    ],
+)
+def test_corrections_are_appended_and_settled_later(stream, start, table, corrected):
+    job = stream(lambda *args: start(*args, settle_every=3), table)
+    job.feed(event("rate", at(1)), event("rate", at(1), user_id="user_2"))
+    current = job.feed(event("play", at(1, "11:00")))
+    assert job.table.versions.read().count() == current.count() + 1
+    settled = job.feed(event("play", at(9), user_id="user_3"))
+    assert rows(job.table.versions.read()) == rows(settled)
+    assert set(rows(settled.where("user_id = 'user_1'"), job.table.rising)) == {(corrected,)}
+
+
 def test_a_late_event_joins_two_visits(stream):
     job = stream(lambda messages, *args: visits.start_visits(decode_events(messages), *args), visits.visits_table)
     assert job.feed(event("play", at(1, "23:00")), event("play", at(2, "02:00"))).count() == 2
