@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reeltally.operators.graph import follow_to_roots
+from reeltally.operators.joins import join_on
 from reeltally.operators.overlap import closest_movies
 from reeltally.operators.quantiles import nearest_rank, values_at
 from reeltally.operators.ranking import rank_all
@@ -19,7 +20,7 @@ from reeltally.plans.directory import all_queries, sql_of
 from reeltally.schema import LONG, TEXT, VIEWING_KEY, record
 from reeltally.session import overridden
 from tests.builders import at, event, events, frame, rows
-from tests.compare import assert_matches_sql, assert_same_frames
+from tests.compare import assert_matches_sql, assert_same_frames, physical_plan
 
 
 @pytest.fixture(scope="module")
@@ -88,6 +89,21 @@ def test_queries_give_the_same_result_when_keys_are_split(spark, awkward_dir, na
         assert_matches_sql(query(spark, awkward_dir), sql_of(query), awkward_dir)
 
 
+def test_a_hot_key_is_split_when_rows_are_joined_to_their_own_aggregate(spark):
+    views = spark.range(0, 60_000, 1, 8).selectExpr("id", "nullif(if(id % 3 = 0, id % 1000, 1), 0) AS movie")
+    totals = views.groupBy("movie").count()
+    small_scale = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with overridden(spark, small_scale):
+        result = join_on(views, totals, ["movie"]).groupBy("movie").agg(F.count("*"), F.max("count"), F.sum("id"))
+        assert all(joined == counted for _, joined, counted, _ in result.collect())
+        assert "skew=true" in physical_plan(result)
+
+
 def test_ranking_carries_places_and_sums_across_ranges(spark):
     ordered = sorted(((n, n % 3) for n in range(500)), key=lambda row: (-row[1], row[0]))
     sums = itertools.accumulate(views for _, views in ordered)
