@@ -5,6 +5,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reeltally.functions.generators import as_rows
 from reeltally.functions.measures import cell_rating, for_display, headline_figures, mean_rating, total
 from reeltally.functions.predicates import filled
 from reeltally.operators.ranking import top
@@ -131,8 +132,8 @@ def panels(cells: DataFrame) -> DataFrame:
         "device": F.col("device"),
         "rating": rating_bin().cast("string"),
     }
-    entries = F.array(*[F.struct(F.lit(k).alias("panel"), v.alias("label")) for k, v in labels.items()])
-    grouped = cells.withColumn("movie_id", F.lit(None)).select("*", F.inline(entries)).where(filled("label"))
+    entries = as_rows(*[{"panel": F.lit(panel), "label": label} for panel, label in labels.items()])
+    grouped = cells.withColumn("movie_id", F.lit(None)).select("*", entries).where(filled("label"))
     best = top_cells(cells).withColumns({"panel": F.lit("top"), "label": F.col("place").cast("string")})
     figures = (
         grouped.unionByName(best, allowMissingColumns=True)

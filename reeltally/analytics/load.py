@@ -1,9 +1,10 @@
 """When people watch: prime time and peak load. An event covers its reported seconds from its timestamp on."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.clock import DAY, HOUR, MICROS, MINUTE, period_number
+from reeltally.functions.generators import as_rows
 from reeltally.functions.predicates import filled, has_watch_time
 
 _DAY_MICROS = DAY * MICROS
@@ -16,7 +17,7 @@ def viewing_by_hour(events: DataFrame) -> DataFrame:
     """Seconds watched per country and UTC hour of the week. An event may spill into the next hour."""
     hour = period_number("timestamp", HOUR) + _EPOCH_HOUR_OF_WEEK
     in_own_hour = F.least(F.col("duration_seconds"), HOUR - F.pmod(F.unix_seconds("timestamp"), F.lit(HOUR)))
-    pieces = _rows(
+    pieces = as_rows(
         {"hour": hour, "seconds": in_own_hour},
         {"hour": hour + 1, "seconds": F.col("duration_seconds") - in_own_hour},
     )
@@ -42,7 +43,7 @@ def peak_concurrency(events: DataFrame) -> DataFrame:
     peak are then put in sequence, so a country's day is at most 1,440 rows in one task.
     """
     day = ["country", "day"]
-    edges = _rows({"at": F.col("start"), "change": F.lit(1)}, {"at": F.col("end"), "change": F.lit(-1)})
+    edges = as_rows({"at": F.col("start"), "change": F.lit(1)}, {"at": F.col("end"), "change": F.lit(-1)})
     changes = (
         _disjoint_spans(events)
         .select(*day, edges)
@@ -75,7 +76,7 @@ def _disjoint_spans(events: DataFrame) -> DataFrame:
     """When each user is active, as ``start, end`` microseconds within a ``day`` that never overlap."""
     day, start = period_number("timestamp", DAY), F.pmod(F.unix_micros("timestamp"), F.lit(_DAY_MICROS))
     end = start + F.col("duration_seconds").cast("long") * MICROS
-    pieces = _rows(
+    pieces = as_rows(
         {"day": day, "start": start, "end": F.least(end, F.lit(_DAY_MICROS))},
         {"day": day + 1, "start": F.lit(0), "end": end - _DAY_MICROS},
     )
@@ -91,8 +92,3 @@ def _disjoint_spans(events: DataFrame) -> DataFrame:
     earlier = Window.partitionBy(*viewer_day).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     uncovered = spans.withColumn("start", F.greatest("start", F.max("end").over(earlier)))
     return uncovered.where(F.col("start") < F.col("end"))
-
-
-def _rows(*rows: dict[str, Column]) -> Column:
-    """A generator that turns each input row into the given rows."""
-    return F.inline(F.array(*[F.struct(*[v.alias(name) for name, v in row.items()]) for row in rows]))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.analytics.affinity import viewings
+from reeltally.functions.generators import both_ways
 from reeltally.operators.joins import join_on
 from reeltally.operators.ranking import top_per_group
 from reeltally.session import shuffle_width
@@ -37,12 +38,9 @@ def similar_viewers(events: DataFrame, n: int = 5, pair_reach: int = 2) -> DataF
         .groupBy(pairs.columns)
         .count()
     )
-    both_ways = F.array(
-        F.struct(F.col("shorter").alias("user_id"), F.col("longer").alias("other_user_id")),
-        F.struct(F.col("longer").alias("user_id"), F.col("shorter").alias("other_user_id")),
-    )
+    users = both_ways(F.col("shorter"), F.col("longer"), ("user_id", "other_user_id"))
     similarity = F.col("count") / (F.col("both_lengths") - F.col("count"))
-    scored = shared.select(F.inline(both_ways), similarity.alias("similarity"))
+    scored = shared.select(users, similarity.alias("similarity"))
     best = top_per_group(scored, ["user_id"], n, [F.desc("similarity"), "other_user_id"])
     return best.select("user_id", "other_user_id", "place", "similarity")
 

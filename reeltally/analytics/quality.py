@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.clock import HOUR, MICROS, micros_between, utc_day
 from reeltally.functions.codec import parse_messages
+from reeltally.functions.generators import as_rows
 from reeltally.functions.predicates import in_domain
 from reeltally.operators.joins import join_on
 from reeltally.operators.quantiles import nearest_rank, values_at
@@ -25,20 +26,17 @@ def event_quality_profile(events: DataFrame) -> DataFrame:
     One pass counts every value of every field; the rules are then checked once per distinct value.
     """
 
-    def entry(name: str) -> Column:
-        is_text = EVENT[name].dataType == TEXT
-        number = F.unix_micros(name) if name == "timestamp" else F.col(name).cast("long")
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            (F.col(name) if is_text else F.lit(None)).alias("text"),
-            (F.lit(None) if is_text else number).alias("number"),
-        )
+    def entry(name: str) -> dict[str, Column]:
+        blank = {"column_name": F.lit(name), "text": F.lit(None), "number": F.lit(None)}
+        if EVENT[name].dataType == TEXT:
+            return blank | {"text": F.col(name)}
+        return blank | {"number": F.unix_micros(name) if name == "timestamp" else F.col(name).cast("long")}
 
     def breaks_rule(name: str) -> Column:
         value = F.col("text" if EVENT[name].dataType == TEXT else "number")
         return F.when(F.col("column_name") == name, ~in_domain(name, value))
 
-    values = events.select(F.inline(F.array(*map(entry, EVENT.names))))
+    values = events.select(as_rows(*map(entry, EVENT.names)))
     # Every field has its row even when there are no events.
     fields = events.sparkSession.range(1).select(F.explode(F.lit(EVENT.names)).alias("column_name"))
     is_null = F.col("text").isNull() & F.col("number").isNull()

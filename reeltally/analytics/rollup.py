@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.clock import utc_day
+from reeltally.functions.generators import own_and_overall
 from reeltally.functions.measures import cell_measures, rating_weights, total
 from reeltally.functions.predicates import filled
 from reeltally.schema import CELL_KEY
@@ -21,11 +22,10 @@ def daily_metrics(events: DataFrame, with_weights: bool = False) -> DataFrame:
 def weighted_ratings(events: DataFrame) -> DataFrame:
     """Each country's true mean rating beside its mean of cell means, and the same overall (null country)."""
     cells = daily_metrics(events.where(filled("rating")), with_weights=True)
-    scopes = F.array_distinct(F.array("country", F.lit(None)))
     # The overall row is there even when nothing was rated.
     overall = events.sparkSession.range(1).select(F.lit(None).alias("country"))
     return (
-        cells.withColumn("country", F.explode(scopes))
+        cells.withColumn("country", own_and_overall("country"))
         .unionByName(overall, allowMissingColumns=True)
         .groupBy("country")
         .agg(

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.clock import utc_day, week_start
+from reeltally.functions.generators import own_and_overall
 from reeltally.functions.predicates import did, filled
 from reeltally.operators.ranking import top
 from reeltally.schema import VIEWING_KEY
@@ -35,9 +36,8 @@ def daily_audience_sketches(events: DataFrame) -> DataFrame:
 
 def weekly_reach(sketches: DataFrame) -> DataFrame:
     """Distinct users per week and country, and per week overall (null country), from daily sketches alone."""
-    scopes = F.array_distinct(F.array("country", F.lit(None)))
     return (
-        sketches.withColumn("country", F.explode(scopes))
+        sketches.withColumn("country", own_and_overall("country"))
         .groupBy(week_start("event_date").alias("week_start"), "country")
         .agg(
             F.size(F.collect_set("event_date")).cast("long").alias("active_days"),

@@ -4,13 +4,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.analytics.dashboard import TOP_SIZE, newest_date, views_by
+from reeltally.functions.clock import WEEK_DAYS
 from reeltally.functions.measures import total
 from reeltally.functions.predicates import filled
 from reeltally.operators.joins import join_on
 from reeltally.operators.ranking import rank_all, top, top_per_group
 
-WEEK = 7
-
 
 def daily_country_charts(cells: DataFrame, n: int = TOP_SIZE) -> DataFrame:
     """Each day's top movies per country, with the place that each held the day before, however low.
@@ -46,11 +45,11 @@ def trending_movies(cells: DataFrame, n: int = 100) -> DataFrame:
         return F.sum(F.when(condition, F.col("total_views")).otherwise(0))
 
     movies = (
-        aged.where(F.col("age") < 2 * WEEK)
+        aged.where(F.col("age") < 2 * WEEK_DAYS)
         .groupBy("movie_id")
         .agg(
-            views_when(F.col("age") < WEEK).alias("recent_views"),
-            views_when(F.col("age") >= WEEK).alias("earlier_views"),
+            views_when(F.col("age") < WEEK_DAYS).alias("recent_views"),
+            views_when(F.col("age") >= WEEK_DAYS).alias("earlier_views"),
         )
         .withColumn("gain", F.col("recent_views") - F.col("earlier_views"))
         .withColumn("growth", F.try_divide("gain", "earlier_views"))
@@ -65,13 +64,13 @@ def watchlist_trend(cells: DataFrame) -> DataFrame:
     return days.agg(total("watchlist_count", "watchlist_adds"), total("total_views")).withColumns(
         {
             "adds_per_view": F.try_divide("watchlist_adds", "total_views"),
-            "adds_7_days": F.sum("watchlist_adds").over(by_day.rangeBetween(1 - WEEK, 0)),
+            "adds_7_days": F.sum("watchlist_adds").over(by_day.rangeBetween(1 - WEEK_DAYS, 0)),
             "adds_to_date": F.sum("watchlist_adds").over(by_day),
         }
     )
 
 
-def view_anomalies(cells: DataFrame, baseline_days: int = WEEK, deviations: int = 3) -> DataFrame:
+def view_anomalies(cells: DataFrame, baseline_days: int = WEEK_DAYS, deviations: int = 3) -> DataFrame:
     """Compare each country's daily views with the days before, and flag surges and collapses.
 
     A day on which a country has no cells counts as 0 views, so that outages show.

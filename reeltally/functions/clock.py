@@ -5,11 +5,14 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Seconds in a minute, an hour and a day, and microseconds in a second.
 MINUTE = 60
 HOUR = 3_600
 DAY = 86_400
 MICROS = 1_000_000
 
+WEEK_DAYS = 7
+
 
 def period_number(instant: Column | str, seconds: int) -> Column:
     """How many whole periods of ``seconds`` lie between the epoch and ``instant``."""

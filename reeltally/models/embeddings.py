@@ -48,5 +48,5 @@ def _neighbours(events: DataFrame) -> DataFrame:
 
 def _unit_length(movies: DataFrame) -> DataFrame:
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, part: total + part * part))
-    measured = movies.withColumn("length", length)
-    return measured.select("movie_id", F.transform("vector", lambda part: part / F.col("length")).alias("embedding"))
+    scaled = F.zip_with("vector", F.array_repeat(length, F.size("vector")), lambda part, whole: part / whole)
+    return movies.select("movie_id", scaled.alias("embedding"))

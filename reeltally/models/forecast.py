@@ -5,12 +5,10 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.functions.clock import midnight, utc_day
+from reeltally.functions.clock import WEEK_DAYS, midnight, utc_day
 from reeltally.functions.predicates import filled
 from reeltally.sources.workspace import materialize
 
-WEEK = 7
-
 
 def forecast_daily_views(events: DataFrame, cutoff: dt.date, weeks: int = 3) -> DataFrame:
     """Predicted and actual views per country for the seven days from ``cutoff``, learned from before it.
@@ -18,20 +16,21 @@ def forecast_daily_views(events: DataFrame, cutoff: dt.date, weeks: int = 3) ->
     The prediction is the country's share of the views of the last ``weeks``, times the mean views of all
     countries on that weekday. Pooling the weekly rhythm keeps the noise of small countries out of it.
     """
-    views = events.where(filled("user_id", "country") & (F.col("timestamp") < midnight(cutoff + dt.timedelta(WEEK))))
+    end = midnight(cutoff + dt.timedelta(days=WEEK_DAYS))
+    views = events.where(filled("user_id", "country") & (F.col("timestamp") < end))
     days = materialize(views.groupBy("country", F.datediff(utc_day(), F.lit(cutoff)).alias("day")).count())
     past = days.where(F.col("day") < 0)
-    recent_views = F.sum(F.when(F.col("day") >= -weeks * WEEK, F.col("count")).otherwise(0))
+    recent_views = F.sum(F.when(F.col("day") >= -weeks * WEEK_DAYS, F.col("count")).otherwise(0))
 
     countries = past.groupBy("country").agg(recent_views.alias("views"))
     shares = countries.withColumn("share", F.try_divide("views", past.agg(recent_views).scalar()))
     rhythm = (
-        past.where(F.col("day") >= -weeks * WEEK)
-        .groupBy(F.pmod("day", F.lit(WEEK)).alias("day"))
+        past.where(F.col("day") >= -weeks * WEEK_DAYS)
+        .groupBy(F.pmod("day", F.lit(WEEK_DAYS)).alias("day"))
         .agg((F.sum("count") / F.count_distinct("day")).alias("usual_views"))
     )
     return (
-        shares.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(WEEK - 1))))
+        shares.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(WEEK_DAYS - 1))))
         .join(rhythm, "day", "left")
         .join(days, ["country", "day"], "left")
         .select(

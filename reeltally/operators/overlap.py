@@ -12,6 +12,7 @@ and neither leaves anything out:
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.functions.generators import both_ways
 from reeltally.operators.joins import join_on
 from reeltally.operators.ranking import top_per_group
 from reeltally.session import shuffle_width
@@ -50,16 +51,12 @@ def closest_movies(
     )
 
     shared = F.col("shared_viewers")
-    both_ways = F.array(
-        F.struct("movie_id", F.col("other").alias("other_movie_id")),
-        F.struct(F.col("other").alias("movie_id"), F.col("movie_id").alias("other_movie_id")),
-    )
     scored = (
         join_on(join_on(pairs, movies, ["movie_id"]), movies.toDF("other", "audience2", "mask2"), ["other"])
         .withColumn("shared_viewers", F.col("viewers") + F.bit_count(_common_giants()))
         .where(shared >= MIN_SHARED_VIEWERS)
         .withColumn("similarity", shared / (F.col("audience") + F.col("audience2") - shared))
-        .select(F.inline(both_ways), shared, "similarity")
+        .select(both_ways(F.col("movie_id"), F.col("other"), ("movie_id", "other_movie_id")), shared, "similarity")
     )
     best = top_per_group(scored, ["movie_id"], n, [F.desc("similarity"), "other_movie_id"])
     return best.select("movie_id", "place", "other_movie_id", shared, "similarity")
@@ -123,6 +120,7 @@ def _giant_candidates(movies: DataFrame, n: int, salts: int) -> DataFrame:
         .select(F.col("movie_id").alias("two"), F.col("mask").alias("mask2"), F.explode(bits).alias("bit"))
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     )
+    # Two movies meet once for each giant that they share. Only the meeting on the lowest bit is kept.
     common = _common_giants()
     return (
         seekers.repartition(shuffle_width(movies.sparkSession), "bit", "salt")

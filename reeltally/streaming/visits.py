@@ -1,6 +1,6 @@
 """Visits: a user's sittings, cut by idle time across all movies.
 
-Spark's session windows need a watermark, and so would drop the late event that joins two visits. Here each
+Spark's session windows are only emitted under a watermark, which drops the late event that joins two. Here each
 batch merges its events' times into the stored visits near them, and the figures of those visits are then
 recounted from a log of the activity. Both steps can be repeated without changing the outcome.
 """
@@ -56,7 +56,7 @@ def start_visits(events: DataFrame, path: str, run: Run, idle_minutes: int = 90)
 
 
 def _activity(events: DataFrame, idle: int) -> DataFrame:
-    """Events summed up per user, played movie and period of ``idle`` seconds. No visit ends within a period."""
+    """Events summed up per user, played movie and period of ``idle`` seconds, which is never more than one visit."""
     return events.groupBy("user_id", period_number("timestamp", idle).alias("period"), "played").agg(
         F.min("timestamp").alias("first_seen"),
         F.max("timestamp").alias("last_seen"),
