@@ -2,12 +2,15 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.session import is_single_machine, overridden
+from reeltally.sources import files, tables
+
+Store = Callable[[DataFrame], DataFrame]
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -36,6 +39,19 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Store]:
+    """Give a function that writes a frame to the shared folder as Parquet and returns it as read back.
+
+    These tables are removed when the block ends, so ``materialize`` whatever must outlive it.
+    """
+    folder = files.ScratchFolder(spark, shared_root(spark))
+    try:
+        yield lambda frame: tables.save(frame, f"{folder.path}/{uuid.uuid4().hex}")
+    finally:
+        folder.discard()
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` cached for the length of a block. Its lineage stays, so lost blocks are recomputed."""
