@@ -21,6 +21,7 @@ from reeltally.llm.spill import SpillQueue, stable_order, zeros
 Block = tuple[np.ndarray, np.ndarray]
 
 _TIED = 1 << 30
+_MEMORY_SHARES = 10
 _WORKING_BYTES_PER_TUPLE = 256
 _BUCKETS_PER_LEVEL = 32
 _SMALLEST_BLOCK = 8192
@@ -39,8 +40,9 @@ class _Level(NamedTuple):
 def sorted_suffixes(symbols: np.ndarray, alphabet: int, memory_bytes: int) -> Iterator[Block]:
     """All suffixes from the greatest to the smallest. The last symbol must be the only 0.
 
-    ``memory_bytes`` limits each queue and array; a handful of them are alive at a time.
+    About ``memory_bytes`` are used, however long the text: each queue and array gets a share, and spills beyond it.
     """
+    memory_bytes //= _MEMORY_SHARES
     block = _block_size(len(symbols), memory_bytes)
     counts = sum(np.bincount(symbols[at : at + block], minlength=alphabet) for at in range(0, len(symbols), block))
     splitters = np.searchsorted(np.cumsum(counts), np.arange(block, len(symbols), block), side="right")

@@ -77,7 +77,7 @@ def _passage_id() -> Column:
     return F.unhex(F.sha2("passage", 256)).alias("passage_id")
 
 
-def _term_frequencies(rows: DataFrame, keys: Sequence[Column | str], text: str) -> DataFrame:
+def _term_frequencies(rows: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
     """The sparse vector of each text: one row per term, with its damped frequency ``tf``."""
     terms = rows.select(*keys, F.explode(F.regexp_extract_all(text, F.lit(_TERM), 0)).alias("term"))
     return terms.groupBy(*terms.columns).agg((1 + F.log(F.count("*"))).alias("tf"))
@@ -105,7 +105,8 @@ def _best_templates(passages: DataFrame, templates: Mapping[str, Sequence[str]],
     """Each passage's best ``match``, as a struct that sorts better matches first."""
     # The index is as small as the templates, which the caller holds in memory.
     index = F.broadcast(materialize(_template_index(passages.sparkSession, templates)))
-    terms = _term_frequencies(passages, [_passage_id()], "passage").join(index, "term", "left")
+    named = passages.select(_passage_id(), "passage")
+    terms = _term_frequencies(named, ["passage_id"], "passage").join(index, "term", "left")
     # A term of no template, such as a name or a year, tells no licences apart, like one that all of them have.
     weighted = terms.withColumn("weight", F.col("tf") * F.coalesce("idf", F.lit(1.0)))
     norms = weighted.groupBy("passage_id").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))

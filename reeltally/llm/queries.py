@@ -1,9 +1,11 @@
 """The corpus operators as ready-made queries of ``(spark, data_dir)``, with their production settings.
 
 The folder holds ``documents``, ``labels``, ``benchmark``, ``pages`` and ``conversations``, each as ``NAME.parquet``.
+Where SQL can state a whole result, a constant beside the query does, in DuckDB's dialect.
 """
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,8 @@ URL_RULES = (
     ("net", "/fr/", urls.BLOCK),
 )
 
+_CASES = f"'{string.ascii_uppercase}', '{string.ascii_lowercase}'"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the folder's tables."""
@@ -44,6 +48,19 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+URL_VERDICTS_SQL = f"""
+    WITH rules(host, path, verdict) AS (VALUES {", ".join(map(str, URL_RULES))}),
+    urls AS (
+        SELECT page_id, coalesce(translate(regexp_extract(url, '://([^/?#]*)', 1), {_CASES}), '') AS host,
+            coalesce(regexp_extract(url, '://[^/?#]*([^?#]*)', 1), '') AS path
+        FROM pages
+    )
+    SELECT page_id, u.host, u.path, r.host || r.path AS rule, coalesce(verdict, 'allow') AS verdict
+    FROM urls u LEFT JOIN rules r ON ends_with('.' || u.host, '.' || r.host) AND starts_with(u.path, r.path)
+    QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked by its URL, and by which rule."""
     rules = literal_table(spark, URL_RULES, "host: string, path: string, verdict: string")
@@ -66,6 +83,32 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+NEAR_DUPLICATE_GROUPS_SQL = rf"""
+    WITH RECURSIVE words AS (
+        SELECT doc_id, regexp_extract_all(translate(text, {_CASES}), '[^\x20\x09-\x0D]+') AS w FROM documents
+    ),
+    shingles AS MATERIALIZED (
+        SELECT DISTINCT doc_id, unnest([array_to_string(w[i + 1:i + 5], ' ') FOR i IN range(greatest(len(w) - 4, 1))]) s
+        FROM words WHERE len(w) > 0
+    ),
+    sizes AS (SELECT doc_id, count(s) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1),
+    links AS MATERIALIZED (
+        SELECT one, two
+        FROM (
+            SELECT a.doc_id AS one, b.doc_id AS two, count(*) AS shared
+            FROM shingles a JOIN shingles b USING (s) GROUP BY ALL
+        )
+        JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = two
+        WHERE 100 * shared >= 75 * (a.n + b.n - shared)
+    ),
+    reached AS (
+        SELECT doc_id, doc_id AS other FROM documents UNION SELECT doc_id, two FROM reached JOIN links ON one = other
+    )
+    SELECT doc_id, n AS n_shingles, min(other) AS component_id, doc_id = component_id AS kept
+    FROM reached JOIN sizes USING (doc_id) GROUP BY 1, 2
+"""
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, and whether it is the one to keep."""
     return near_duplicates.find_near_duplicates(read_table(spark, data_dir, "documents"))

@@ -52,8 +52,8 @@ class ShardLimits:
     """A shard takes whole owners until it holds this much."""
     owner_bytes: int = 8 << 20
     """An owner with more than this in distinct pieces is split with longer anchors."""
-    memory_bytes: int = 48 << 20
-    """A queue or array of the suffix sorter moves to disk beyond this."""
+    memory_bytes: int = 256 << 20
+    """The memory in which a shard of any size is sorted."""
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 400, limits: ShardLimits = ShardLimits()) -> DataFrame:
