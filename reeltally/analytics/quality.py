@@ -59,7 +59,7 @@ def ingest_lag(messages: DataFrame) -> DataFrame:
     group = ["arrival_date", "partition_id"]
     lag = F.col("lag")
     tally = (
-        parse_messages(messages)
+        parse_messages(messages, ["timestamp"])
         .withColumns({"arrival_date": utc_day("broker_time"), "lag": micros_between("timestamp", "broker_time")})
         .groupBy(*group, lag)
         .count()

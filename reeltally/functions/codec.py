@@ -1,10 +1,12 @@
 """The wire format: one event is one UTF-8 JSON object."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reeltally.schema import EVENT, POSITION, TEXT, record
+from reeltally.schema import EVENT, LONG, POSITION, TEXT, record
 
 _WRITE_OPTIONS = {
     "ignoreNullFields": "false",
@@ -12,51 +14,60 @@ _WRITE_OPTIONS = {
     "timeZone": "UTC",
 }
 
-# The time is read as text, because Spark's own parser also accepts such text as "10:15" or "2025".
-_WIRE_EVENT = record(**{field.name: field.dataType for field in EVENT} | {"timestamp": TEXT})
-_ENVELOPE = record(event=_WIRE_EVENT, closed=T.BooleanType())
-
 _USUAL_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?\z"
-_ISO_TIME = r"^(\d{4}-\d\d-\d\d)(?:[T ](\d\d:\d\d)(:\d\d(?:\.\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
+# A calendar date and a time of any precision, each with or without separators.
+_ISO_TIME = (
+    r"^(\d{4})(-?)(\d\d)\2(\d\d)"
+    r"(?:[T ](\d\d)(?:(:?)(\d\d)(?:\6(\d\d)(?:[.,](\d+))?)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
+)
 
 
 def iso_instant(text: Column) -> Column:
     """An ISO-8601 date or time as an instant: UTC unless it has an offset, null if it is not valid."""
 
-    def part(group: int, default: str) -> Column:
+    def part(group: int, default: str = "00") -> Column:
         found = F.regexp_extract(text, _ISO_TIME, group)
         return F.when(found == "", default).otherwise(found)
 
-    spelled_out = F.concat(part(1, ""), F.lit("T"), part(2, "00:00"), part(3, ":00"), part(4, "Z"))
+    date = F.regexp_replace(text, _ISO_TIME, "$1-$3-$4")
+    spelled_out = F.format_string("%sT%s:%s:%s.%s%s", date, part(5), part(7), part(8), part(9), part(10, "Z"))
     usual = F.when(text.rlike(_USUAL_TIME), F.concat(text, F.lit("Z")))
     return usual.when(text.rlike(_ISO_TIME), spelled_out).try_cast("timestamp")
 
 
-def parse_messages(messages: DataFrame) -> DataFrame:
-    """Add the ten event fields held in ``value``, and ``readable``: whether it is one whole JSON object.
+def parse_messages(messages: DataFrame, fields: Sequence[str] = tuple(EVENT.names)) -> DataFrame:
+    """Add the event ``fields`` held in ``value``, and ``readable``: whether it is one whole JSON object.
 
-    Nothing fails. An unreadable message gives ten nulls; a missing or mistyped field gives one.
+    Nothing fails. An unreadable message gives only nulls; a missing or mistyped field gives one.
     """
-    text = F.col("value").cast("string")
-    # Parsing inside an envelope tells "{}" from rubbish and exposes trailing text, all in one pass.
-    wrapped = F.when(F.is_valid_utf8(text), F.concat(F.lit('{"event":'), text, F.lit(',"closed":true}')))
-    envelope = F.from_json(wrapped, _ENVELOPE, {"allowSingleQuotes": "false"})
+    # The time is read as text, because Spark's own parser also accepts such text as "10:15" or "2025".
+    wire = record(**{name: TEXT if name == "timestamp" else EVENT[name].dataType for name in fields}, seal=LONG)
+    # The payload is parsed as the first of two list items, which tells "{}" from rubbish and exposes trailing text
+    # in one pass. The second item holds the payload's hash, so no payload can supply that item itself.
+    text, seal = F.col("value").cast("string"), F.xxhash64("value")
+    sealed = F.concat(F.lit("["), text, F.lit(',{"seal":'), seal.cast("string"), F.lit("}]"))
+    items = F.from_json(F.when(F.is_valid_utf8(text), sealed), T.ArrayType(wire), {"allowSingleQuotes": "false"})
+    is_whole = (F.size("items") == 2) & (F.get("items", 1)["seal"] == seal)
     # Filters are not pushed through a generator, so none of them parses the message a second time.
-    parsed = messages.select("*", F.explode(F.array(envelope)).alias("envelope"))
+    parsed = messages.select("*", F.explode(F.array(items)).alias("items"))
+    parsed = parsed.withColumn("event", F.when(is_whole, F.get("items", 0)))
 
-    closed = F.col("envelope.closed")
-    fields = {name: F.when(closed, F.col("envelope.event")[name]) for name in EVENT.names}
-    fields["timestamp"] = iso_instant(fields["timestamp"])
-    fields["readable"] = closed.isNotNull() & F.col("envelope.event").isNotNull()
-    return parsed.withColumns(fields).drop("envelope")
+    event = F.col("event")
+    values = {name: iso_instant(event[name]) if name == "timestamp" else event[name] for name in fields}
+    return parsed.withColumns({**values, "readable": event.isNotNull()}).drop("items", "event")
 
 
-def decode_events(messages: DataFrame) -> DataFrame:
+def decode_events(messages: DataFrame, fields: Sequence[str] = tuple(EVENT.names)) -> DataFrame:
     """One typed event per message, after its position in the topic if it has one. Batch or stream."""
     position = [name for name in POSITION if name in messages.columns]
-    return parse_messages(messages).select(*position, *EVENT.names)
+    return parse_messages(messages, fields).select(*position, *fields)
+
+
+def encoded_event() -> Column:
+    """An event as a message: all ten fields, nulls written out, the time in UTC to the microsecond."""
+    return F.to_json(F.struct(*EVENT.names), _WRITE_OPTIONS).cast("binary")
 
 
 def encode_events(events: DataFrame) -> DataFrame:
-    """One ``value`` per event: all ten fields, nulls written out, the time in UTC to the microsecond."""
-    return events.select(F.to_json(F.struct(*EVENT.names), _WRITE_OPTIONS).cast("binary").alias("value"))
+    """One ``value`` per event."""
+    return events.select(encoded_event().alias("value"))

@@ -30,6 +30,12 @@ def test_anything_but_one_json_object_gives_ten_nulls(spark):
         b'{"user_id": "u"}}',
         b'{"user_id": "u"}{"user_id": "v"}',
         b'{"user_id": "\xff"}',
+        b'{"user_id": "u"},"x":1',
+        b'{"user_id": "u"},"closed":true} rubbish',
+        b'1,"event":{"user_id": "u"}',
+        b'{"user_id": "u"},{"user_id": "v"}',
+        b'{"user_id": "u"},{"seal": 1}] rubbish',
+        b'{"user_id": "u"}]',
     ]
     assert decoded(spark, payloads, "readable", *EVENT.names) == [(False, *[None] * 10)] * len(payloads)
 
@@ -44,7 +50,7 @@ def test_a_bad_field_leaves_the_others_intact(spark):
         b'{"rating": -2147483648, "USER_ID": "u"}': (None, -(2**31), None),
         b'{"player": {"rating": 3, "user_id": "x"}, "user_id": "u"}': ("u", None, None),
         b'{"rating": {"user_id": "x"}, "watchlist_added": true}': (None, None, True),
-        b'{"closed": false, "event": {"rating": 1}, "rating": 2}': (None, 2, None),
+        b'{"seal": false, "event": {"rating": 1}, "rating": 2}': (None, 2, None),
     }
     found = decoded(spark, expected, "readable", "user_id", "rating", "watchlist_added")
     assert found == [(True, *fields) for fields in expected.values()]
@@ -59,6 +65,11 @@ def test_times_are_iso_text_in_utc_unless_they_say_otherwise(spark):
         "2025-06-01T10:00-0330": at(1, "13:30"),
         "2025-06-01 10:00": at(1, "10:00"),
         "2025-06-01": at(1, "00:00"),
+        "20250601T100000": at(1, "10:00"),
+        "20250601T1030+02": at(1, "08:30"),
+        "2025-06-01T10": at(1, "10:00"),
+        "2025-06-01T10:00:00,5": at(1, "10:00:00.500"),
+        "2025-0601T10:0000": None,
         "2025-02-30T10:00:00": None,
         "2025-06-01T25:00:00": None,
         "01/06/2025 10:15": None,
