@@ -77,16 +77,17 @@ def _disjoint_spans(events: DataFrame) -> DataFrame:
     day, start = period_number("timestamp", DAY), F.pmod(F.unix_micros("timestamp"), F.lit(_DAY_MICROS))
     end = start + F.col("duration_seconds").cast("long") * MICROS
     pieces = as_rows(
-        {"day": day, "start": start, "end": F.least(end, F.lit(_DAY_MICROS))},
-        {"day": day + 1, "start": F.lit(0), "end": end - _DAY_MICROS},
+        {"day": day, "second": F.floor(start / MICROS), "start": start, "end": F.least(end, F.lit(_DAY_MICROS))},
+        {"day": day + 1, "second": F.lit(-1), "start": F.lit(0), "end": end - _DAY_MICROS},
     )
     viewer_day = ["country", "day", "user_id"]
     # Spans that start in the same second always overlap, so even the busiest user keeps one per second.
+    # What spills over midnight may be shorter than a second, and so is a group of its own.
     spans = (
         events.where(filled("user_id", "country", "timestamp") & has_watch_time())
         .select("country", "user_id", pieces)
         .where(F.col("end") > 0)
-        .groupBy(*viewer_day, F.floor(F.col("start") / MICROS))
+        .groupBy(*viewer_day, "second")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
     )
     earlier = Window.partitionBy(*viewer_day).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)

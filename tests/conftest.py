@@ -31,13 +31,18 @@ def two_partitions(spark: SparkSession) -> Iterator[None]:
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def samples_dir() -> str:
+    return os.environ.get("TEST_DATA_DIR") or pytest.fail("set TEST_DATA_DIR to the folder with sf0.001 and sf0.01")
 
 
 @pytest.fixture(scope="session")
-def medium_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def small_dir(samples_dir: str) -> str:
+    return os.path.join(samples_dir, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_dir(samples_dir: str) -> str:
+    return os.path.join(samples_dir, "sf0.01")
 
 
 @pytest.fixture(scope="session")
