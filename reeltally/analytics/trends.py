@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltally.analytics.dashboard import TOP_SIZE, newest_date, views_by
+from reeltally.analytics.dashboard import TOP_SIZE, views_by
 from reeltally.functions.clock import WEEK_DAYS
 from reeltally.functions.measures import total
 from reeltally.functions.predicates import filled
@@ -39,13 +39,15 @@ def daily_country_charts(cells: DataFrame, n: int = TOP_SIZE) -> DataFrame:
 
 def trending_movies(cells: DataFrame, n: int = 100) -> DataFrame:
     """The movies whose views gained most from the week before to the newest seven days."""
-    aged = cells.where(filled("movie_id")).withColumn("age", F.datediff(newest_date(cells), "event_date"))
+    # As a literal, the date bounds the scan.
+    newest = F.lit(cells.agg(F.max("event_date")).first()[0]).cast("date")
+    recent = cells.where(filled("movie_id") & (F.col("event_date") > F.date_sub(newest, 2 * WEEK_DAYS)))
 
     def views_when(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("total_views")).otherwise(0))
 
     movies = (
-        aged.where(F.col("age") < 2 * WEEK_DAYS)
+        recent.withColumn("age", F.datediff(newest, "event_date"))
         .groupBy("movie_id")
         .agg(
             views_when(F.col("age") < WEEK_DAYS).alias("recent_views"),

@@ -6,7 +6,7 @@ import pytest
 
 from reeltally.analytics.dashboard import filter_cells
 from reeltally.lake.metrics import metrics_table, read_newest_day
-from reeltally.plans import dashboard, events, playback
+from reeltally.plans import dashboard, events, playback, trends
 from reeltally.sources import tables
 from reeltally.streaming.runner import timed_events
 from tests.builders import cell, cells
@@ -25,6 +25,10 @@ def test_a_report_reads_only_its_columns_and_sums_before_the_shuffle(spark, smal
     assert "partial_sum" in plan
 
 
+def test_the_two_trending_weeks_reach_the_scan(spark, small_dir):
+    assert "GreaterThan(event_date,2025-" in physical_plan(trends.trending_movies(spark, small_dir))
+
+
 def test_a_top_list_does_not_sort_the_table(spark, small_dir):
     plan = physical_plan(dashboard.top_cells(spark, small_dir))
     assert "TakeOrderedAndProject(limit=10" in plan and "Exchange" not in plan
