@@ -10,24 +10,26 @@ from reeltally.functions.predicates import filled
 from reeltally.sources.workspace import materialize
 
 
-def forecast_daily_views(events: DataFrame, cutoff: dt.date, weeks: int = 3) -> DataFrame:
-    """Predicted and actual views per country for the seven days from ``cutoff``, learned from before it.
+def forecast_daily_views(events: DataFrame, cutoff: dt.date, half_life_days: float = 21) -> DataFrame:
+    """Predicted and actual views per country for the seven days from ``cutoff``, learned from all days before it.
 
-    The prediction is the country's share of the views of the last ``weeks``, times the mean views of all
-    countries on that weekday. Pooling the weekly rhythm keeps the noise of small countries out of it.
+    The prediction is the country's share of the views, times the usual views of all countries on that weekday.
+    Pooling the weekly rhythm keeps the noise of small countries out of it. In both, a view's weight halves with
+    every ``half_life_days`` of its age. A day weighs as much as its views, so one that holds only a few strays
+    hardly lowers its weekday.
     """
     end = midnight(cutoff + dt.timedelta(days=WEEK_DAYS))
     views = events.where(filled("user_id", "country") & (F.col("timestamp") < end))
     days = materialize(views.groupBy("country", F.datediff(utc_day(), F.lit(cutoff)).alias("day")).count())
-    past = days.where(F.col("day") < 0)
-    recent_views = F.sum(F.when(F.col("day") >= -weeks * WEEK_DAYS, F.col("count")).otherwise(0))
+    past = days.where(F.col("day") < 0).withColumn("weight", F.col("count") * F.pow(2, F.col("day") / half_life_days))
+    weight = F.sum("weight").alias("weight")
 
-    countries = past.groupBy("country").agg(recent_views.alias("views"))
-    shares = countries.withColumn("share", F.try_divide("views", past.agg(recent_views).scalar()))
+    shares = past.groupBy("country").agg(weight).withColumn("share", F.try_divide("weight", past.agg(weight).scalar()))
     rhythm = (
-        past.where(F.col("day") >= -weeks * WEEK_DAYS)
+        past.groupBy("day")
+        .agg(weight, F.sum("count").alias("views"))
         .groupBy(F.pmod("day", F.lit(WEEK_DAYS)).alias("day"))
-        .agg((F.sum("count") / F.count_distinct("day")).alias("usual_views"))
+        .agg(F.try_divide(F.sum(F.col("weight") * F.col("views")), F.sum("weight")).alias("usual_views"))
     )
     return (
         shares.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(WEEK_DAYS - 1))))

@@ -4,44 +4,43 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.clock import HOUR, period_number
-from reeltally.functions.predicates import did, filled, in_domain
-from reeltally.schema import COUNTRIES, DEVICES
+from reeltally.functions.measures import total
+from reeltally.functions.predicates import filled
 from reeltally.sources.workspace import materialize
 
 SIGNALS = ("events_per_day", "peak_hourly_events", "devices", "countries", "ratings_per_day", "rating_slant")
 
-# For normal data, the standard deviation is this many interquartile ranges.
-_DEVIATION_PER_IQR = 0.7413
+# For normal data, the 95th percentile lies this many standard deviations above the median.
+_DEVIATIONS_TO_P95 = 1.645
 # A user's ratings are read as if they had also given this many average ones.
 _NEUTRAL_RATINGS = 5
 
 
 def account_signals(events: DataFrame) -> DataFrame:
-    """Per user: pace, the known devices and countries used, and how many and how one-sided their ratings are."""
-    rating = F.when(did("rate") & in_domain("rating"), F.col("rating"))
-    hours = (
-        events.where(filled("user_id"))
-        .groupBy("user_id", period_number("timestamp", HOUR).alias("hour"))
-        .agg(
-            F.count("*").alias("events"),
-            F.bit_or(_flag(F.lower(F.trim("device")), DEVICES)).alias("devices"),
-            F.bit_or(_flag(F.upper(F.trim("country")), COUNTRIES)).alias("countries"),
-            F.count(rating).alias("ratings"),
-            F.coalesce(F.sum(rating), F.lit(0)).alias("stars"),
-        )
+    """Per user: pace, the devices and countries used, and how many and how one-sided their ratings are.
+
+    Every rating counts that the rollup counts, whatever its value or action. So does every device and country,
+    however unknown, apart from differences in case and surrounding spaces.
+    """
+    signed_in = events.where(filled("user_id"))
+    hours = signed_in.groupBy("user_id", period_number("timestamp", HOUR).alias("hour")).agg(
+        F.count("*").alias("events"), F.count("rating").alias("ratings"), total("rating", "stars")
+    )
+    places = signed_in.select("user_id", _normalised("device"), _normalised("country")).distinct()
+    variety = places.groupBy("user_id").agg(
+        F.count_distinct("device").alias("devices"), F.count_distinct("country").alias("countries")
     )
     days = F.greatest(F.count_distinct(F.floor(F.col("hour") / 24)), F.lit(1))
-    usual = events.agg(F.avg(rating)).first()[0] or 0.0
+    usual = events.agg(F.avg("rating")).first()[0] or 0.0
     slant = F.abs(F.sum("stars") - usual * F.sum("ratings")) / (F.sum("ratings") + _NEUTRAL_RATINGS)
-    return hours.groupBy("user_id").agg(
+    habits = hours.groupBy("user_id").agg(
         F.sum("events").alias("event_count"),
         (F.sum("events") / days).alias("events_per_day"),
         F.max(F.when(filled("hour"), F.col("events")).otherwise(0)).alias("peak_hourly_events"),
-        F.bit_count(F.bit_or("devices")).alias("devices"),
-        F.bit_count(F.bit_or("countries")).alias("countries"),
         (F.sum("ratings") / days).alias("ratings_per_day"),
         slant.alias("rating_slant"),
     )
+    return habits.join(variety, "user_id").select("user_id", "event_count", *SIGNALS)
 
 
 def unusual_accounts(events: DataFrame, threshold: float = 5.0) -> DataFrame:
@@ -52,7 +51,7 @@ def unusual_accounts(events: DataFrame, threshold: float = 5.0) -> DataFrame:
     """
     accounts = materialize(account_signals(events))
     summaries = [
-        F.struct(F.percentile_approx(F.log1p(name), [0.25, 0.5, 0.75]), F.stddev_pop(F.log1p(name)))
+        F.struct(F.percentile_approx(F.log1p(name), [0.5, 0.95]), F.stddev_pop(F.log1p(name)))
         for name in SIGNALS
     ]
     excesses = {name: _excess(name, *summary) for name, summary in zip(SIGNALS, accounts.agg(*summaries).first())}
@@ -66,14 +65,13 @@ def unusual_accounts(events: DataFrame, threshold: float = 5.0) -> DataFrame:
     )
 
 
-def _flag(value: Column, known: tuple[str, ...]) -> Column:
-    """One bit for each known value, and none for anything else."""
-    bits = F.map_from_arrays(F.lit(list(known)), F.lit([1 << bit for bit in range(len(known))]))
-    return F.coalesce(F.try_element_at(bits, value), F.lit(0))
+def _normalised(name: str) -> Column:
+    return F.nullif(F.lower(F.trim(name)), F.lit("")).alias(name)
 
 
-def _excess(name: str, quartiles: list[float] | None, deviation: float | None) -> Column:
-    """How far a signal lies above its median. Where most accounts are equal, the plain deviation is the unit."""
-    lower, median, upper = quartiles or (0.0, 0.0, 0.0)
-    unit = (upper - lower) * _DEVIATION_PER_IQR or deviation or 1.0
+def _excess(name: str, percentiles: list[float] | None, deviation: float | None) -> Column:
+    """How far a signal lies above its median. The unit comes from the upper tail, so that a habit of one account in
+    twenty, such as old players rating every action, is not unusual. Where nearly all are equal it is the deviation."""
+    median, high = percentiles or (0.0, 0.0)
+    unit = (high - median) / _DEVIATIONS_TO_P95 or deviation or 1.0
     return F.greatest((F.log1p(name) - median) / unit, F.lit(0.0))

@@ -1,9 +1,12 @@
 """Recommendations from where other viewers went next, blended with popularity."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.analytics.affinity import play_steps
+from reeltally.functions.measures import total
 from reeltally.functions.predicates import filled
 from reeltally.operators.joins import join_on
 from reeltally.operators.ranking import rank_all, top_per_group
@@ -12,42 +15,82 @@ from reeltally.sources.workspace import materialize
 
 # A movie's onward paths are trusted as if this many more viewers had gone nowhere from it.
 _SHRINKAGE = 10
+_DEEPENING = 4
 
 
-def recommend_movies(events: DataFrame, n: int = 10, successors: int = 20, taste_weight: float = 8) -> DataFrame:
+def recommend_movies(events: DataFrame, n: int = 10, taste_weight: float = 8, first_depth: int = 32) -> DataFrame:
     """The ``n`` best unplayed movies for everyone with a timed play, fewer only if fewer remain.
 
-    The model is each movie's likeliest ``successors``. A movie's ``score`` is the share of all users who
-    played it, plus ``taste_weight`` times its mean chance of following one of the user's own movies. Users
-    are never paired with the whole catalog: any movie that is neither a successor nor among the ``n`` most
-    popular that the user has not played scores too low to be listed.
+    A movie's ``score`` is the share of all users who played it, plus ``taste_weight`` times its mean chance of
+    following one of the user's own movies. Every observed path counts, yet users are not paired with the catalog.
+    Paths and the chart are read to ``first_depth``, and deeper only for users whose list what remains could still
+    enter. The few movies then left in contention are scored in full. The result does not depend on that depth.
     """
     steps = materialize(play_steps(events).distinct())
     seen = materialize(steps.select("user_id", F.col("target").alias("movie_id")).distinct())
     users = materialize(seen.groupBy("user_id").agg(F.count("*").alias("length")))
     chart = seen.groupBy("movie_id").agg((F.count("*") / max(users.count(), 1)).alias("popularity"))
     chart = materialize(rank_all(chart, [F.desc("popularity"), "movie_id"]))
-    model = _likely_successors(steps, successors).join(chart.drop("place"), "movie_id")
-
-    histories = join_on(seen, users, ["user_id"]).withColumnRenamed("movie_id", "source")
-    by_taste = join_on(histories, model, ["source"]).withColumn("taste", F.col("chance") / F.col("length"))
-    by_chart = users.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("length") + n))).join(chart, "place")
-    score = F.max("popularity") + taste_weight * F.coalesce(F.sum("taste"), F.lit(0))
-    scored = (
-        by_taste.unionByName(by_chart, allowMissingColumns=True)
-        .unionByName(seen.withColumn("played", F.lit(True)), allowMissingColumns=True)
+    paths = materialize(join_on(_paths(steps, taste_weight), chart.drop("place"), ["movie_id"]))
+    histories = materialize(join_on(seen, users, ["user_id"]).withColumnRenamed("movie_id", "source"))
+
+    rounds, pending, depth = [], histories, max(first_depth, n)
+    while not rounds or not pending.isEmpty():
+        contenders, unsettled = _contenders(pending, paths, chart, n, depth)
+        rounds.append(contenders)
+        pending, depth = materialize(join_on(pending, unsettled, ["user_id"], "semi")), depth * _DEEPENING
+
+    leads = join_on(reduce(DataFrame.union, rounds), histories, ["user_id"])
+    leads = join_on(leads, paths.select("source", "movie_id", "pull"), ["source", "movie_id"], "left")
+    return _best(leads.groupBy(*VIEWING_KEY).agg(_score()), n).select("user_id", "place", "movie_id", "score")
+
+
+def _paths(steps: DataFrame, taste_weight: float) -> DataFrame:
+    """The weighted chance, or ``pull``, of going on from ``source`` to ``movie_id``, and its ``rank`` there.
+
+    Each user has one vote per path.
+    """
+    votes = steps.where(filled("source")).groupBy("source", F.col("target").alias("movie_id")).count()
+    onward = Window.partitionBy("source")
+    pull = taste_weight * F.col("count") / (F.sum("count").over(onward) + _SHRINKAGE)
+    rank = F.row_number().over(onward.orderBy(F.desc("count"), "movie_id"))
+    return votes.select("source", "movie_id", pull.alias("pull"), rank.alias("rank"))
+
+
+def _score() -> Column:
+    return (F.max("popularity") + total("pull") / F.max("length")).alias("score")
+
+
+def _best(scored: DataFrame, n: int) -> DataFrame:
+    return top_per_group(scored, ["user_id"], n, [F.desc("score"), "movie_id"])
+
+
+def _contenders(
+    histories: DataFrame, paths: DataFrame, chart: DataFrame, n: int, depth: int
+) -> tuple[DataFrame, DataFrame]:
+    """The movies that may be among the best ``n`` of each user whom ``depth`` settles, and the other users.
+
+    A user's *slack* is the most that paths beyond the depth can add to any one movie's score.
+    """
+    beyond = paths.where(F.col("rank") == depth + 1).select("source", "pull")
+    users = join_on(histories, beyond, ["source"], "left").groupBy("user_id", "length")
+    users = users.agg((total("pull") / F.col("length")).alias("slack"))
+
+    by_taste = join_on(histories, paths.where(F.col("rank") <= depth), ["source"])
+    places = users.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("length") + depth)))
+    played = histories.select("user_id", F.col("source").alias("movie_id"), F.lit(True).alias("played"))
+    scored = materialize(
+        by_taste.unionByName(join_on(places, chart, ["place"]), allowMissingColumns=True)
+        .unionByName(played, allowMissingColumns=True)
         .groupBy(*VIEWING_KEY)
-        .agg(score.alias("score"), F.count("played").alias("played"))
+        .agg(_score(), F.max("popularity").alias("popularity"), F.count("played").alias("played"))
         .where(F.col("played") == 0)
     )
-    best = top_per_group(scored, ["user_id"], n, [F.desc("score"), "movie_id"])
-    return best.select("user_id", "place", "movie_id", "score")
-
 
-def _likely_successors(steps: DataFrame, count: int) -> DataFrame:
-    """The ``chance`` that a viewer goes on from ``source`` to ``movie_id``; each user has one vote per path."""
-    paths = steps.where(filled("source"))
-    leaving = paths.groupBy("source").agg(F.count("*").alias("leaving"))
-    likeliest = top_per_group(paths.groupBy("source", "target").count(), ["source"], count, [F.desc("count"), "target"])
-    chance = F.col("count") / (F.col("leaving") + _SHRINKAGE)
-    return likeliest.join(leaving, "source").select("source", "target", chance).toDF("source", "movie_id", "chance")
+    bars = _best(scored, n).where(F.col("place") == n).select("user_id", F.col("score").alias("bar"))
+    unmet = chart.select((F.col("place") - depth - 1).alias("length"), F.col("popularity").alias("next_popularity"))
+    users = join_on(users, unmet, ["length"], "left").join(bars, "user_id", "left").fillna(0.0)
+    slack, bar = F.col("slack"), F.col("bar")
+    users = materialize(users.withColumn("settled", (slack == 0) | (F.col("next_popularity") + slack < bar)))
+    contenders = join_on(scored, users.where("settled"), ["user_id"]).where(F.col("score") + slack >= bar)
+    return contenders.select(*VIEWING_KEY, "popularity"), users.where("NOT settled")

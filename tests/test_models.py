@@ -1,6 +1,9 @@
 """The models: the shape of their results, their accuracy on held-out data, and that nothing leaks into them."""
 
 import math
+import random
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -8,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reeltally.functions.clock import midnight
-from reeltally.models import churn, embeddings, forecast, outliers, segments
+from reeltally.models import churn, embeddings, forecast, outliers, recommend, segments
 from reeltally.models.ratings import predict_ratings
 from reeltally.plans import learning
 from reeltally.plans.learning import EVENT_CUTOFF
@@ -84,6 +87,31 @@ def test_recommendations_are_unplayed_complete_and_better_than_popularity(spark,
         assert sum(lists[user] != popular[user] for user in played) > len(played) / 2
 
 
+def test_recommendations_equal_scoring_every_movie_by_every_path(spark, two_partitions):
+    chance = random.Random(0)
+    drawn = (chance.choices(range(60), [1 / rank for rank in range(1, 61)], k=chance.randint(1, 9)) for _ in range(150))
+    histories = {f"u{user}": [f"m{movie}" for movie in dict.fromkeys(own)] for user, own in enumerate(drawn)}
+    paths = Counter(path for own in histories.values() for path in pairwise(own))
+    leaving = Counter(source for source, _ in paths.elements())
+    audience = Counter(movie for own in histories.values() for movie in own)
+
+    def score(own, movie):
+        return audience[movie] / 150 + 8 * sum(paths[seen, movie] / (leaving[seen] + 10) for seen in own) / len(own)
+
+    plays = [event("play", at(day), user_id=u, movie_id=m) for u, own in histories.items() for day, m in enumerate(own)]
+    found = rows(recommend.recommend_movies(events(spark, *plays), n=3, first_depth=3))
+    assert len(found) == 3 * 150
+    for user, place, movie, given in found:
+        best = sorted((score(histories[user], other) for other in audience if other not in histories[user]), reverse=True)
+        assert given == pytest.approx(best[place - 1]) == score(histories[user], movie)
+
+
+def test_a_country_seen_only_long_ago_is_still_forecast(spark):
+    views = [event("play", at(day)) for day in range(17, 24)] + [event("play", at(-10), country="DE")]
+    found = forecast.forecast_daily_views(events(spark, *views), EVENT_CUTOFF)
+    assert all(0 < views < 0.1 for (views,) in rows(found.where("country = 'DE'"), "predicted_views"))
+
+
 def test_churn_is_predicted_from_earlier_events_alone(spark, data_dir, has_signal):
     outcomes = """
         SELECT user_id, max(timestamp) < '2025-06-24' AS churned FROM user_events
@@ -181,6 +209,15 @@ def test_bots_stand_out_from_ordinary_accounts(spark, medium_dir):
     assert accounts.is_unusual[["hammer", "bomber"]].all() and accounts.is_unusual.mean() < 0.03
 
 
+def test_bots_cannot_hide_behind_values_that_players_never_send(spark, medium_dir):
+    # Both bots are made up for the test.
+    roaming = [event("play", at(n % 25), user_id="roamer", country=f"c{n}", device=f"d{n}") for n in range(50)]
+    boosting = [event("seek", at(n % 25, f"{n // 25:02}:00"), user_id="booster", rating=10) for n in range(100)]
+    accounts = outliers.unusual_accounts(tables.events(spark, medium_dir).unionByName(events(spark, *roaming, *boosting)))
+    bots = accounts.where(F.col("user_id").isin("roamer", "booster"))
+    assert rows(bots, "user_id", "countries", "devices", "is_unusual") == [("booster", 1, 1, True), ("roamer", 50, 50, True)]
+
+
 def test_every_account_gets_a_finite_score(spark, awkward_dir):
     result = learning.unusual_accounts(spark, awkward_dir)
     counts = "SELECT user_id, count(*) AS event_count FROM user_events WHERE user_id IS NOT NULL GROUP BY 1"
