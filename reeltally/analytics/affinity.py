@@ -3,16 +3,16 @@
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.predicates import did, filled
 from reeltally.operators.graph import follow_to_roots, page_rank
 from reeltally.operators.joins import join_on
 from reeltally.operators.overlap import closest_movies
+from reeltally.operators.ranking import rank_all
 from reeltally.operators.timeline import Timelines
 from reeltally.schema import VIEWING_KEY
-from reeltally.session import shuffle_width
 from reeltally.sources.workspace import materialize
 
 
@@ -65,49 +65,44 @@ def frequent_movie_sets(
 ) -> DataFrame:
     """Pairs and triples of movies that many of the same users played, with their support and lift.
 
-    The search goes level by level. Histories are first cut down to the frequent movies, of which there are
-    at most the mean history length over ``min_share``, however long the longest history is. A triple is
-    then counted only if all three of its pairs are frequent.
+    As in FP-growth, frequent movies are numbered from the rarest, and a set is counted under its rarest member,
+    in *conditional baskets* of the commoner movies played with it. So hits have the least to count, equal baskets
+    are counted once, and a long history is spread over as many tasks as it has movies.
     """
     seen = viewings(events)
     users = seen.select("user_id").distinct().count()
     is_frequent = F.col("viewers") >= max(min_viewers, math.ceil(users * min_share))
 
-    def frequent(rows: DataFrame, *movies: str) -> DataFrame:
-        return rows.groupBy(*movies).agg(F.count("*").alias("viewers")).where(is_frequent)
+    def counted(rows: DataFrame, *keys: Column | str) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.sum("viewers").alias("viewers"))
 
-    singles = materialize(frequent(seen, "movie_id"))
-    baskets = materialize(
-        join_on(seen, singles, ["movie_id"], "semi")
-        .repartition(shuffle_width(events.sparkSession), "user_id")
-        .groupBy("user_id")
-        .agg(F.sort_array(F.collect_list("movie_id")).alias("basket"))
-        .select("basket")
-    )
-    tails = baskets.select("basket", F.posexplode("basket").alias("index", "first_movie")).select(
-        "first_movie", F.slice("basket", F.col("index") + 2, F.size("basket")).alias("later")
-    )
-    pairs = tails.withColumn("second_movie", F.explode("later"))
-    pairs = materialize(frequent(pairs, "first_movie", "second_movie"))
-    partners = pairs.groupBy("first_movie").agg(F.collect_list("second_movie"))
+    singles = counted(seen.withColumn("viewers", F.lit(1)), "movie_id").where(is_frequent)
+    singles = materialize(rank_all(singles, ["viewers", "movie_id"]).withColumn("place", F.col("place").cast("int")))
+    numbered = join_on(seen, singles.select("movie_id", "place"), ["movie_id"])
+    baskets = numbered.groupBy("user_id").agg(F.sort_array(F.collect_list("place")).alias("rest"))
+    conditional = materialize(counted(_peel(baskets.withColumn("viewers", F.lit(1)), "one"), "one", "rest"))
+    pairs = materialize(counted(conditional.withColumn("two", F.explode("rest")), "one", "two").where(is_frequent))
+
+    partners = pairs.groupBy("one").agg(F.collect_list("two").alias("partners"))
+    narrowed = join_on(conditional, partners, ["one"]).withColumn("rest", F.array_intersect("rest", "partners"))
+    triples = counted(_peel(narrowed, "two").withColumn("three", F.explode("rest")), "one", "two", "three")
+    return _named_sets(triples.where(is_frequent).unionByName(pairs, allowMissingColumns=True), singles, users)
 
-    def keep_partners(rows: DataFrame, movie: str) -> DataFrame:
-        joined = join_on(rows, partners.toDF(movie, "partners"), [movie])
-        return joined.withColumn("later", F.array_intersect("partners", "later")).drop("partners")
 
-    members = ["first_movie", "second_movie", "third_movie"]
-    triples = keep_partners(tails, "first_movie").withColumn("second_movie", F.explode("later"))
-    triples = keep_partners(triples, "second_movie").withColumn("third_movie", F.explode("later"))
-    sets = frequent(triples, *members).unionByName(pairs, allowMissingColumns=True)
-    return _with_lift(sets, members, singles, users)
+def _peel(baskets: DataFrame, name: str) -> DataFrame:
+    """A row for each movie of ``rest``, as ``name``, in which only the movies after it remain."""
+    peeled = baskets.select("*", F.posexplode("rest").alias("index", name))
+    return peeled.withColumn("rest", F.slice("rest", F.col("index") + 2, F.size("rest"))).drop("index")
 
 
-def _with_lift(sets: DataFrame, members: list[str], singles: DataFrame, users: int) -> DataFrame:
-    """Add each set's ``support``, and its ``lift`` over what independent viewing would give."""
-    support = F.try_divide("viewers", F.lit(users))
+def _named_sets(sets: DataFrame, singles: DataFrame, users: int) -> DataFrame:
+    """Each set's movies in order of id, its ``support``, and its ``lift`` over what independent viewing gives."""
+    support, members = F.try_divide("viewers", F.lit(users)), ("one", "two", "three")
     sets = sets.withColumns({"support": support, "lift": support})
     for member in members:
-        own = singles.select(F.col("movie_id").alias(member), support.alias("own"))
-        sets = sets.join(own, member, "left").withColumn("lift", F.col("lift") / F.coalesce("own", F.lit(1)))
-        sets = sets.drop("own")
-    return sets.select(*members, "viewers", "support", "lift")
+        own = singles.select(F.col("place").alias(member), "movie_id", support.alias("own"))
+        looked_up = {member: F.col("movie_id"), "lift": F.col("lift") / F.coalesce("own", F.lit(1))}
+        sets = join_on(sets, own, [member], "left").withColumns(looked_up).drop("movie_id", "own")
+    ordered = F.array_sort(F.array(*members))
+    movies = [ordered[place].alias(f"{name}_movie") for place, name in enumerate(("first", "second", "third"))]
+    return sets.select(*movies, "viewers", "support", "lift")

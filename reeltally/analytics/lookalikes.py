@@ -1,40 +1,36 @@
 """Look-alike viewers, found without comparing all pairs of users.
 
-Among the users who share some set of movies with someone, the one with the shortest history is the most
-similar. So users are filed under *signatures*, small subsets of their history, and compared only with the
-shortest histories under each. The work grows in line with the viewings, however popular a movie is.
+Users are filed under *signatures*, subsets of their history, starting with each single movie. Under a signature with
+few users, all are compared. A crowded one is split: each of its users is filed again under a signature twice as large,
+until the crowd has thinned out or the history is used up. That brings together those who share more than the crowded
+signature. Among those who share no more, the shortest histories are the most similar, so the crowd meets just these.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.analytics.affinity import viewings
 from reeltally.functions.generators import both_ways
 from reeltally.operators.joins import join_on
 from reeltally.operators.ranking import top_per_group
-from reeltally.session import shuffle_width
 from reeltally.sources.workspace import materialize
 
-_HISTORY_PART = 10_000
 
-
-def similar_viewers(events: DataFrame, n: int = 5, pair_reach: int = 2) -> DataFrame:
+def similar_viewers(events: DataFrame, n: int = 5, orders: int = 3) -> DataFrame:
     """Up to ``n`` similar users for each user. The search is approximate; the Jaccard ``similarity`` is exact.
 
-    A greater ``pair_reach`` files users under more pairs of movies, which finds more and costs more.
+    Signatures grow along so many ``orders`` of the movies. More of them find more and cost more.
     """
     seen = viewings(events)
     lengths = seen.groupBy("user_id").agg(F.count("*").alias("length"))
     audiences = seen.groupBy("movie_id").agg(F.count("*").alias("audience")).where(F.col("audience") > 1)
-    shareable = join_on(join_on(seen, audiences, ["movie_id"]), lengths, ["user_id"])
-    shareable = materialize(shareable.withColumn("signatures", _signatures(pair_reach)))
+    shareable = materialize(join_on(join_on(seen, audiences, ["movie_id"]), lengths, ["user_id"]))
 
     # Shared movies are counted by looking each movie of the shorter history up in the longer one.
-    pairs = _candidates(shareable, n)
-    lookup = shareable.select(F.col("user_id").alias("longer"), "movie_id").hint("shuffle_hash")
+    pairs = _candidates(shareable, n, orders)
     shared = (
         join_on(pairs, shareable.select(F.col("user_id").alias("shorter"), "movie_id"), ["shorter"])
-        .join(lookup, ["longer", "movie_id"], "semi")
+        .join(shareable.select(F.col("user_id").alias("longer"), "movie_id"), ["longer", "movie_id"], "semi")
         .groupBy(pairs.columns)
         .count()
     )
@@ -45,20 +41,35 @@ def similar_viewers(events: DataFrame, n: int = 5, pair_reach: int = 2) -> DataF
     return best.select("user_id", "other_user_id", "place", "similarity")
 
 
-def _signatures(pair_reach: int) -> Column:
-    """A viewing's signatures: its movie alone, and paired with each of the user's next few by popularity.
+def _trails(seen: DataFrame, orders: int) -> DataFrame:
+    """Each history in several orders, by popularity and then by hashes, with a running XOR of its movies' hashes.
 
-    Sharing one hit says little about two users, but sharing two does. A very long history is sorted in parts.
+    The signature of any stretch is then the XOR of the values ``before`` it and ``through`` its end.
     """
-    part = F.pmod(F.xxhash64("movie_id"), F.ceil(F.col("length") / _HISTORY_PART))
-    by_popularity = Window.partitionBy("user_id", part).orderBy("audience", "movie_id")
-    partners = [F.lead("movie_id", ahead).over(by_popularity) for ahead in range(1, pair_reach + 1)]
-    return F.array_distinct(F.array(F.xxhash64("movie_id"), *[F.xxhash64("movie_id", other) for other in partners]))
+    code = F.xxhash64("movie_id")
+    key = F.when(F.col("order") == 0, F.col("audience")).otherwise(F.xxhash64("movie_id", "order"))
+    in_order = Window.partitionBy("user_id", "order").orderBy(key, "movie_id")
+    return (
+        seen.withColumn("order", F.explode(F.sequence(F.lit(0), F.lit(orders - 1))))
+        .withColumns({"end": F.row_number().over(in_order), "through": F.bit_xor(code).over(in_order)})
+        .select("user_id", "length", "order", "end", "through", code.bitwiseXOR(F.col("through")).alias("before"))
+    )
 
 
-def _candidates(seen: DataFrame, n: int) -> DataFrame:
+def _candidates(seen: DataFrame, n: int, orders: int) -> DataFrame:
     """Distinct pairs of users worth comparing, as the ``shorter`` and the ``longer`` history."""
-    filed = seen.select(F.struct("length", "user_id").alias("user"), F.explode("signatures").alias("signature"))
+    signature = F.col("before").bitwiseXOR(F.col("through"))
+    trails = materialize(_trails(seen, orders))
+    filed = stretches = trails.withColumn("signature", signature)
+    width = 1
+    while not stretches.isEmpty():
+        crowded = stretches.groupBy("signature").agg(F.count_distinct("user_id").alias("users")).where(f"users > {n + 1}")
+        grown = join_on(stretches, crowded, ["signature"], "semi").withColumn("end", F.col("end") + width)
+        grown = join_on(grown.drop("through"), trails.drop("length", "before"), ["user_id", "order", "end"])
+        stretches, width = materialize(grown.withColumn("signature", signature)), 2 * width
+        filed = filed.unionByName(stretches)
+
+    filed = filed.select(F.struct("length", "user_id").alias("user"), "signature").distinct()
     shortest = top_per_group(filed, ["signature"], n + 1, ["user.length", F.xxhash64("user", "signature")])
     shorter, longer = F.least("user", "other"), F.greatest("user", "other")
     return (
@@ -69,6 +80,5 @@ def _candidates(seen: DataFrame, n: int) -> DataFrame:
             longer["user_id"].alias("longer"),
             (F.col("user.length") + F.col("other.length")).alias("both_lengths"),
         )
-        .repartition(shuffle_width(seen.sparkSession), "shorter", "longer")
         .distinct()
     )
