@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from reeltally.analytics.affinity import play_steps
 from reeltally.functions.predicates import filled
 from reeltally.operators.joins import join_on, repeated_join
+from reeltally.sources import tables
 from reeltally.sources.workspace import materialize
 
 
@@ -25,7 +26,7 @@ def movie_embeddings(events: DataFrame, dimensions: int = 32, passes: int = 4) -
         for _ in range(passes):
             moved = with_links(vectors.toDF("neighbour", "embedding")).groupBy("movie_id").agg(pulls.alias("vector"))
             vectors = materialize(_unit_length(moved))
-    return vectors
+    return tables.empty(events.sparkSession, vectors.schema).union(vectors)
 
 
 def _neighbours(events: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.operators.skew import busy_keys, is_among
-from reeltally.session import SHUFFLE_PARTITIONS, overridden, shuffle_width
+from reeltally.session import SHUFFLE_PARTITIONS, shuffle_width, with_settings
 from reeltally.sources.workspace import cached
 
 
@@ -29,7 +29,7 @@ def repeated_join(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], D
 
     ``rows`` are shuffled once and cached, so each pass moves only the small table. The rows of a busy key are
     spread over all tasks, and its one row in the small table is copied to each. Materialize the loop's result
-    before leaving the block.
+    before leaving the block, and use it on the right side of later joins, since it has a session of its own.
     """
     width, busy = shuffle_width(rows.sparkSession), busy_keys(rows, [key])
     on = [key, "_shard"] if busy else [key]
@@ -43,7 +43,7 @@ def repeated_join(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], D
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.codegen.useIdInClassName": "false",
     }
-    with overridden(rows.sparkSession, fixed_plan), cached(rows.repartition(width, *on)) as placed:
+    with cached(with_settings(rows, fixed_plan).repartition(width, *on)) as placed:
 
         def join(values: DataFrame) -> DataFrame:
             if busy:

@@ -1,78 +1,94 @@
 """Exact audience overlap between movies, from distinct ``user_id, movie_id`` viewings.
 
-Counting shared viewers user by user costs the square of a user's history. Two things keep that in hand,
-and neither leaves anything out:
-
-* The longest histories, the *giants*, are never paired up. Each giant is one bit in a mask on every movie,
-  and the giants that two movies share are the bits that their masks share.
-* Every other history is cut into tiles of bounded size, which are spread over the tasks and summed before
-  the shuffle.
+Counting shared viewers user by user costs the square of a user's history. A *giant* is a user whose square exceeds
+the number of all viewings, so there are fewer giants than that number's root. Nothing is left out for either kind:
+
+* An ordinary history is cut into tiles of bounded size, whose pairs are summed before the shuffle.
+* A giant's history is never expanded into pairs. Each giant is one bit in a mask on every movie, and the giants
+  that two movies share are the bits that their masks share.
+* Partners that share only giants with a movie are sought in rounds of rising audience. A movie retires once no
+  larger audience can reach its list. Masks are compared inside tasks, which emit only what could enter a list.
 """
 
+import math
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.generators import both_ways
 from reeltally.operators.joins import join_on
-from reeltally.operators.ranking import top_per_group
-from reeltally.session import shuffle_width
+from reeltally.operators.ranking import rank_all, top_per_group
 from reeltally.sources.workspace import materialize
 
-GIANT_HISTORY = 1_000
 TILE_SIDE = 256
+MASKS_PER_BLOCK = 2_048
 MIN_SHARED_VIEWERS = 2
-_MASK_BITS = 63
+
+_WORD_BITS = 64
+_MATCH = "movie_id string, other_movie_id string, shared_viewers long, similarity double"
 
 
 def closest_movies(
-    viewings: DataFrame, n: int, giant_history: int = GIANT_HISTORY, tile_side: int = TILE_SIDE
+    viewings: DataFrame, n: int, tile_side: int = TILE_SIDE, masks_per_block: int = MASKS_PER_BLOCK
 ) -> DataFrame:
     """For each movie, the ``n`` others of greatest Jaccard ``similarity`` that share two viewers or more.
 
     ``viewings`` is read several times, so it should be materialized.
     """
-    lengths = viewings.groupBy("user_id").agg(F.count("*").alias("length"))
-    longest = lengths.where(F.col("length") >= giant_history).orderBy(F.desc("length"), "user_id")
-    giants = dict(longest.take(_MASK_BITS))
-    movies = viewings.groupBy("movie_id").agg(
-        F.count("*").alias("audience"), F.bit_or(_giant_bit(list(giants))).alias("mask")
-    )
-    movies = materialize(movies.where(F.col("audience") >= MIN_SHARED_VIEWERS))
+    lengths = materialize(viewings.groupBy("user_id").agg(F.count("*").alias("length")))
+    is_giant = F.col("length") > math.isqrt(lengths.agg(F.sum("length")).first()[0] or 0)
+    giants = lengths.where(is_giant).count()
+    movies = materialize(_audiences(viewings, lengths.where(is_giant), giants))
 
-    ordinary = join_on(viewings, lengths.where(~F.col("user_id").isin(list(giants))), ["user_id"])
-    meetings = _tile_meetings(ordinary, tile_side).withColumn("viewers", F.lit(1))
-    if len(giants) >= MIN_SHARED_VIEWERS:
-        salts = min(max(giants.values()) // tile_side + 1, shuffle_width(viewings.sparkSession))
-        meetings = meetings.unionByName(_giant_candidates(movies, n, salts).withColumn("viewers", F.lit(0)))
     pairs = (
-        meetings.groupBy(F.least("one", "two").alias("movie_id"), F.greatest("one", "two").alias("other"))
-        .agg(F.sum("viewers").alias("viewers"))
-        .where(F.col("viewers") >= MIN_SHARED_VIEWERS - len(giants))
+        _tile_meetings(join_on(viewings, lengths.where(~is_giant), ["user_id"]), tile_side)
+        .groupBy(F.least("one", "two").alias("movie_id"), F.greatest("one", "two").alias("other"))
+        .count()
+        .where(F.col("count") >= MIN_SHARED_VIEWERS - giants)
     )
-
-    shared = F.col("shared_viewers")
+    shared, common_giants = F.col("shared_viewers"), F.zip_with("mask", "mask2", lambda a, b: a.bitwiseAND(b))
     scored = (
         join_on(join_on(pairs, movies, ["movie_id"]), movies.toDF("other", "audience2", "mask2"), ["other"])
-        .withColumn("shared_viewers", F.col("viewers") + F.bit_count(_common_giants()))
+        .withColumn("shared_viewers", F.col("count") + _bits(common_giants))
         .where(shared >= MIN_SHARED_VIEWERS)
         .withColumn("similarity", shared / (F.col("audience") + F.col("audience2") - shared))
         .select(both_ways(F.col("movie_id"), F.col("other"), ("movie_id", "other_movie_id")), shared, "similarity")
     )
-    best = top_per_group(scored, ["movie_id"], n, [F.desc("similarity"), "other_movie_id"])
-    return best.select("movie_id", "place", "other_movie_id", shared, "similarity")
+    best = _best(scored, n)
+    return _with_giant_partners(best, movies, n, masks_per_block) if giants >= MIN_SHARED_VIEWERS else best
+
+
+def _best(matches: DataFrame, n: int) -> DataFrame:
+    best = top_per_group(matches, ["movie_id"], n, [F.desc("similarity"), "other_movie_id"])
+    return best.select("movie_id", "place", "other_movie_id", "shared_viewers", "similarity")
+
+
+def _bits(mask: Column | str) -> Column:
+    return F.aggregate(mask, F.lit(0), lambda total, word: total + F.bit_count(word))
 
 
-def _bit(number: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("long"), number.cast("int"))
+def _audiences(viewings: DataFrame, giants: DataFrame, count: int) -> DataFrame:
+    """Each movie that could have a partner, with its ``audience`` and the ``mask`` of the giants in it."""
+    numbered = rank_all(giants, ["user_id"]).select("user_id", (F.col("place") - 1).cast("int").alias("bit"))
 
+    def word(number: Column) -> Column:
+        own = F.filter("bits", lambda bit: F.floor(bit / _WORD_BITS) == number)
+        one = F.lit(1).cast("long")
+        return F.aggregate(own, one - 1, lambda mask, bit: mask.bitwiseOR(F.call_function("shiftleft", one, bit)))
 
-def _giant_bit(giants: list[str]) -> Column:
-    position = F.array_position(F.lit(giants).cast("array<string>"), F.col("user_id"))
-    return F.when(position > 0, _bit(position - 1)).otherwise(0)
+    return (
+        join_on(viewings, numbered, ["user_id"], "left")
+        .groupBy("movie_id")
+        .agg(F.count("*").alias("audience"), F.collect_list("bit").alias("bits"))
+        .where(F.col("audience") >= MIN_SHARED_VIEWERS)
+        .select("movie_id", "audience", F.transform(_range(0, count // _WORD_BITS + 1), word).alias("mask"))
+    )
 
 
-def _common_giants() -> Column:
-    return F.col("mask").bitwiseAND(F.col("mask2"))
+def _range(start: int, end: int) -> Column:
+    return F.sequence(F.lit(start), F.lit(end - 1))
 
 
 def _tile_meetings(viewings: DataFrame, tile_side: int) -> DataFrame:
@@ -91,7 +107,7 @@ def _tile_meetings(viewings: DataFrame, tile_side: int) -> DataFrame:
 
     tile = ["user_id", "low", "high"]
     return (
-        placed.repartition(shuffle_width(viewings.sparkSession), *tile)
+        placed.repartition(*tile)
         .groupBy(*tile)
         .agg(side("low"), side("high"))
         .withColumn("one", F.explode("low_side"))
@@ -101,31 +117,46 @@ def _tile_meetings(viewings: DataFrame, tile_side: int) -> DataFrame:
     )
 
 
-def _giant_candidates(movies: DataFrame, n: int, salts: int) -> DataFrame:
-    """The pairs that could reach a top ``n`` although only giants watched both movies.
-
-    Movies with equal masks share equally many giants with any other movie, so among them a smaller audience
-    is always the better match. Only the ``n + 1`` smallest of each mask can win a place through giants alone.
-    """
-    movies = movies.where(F.bit_count("mask") >= MIN_SHARED_VIEWERS)
-    bits = F.filter(F.sequence(F.lit(0), F.lit(_MASK_BITS - 1)), lambda bit: F.getbit("mask", bit) == 1)
-    seekers = movies.select(
-        F.col("movie_id").alias("one"),
-        "mask",
-        F.explode(bits).alias("bit"),
-        F.pmod(F.hash("movie_id"), F.lit(salts)).alias("salt"),
-    )
-    smallest = (
-        top_per_group(movies, ["mask"], n + 1, ["audience", "movie_id"])
-        .select(F.col("movie_id").alias("two"), F.col("mask").alias("mask2"), F.explode(bits).alias("bit"))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    )
-    # Two movies meet once for each giant that they share. Only the meeting on the lowest bit is kept.
-    common = _common_giants()
-    return (
-        seekers.repartition(shuffle_width(movies.sparkSession), "bit", "salt")
-        .join(smallest, ["bit", "salt"])
-        .where(common.bitwiseAND(-common) == _bit(F.col("bit")))
-        .where((F.bit_count(common) >= MIN_SHARED_VIEWERS) & (F.col("one") != F.col("two")))
-        .select("one", "two")
-    )
+def _with_giant_partners(best: DataFrame, movies: DataFrame, n: int, masks_per_block: int) -> DataFrame:
+    """Complete the lists with the partners that only giants connect. Each round takes twice as many as the last."""
+    masked = movies.where(_bits("mask") >= MIN_SHARED_VIEWERS)
+    ranked = rank_all(masked, ["audience", "movie_id"])
+    partners = materialize(ranked.withColumn("block", F.floor((F.col("place") - 1) / masks_per_block)).drop("place"))
+    seekers, done = masked, 0
+    while smallest := partners.where(F.col("block") >= done).agg(F.min("audience")).first()[0]:
+        best = materialize(best)
+        bars = best.where(F.col("place") == n).select("movie_id", F.col("similarity").alias("bar"))
+        at_most = _bits("mask") / (F.col("audience") + smallest - _bits("mask"))
+        seekers = seekers.drop("bar").join(bars, "movie_id", "left").fillna({"bar": 0.0})
+        seekers = materialize(seekers.where(at_most >= F.col("bar")))
+        if not (remaining := seekers.count()):
+            break
+        found = _giant_candidates(seekers, math.ceil(remaining / masks_per_block), partners, done, 2 * done + 1, n)
+        # Giants alone understate a pair that ordinary viewers share too. That pair is listed already, or beaten.
+        matches = best.drop("place").union(found).groupBy("movie_id", "other_movie_id")
+        best = _best(matches.agg(*[F.max(name).alias(name) for name in ("shared_viewers", "similarity")]), n)
+        done = 2 * done + 1
+    return best
+
+
+def _giant_candidates(seekers: DataFrame, groups: int, partners: DataFrame, start: int, end: int, n: int) -> DataFrame:
+    """Each seeker's best ``n`` through giants in each block of partners from ``start`` to ``end``, if up to its bar."""
+
+    def compare(tile: pd.DataFrame) -> pd.DataFrame:
+        ours, theirs = tile[tile.bar.notna()], tile[tile.bar.isna()].sort_values("movie_id")
+        masks, shared = np.stack(tile["mask"]).view(np.uint64), np.zeros((len(ours), len(theirs)), np.int64)
+        for word in masks.T:
+            shared += np.bitwise_count(word[ours.index, None] & word[theirs.index])
+        ids, other_ids = ours.movie_id.to_numpy(), theirs.movie_id.to_numpy()
+        similarity = shared / (ours.audience.to_numpy()[:, None] + theirs.audience.to_numpy() - shared)
+        similarity[shared < MIN_SHARED_VIEWERS] = -1
+        similarity[np.intersect1d(ids, other_ids, return_indices=True)[1:]] = -1
+        leading = np.argsort(-similarity, axis=1, kind="stable")[:, :n]
+        row, place = np.nonzero(np.take_along_axis(similarity, leading, 1) >= ours.bar.to_numpy()[:, None])
+        column = leading[row, place]
+        return pd.DataFrame(dict(enumerate([ids[row], other_ids[column], shared[row, column], similarity[row, column]])))
+
+    seeking = seekers.select("*", F.pmod(F.xxhash64("movie_id"), F.lit(groups)).alias("group"))
+    sought = partners.where(F.col("block").between(start, end - 1)).withColumn("group", F.explode(_range(0, groups)))
+    tiles = seeking.withColumn("block", F.explode(_range(start, end))).unionByName(sought, allowMissingColumns=True)
+    return tiles.groupBy("group", "block").applyInPandas(compare, _MATCH)

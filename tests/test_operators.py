@@ -9,9 +9,9 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from reeltally.operators import overlap
 from reeltally.operators.graph import follow_to_roots
-from reeltally.operators.joins import join_on
-from reeltally.operators.overlap import closest_movies
+from reeltally.operators.joins import join_on, repeated_join
 from reeltally.operators.quantiles import nearest_rank, values_at
 from reeltally.operators.ranking import rank_all
 from reeltally.operators.skew import BUSY_ROWS_SETTING
@@ -136,20 +136,42 @@ def test_long_chains_reach_the_smaller_of_their_closing_pair(spark):
     assert rows(follow_to_roots(pointers)) == [(n, 39 if n <= 40 else 50) for n in sorted(parents)]
 
 
-@pytest.mark.parametrize("giants", [0, 1, 3, 70])
-def test_closest_movies_are_exact_however_many_histories_are_long(spark, giants):
-    chance = random.Random(giants)
-    audiences = defaultdict(set)
-    for user, length in enumerate([45] * giants + [chance.randint(1, 9) for _ in range(60)]):
-        for movie in chance.sample(range(60), length):
+def drawn_viewings(spark, giants, catalog):
+    """Each movie's audience, and the same as viewings, when some users have played half the catalog."""
+    chance, audiences = random.Random(giants), defaultdict(set)
+    for user, length in enumerate([catalog // 2] * giants + [chance.randint(1, 9) for _ in range(catalog // 2)]):
+        for movie in chance.sample(range(catalog if user < giants else catalog // 4), length):
             audiences[f"m{movie}"].add(f"u{user}")
+    records = [{"user_id": user, "movie_id": movie} for movie, users in audiences.items() for user in users]
+    return audiences, frame(spark, records, record(user_id=TEXT, movie_id=TEXT))
+
 
+@pytest.mark.parametrize("giants", [0, 1, 3, 16, 100])
+def test_closest_movies_are_exact_however_many_histories_are_long(spark, two_partitions, giants):
+    audiences, seen = drawn_viewings(spark, giants, 240)
     expected = []
     for movie, own in audiences.items():
         matches = [(other, len(own & them), len(own & them) / len(own | them)) for other, them in audiences.items()]
         matches = sorted((m for m in matches if m[0] != movie and m[1] >= 2), key=lambda m: (-m[2], m[0]))
         expected += [(movie, place, *match) for place, match in enumerate(matches[:3], 1)]
+    assert rows(overlap.closest_movies(seen, 3, tile_side=4, masks_per_block=50)) == sorted(expected)
 
-    records = [{"user_id": user, "movie_id": movie} for movie, users in audiences.items() for user in users]
-    seen = frame(spark, records, record(user_id=TEXT, movie_id=TEXT))
-    assert rows(closest_movies(seen, 3, giant_history=20, tile_side=4)) == sorted(expected)
+
+def test_twice_the_catalog_gives_about_twice_the_candidates(spark, two_partitions, monkeypatch):
+    find, counts = overlap._giant_candidates, []
+
+    def counting(*args):
+        counts[-1] += find(*args).count()
+        return find(*args)
+
+    monkeypatch.setattr(overlap, "_giant_candidates", counting)
+    for catalog in (1000, 2000):
+        counts.append(0)
+        overlap.closest_movies(drawn_viewings(spark, 16, catalog)[1], 10)
+    assert 0 < counts[1] < 2.2 * counts[0] and counts[1] <= 10 * 2000
+
+
+def test_a_loop_leaves_the_settings_of_its_session_alone(spark):
+    with repeated_join(spark.range(3), "id") as join:
+        assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+        assert "AdaptiveSparkPlan" not in physical_plan(join(spark.range(2)))
