@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from reeltally import schema
 from reeltally.analytics.dashboard import ALL
 from reeltally.functions.codec import decode_events
-from reeltally.lake import ingest, metrics
+from reeltally.lake import erasure, ingest, metrics, retention
 from reeltally.lake.daily_run import daily_run
 from reeltally.lake.report import write_report
 from reeltally.plans.directory import all_queries
 from reeltally.session import build_session
-from reeltally.sources import tables
+from reeltally.sources import connectors, tables
 from reeltally.sources.object_store import object_store_settings
 from reeltally.sources.topic import DEFAULT_PARTITIONS, DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic
 from reeltally.streaming import delivery, serving, sessions, visits
@@ -44,6 +44,10 @@ _PATHS = {
     "checkpoint": "folder in which the stream keeps its progress",
     "output": "folder to write into",
     "quarantine": "root of the table of rejected messages",
+    "monthly": "root of the table of expired months",
+    "lake": "folder that holds the events, ratings and metrics tables",
+    "accounts": "Parquet table of the accounts whose users stay",
+    "receipt": "folder for this erasure's counts; name the same one to resume it",
     "data": "folder that holds the input tables",
 }
 _SHOWN_ROWS = 50
@@ -51,8 +55,8 @@ _SHOWN_ROWS = 50
 
 def _topic(args: Namespace) -> Topic:
     if args.brokers:
-        return KafkaTopic(args.brokers, args.topic, args.partitions)
-    return FolderTopic(args.topic_folder, args.partitions)
+        return KafkaTopic(args.brokers, args.topic, args.partitions, batch_messages=args.batch_messages)
+    return FolderTopic(args.topic_folder, args.partitions, args.batch_bytes)
 
 
 def _events(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -87,7 +91,7 @@ def _report(spark: SparkSession, args: Namespace) -> None:
 
 def _daily_run(spark: SparkSession, args: Namespace) -> None:
     """Publish events, bring the metrics table up to date and report, in that order."""
-    daily_run(_events(spark, args), args.run_id, _topic(args), args.table, args.checkpoint, args.output)
+    daily_run(_events(spark, args), args.run_id, _topic(args), args.table, args.checkpoint, args.output, args.lateness)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
@@ -106,6 +110,18 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     metrics.compact(metrics.metrics_table(spark, args.table), args.days)
 
 
+def _expire(spark: SparkSession, args: Namespace) -> None:
+    """Fold the days that are past their retention into the monthly table."""
+    monthly = retention.monthly_table(spark, args.monthly)
+    retention.expire(metrics.metrics_table(spark, args.table), monthly, args.retention_days)
+
+
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase the users who have no account from the lake, and correct its metrics."""
+    accounts = spark.read.parquet(args.accounts)
+    _deliver(erasure.erase_unlisted_users(erasure.Lake.at(spark, args.lake), accounts, args.receipt), args.output)
+
+
 def _partitions(spark: SparkSession, args: Namespace) -> None:
     """List the partitions of the metrics table."""
     listed = metrics.list_partitions(metrics.metrics_table(spark, args.table))
@@ -134,6 +150,8 @@ def _add_topic_options(command: ArgumentParser) -> None:
     place.add_argument("--topic-folder", help="folder that stands in for the topic")
     command.add_argument("--topic", default=DEFAULT_TOPIC, help="name of the Kafka topic")
     command.add_argument("--partitions", type=int, default=DEFAULT_PARTITIONS, help="partitions of the topic")
+    command.add_argument("--batch-messages", type=int, help="most messages that a stream takes from Kafka at once")
+    command.add_argument("--batch-bytes", type=int, help="most bytes that a stream takes from the folder at once")
 
 
 def _parser() -> ArgumentParser:
@@ -170,6 +188,7 @@ def _parser() -> ArgumentParser:
 
     daily = add(_daily_run, "events", "table", "checkpoint", "output", on_topic=True)
     daily.add_argument("--run-id", required=True, help="names these events, so that a rerun does not resend them")
+    daily.add_argument("--lateness", help="write only days that ended this long ago, which bounds the state")
 
     backfill = add(_backfill, "events", "table")
     backfill.add_argument("--first", type=dt.date.fromisoformat, required=True)
@@ -178,6 +197,8 @@ def _parser() -> ArgumentParser:
     add(_restate, "events", "table", on_topic=True)
     add(_compact, "table").add_argument("--days", type=dt.date.fromisoformat, nargs="+", help="default: all")
     add(_partitions, "table").add_argument("--output", help="write the list here instead of showing its start")
+    add(_expire, "table", "monthly").add_argument("--retention-days", type=int, default=retention.RETENTION_DAYS)
+    add(_erase, "lake", "accounts", "receipt").add_argument("--output", help="write the receipt per day here")
     add(_ingest, "table", "quarantine", on_topic=True)
 
     query = add(_query, "data")
@@ -198,13 +219,22 @@ def _parse(argv: Sequence[str] | None) -> Namespace:
     return args
 
 
+def _session_settings(args: Namespace) -> dict[str, str]:
+    """The connectors and store that the command needs. Whatever ``--conf`` sets takes precedence."""
+    given = dict(args.conf)
+    settings = object_store_settings(args.s3_endpoint, args.s3_path_style, args.s3_ssl) if args.s3_endpoint else {}
+    needs = {connectors.kafka_package: getattr(args, "brokers", None), connectors.object_store_package: args.s3_endpoint}
+    if any(needs.values()) and connectors.PACKAGES_SETTING not in given:
+        settings[connectors.PACKAGES_SETTING] = ",".join(package() for package, needed in needs.items() if needed)
+    return settings | given
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     args = _parse(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    store = object_store_settings(args.s3_endpoint, args.s3_path_style, args.s3_ssl) if args.s3_endpoint else {}
     try:
-        args.action(build_session(args.master, store | dict(args.conf)), args)
+        args.action(build_session(args.master, _session_settings(args)), args)
     except Exception:
         log.exception("%s failed", args.command)
         return 1

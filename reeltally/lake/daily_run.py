@@ -4,26 +4,38 @@ import uuid
 
 from pyspark.sql import DataFrame
 
+from reeltally.lake.closing import close_days
 from reeltally.lake.metrics import metrics_table
 from reeltally.lake.report import Report, write_report
-from reeltally.sources import files
 from reeltally.sources.topic import Topic
 from reeltally.streaming.metrics import start_metrics
 from reeltally.streaming.runner import Run
 
 
-def daily_run(events: DataFrame, run_id: str, topic: Topic, path: str, checkpoint: str, reports: str) -> Report:
-    """Publish ``events``, bring the metrics table at ``path`` up to date, and report on its newest day.
+def daily_run(
+    events: DataFrame,
+    run_id: str,
+    topic: Topic,
+    path: str,
+    checkpoint: str,
+    reports: str,
+    lateness: str | None = None,
+) -> Report:
+    """Publish ``events``, bring the metrics table at ``path`` up to date from the topic, and report on its newest day.
 
-    A stage that fails raises, so the later ones do not run. Repeating a ``run_id`` skips its publishing once
-    that has finished, and the stream resumes from its checkpoint, so nothing is doubled. Each attempt's
-    report gets a new folder under ``reports``.
+    By default every event counts, however late, and the newest day is the open one. With a ``lateness`` such as
+    ``"1 hour"``, only closed days reach the table, the state is bounded, and each run leaves a record; see
+    :mod:`reeltally.lake.closing`. A checkpoint keeps to the one way or the other.
+
+    A stage that fails raises, so the later ones do not run. Repeating a ``run_id`` does not publish again, and the
+    stream resumes from its checkpoint, so nothing is doubled. Each attempt's report gets a new folder in ``reports``.
     """
     spark = events.sparkSession
-    published = f"{checkpoint}/published/{run_id}"
-    if not files.exists(spark, published):
-        topic.publish(events)
-        files.make_folder(spark, published)
-
-    start_metrics(topic.stream(spark, checkpoint, "earliest"), path, Run(checkpoint)).awaitTermination()
-    return write_report(metrics_table(spark, path), f"{reports}/{run_id}/{uuid.uuid4().hex}")
+    if not events.isEmpty():
+        topic.publish_once(events, run_id, checkpoint)
+    messages, table = topic.stream(spark, checkpoint, "earliest"), metrics_table(spark, path)
+    if lateness:
+        close_days(messages, run_id, table, checkpoint, lateness)
+    else:
+        start_metrics(messages, path, Run(checkpoint)).awaitTermination()
+    return write_report(table, f"{reports}/{run_id}/{uuid.uuid4().hex}")

@@ -21,22 +21,23 @@ TARGET_FILE_BYTES = 256 * 1024 * 1024
 
 def metrics_table(spark: SparkSession, path: str) -> PartitionedTable:
     """The metrics table at ``path``. An empty country or device is stored as null."""
-    return PartitionedTable(spark, path, CELL, LAYOUT, required="total_views")
+    return PartitionedTable(spark, path, CELL, LAYOUT)
 
 
-def read_newest_day(table: PartitionedTable, with_file: bool = False) -> DataFrame:
+def read_newest_day(table: PartitionedTable) -> DataFrame:
     """The cells of the newest day that has any. Older days are not even listed."""
     for day in sorted(filter(None, table.slices()), reverse=True):
-        cells = table.read([day], with_file)
+        cells = table.read([day])
         if has_data(cells):
             return cells
-    return table.read([], with_file)
+    return table.read([])
 
 
-def read_last_file(table: PartitionedTable) -> DataFrame:
-    """The cells in the newest day's last file by path: a quick look at the table, not a whole day."""
-    cells = read_newest_day(table, with_file=True)
-    return cells.where(F.col("file_path") == cells.agg(F.max("file_path")).scalar()).drop("file_path")
+def read_last_partition(table: PartitionedTable) -> DataFrame:
+    """A quick look at the table: all cells of the newest day's last country and its last device. Null comes first."""
+    cells = read_newest_day(table)
+    country, device = cells.agg(F.max(F.struct("country", "device"))).first()[0] or (None, None)
+    return cells.where(F.col("country").eqNullSafe(country) & F.col("device").eqNullSafe(device))
 
 
 def list_partitions(table: PartitionedTable) -> DataFrame:
@@ -57,22 +58,29 @@ def backfill(events: DataFrame, table: PartitionedTable, first: dt.date, last: d
 def restate_late_days(archive: DataFrame, messages: DataFrame, table: PartitionedTable) -> DataFrame:
     """Recompute the published days that ``messages`` reach back into, from the archive and the messages.
 
-    Days are rebuilt rather than added to, so a second run counts nothing twice. Returns the restated cells
-    as read back, each with the ``previous_views`` that the table showed before this run.
+    A day that the archive lacks could not be rebuilt, so it is left as it is. Days are rebuilt rather than added
+    to, so a second run counts nothing twice. Returns the restated cells as read back, each with the
+    ``previous_views`` that the table showed before this run.
     """
     table.recover()
-    day = utc_day().cast("string")
-    late = decode_events(messages).select(EVENT.names).where(day.isin(list(filter(None, table.slices()))))
-    late = materialize(late)
-    days = sorted(table.slices_of(late.withColumn("event_date", day)))
+
+    def days_of(events: DataFrame) -> list[str]:
+        return table.slices_of(events.withColumn("event_date", utc_day()))
+
+    late = materialize(_on_days(decode_events(messages).select(EVENT.names), filter(None, table.slices())))
+    days = days_of(_on_days(archive, days_of(late)))
     before = materialize(table.read(days).select(*CELL_KEY, F.col("total_views").alias("previous_views")))
     if days:
-        span = within_days(dt.date.fromisoformat(days[0]), dt.date.fromisoformat(days[-1]))
-        events = archive.where(span & day.isin(days)).unionByName(late)
-        table.replace(daily_metrics(table.as_stored(events)), days)
+        table.replace(daily_metrics(table.as_stored(_on_days(archive.unionByName(late), days))), days)
     return join_on(table.read(days), before, CELL_KEY, "left")
 
 
+def _on_days(events: DataFrame, days: Iterable[str]) -> DataFrame:
+    """The events of some UTC days. Their span is stated too, because that much reaches the scan."""
+    dates = sorted(map(dt.date.fromisoformat, days))
+    return events.where(within_days(dates[0], dates[-1]) & utc_day().isin(dates) if dates else F.lit(False))
+
+
 def compact(
     table: PartitionedTable, days: Iterable[dt.date] | None = None, file_bytes: int = TARGET_FILE_BYTES
 ) -> None:
@@ -85,4 +93,4 @@ def compact(
     wanted = F.least(F.count("*"), F.ceil(F.sum("length") / file_bytes))
     sizes = table.data_files(slices).groupBy(*table.partition_by).agg(wanted.alias("files"))
     rows = join_on(table.read(slices).distinct(), sizes, table.partition_by)
-    table.rewrite(rows.withColumn(FILE_NUMBER, F.pmod(F.xxhash64(*table.schema.names), "files")).drop("files"))
+    table.replace(rows.withColumn(FILE_NUMBER, F.pmod(F.xxhash64(*table.schema.names), "files")), slices)

@@ -1,4 +1,4 @@
-"""Tables kept current by merging. Each row's ``change_kind`` tells what the last merge to reach it did."""
+"""Tables kept current by merging. Each row's ``change_kind`` tells how it got there, ``kept`` if by loading."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,9 +7,11 @@ from reeltally.analytics.ratings import latest_ratings
 from reeltally.functions.predicates import did
 from reeltally.operators.joins import join_on
 from reeltally.schema import CELL, CELL_KEY, INSTANT, INT, TEXT, VIEWING_KEY, extend, record
+from reeltally.sources.corrected import CorrectedTable
 from reeltally.sources.partitioned import PartitionedTable
+from reeltally.sources.workspace import cached
 
-# Part of the layout of every table that is partitioned by user; changing it means rewriting them.
+# The partitions of a new table that is partitioned by user. A table keeps the number that it began with.
 USER_BUCKETS = 16
 
 _LATEST_RATING = record(
@@ -17,9 +19,9 @@ _LATEST_RATING = record(
 )
 
 
-def user_bucket() -> Column:
-    """The partition that holds a user's rows."""
-    return F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)).cast("int")
+def user_bucket(table: CorrectedTable, buckets: int = USER_BUCKETS) -> Column:
+    """The partition of ``table`` that holds a user's rows. ``buckets`` counts only if the table is new."""
+    return F.pmod(F.xxhash64("user_id"), F.lit(int(table.base.setting("buckets", str(buckets))))).cast("int")
 
 
 def merged_cells_table(spark: SparkSession, path: str) -> PartitionedTable:
@@ -43,30 +45,23 @@ def merge_cells(cells: DataFrame, table: PartitionedTable) -> None:
     table.merge(cells, combine)
 
 
-def ratings_table(spark: SparkSession, path: str) -> PartitionedTable:
+def ratings_table(spark: SparkSession, path: str) -> CorrectedTable:
     """Each user's latest rating of each movie, partitioned by a hash of the user."""
-    return PartitionedTable(spark, path, _LATEST_RATING, ("user_bucket",))
+    return CorrectedTable(PartitionedTable(spark, path, _LATEST_RATING, ("user_bucket",)), VIEWING_KEY)
 
 
-def load_ratings(ratings: DataFrame, table: PartitionedTable) -> None:
+def load_ratings(ratings: DataFrame, table: CorrectedTable, buckets: int = USER_BUCKETS) -> None:
     """Start the table off with the latest of the ratings stored so far."""
-    table.append(_bucketed(ratings).withColumn("change_kind", F.lit("kept")))
-
-
-def merge_ratings(events: DataFrame, table: PartitionedTable) -> None:
-    """Merge ``rate`` events in. The later rating wins, then the higher, then the one already stored."""
-
-    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        stored = stored.drop("change_kind").withColumn("is_stored", F.lit(True))
-        rivals = stored.unionByName(new.withColumn("is_stored", F.lit(False)))
-        winner = F.max(F.struct("rated_at", "rating", "is_stored"))
-        kind = F.when(winner["is_stored"], "kept").when(F.bool_or("is_stored"), "updated").otherwise("inserted")
-        return rivals.groupBy(*VIEWING_KEY, "user_bucket").agg(
-            winner["rating"].alias("rating"), winner["rated_at"].alias("rated_at"), kind.alias("change_kind")
-        )
-
-    table.merge(_bucketed(events.where(did("rate"))), combine)
-
-
-def _bucketed(ratings: DataFrame) -> DataFrame:
-    return latest_ratings(ratings).withColumn("user_bucket", user_bucket())
+    marks = {"user_bucket": user_bucket(table, buckets), "change_kind": F.lit("kept")}
+    table.base.append(latest_ratings(ratings).withColumns(marks))
+
+
+def merge_ratings(events: DataFrame, table: CorrectedTable) -> None:
+    """Merge ``rate`` events in, writing only those that win: the later rating, then the higher, then the stored."""
+    table.base.recover()
+    standing = F.struct("rated_at", "rating")
+    with cached(latest_ratings(events.where(did("rate"))).withColumn("user_bucket", user_bucket(table))) as offered:
+        stored = table.read(table.base.slices_of(offered)).select(*VIEWING_KEY, standing.alias("held"))
+        rivals = offered.join(stored.join(offered, list(VIEWING_KEY), "semi"), list(VIEWING_KEY), "left")
+        kind = F.when(F.col("held").isNull(), "inserted").when(standing > F.col("held"), "updated")
+        table.correct(rivals.withColumn("change_kind", kind).where(kind.isNotNull()))

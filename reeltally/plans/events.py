@@ -15,7 +15,7 @@ from reeltally.sources.workspace import new_folder
 def publish_events(spark: SparkSession, data_dir: str, topic: Topic | None = None) -> DataFrame:
     """Publish every archived event, by default to a new folder topic, and decode the messages read back."""
     topic = topic or FolderTopic(new_folder(spark, "topic"))
-    topic.publish(tables.on_all_cores(tables.events(spark, data_dir)))
+    topic.publish(tables.events(spark, data_dir))
     received = codec.parse_messages(topic.read(spark))
     return received.select("partition_id", F.col("value").cast("string"), *schema.EVENT.names)
 
@@ -25,7 +25,7 @@ DECODE_EVENTS_SQL = f"SELECT partition_id, message_offset, {EVENT_FIELDS} FROM {
 
 def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every retained message as a typed event, with nulls for whatever cannot be read."""
-    return codec.decode_events(tables.on_all_cores(tables.messages(spark, data_dir)))
+    return codec.decode_events(tables.messages(spark, data_dir))
 
 
 DAILY_METRICS_SQL = cells_of("user_events", stored=False)
@@ -99,7 +99,7 @@ INGEST_LAG_SQL = f"""
 
 def ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late events reach the topic, as a guide to the lateness that streams should allow."""
-    return quality.ingest_lag(tables.on_all_cores(tables.messages(spark, data_dir)))
+    return quality.ingest_lag(tables.messages(spark, data_dir))
 
 
 OFFSET_GAPS_SQL = """

@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 from reeltally import schema
 from reeltally.analytics.dashboard import ALL, daily_kpis
 from reeltally.analytics.rollup import daily_metrics
+from reeltally.functions.clock import DAY, period_number
 from reeltally.functions.predicates import filled
-from reeltally.lake import ingest, metrics, upserts
+from reeltally.lake import erasure, ingest, metrics, retention, upserts
+from reeltally.lake.closing import run_history
 from reeltally.lake.daily_run import daily_run
 from reeltally.lake.report import write_report
 from reeltally.plans.dashboard import CELL_PLACE, RATING_BIN
-from reeltally.plans.sql_parts import DECODED, EVENT_FIELDS, FIGURES, cells_of, two_decimals
+from reeltally.plans.sql_parts import DECODED, EVENT_FIELDS, FIGURES, cells_of, total, two_decimals
 from reeltally.sources import tables
 from reeltally.sources.partitioned import PartitionedTable
-from reeltally.sources.topic import FolderTopic
+from reeltally.sources.topic import FolderTopic, replay
 from reeltally.sources.workspace import new_folder
 
 _LAID_OUT = """(
@@ -75,11 +77,44 @@ DAILY_RUN_END_TO_END_SQL = f"""
 def daily_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the archive, stream it into the metrics table, report, and return each day's headline figures."""
     work = new_folder(spark, "daily-run")
-    events, topic = tables.on_all_cores(tables.events(spark, data_dir)), FolderTopic(f"{work}/topic")
+    events, topic = tables.events(spark, data_dir), FolderTopic(f"{work}/topic")
     daily_run(events, "archive", topic, f"{work}/metrics", f"{work}/checkpoint", f"{work}/reports")
     return daily_kpis(metrics.metrics_table(spark, f"{work}/metrics").read())
 
 
+DAILY_RUN_HISTORY_SQL = f"""
+    WITH arrivals AS MATERIALIZED (SELECT *, broker_time::DATE AS run_date, timestamp::DATE AS day FROM {DECODED}),
+    runs AS (
+        SELECT *, lag(open_from) OVER (ORDER BY run_date) AS was_open_from FROM (
+            SELECT run_date, (max(max(timestamp)) OVER (ORDER BY run_date) - INTERVAL 1 HOUR)::DATE AS open_from
+            FROM arrivals GROUP BY 1
+        )
+    ),
+    taken AS MATERIALIZED (FROM arrivals JOIN runs USING (run_date) WHERE day >= coalesce(was_open_from, day)),
+    days AS (SELECT event_date, {FIGURES} FROM ({cells_of("taken")}) GROUP BY 1),
+    counts AS (
+        SELECT run_date, open_from, count(*) AS messages, count(*) - count(day) AS untimed,
+            count(*) FILTER (day < was_open_from) AS dropped_late
+        FROM arrivals JOIN runs USING (run_date) GROUP BY 1, 2
+    )
+    SELECT run_date, messages, untimed, dropped_late, messages - untimed - dropped_late AS accepted,
+        (SELECT count(*) FROM taken t WHERE t.run_date <= c.run_date AND day >= c.open_from) AS open_events,
+        event_date AS reported_date, total_views, total_hours, avg_rating, watchlist_adds
+    FROM counts c ASOF LEFT JOIN days ON open_from > event_date
+"""
+
+
+def daily_run_history(spark: SparkSession, data_dir: str, lateness: str = "1 hour") -> DataFrame:
+    """Make the daily run, with bounded state, after each day of arrivals, and return the record of every run."""
+    work, nothing = new_folder(spark, "daily-runs"), tables.empty(spark, schema.EVENT)
+    topic, checkpoint = FolderTopic(f"{work}/topic"), f"{work}/checkpoint"
+    for day in replay(tables.messages(spark, data_dir), period_number("broker_time", DAY), topic.path):
+        run_id = str(dt.date(1970, 1, 1) + dt.timedelta(days=day))
+        daily_run(nothing, run_id, topic, f"{work}/metrics", checkpoint, f"{work}/reports", lateness)
+    runs = run_history(spark, checkpoint).read().drop("first_open_day", "last_batch", "run_number")
+    return runs.withColumn("run_id", F.col("run_id").cast("date")).withColumnRenamed("run_id", "run_date")
+
+
 BACKFILL_DAILY_METRICS_SQL = f"""
     SELECT * FROM ({cells_of("user_events")}) WHERE event_date BETWEEN '2025-06-01' AND '2025-06-30'
 """
@@ -108,7 +143,7 @@ def restate_late_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the archive's days, then repair and return those that late messages reach back into."""
     table, archive = _new_metrics_table(spark), tables.events(spark, data_dir)
     table.append(daily_metrics(table.as_stored(archive.where(filled("timestamp")))))
-    return metrics.restate_late_days(archive, tables.on_all_cores(tables.messages(spark, data_dir)), table)
+    return metrics.restate_late_days(archive, tables.messages(spark, data_dir), table)
 
 
 COMPACT_METRICS_LAKE_SQL = f"SELECT DISTINCT * FROM {_LAID_OUT}"
@@ -124,14 +159,65 @@ def compact_metrics_lake(spark: SparkSession, data_dir: str, appends: int = 3) -
     return table.read()
 
 
+EXPIRE_OLD_METRICS_SQL = f"""
+    WITH cells AS (
+        SELECT * REPLACE (if(isnan(avg_rating), NULL, avg_rating) AS avg_rating),
+            coalesce(event_date <= max(event_date) OVER () - 7, false) AS expired
+        FROM {_LAID_OUT}
+    )
+    SELECT 'day' AS grain, event_date AS period_start, movie_id, country, device, 1::BIGINT AS cells,
+        (avg_rating IS NOT NULL)::BIGINT AS rated_cells, total_views, total_duration, avg_rating, watchlist_count
+    FROM cells WHERE NOT expired
+    UNION ALL
+    SELECT 'month', date_trunc('month', event_date)::DATE, movie_id, country, device, count(*), count(avg_rating),
+        sum(total_views)::BIGINT, sum(total_duration)::BIGINT, avg(avg_rating), sum(watchlist_count)::BIGINT
+    FROM cells WHERE expired GROUP BY ALL
+"""
+
+
+def expire_old_metrics(spark: SparkSession, data_dir: str, retention_days: int = retention.RETENTION_DAYS) -> DataFrame:
+    """Fold the stored days that are past their retention into a monthly table, and return both tables."""
+    daily, monthly = _stored_metrics_table(spark, data_dir), retention.monthly_table(spark, new_folder(spark, "months"))
+    retention.expire(daily, monthly, retention_days)
+    return retention.all_periods(daily, monthly)
+
+
+ERASE_UNLISTED_USERS_SQL = f"""
+    WITH marked AS (
+        SELECT *, timestamp::DATE AS event_date,
+            user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM user_accounts) AS erased
+        FROM (SELECT *, true AS is_event FROM user_events UNION ALL BY NAME SELECT *, false AS is_event FROM movie_ratings)
+    ),
+    parts AS (
+        SELECT event_date, count(*) FILTER (erased) AS lost, count(*) FILTER (NOT erased) AS kept
+        FROM marked WHERE is_event GROUP BY event_date, movie_id, nullif(country, ''), nullif(device, '')
+        UNION ALL BY NAME SELECT event_date, erased FROM marked WHERE NOT is_event
+        UNION ALL BY NAME ({cells_of("(SELECT * EXCLUDE (event_date) FROM marked WHERE is_event AND NOT erased)")})
+    )
+    SELECT event_date, {total("lost")} AS events_erased, {total("kept")} AS events_left,
+        count(*) FILTER (erased) AS ratings_erased, count(*) FILTER (NOT erased) AS ratings_left,
+        count(*) FILTER (kept = 0) AS cells_removed, count(*) FILTER (lost > 0 AND kept > 0) AS cells_corrected,
+        {total("total_views")} AS total_views, avg(avg_rating) AS avg_rating
+    FROM parts GROUP BY 1
+"""
+
+
+def erase_unlisted_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store events, ratings and metrics, erase the users who have no account, and return a receipt per day."""
+    work = new_folder(spark, "erasure")
+    lake = erasure.Lake.at(spark, work)
+    lake.load(tables.events(spark, data_dir), tables.ratings(spark, data_dir))
+    return erasure.erase_unlisted_users(lake, tables.accounts(spark, data_dir), f"{work}/receipt")
+
+
 def list_metric_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the stored metrics out as the partitioned table, and list its partitions, files and rows."""
     return metrics.list_partitions(_stored_metrics_table(spark, data_dir))
 
 
 def last_file_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay the stored metrics out as the partitioned table, and return the cells of its newest day's last file."""
-    return metrics.read_last_file(_stored_metrics_table(spark, data_dir))
+    """Lay the stored metrics out as the partitioned table, and return the cells of its last partition."""
+    return metrics.read_last_partition(_stored_metrics_table(spark, data_dir))
 
 
 INGEST_AND_QUARANTINE_SQL = f"""
@@ -159,7 +245,7 @@ def ingest_and_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_folder(spark, "ingest")
     accepted = ingest.accepted_table(spark, f"{work}/events")
     quarantine = ingest.quarantine_table(spark, f"{work}/quarantine")
-    ingest.ingest(tables.on_all_cores(tables.messages(spark, data_dir)), accepted, quarantine)
+    ingest.ingest(tables.messages(spark, data_dir), accepted, quarantine)
     return ingest.outcomes(accepted, quarantine)
 
 

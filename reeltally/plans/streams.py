@@ -36,7 +36,7 @@ def _replay_through(job: Job, rows: DataFrame, part: Column) -> str:
     """Run ``job`` to its end after each ``part`` of ``rows``, and return the path of the table it wrote."""
     spark = rows.sparkSession
     work = new_folder(spark, "stream")
-    for _ in replay(tables.on_all_cores(rows), part, f"{work}/topic"):
+    for _ in replay(rows, part, f"{work}/topic"):
         stream = segment_stream(spark, f"{work}/topic", rows.schema)
         job(stream, f"{work}/table", Run(f"{work}/checkpoint")).awaitTermination()
     return f"{work}/table"
@@ -96,7 +96,7 @@ def stream_tail_topic(spark: SparkSession, data_dir: str, attach_on: dt.date = d
 
     list(replay(messages.where(is_history), F.lit(0), topic.path))
     catch_up()
-    for _ in replay(tables.on_all_cores(live), _equal_parts(live, "broker_time", 2), topic.path):
+    for _ in replay(live, _equal_parts(live, "broker_time", 2), topic.path):
         catch_up()
     return delivery.consumption_table(spark, f"{work}/table").read()
 
@@ -153,8 +153,9 @@ STREAM_VIEWING_VISITS_SQL = f"""
 def stream_viewing_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each user's streamed activity into sittings by idle time, to see binge watching."""
     events = tables.events(spark, data_dir)
-    path = _replay_through(visits.start_visits, events, _equal_parts(events, "timestamp", DELIVERIES))
-    return visits.visits_table(spark, path).read().drop("end_date")
+    # The archive does not say when an event arrived, so no order is assumed: any event may be in any delivery.
+    path = _replay_through(visits.start_visits, events, F.pmod(F.xxhash64(*events.columns), F.lit(DELIVERIES)))
+    return visits.visits_table(spark, path).read().drop("end_date", "start_date")
 
 
 STREAM_LIVE_METRICS_SQL = f"""

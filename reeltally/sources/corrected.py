@@ -4,34 +4,65 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from reeltally.sources.partitioned import PartitionedTable
+from reeltally.operators.joins import join_on
+from reeltally.schema import LONG, extend
+from reeltally.sources import files
+from reeltally.sources.partitioned import PartitionedTable, Slices
+
+REVISIONS_PER_SETTLING = 24
 
 
 @dataclass(frozen=True)
 class CorrectedTable:
-    """Rows of which only the column ``rising`` ever changes, and only upwards.
+    """The rows of ``base``, one per value of ``keys``, with the corrections that have not been folded in yet.
 
-    A correction is the row appended again with its new value, and the greatest value counts. Appending the
-    same row twice therefore does no harm.
+    Corrections lie under ``_corrections``, in the slices of the rows that they concern and in numbered revisions,
+    of which the latest counts. So a change costs as much as its own rows, and making it twice does no harm. A plain
+    Parquet reader sees the base alone.
     """
 
-    versions: PartitionedTable
-    rising: str
+    base: PartitionedTable
+    keys: tuple[str, ...]
+    settle_after: int = REVISIONS_PER_SETTLING
+
+    @property
+    def corrections(self) -> PartitionedTable:
+        """New versions of rows, and notes of ``removed`` ones."""
+        base, columns = self.base, extend(self.base.schema, removed=T.BooleanType(), revision=LONG)
+        return PartitionedTable(base.spark, f"{base.path}/_corrections", columns, (base.partition_by[0], "revision"))
 
-    def read(self) -> DataFrame:
-        """Each row once, with its current value."""
-        return self.current(self.versions.read())
+    def read(self, slices: Slices | None = None) -> DataFrame:
+        """The current rows, of all slices or of some. Slices without corrections are only scanned."""
+        corrected = set(self.corrections.slices())
+        wanted = corrected.union(self.base.slices()) if slices is None else set(slices)
+        corrected &= wanted
+        plain = self.base.read(wanted - corrected)
+        if not corrected:
+            return plain
+        changes = self.corrections.read(corrected)
+        latest = changes.groupBy(*self.keys).agg(F.max_by(F.struct(*changes.columns), "revision").alias("row"))
+        untouched = join_on(self.base.read(corrected), changes.select(*self.keys), self.keys, "anti")
+        return plain.union(untouched).union(latest.select("row.*").where(~F.col("removed")).select(plain.columns))
 
-    def current(self, versions: DataFrame) -> DataFrame:
-        """The current version of each row among ``versions``."""
-        return versions.groupBy(self._fixed()).agg(F.max(self.rising).alias(self.rising)).select(versions.columns)
+    def correct(self, rows: DataFrame, removed: str | None = None) -> None:
+        """Let ``rows`` replace those with their keys, or be inserted. Where the column ``removed`` is true they only
+        remove. A slice is settled once it has gathered ``settle_after`` revisions."""
+        revision = 1 + max((max(own) for own in self._revisions().values() if own), default=0)
+        marks = {"removed": F.col(removed) if removed else F.lit(False), "revision": F.lit(revision)}
+        self.corrections.append(rows.withColumns(marks))
+        self.settle([value for value, own in self._revisions().items() if len(own) >= self.settle_after])
 
-    def settle(self) -> None:
-        """Rewrite the slices that hold superseded versions without them."""
-        self.versions.recover()
-        superseded = self.versions.read().groupBy(self._fixed()).count().where(F.col("count") > 1)
-        self.versions.rewrite(self.current(self.versions.read(self.versions.slices_of(superseded))))
+    def settle(self, slices: Slices | None = None) -> None:
+        """Fold the corrections, of all slices or of some, into the base."""
+        self.base.recover()
+        slices = self.corrections.slices() if slices is None else list(slices)
+        if slices:
+            self.base.replace(self.read(slices), slices)
+            self.corrections.detach(slices, self.base.retirement_folder())
 
-    def _fixed(self) -> list[str]:
-        return [name for name in self.versions.schema.names if name != self.rising]
+    def _revisions(self) -> dict[str | None, list[int]]:
+        log = self.corrections
+        listed = {value: files.partition_values(log.spark, log.slice_path(value), "revision") for value in log.slices()}
+        return {value: list(map(int, names)) for value, names in listed.items()}

@@ -1,5 +1,6 @@
 """Small file operations through Hadoop, so that they work on every store that Spark can write to."""
 
+import itertools
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,12 +23,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(location)
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The length of a file in bytes."""
-    store, location = _locate(spark, path)
-    return store.getFileStatus(location).getLen()
-
-
 def is_local(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is on a mounted disk rather than in a distributed or object store."""
     return _locate(spark, path)[0].getUri().getScheme() == "file"
@@ -59,6 +54,15 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"cannot create {path}")
 
 
+def setting(spark: SparkSession, folder: str, name: str, initial: str | None = None) -> str | None:
+    """The value of the ``name=value`` marker in a folder. If there is none, one is made for ``initial``."""
+    for value in partition_values(spark, folder, name):
+        return value
+    if initial is not None:
+        make_folder(spark, f"{folder}/{name}={initial}")
+    return initial
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a new name, which must not be taken."""
     store, destination = _locate(spark, target)
@@ -69,6 +73,37 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
+def swap_in(spark: SparkSession, source: str, target: str, depth: int, replaced: str) -> None:
+    """Move the ``column=value`` folders, ``depth`` levels of them, from ``source`` to the same places in ``target``.
+
+    An innermost folder that is in the way is kept in ``replaced``, under a number.
+    """
+    store, locate = _locate(spark, target)[0], spark._jvm.org.apache.hadoop.fs.Path
+    numbers = itertools.count()
+
+    def rename(old, new) -> None:
+        if not store.rename(old, new):
+            raise OSError(f"cannot move {old} to {new}")
+
+    def descend(names: tuple[str, ...]) -> None:
+        for entry in store.listStatus(locate("/".join([source, *names]))):
+            staged = entry.getPath()
+            inner = (*names, staged.getName())
+            if "=" not in inner[-1]:
+                continue
+            destination = locate("/".join([target, *inner]))
+            if store.exists(destination):
+                if len(inner) < depth:
+                    descend(inner)
+                    continue
+                if (number := next(numbers)) == 0:
+                    make_folder(spark, replaced)
+                rename(destination, locate(f"{replaced}/{number}"))
+            rename(staged, destination)
+
+    descend(())
+
+
 class ScratchFolder:
     """A newly made, uniquely named folder. It is the only kind of path that the library ever deletes."""
 

@@ -1,5 +1,6 @@
 """A Snappy Parquet table in ``column=value`` folders, changed one whole partition at a time."""
 
+import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
@@ -9,7 +10,7 @@ from pyspark.sql import types as T
 
 from reeltally.operators.joins import join_on
 from reeltally.schema import INSTANT, LONG, TEXT, record
-from reeltally.session import overridden, shuffle_width
+from reeltally.session import shuffle_width, with_settings
 from reeltally.sources import files, tables
 from reeltally.sources.workspace import cached
 
@@ -19,44 +20,52 @@ FILE_NUMBER = "file_number"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _FILE = record(path=TEXT, modificationTime=INSTANT, length=LONG, content=T.BinaryType())
 
+Slices = Iterable[str | None]
+
+
+class UnfinishedChange(RuntimeError):
+    """A table is in the middle of a change, so reading it could miss rows."""
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
     """A table with a declared schema and one writer at a time.
 
-    A *slice* is one value, as text, of the first partition column, which is a day or a bucket number. Jobs
-    list and read only the slices that they touch. Partitions are replaced by Spark's dynamic partition
-    overwrite, which cannot write an empty one. A table whose partitions may lose all their rows therefore names
-    a ``required`` column: an emptied partition holds one blank row, null there, which reading leaves out.
+    A *slice* is one value, as text, of the first partition column, which is a day or a number. Jobs list and
+    read only the slices that they touch.
+
+    A change is written once, in its final layout, under ``_staged``, and its folders are then renamed into place.
+    The folders that they replace are kept under ``_retired``, where no reader looks. A table of personal data, which
+    has one partition column, sets ``keeps_retired`` to false. Spark then overwrites its partitions from the stage.
     """
 
     spark: SparkSession
     path: str
     schema: T.StructType
     partition_by: tuple[str, ...]
-    required: str | None = None
+    keeps_retired: bool = True
 
     def slices(self) -> list[str | None]:
         """The slices that have a folder."""
-        names = files.partition_values(self.spark, self.path, self.partition_by[0])
-        return [None if name == _NULL_FOLDER else name for name in names]
+        return self._slices_in(self.path)
+
+    def slice_path(self, value: str | None) -> str:
+        """The folder of a slice."""
+        return f"{self.path}/{self._folder(value)}"
 
     def slices_of(self, rows: DataFrame) -> list[str | None]:
         """The slices that ``rows`` fall in: at most one per calendar day or bucket."""
         return [row[0] for row in rows.select(F.col(self.partition_by[0]).cast("string")).distinct().collect()]
 
-    def read(self, slices: Iterable[str | None] | None = None, with_file: bool = False) -> DataFrame:
+    def read(self, slices: Slices | None = None, with_file: bool = False) -> DataFrame:
         """All rows, or those of some slices. An absent table is empty; any other problem raises.
 
         ``with_file`` adds the ``file_path`` that each row came from.
         """
-        extra = record(_metadata=record(file_path=TEXT))
-        rows = self._scan("parquet", self.schema, slices, extra)
-        if self.required:
-            rows = rows.where(F.col(self.required).isNotNull())
+        rows = self._scan("parquet", self.schema, slices, record(_metadata=record(file_path=TEXT)))
         return rows.select(*self.schema.names, *(["_metadata.file_path"] if with_file else []))
 
-    def data_files(self, slices: Iterable[str | None] | None = None) -> DataFrame:
+    def data_files(self, slices: Slices | None = None) -> DataFrame:
         """The partition, ``path`` and ``length`` of each data file, without opening any."""
         listing = T.StructType(_FILE.fields + [self.schema[name] for name in self.partition_by])
         return self._scan("binaryFile", listing, slices, record()).select(*self.partition_by, "path", "length")
@@ -66,73 +75,73 @@ class PartitionedTable:
         texts = [name for name in self.partition_by if self.schema[name].dataType == TEXT]
         return rows.withColumns({name: F.when(~F.col(name).isin("", _NULL_FOLDER), F.col(name)) for name in texts})
 
+    def setting(self, name: str, initial: str | None = None) -> str | None:
+        """A value that is stored with the table. If it has none yet, it keeps ``initial`` from now on."""
+        return files.setting(self.spark, f"{self.path}/_settings", name, initial)
+
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` in new files."""
         self.recover()
-        self._write(rows, "append")
+        self._write(rows, self.path)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose ``keys`` their slice does not hold yet, so that repeating it adds nothing."""
         self.recover()
         if self.slices():
             rows = join_on(rows, self.read(self.slices_of(rows)).select(*keys), keys, "anti")
-        self._write(rows, "append")
+        self._write(rows, self.path)
 
-    def replace(self, rows: DataFrame, slices: Iterable[str | None] = ()) -> None:
-        """Make ``rows`` the whole content of their partitions, and of ``slices``.
+    def replace(self, rows: DataFrame, slices: Slices = ()) -> None:
+        """Make ``rows`` the whole content of their partitions, and of ``slices``. They may be read from this table.
 
-        The rows must not be read from this table, so that an interrupted call can simply be repeated.
+        If the job dies midway, :meth:`recover` finishes the change from the stage, so no row is lost.
         """
         self.recover()
-        existing = set(slices) & set(self.slices())
-        if not existing:
-            self._write(rows, "overwrite")
-            return
-        with cached(self.as_stored(rows)) as rows:
-            self._write(self._with_blanks(rows, self.data_files(existing)), "overwrite")
-
-    def rewrite(self, rows: DataFrame) -> None:
-        """Replace partitions by rows computed from the table itself.
-
-        The rows are staged beside the table before any partition is touched. If the job then dies,
-        :meth:`recover` finishes the change from that copy, so no row is lost.
-        """
         stage = files.ScratchFolder(self.spark, f"{self.path}/_staged")
-        staged = tables.save(rows, f"{stage.path}/rows")
+        self._write(rows, f"{stage.path}/rows")
+        for value in set(slices) & set(self.slices()):
+            files.make_folder(self.spark, f"{stage.path}/to_clear/{self._folder(value)}")
         files.make_folder(self.spark, f"{stage.path}/pending")
-        self._publish(staged, stage.path)
+        self._publish(stage.path)
         stage.discard()
 
+    def detach(self, slices: Slices, target: str | None = None) -> None:
+        """Move slices out of the table, one by one, into the folder ``target`` or else among the retired."""
+        target = target or self.retirement_folder()
+        for name in map(self._folder, set(slices) & set(self.slices())):
+            files.move(self.spark, f"{self.path}/{name}", f"{target}/{name}")
+
+    def retirement_folder(self) -> str:
+        """An unused path for files that the table no longer needs."""
+        return f"{self.path}/_retired/{uuid.uuid4().hex}"
+
     def recover(self) -> None:
-        """Finish a rewrite that was interrupted. Every change to the table starts with this."""
+        """Finish a change that was interrupted. Every change to the table starts with this."""
         if self._is_stream_sink():
             raise ValueError(f"{self.path} belongs to a stream's file sink, whose readers ignore other files")
-        for name in files.children(self.spark, f"{self.path}/_staged"):
-            stage = f"{self.path}/_staged/{name}"
-            if files.exists(self.spark, f"{stage}/pending"):
-                self._publish(self.spark.read.parquet(f"{stage}/rows"), stage)
+        for stage in self._pending_stages():
+            self._publish(stage)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], shrinks: bool = False
     ) -> None:
         """Rewrite the partitions that ``changes`` fall in as ``combine(their stored rows, changes)``.
 
-        Set ``shrinks`` if ``combine`` may leave one of these partitions without rows.
+        Set ``shrinks`` if ``combine`` may leave a partition without rows. Whole slices are then rewritten.
         """
         self.recover()
         changes = self.as_stored(changes)
         if not self.slices():
-            self._write(combine(tables.empty(self.spark, self.schema), changes), "append")
+            self.replace(combine(tables.empty(self.spark, self.schema), changes))
             return
         with cached(changes):
             touched = self.slices_of(changes)
             if not touched:
                 return
             stored = self.read(touched)
-            if len(self.partition_by) > 1:
-                stored = join_on(stored, self._partitions_of(changes), self.partition_by, "semi")
-            rows = combine(stored, changes).select(self.schema.names)
-            self.rewrite(self._with_blanks(rows, changes) if shrinks else rows)
+            if len(self.partition_by) > 1 and not shrinks:
+                stored = join_on(stored, changes.select(*self.partition_by).distinct(), self.partition_by, "semi")
+            self.replace(combine(stored, changes), touched if shrinks else ())
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], removed: str | None = None) -> None:
         """Replace the stored rows that have the ``keys`` of a change, and insert the other changes.
@@ -147,45 +156,64 @@ class PartitionedTable:
 
         self.merge(changes, combine, shrinks=removed is not None)
 
+    def _folder(self, value: str | None) -> str:
+        return f"{self.partition_by[0]}={value or _NULL_FOLDER}"
+
+    def _slices_in(self, path: str) -> list[str | None]:
+        names = files.partition_values(self.spark, path, self.partition_by[0])
+        return [None if name == _NULL_FOLDER else name for name in names]
+
     def _is_stream_sink(self) -> bool:
         return files.exists(self.spark, f"{self.path}/_spark_metadata")
 
-    def _scan(
-        self, source: str, columns: T.StructType, slices: Iterable[str | None] | None, hidden: T.StructType
-    ) -> DataFrame:
+    def _pending_stages(self) -> list[str]:
+        stages = (f"{self.path}/_staged/{name}" for name in files.children(self.spark, f"{self.path}/_staged"))
+        return [stage for stage in stages if files.exists(self.spark, f"{stage}/pending")]
+
+    def _scan(self, source: str, columns: T.StructType, slices: Slices | None, hidden: T.StructType) -> DataFrame:
+        if self._pending_stages():
+            raise UnfinishedChange(f"{self.path} is being changed; if that job has died, the next one will finish it")
         reader = self.spark.read.format(source).schema(columns)
         present = None if slices is None else set(slices) & set(self.slices())
         if present == set() or not files.exists(self.spark, self.path):
             return tables.empty(self.spark, T.StructType(columns.fields + hidden.fields))
         if present is None:
             return reader.load(self.path)
-        column, names = self.partition_by[0], sorted(value or _NULL_FOLDER for value in present)
         if self._is_stream_sink():
             # Only the sink's log, which lies at the root, knows which files were committed.
-            folder_name = F.coalesce(F.col(column).cast("string"), F.lit(_NULL_FOLDER))
-            return reader.load(self.path).where(folder_name.isin(names))
-        return reader.option("basePath", self.path).load([f"{self.path}/{column}={name}" for name in names])
-
-    def _partitions_of(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.partition_by).distinct()
-
-    def _with_blanks(self, rows: DataFrame, scope: DataFrame) -> DataFrame:
-        emptied = self._partitions_of(scope).subtract(self._partitions_of(rows))
-        return rows.unionByName(emptied, allowMissingColumns=True)
-
-    def _publish(self, staged: DataFrame, stage: str) -> None:
-        self._write(staged, "overwrite")
+            folder_name = F.coalesce(F.col(self.partition_by[0]).cast("string"), F.lit(_NULL_FOLDER))
+            return reader.load(self.path).where(folder_name.isin([value or _NULL_FOLDER for value in present]))
+        return reader.option("basePath", self.path).load(sorted(map(self.slice_path, present)))
+
+    def _publish(self, stage: str) -> None:
+        """Every step can be repeated, because each leaves the stage with only what is still to be done."""
+        to_clear = self._slices_in(f"{stage}/to_clear")
+        if self.keeps_retired:
+            if to_clear:
+                self.detach(to_clear)
+                files.move(self.spark, f"{stage}/to_clear", f"{stage}/cleared")
+            files.swap_in(self.spark, f"{stage}/rows", self.path, len(self.partition_by), self.retirement_folder())
+        else:
+            self._overwrite_from(f"{stage}/rows", set(to_clear) - set(self._slices_in(f"{stage}/rows")))
         files.move(self.spark, f"{stage}/pending", f"{stage}/published")
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
+    def _overwrite_from(self, staged: str, emptied: set[str | None]) -> None:
+        """Spark overwrites no partition with nothing, so an emptied one gets a blank row, and only that is retired."""
+        column = self.schema[self.partition_by[0]]
+        values = F.lit(list(emptied)).cast(T.ArrayType(column.dataType))
+        blanks = self.spark.range(1).select(F.explode(values).alias(column.name))
+        rows = self.spark.read.schema(self.schema).parquet(staged).unionByName(blanks, allowMissingColumns=True)
+        self._write(rows, self.path, mode="overwrite", partitionOverwriteMode="dynamic")
+        self.detach(emptied)
+
+    def _write(self, rows: DataFrame, path: str, mode: str = "append", **options: str) -> None:
         rows = self.as_stored(rows)
         if FILE_NUMBER in rows.columns:
             rows = rows.repartition(shuffle_width(self.spark), *self.partition_by, FILE_NUMBER)
         else:
             # A small partition goes to one task and one file; a large one is split over many.
             rows = rows.hint("rebalance", shuffle_width(self.spark), *self.partition_by)
-        writer = rows.select(self.schema.names).write.partitionBy(*self.partition_by)
-        writer = writer.options(partitionOverwriteMode="dynamic", **files.write_options(self.spark, self.path))
         # Writing costs per file as well as per byte, so tasks with few bytes must not be merged.
-        with overridden(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-            writer.parquet(self.path, mode=mode if self.slices() else "append", compression="snappy")
+        rows = with_settings(rows.select(self.schema.names), {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+        writer = rows.write.partitionBy(*self.partition_by).options(**options, **files.write_options(self.spark, path))
+        writer.parquet(path, mode=mode, compression="snappy")

@@ -1,7 +1,5 @@
 """Plain Parquet tables: the six inputs, each ``NAME.parquet`` in one folder, and write-once results."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,8 +7,6 @@ from pyspark.sql import types as T
 from reeltally import schema
 from reeltally.sources import files
 
-_SMALL_BYTES_PER_CORE = 1024 * 1024
-
 
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of decoded events."""
@@ -47,16 +43,19 @@ def empty(spark: SparkSession, columns: T.StructType) -> DataFrame:
     return spark.range(1).where(F.lit(False)).select([F.lit(None).cast(f.dataType).alias(f.name) for f in columns])
 
 
-def on_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan whose files are too small for Spark to split, before costly work on each row."""
-    spark, paths = scan.sparkSession, [unquote(uri) for uri in scan.inputFiles()]
-    cores = spark.sparkContext.defaultParallelism
-    is_small = len(paths) < cores and sum(files.size(spark, path) for path in paths) < cores * _SMALL_BYTES_PER_CORE
-    return scan.repartition(cores) if is_small else scan
-
-
-def save(frame: DataFrame, path: str) -> DataFrame:
+def save(frame: DataFrame, path: str, **options: str) -> DataFrame:
     """Write a new Snappy Parquet table and return it as read back. An existing path is an error."""
     spark = frame.sparkSession
-    frame.write.options(**files.write_options(spark, path)).parquet(path, compression="snappy")
+    frame.write.options(**options, **files.write_options(spark, path)).parquet(path, compression="snappy")
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def save_once(frame: DataFrame, path: str) -> DataFrame:
+    """The table at ``path``. Unless an earlier attempt left it, it is made from ``frame`` and appears whole."""
+    spark = frame.sparkSession
+    if not files.exists(spark, f"{path}/rows"):
+        draft = files.ScratchFolder(spark, f"{path}/_drafts")
+        save(frame, f"{draft.path}/rows")
+        files.move(spark, f"{draft.path}/rows", f"{path}/rows")
+        draft.discard()
+    return spark.read.schema(frame.schema).parquet(f"{path}/rows")

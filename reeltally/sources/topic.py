@@ -3,17 +3,20 @@
 Both kinds give messages as ``partition_id, message_offset, broker_time, value``, so jobs run on either.
 """
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reeltally.functions.codec import encode_events
-from reeltally.schema import LONG, MESSAGE, extend
+from reeltally.functions.codec import encode_events, encoded_event
+from reeltally.schema import EVENT, LONG, MESSAGE, extend
 from reeltally.sources import files, tables
+from reeltally.sources.workspace import materialize
 
 Start = Literal["latest", "earliest"]
 
@@ -23,20 +26,27 @@ DEFAULT_PARTITIONS = 3
 SEND_RETRIES = 3
 SEND_TIMEOUT_MS = 30_000
 
+# Messages cost far more to decode than to read, so segments can be split finely among tasks.
+_SEGMENT_OPTIONS = {"parquet.block.size": str(4 * 1024 * 1024)}
+_ROWS_PER_TASK_ID = 1 << 33
 
-def _partition_of(partitions: int) -> Column:
-    """Messages have no key, so they take the partitions in turn, which spreads even a flood of copies."""
-    return F.monotonically_increasing_id() % partitions
+
+def _run_mark(run_id: str) -> str:
+    return f"run-{hashlib.sha256(run_id.encode()).hexdigest()}"
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. The cluster needs the ``spark-sql-kafka-0-10`` package of its Spark version."""
+    """A Kafka topic. The cluster needs the ``spark-sql-kafka-0-10`` package of its Spark version.
+
+    A stream takes a backlog in batches of at most ``batch_messages``, if that is given.
+    """
 
     brokers: str
     name: str = DEFAULT_TOPIC
     partitions: int = DEFAULT_PARTITIONS
     fail_on_data_loss: bool = False
+    batch_messages: int | None = None
 
     def read_options(self, start: Start) -> dict[str, str]:
         """The connector's options for consuming."""
@@ -45,6 +55,7 @@ class KafkaTopic:
             "subscribe": self.name,
             "startingOffsets": start,
             "failOnDataLoss": str(self.fail_on_data_loss).lower(),
+            **({"maxOffsetsPerTrigger": str(self.batch_messages)} if self.batch_messages else {}),
         }
 
     def write_options(self) -> dict[str, str]:
@@ -57,8 +68,9 @@ class KafkaTopic:
         }
 
     def to_records(self, events: DataFrame) -> DataFrame:
-        """Events as the unkeyed records that the connector sends."""
-        return encode_events(events).withColumn("partition", _partition_of(self.partitions).cast("int"))
+        """Events as the unkeyed records that the connector sends. They take the partitions in turn."""
+        partition = F.monotonically_increasing_id() % self.partitions
+        return encode_events(events).withColumn("partition", partition.cast("int"))
 
     @staticmethod
     def from_records(records: DataFrame) -> DataFrame:
@@ -74,6 +86,13 @@ class KafkaTopic:
         """Send every event and wait until all are acknowledged. A task that is run again sends again."""
         self.to_records(events).write.format("kafka").options(**self.write_options()).save()
 
+    def publish_once(self, events: DataFrame, run_id: str, checkpoint: str) -> None:
+        """Publish, unless ``checkpoint`` notes that this run did. Spark cannot send and note in one transaction."""
+        note = f"{checkpoint}/published/{_run_mark(run_id)}"
+        if not files.exists(events.sparkSession, note):
+            self.publish(events)
+            files.make_folder(events.sparkSession, note)
+
     def read(self, spark: SparkSession) -> DataFrame:
         """All retained messages."""
         reader = spark.read.format("kafka").option("minPartitions", spark.sparkContext.defaultParallelism)
@@ -89,27 +108,43 @@ class KafkaTopic:
 class FolderTopic:
     """A folder of numbered Parquet segments, each of which appears whole. It has one publisher at a time.
 
-    The offsets of published messages are unique and rise from segment to segment, but are not consecutive.
+    Each partition's offsets are consecutive. A stream takes a backlog in batches of about ``batch_bytes``, if that
+    is given.
     """
 
     path: str
     partitions: int = DEFAULT_PARTITIONS
+    batch_bytes: int | None = None
 
-    def publish(self, events: DataFrame) -> None:
-        """Add one segment with a message for every event."""
+    def publish(self, events: DataFrame, run_id: str | None = None) -> None:
+        """Add one segment with a message for every event. It notes its run, and each partition's next offset."""
         spark = events.sparkSession
-        last = self.read(spark).agg(F.max("message_offset")).first()[0] if _segments(spark, self.path) else None
-        messages = encode_events(events).select(
-            _partition_of(self.partitions).alias("partition_id"),
-            (F.monotonically_increasing_id() + (0 if last is None else last + 1)).alias("message_offset"),
-            F.current_timestamp().alias("broker_time"),
-            "value",
-        )
+        offsets = self._next_offsets(spark)
+        events, number, count = _numbered(events.select(EVENT.names))
+        partition = number % self.partitions
+        position = {
+            "partition_id": partition,
+            "message_offset": _literal_array(offsets)[partition.cast("int")] + F.floor(number / self.partitions),
+            "broker_time": F.current_timestamp(),
+        }
         outbox = files.ScratchFolder(spark, f"{self.path}/_outbox")
-        tables.save(messages, f"{outbox.path}/messages")
-        _add_segment(spark, f"{outbox.path}/messages", self.path)
+        segment = f"{outbox.path}/messages"
+        messages = events.withColumns({**position, "value": encoded_event()}).select(MESSAGE.names)
+        tables.save(messages, segment, **_SEGMENT_OPTIONS)
+        for place, offset in enumerate(offsets):
+            added = len(range(place, count, self.partitions)) if place < self.partitions else 0
+            files.make_folder(spark, f"{segment}/_notes/next={place}-{offset + added}")
+        if run_id is not None:
+            files.make_folder(spark, f"{segment}/_notes/{_run_mark(run_id)}")
+        _add_segment(spark, segment, self.path)
         outbox.discard()
 
+    def publish_once(self, events: DataFrame, run_id: str, checkpoint: str) -> None:
+        """Publish, unless a segment of this run is there. The topic itself knows that, so ``checkpoint`` is unused."""
+        spark, note = events.sparkSession, f"_notes/{_run_mark(run_id)}"
+        if not any(files.exists(spark, f"{self.path}/segment={n}/{note}") for n in _segments(spark, self.path)):
+            self.publish(events, run_id)
+
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages."""
         if not _segments(spark, self.path):
@@ -118,20 +153,30 @@ class FolderTopic:
 
     def stream(self, spark: SparkSession, checkpoint: str, start: Start = "latest") -> DataFrame:
         """The messages as a stream. Where it first started is kept in ``checkpoint`` for later runs."""
-        marks = files.partition_values(spark, checkpoint, "first_segment")
-        if not marks:
-            marks = [_next_segment(spark, self.path) if start == "latest" else 0]
-            files.make_folder(spark, f"{checkpoint}/first_segment={marks[0]}")
-        return segment_stream(spark, self.path, MESSAGE, int(marks[0]))
+        first = _next_segment(spark, self.path) if start == "latest" else 0
+        first = int(files.setting(spark, checkpoint, "first_segment", str(first)))
+        return segment_stream(spark, self.path, MESSAGE, first, self.batch_bytes)
+
+    def _next_offsets(self, spark: SparkSession) -> list[int]:
+        """From the last segment's notes. Only after a replayed segment, which has none, is the topic scanned."""
+        last = _next_segment(spark, self.path) - 1
+        notes = files.partition_values(spark, f"{self.path}/segment={last}/_notes", "next")
+        known = dict(map(int, note.split("-")) for note in notes)
+        if last >= 0 and not known:
+            known = dict(self.read(spark).groupBy("partition_id").agg(F.max("message_offset") + 1).collect())
+        return [known.get(place, 0) for place in range(max(self.partitions, max(known, default=0) + 1))]
 
 
 Topic = KafkaTopic | FolderTopic
 
 
-def segment_stream(spark: SparkSession, path: str, columns: T.StructType, first_segment: int = 0) -> DataFrame:
+def segment_stream(
+    spark: SparkSession, path: str, columns: T.StructType, first_segment: int = 0, batch_bytes: int | None = None
+) -> DataFrame:
     """Stream a folder of segments, passing over files that expired before they were read."""
     files.make_folder(spark, path)
     reader = spark.readStream.schema(extend(columns, segment=LONG)).option("ignoreMissingFiles", "true")
+    reader = reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader
     return reader.parquet(path).where(F.col("segment") >= first_segment).drop("segment")
 
 
@@ -152,6 +197,20 @@ def replay(rows: DataFrame, delivery: Column, path: str) -> Iterator[int]:
     outbox.discard()
 
 
+def _numbered(rows: DataFrame) -> tuple[DataFrame, Column, int]:
+    """The rows, a column that numbers them from 0 without a gap or a shuffle, and their count."""
+    task, row = F.spark_partition_id().alias("task"), F.monotonically_increasing_id() % _ROWS_PER_TASK_ID
+    placed = materialize(rows.select("*", task, row.alias("row")))
+    counts = dict(placed.groupBy("task").count().collect())
+    starts = list(accumulate((counts.get(task, 0) for task in range(max(counts, default=0) + 1)), initial=0))
+    return placed, _literal_array(starts)[F.col("task")] + F.col("row"), starts[-1]
+
+
+def _literal_array(numbers: list[int]) -> Column:
+    """As text, a long list reaches the JVM in one call."""
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<long>")
+
+
 def _segments(spark: SparkSession, path: str) -> list[int]:
     return [int(value) for value in files.partition_values(spark, path, "segment")]
 

@@ -27,14 +27,14 @@ def start_tail(messages: DataFrame, path: str, run: Run) -> StreamingQuery:
     """Keep count, per partition, of the messages consumed, the offsets lost and the events with a time."""
     table = consumption_table(messages.sparkSession, path)
     first, last, count = F.min("message_offset"), F.max("message_offset"), F.count("*")
-    consumed = decode_events(messages).groupBy("partition_id").agg(
+    consumed = decode_events(messages, ["timestamp"]).groupBy("partition_id").agg(
         first.alias("first_offset"),
         last.alias("last_offset"),
         count.alias("messages"),
         (last - first + 1 - count).alias("missing_offsets"),
         F.count("timestamp").alias("timed_events"),
     )
-    return start_updating(consumed, lambda changed, _: table.replace(changed), run)
+    return start_updating(consumed, table, lambda changed, _: table.replace(changed), run)
 
 
 def distinct_stream(rows: DataFrame, lateness: str | None = None) -> DataFrame:

@@ -33,15 +33,18 @@ def start_metrics(messages: DataFrame, path: str, run: Run, lateness: str | None
     """
     table = metrics_table(messages.sparkSession, path)
     cells = stream_daily_metrics(table.as_stored(timed_events(messages)), lateness)
-    return start_updating(cells, lambda changed, _: table.upsert(changed, CELL_KEY), run)
+    return start_updating(cells, table, lambda changed, _: table.upsert(changed, CELL_KEY), run)
 
 
-def start_closed_days(messages: DataFrame, path: str, run: Run, lateness: str = "1 hour") -> StreamingQuery:
+def start_closed_days(
+    messages: DataFrame, path: str, run: Run, lateness: str = "1 hour", files_per_partition: int = 1
+) -> StreamingQuery:
     """Append each day to the metrics table once an event ``lateness`` past its end has been seen.
 
-    Written rows never change: open days wait in the checkpoint, and events of closed days are dropped.
+    Written rows never change: open days wait in the checkpoint, and events of closed days are dropped. A partition
+    has one row per movie however many events it had; for a vast catalog, ``files_per_partition`` spreads it.
     """
     table = metrics_table(messages.sparkSession, path)
     cells = stream_daily_metrics(table.as_stored(timed_events(messages)), lateness)
-    # A partition has one row per movie however many events it had, so one task and file can take it.
-    return start_appending(cells.repartition(*LAYOUT), table, run)
+    file_number = F.pmod(F.xxhash64("movie_id"), F.lit(files_per_partition))
+    return start_appending(cells.repartition(*LAYOUT, file_number), table, run)

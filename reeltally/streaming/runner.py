@@ -1,6 +1,7 @@
 """Starting a stream: its checkpoint, its trigger, its state store and its sink."""
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reeltally.functions.codec import decode_events
 from reeltally.functions.predicates import filled
+from reeltally.schema import EVENT
 from reeltally.session import SHUFFLE_PARTITIONS, overridden, shuffle_width
 from reeltally.sources import files, tables
 from reeltally.sources.partitioned import PartitionedTable
@@ -31,16 +33,16 @@ class Run:
     """How a stream runs. Starting it again with the same ``checkpoint`` resumes where it stopped.
 
     With an ``interval`` such as ``"5 minutes"`` it runs until stopped. Without one it takes what has
-    arrived, in one batch, and ends.
+    arrived, in as many batches as the topic's limit makes of it, and ends.
     """
 
     checkpoint: str
     interval: str | None = None
 
 
-def timed_events(messages: DataFrame) -> DataFrame:
-    """The decoded events that have a timestamp."""
-    return decode_events(messages).where(filled("timestamp"))
+def timed_events(messages: DataFrame, fields: Sequence[str] = tuple(EVENT.names)) -> DataFrame:
+    """The events that have a timestamp. Only ``fields``, which must include it, are decoded."""
+    return decode_events(messages, fields).where(filled("timestamp"))
 
 
 def with_lateness(events: DataFrame, lateness: str | None) -> DataFrame:
@@ -48,8 +50,10 @@ def with_lateness(events: DataFrame, lateness: str | None) -> DataFrame:
     return events.withWatermark("timestamp", lateness) if lateness else events
 
 
-def start_updating(changes: DataFrame, apply: Callable[[DataFrame, int], None], run: Run) -> StreamingQuery:
-    """Call ``apply(rows, batch_id)`` with each batch's new or changed rows.
+def start_updating(
+    changes: DataFrame, table: PartitionedTable, apply: Callable[[DataFrame, int], None], run: Run
+) -> StreamingQuery:
+    """Keep ``table`` current by calling ``apply(rows, batch_id)`` with each batch's new or changed rows.
 
     Spark repeats a batch that was cut short, so ``apply`` must be safe to repeat.
     """
@@ -57,16 +61,25 @@ def start_updating(changes: DataFrame, apply: Callable[[DataFrame, int], None],
     # A union takes the session of its left side, which brings each batch back to the caller's.
     home = tables.empty(changes.sparkSession, changes.schema)
     writer = changes.writeStream.foreachBatch(lambda rows, batch_id: apply(home.union(rows), batch_id))
-    return _start(changes.sparkSession, writer.outputMode("update"), run)
+    return _start(table, writer.outputMode("update"), run)
 
 
 def start_appending(rows: DataFrame, table: PartitionedTable, run: Run) -> StreamingQuery:
     """Append final rows to ``table`` exactly once, through Spark's file sink."""
     writer = rows.select(table.schema.names).writeStream.format("parquet").partitionBy(*table.partition_by)
-    return _start(table.spark, writer.options(path=table.path, compression="snappy"), run)
+    return _start(table, writer.options(path=table.path, compression="snappy"), run)
 
 
-def _start(spark: SparkSession, writer: DataStreamWriter, run: Run) -> StreamingQuery:
+def _claim(table: PartitionedTable, run: Run) -> None:
+    """Tie a table to one checkpoint. A stream knows only its own totals, and would overwrite anyone else's."""
+    writer = files.setting(table.spark, run.checkpoint, "writer", uuid.uuid4().hex)
+    if table.setting("writer", None if table.slices() else writer) != writer:
+        raise ValueError(f"{table.path} was not written from the checkpoint {run.checkpoint}; use a new table")
+
+
+def _start(table: PartitionedTable, writer: DataStreamWriter, run: Run) -> StreamingQuery:
+    _claim(table, run)
+    spark = table.spark
     defaults = {**_STATE_SETTINGS, SHUFFLE_PARTITIONS: str(shuffle_width(spark))}
     if files.is_local(spark, run.checkpoint):
         defaults |= _LOCAL_SETTINGS | files.write_options(spark, run.checkpoint)

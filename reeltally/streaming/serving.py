@@ -10,12 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reeltally.analytics.catalog import main_genre
 from reeltally.analytics.dashboard import TOP_SIZE
-from reeltally.functions.clock import utc_day
+from reeltally.functions.clock import DAY, MICROS, period_number, utc_day
 from reeltally.functions.measures import total
 from reeltally.functions.predicates import did, filled
-from reeltally.lake.upserts import user_bucket
+from reeltally.lake.upserts import USER_BUCKETS, user_bucket
 from reeltally.operators.ranking import top_per_group
 from reeltally.schema import DATE, DOUBLE, INSTANT, INT, LONG, TEXT, VIEWING_KEY, record
+from reeltally.sources.corrected import CorrectedTable
 from reeltally.sources.partitioned import PartitionedTable
 from reeltally.streaming.delivery import distinct_stream
 from reeltally.streaming.runner import Run, start_updating, timed_events, with_lateness
@@ -48,16 +49,20 @@ def live_metrics_table(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, _LIVE_METRICS, ("event_date",))
 
 
-def start_live_metrics(messages: DataFrame, path: str, run: Run) -> StreamingQuery:
+def start_live_metrics(messages: DataFrame, path: str, run: Run, lateness: str | None = None) -> StreamingQuery:
     """Keep views, exact viewers, watch time, watchlist adds and rating current per day and country."""
     table = live_metrics_table(messages.sparkSession, path)
-    key = ["event_date", "country"]
-    events = timed_events(messages).withColumn("event_date", utc_day())
+    key, sighting = ["event_date", "country"], ["timestamp", "country", "user_id"]
+    events = timed_events(messages, [*sighting, "duration_seconds", "rating", "watchlist_added"])
     # Streams cannot count distinct values, so each viewer's first sighting is counted as a row of its own.
-    sightings = distinct_stream(events.where(filled("user_id")).select(*key, F.col("user_id").alias("viewer")))
+    # It is dated in the day's last microsecond, so that it is remembered for as long as the day is open.
+    day_end = F.timestamp_micros((period_number("timestamp", DAY) + 1) * DAY * MICROS - 1).alias("timestamp")
+    viewers = timed_events(messages, sighting).where(filled("user_id"))
+    sightings = distinct_stream(viewers.select(day_end, "country", F.col("user_id").alias("viewer")), lateness)
     figures = (
-        events.unionByName(sightings, allowMissingColumns=True)
-        .groupBy(*key)
+        with_lateness(events, lateness)
+        .unionByName(sightings, allowMissingColumns=True)
+        .groupBy(F.window("timestamp", "1 day"), "country")
         .agg(
             F.count("user_id").alias("total_views"),
             F.count("viewer").alias("viewers"),
@@ -65,8 +70,9 @@ def start_live_metrics(messages: DataFrame, path: str, run: Run) -> StreamingQue
             F.count_if("watchlist_added").alias("watchlist_adds"),
             F.avg("rating").alias("avg_rating"),
         )
+        .withColumn("event_date", utc_day("window.start"))
     )
-    return start_updating(figures, lambda changed, _: table.upsert(changed, key), run)
+    return start_updating(figures, table, lambda changed, _: table.upsert(changed, key), run)
 
 
 def genre_hours_table(spark: SparkSession, path: str) -> PartitionedTable:
@@ -104,7 +110,7 @@ def start_genre_hours(
         )
         .withColumns({"hour_start": F.col("window.start"), "event_date": utc_day("window.start")})
     )
-    return start_updating(hours, lambda changed, _: table.upsert(changed, ["hour_start", "genre"]), run)
+    return start_updating(hours, table, lambda changed, _: table.upsert(changed, ["hour_start", "genre"]), run)
 
 
 def trending_table(spark: SparkSession, path: str) -> PartitionedTable:
@@ -133,15 +139,15 @@ def start_trending(
         latest = contenders.agg(F.max("plays").alias("plays"))
         return top_per_group(latest, ["window_start"], n, [F.desc("plays"), "movie_id"])
 
-    return start_updating(counts, lambda changed, _: table.merge(changed, rerank), run)
+    return start_updating(counts, table, lambda changed, _: table.merge(changed, rerank), run)
 
 
-def continue_watching_table(spark: SparkSession, path: str) -> PartitionedTable:
+def continue_watching_table(spark: SparkSession, path: str) -> CorrectedTable:
     """The movies that each user left without a stop, partitioned by a hash of the user."""
-    return PartitionedTable(spark, path, _UNFINISHED, ("user_bucket",), required="user_id")
+    return CorrectedTable(PartitionedTable(spark, path, _UNFINISHED, ("user_bucket",)), VIEWING_KEY)
 
 
-def start_continue_watching(messages: DataFrame, path: str, run: Run) -> StreamingQuery:
+def start_continue_watching(messages: DataFrame, path: str, run: Run, buckets: int = USER_BUCKETS) -> StreamingQuery:
     """Keep each user's 'continue watching' list current.
 
     A stop removes the entry from the table but stays in the stream's state, so that an older event which
@@ -157,11 +163,11 @@ def start_continue_watching(messages: DataFrame, path: str, run: Run) -> Streami
         F.col("timestamp").alias("last_seen"),
     )
     entries = (
-        timed_events(messages)
+        timed_events(messages, [*VIEWING_KEY, "action", "timestamp", "device"])
         .where(filled(*VIEWING_KEY) & did(*_PLAYBACK))
         .groupBy(*VIEWING_KEY)
         .agg(F.min(precedence).alias("latest"))
         .select(*VIEWING_KEY, "latest.last_action", "latest.last_seen", "latest.device")
-        .withColumns({"user_bucket": user_bucket(), "stopped": F.col("last_action") == "stop"})
+        .withColumns({"user_bucket": user_bucket(table, buckets), "stopped": F.col("last_action") == "stop"})
     )
-    return start_updating(entries, lambda changed, _: table.upsert(changed, VIEWING_KEY, "stopped"), run)
+    return start_updating(entries, table.base, lambda changed, _: table.correct(changed, "stopped"), run)

@@ -1,11 +1,11 @@
 """Streams that relate each event to the plays before it.
 
 A play that arrives late changes rows that were written long ago, and no watermark may give up on it. The
-history therefore stays in Parquet, not in the state store. Each batch takes the history of its own viewings
+history therefore stays in Parquet, not in the state store. Each batch takes the rows that it can affect
 through the same operators as the batch jobs, and appends only its new rows and the corrections to old ones.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,87 +15,101 @@ from reeltally.functions.predicates import did, filled
 from reeltally.operators.joins import join_on
 from reeltally.operators.timeline import Timelines
 from reeltally.schema import DATE, INSTANT, INT, LONG, POSITION, TEXT, VIEWING_KEY, extend, record
-from reeltally.sources.corrected import CorrectedTable
+from reeltally.sources.corrected import REVISIONS_PER_SETTLING, CorrectedTable
 from reeltally.sources.partitioned import PartitionedTable
-from reeltally.sources.workspace import cached
+from reeltally.sources.workspace import cached, materialize
 from reeltally.streaming.runner import Run, start_updating, timed_events
 
-BATCHES_PER_SETTLING = 24
-
 _MESSAGE_KEYS = record(partition_id=LONG, message_offset=LONG, user_id=TEXT, movie_id=TEXT)
 _NUMBERED = extend(_MESSAGE_KEYS, action=TEXT, timestamp=INSTANT, session_id=LONG, event_date=DATE)
 _MATCHED = extend(_MESSAGE_KEYS, rating=INT, rated_at=INSTANT, played_at=INSTANT, event_date=DATE)
 _PLAY = record(user_id=TEXT, movie_id=TEXT, timestamp=INSTANT, event_date=DATE)
 
 
-def numbered_events_table(spark: SparkSession, path: str) -> CorrectedTable:
+def numbered_events_table(spark: SparkSession, path: str, settle_after: int = REVISIONS_PER_SETTLING) -> CorrectedTable:
     """Every timed message with its session number, partitioned by the day it happened."""
-    return CorrectedTable(PartitionedTable(spark, path, _NUMBERED, ("event_date",)), "session_id")
+    return CorrectedTable(PartitionedTable(spark, path, _NUMBERED, ("event_date",)), POSITION, settle_after)
 
 
 def start_sessions(
-    messages: DataFrame, path: str, run: Run, settle_every: int = BATCHES_PER_SETTLING
+    messages: DataFrame, path: str, run: Run, settle_after: int = REVISIONS_PER_SETTLING
 ) -> StreamingQuery:
-    """Number play sessions on the stream. A late play raises the numbers of the events after it."""
-    table = numbered_events_table(messages.sparkSession, path)
+    """Number play sessions on the stream. A late play raises the numbers of the events after it.
+
+    The state store keeps a *tally* per viewing: its plays so far, and the days on which it has events. Numbers are
+    counted back from that total, so a batch reads only those days, and none before the viewing's earliest new event.
+    """
+    table = numbered_events_table(messages.sparkSession, path, settle_after)
+    events = timed_events(messages, [*VIEWING_KEY, "action", "timestamp"]).withColumn("event_date", utc_day())
+    tallies = events.groupBy(*VIEWING_KEY).agg(_plays().alias("plays"), F.collect_set("event_date").alias("days"))
+    both = events.unionByName(tallies, allowMissingColumns=True)
+    return start_updating(both, table.base, lambda batch, _: _renumber(batch, table), run)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        _renumber(batch, table)
-        if (batch_id + 1) % settle_every == 0:
-            table.settle()
 
-    events = timed_events(messages).withColumn("event_date", utc_day())
-    return start_updating(events.select(*_MESSAGE_KEYS.names, "action", "timestamp", "event_date"), apply, run)
+def _plays() -> Column:
+    return F.count_if(did("play"))
 
 
 def _renumber(batch: DataFrame, table: CorrectedTable) -> None:
-    """Store a batch of events with their numbers, and correct the stored numbers that its plays change."""
-    table.versions.recover()
+    """Store a batch's events with their numbers, and correct the stored numbers that its plays change."""
+    table.base.recover()
     with cached(batch):
-        history = _of_same_viewings(table.versions.read(), batch)
+        tally = [F.min("timestamp").alias("since"), F.max("plays").alias("plays"), F.max("days").alias("days")]
+        viewings = materialize(batch.groupBy(*VIEWING_KEY).agg(*tally))
+        needed = F.explode(F.filter("days", lambda day: day >= utc_day("since"))).alias("event_date")
+        stored = table.read(table.base.slices_of(viewings.select(needed)))
+        later = join_on(stored, viewings.select(*VIEWING_KEY, "since"), VIEWING_KEY).where("timestamp >= since")
         # A repeated batch meets its own stored rows here, and so has nothing left to write.
-        events = table.current(history.unionByName(batch, allowMissingColumns=True))
-        with cached(events.withColumnRenamed("session_id", "stored_id")) as events:
-            table.versions.append(number_sessions(events).where(~F.col("session_id").eqNullSafe(F.col("stored_id"))))
+        events = later.unionByName(batch.where(filled("timestamp")), allowMissingColumns=True)
+        fixed = [name for name in _NUMBERED.names if name != "session_id"]
+        with cached(events.groupBy(fixed).agg(F.max("session_id").alias("stored_id"))) as events:
+            recent = events.groupBy(*VIEWING_KEY).agg(_plays().alias("recent"))
+            earlier = (F.col("plays") - F.col("recent")).alias("earlier")
+            counts = join_on(viewings, recent, VIEWING_KEY).select(*VIEWING_KEY, earlier)
+            numbered = join_on(number_sessions(events), counts, VIEWING_KEY)
+            numbered = numbered.withColumn("session_id", F.col("session_id") + F.col("earlier"))
+            _store(numbered.where(~F.col("session_id").eqNullSafe(F.col("stored_id"))), filled("stored_id"), table)
+
 
+def _store(changed: DataFrame, is_stored: Column, table: CorrectedTable) -> None:
+    changed = materialize(changed)
+    table.base.append(changed.where(~is_stored))
+    if not changed.where(is_stored).isEmpty():
+        table.correct(changed.where(is_stored))
 
-def matched_ratings_table(spark: SparkSession, path: str) -> CorrectedTable:
+
+def matched_ratings_table(spark: SparkSession, path: str, settle_after: int = REVISIONS_PER_SETTLING) -> CorrectedTable:
     """Every rating message with the play that preceded it, if any, partitioned by the day it was given."""
-    return CorrectedTable(PartitionedTable(spark, path, _MATCHED, ("event_date",)), "played_at")
+    return CorrectedTable(PartitionedTable(spark, path, _MATCHED, ("event_date",)), POSITION, settle_after)
 
 
 def start_ratings_after_play(
-    messages: DataFrame, path: str, run: Run, within_hours: int = 6, settle_every: int = BATCHES_PER_SETTLING
+    messages: DataFrame, path: str, run: Run, within_hours: int = 6, settle_after: int = REVISIONS_PER_SETTLING
 ) -> StreamingQuery:
     """Tie each rating to the user's latest play of that movie in the hours before, whichever arrives first.
 
     The plays seen so far are kept by day beside the checkpoint.
     """
-    table = matched_ratings_table(messages.sparkSession, path)
+    table = matched_ratings_table(messages.sparkSession, path, settle_after)
     plays = PartitionedTable(messages.sparkSession, f"{run.checkpoint}/plays", _PLAY, ("event_date",))
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        _match(batch, plays, table, within_hours * HOUR)
-        if (batch_id + 1) % settle_every == 0:
-            table.settle()
-
-    events = timed_events(messages).where(filled(*VIEWING_KEY) & did("play", "rate"))
-    events = events.select(*_MESSAGE_KEYS.names, "action", "timestamp", "rating", utc_day().alias("event_date"))
-    return start_updating(events, apply, run)
+    events = timed_events(messages, [*VIEWING_KEY, "action", "timestamp", "rating"])
+    events = events.where(filled(*VIEWING_KEY) & did("play", "rate")).withColumn("event_date", utc_day())
+    return start_updating(events, table.base, lambda batch, _: _match(batch, plays, table, within_hours * HOUR), run)
 
 
 def _match(batch: DataFrame, plays: PartitionedTable, table: CorrectedTable, reach: int) -> None:
     """Match the batch's ratings, and the stored ones of the same viewings within ``reach`` seconds of it."""
-    table.versions.recover()
+    table.base.recover()
     with cached(batch):
         # A repeated batch appends its plays again, which cannot change a latest play.
         plays.append(batch.where(did("play")).select(_PLAY.names).distinct())
         nearby = utc_days(shifted("timestamp", -reach), shifted("timestamp", reach))
         days = plays.slices_of(batch.select(F.explode(nearby).alias("event_date")))
-        known = table.current(table.versions.read(days)).withColumnRenamed("rated_at", "timestamp")
-        known = known.unionByName(plays.read(days).withColumn("action", F.lit("play")), allowMissingColumns=True)
-        # Stored ratings have no action, which tells them from the batch's own.
-        rows = _of_same_viewings(known, batch).unionByName(batch.where(did("rate")), allowMissingColumns=True)
+        # Stored ratings have no action, which tells them from new ones.
+        stored = _of_same_viewings(table.read(days), batch).withColumnRenamed("rated_at", "timestamp")
+        new = batch.where(did("rate")).join(stored, list(POSITION), "anti")
+        played = _of_same_viewings(plays.read(days), batch).withColumn("action", F.lit("play"))
+        rows = stored.unionByName(new, allowMissingColumns=True).unionByName(played, allowMissingColumns=True)
 
         with cached(rows):
             play_time = F.when(did("play"), F.col("timestamp"))
@@ -103,7 +117,7 @@ def _match(batch: DataFrame, plays: PartitionedTable, table: CorrectedTable, rea
             in_reach = F.when(F.col("last_play") >= shifted("timestamp", -reach), F.col("last_play"))
             best = F.greatest("played_at", in_reach)
             changed = matched.where(filled(*POSITION) & (did("rate") | ~best.eqNullSafe(F.col("played_at"))))
-            table.versions.append(changed.withColumns({"played_at": best, "rated_at": F.col("timestamp")}))
+            _store(changed.withColumns({"played_at": best, "rated_at": F.col("timestamp")}), ~filled("action"), table)
 
 
 def _of_same_viewings(stored: DataFrame, batch: DataFrame) -> DataFrame:

@@ -26,6 +26,7 @@ _VISIT = record(
     movies_played=LONG,
     total_duration=LONG,
     end_date=DATE,
+    start_date=DATE,
 )
 _ACTIVITY = record(
     user_id=TEXT, played=TEXT, first_seen=INSTANT, event_count=LONG, total_duration=LONG, event_date=DATE, batch_id=LONG
@@ -34,8 +35,8 @@ _SPAN = ("user_id", "started_at", "ended_at")
 
 
 def visits_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """One row per visit, partitioned by the day it ended."""
-    return PartitionedTable(spark, path, _VISIT, ("end_date",), required="user_id")
+    """One row per visit, partitioned by the days it ended and began. So folder names tell which visits touch a day."""
+    return PartitionedTable(spark, path, _VISIT, ("end_date", "start_date"))
 
 
 def start_visits(events: DataFrame, path: str, run: Run, idle_minutes: int = 90) -> StreamingQuery:
@@ -52,7 +53,7 @@ def start_visits(events: DataFrame, path: str, run: Run, idle_minutes: int = 90)
 
     played = F.when(did("play"), F.col("movie_id")).alias("played")
     timed = events.where(filled("user_id", "timestamp")).select("user_id", "timestamp", played, "duration_seconds")
-    return start_updating(timed, apply, run)
+    return start_updating(timed, table, apply, run)
 
 
 def _activity(events: DataFrame, idle: int) -> DataFrame:
@@ -74,11 +75,20 @@ def _update_visits(activity: DataFrame, log: PartitionedTable, table: Partitione
         .select(*_SPAN)
     )
     reached = spans.select("user_id", _each_day(margin=idle))
-    near = table.read().select(*_SPAN, _each_day()).join(reached, ["user_id", "event_date"], "semi")
+    near = _touching(table, log.slices_of(reached)).select(*_SPAN, _each_day())
+    near = near.join(reached, ["user_id", "event_date"], "semi")
     with cached(near.select(*_SPAN).distinct()) as old, cached(_merge(old.union(spans), idle)) as merged:
         gone = old.subtract(merged).withColumn("gone", F.lit(True))
         changes = _count(merged, log).withColumn("gone", F.lit(False)).unionByName(gone, allowMissingColumns=True)
-        table.upsert(changes.withColumn("end_date", utc_day("ended_at")), _SPAN, "gone")
+        days = {"end_date": utc_day("ended_at"), "start_date": utc_day("started_at")}
+        table.upsert(changes.withColumns(days), _SPAN, "gone")
+
+
+def _touching(table: PartitionedTable, days: list[str]) -> DataFrame:
+    """The visits that touch one of the days. No file of any other visit is opened."""
+    dates = F.lit(days).cast("array<date>")
+    late_enough = [end for end in table.slices() if any(end >= day for day in days)]
+    return table.read(late_enough).where(F.exists(dates, lambda day: day.between(F.col("start_date"), F.col("end_date"))))
 
 
 def _each_day(margin: int = 0) -> Column:

@@ -3,8 +3,9 @@
 import pytest
 
 from reeltally.cli import main
+from reeltally.lake.erasure import Lake
 from reeltally.lake.metrics import metrics_table
-from tests.builders import at, event, june, rows, write_tables
+from tests.builders import at, event, events, june, rows, write_tables
 
 pytestmark = pytest.mark.usefixtures("two_partitions")
 
@@ -36,6 +37,29 @@ def test_maintenance_commands(spark, tmp_path, run, capsys):
     assert rows(metrics_table(spark, str(tmp_path / "metrics")).read(), "total_views") == [(4,)]
 
 
+def test_erasing_and_expiring(spark, tmp_path, run):
+    lake = Lake.at(spark, str(tmp_path / "lake"))
+    lake.load(events(spark, event("play", at(1)), event("play", at(2)), event(user_id="gone")), events(spark))
+    assert run("erase --lake @/lake --accounts @/user_events.parquet --receipt @/receipt") == 0
+    assert run("expire --table @/lake/metrics --monthly @/months --retention-days 1") == 0
+    assert rows(spark.read.parquet(str(tmp_path / "months")), "total_views") == [(1,)]
+
+
+def test_connectors_match_the_running_spark(spark, monkeypatch):
+    def stop_before_connecting(_, settings):
+        chosen.update(settings)
+        raise InterruptedError
+
+    chosen = {}
+    monkeypatch.setattr("reeltally.cli.build_session", stop_before_connecting)
+    main("--s3-endpoint http://store.example publish --events in --brokers broker.example:9092".split())
+    scala = spark._jvm.scala.util.Properties.versionNumberString().rpartition(".")[0]
+    assert chosen["spark.jars.packages"].split(",") == [
+        f"org.apache.spark:spark-sql-kafka-0-10_{scala}:{spark.version}",
+        f"org.apache.hadoop:hadoop-aws:{spark._jvm.org.apache.hadoop.util.VersionInfo.getVersion()}",
+    ]
+
+
 def test_a_ready_made_query_by_name(spark, tmp_path, run):
     assert run("query daily_metrics --data @ --output @/result") == 0
     assert spark.read.parquet(str(tmp_path / "result")).count() == 2

@@ -1,7 +1,7 @@
 """The lake's tables: layout, reruns, interruptions, and what must be left alone."""
 
+import contextlib
 import logging
-import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,10 +9,12 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from reeltally.analytics.rollup import daily_metrics
-from reeltally.lake import ingest, metrics, upserts
+from reeltally.lake import erasure, ingest, metrics, retention, upserts
 from reeltally.lake.report import write_report
 from reeltally.plans.lake import last_file_metrics, list_metric_partitions
-from reeltally.sources.partitioned import PartitionedTable
+from reeltally.session import overridden
+from reeltally.sources import files
+from reeltally.sources.partitioned import UnfinishedChange
 from tests.builders import at, cell, cells, event, events, june, messages, rows, write_tables
 from tests.compare import assert_matches_sql
 
@@ -28,16 +30,14 @@ def data_files(table, pattern="event_date=*"):
     return set(Path(table.path).glob(f"{pattern}/**/*.parquet"))
 
 
-def interrupt(monkeypatch, table, job):
-    """Run ``job`` and let it die at the worst moment: old partitions gone, new ones not yet in place."""
+def interrupt(monkeypatch, job, step="reeltally.sources.files.swap_in"):
+    """Run ``job`` and let it die at ``step``: by default with old partitions gone and new ones not yet in place."""
 
-    def die(*_):
-        for folder in Path(table.path).glob("event_date=*"):
-            shutil.rmtree(folder)
+    def die(*_, **__):
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(PartitionedTable, "_write", die)
+        patch.setattr(step, die)
         job()
 
 
@@ -56,7 +56,7 @@ def test_an_absent_table_gives_typed_empty_results_and_a_warning(table, tmp_path
     assert [part.count() for part in report] == [0, 0, 0, 0]
     assert dict(report.panels.dtypes)["total_hours"] == "double"
     assert "holds no dated metrics" in caplog.text
-    assert rows(metrics.list_partitions(table)) == rows(metrics.read_last_file(table)) == []
+    assert rows(metrics.list_partitions(table)) == rows(metrics.read_last_partition(table)) == []
 
 
 def test_an_unreadable_file_is_an_error(spark, table):
@@ -81,6 +81,13 @@ def test_the_last_file_is_that_of_the_newest_day_last_country_and_last_device(sp
     assert rows(last_file_metrics(spark, data_dir), "total_views") == [(5,), (6,)]
 
 
+def test_the_last_partition_is_whole_however_its_files_are_cut(spark, table):
+    many = cells(spark, *[cell(movie_id=f"movie_{n}") for n in range(3000)]).repartition(4)
+    with overridden(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"}):
+        table.append(many)
+    assert len(data_files(table)) > 1 and metrics.read_last_partition(table).count() == 3000
+
+
 def test_partitions_are_listed_with_their_rows_and_files(spark, awkward_dir):
     listing = """
         SELECT event_date, nullif(country, '') AS country, nullif(device, '') AS device, count(*) AS cells,
@@ -99,6 +106,7 @@ def test_a_backfill_replaces_whole_days_and_no_others(spark, table):
         assert rows(table.read(), "event_date", "country", "total_views") == [(june(1), "US", 1), (june(2), "US", 1)]
     assert data_files(table, "event_date=2025-06-01") == untouched
     assert rows(metrics.read_newest_day(table), "event_date") == [(june(2),)]
+    assert pq.read_table(table.path).num_rows == spark.read.parquet(table.path).count() == 2
 
 
 def test_restating_rewrites_only_late_days_and_counts_nothing_twice(spark, table):
@@ -114,6 +122,15 @@ def test_restating_rewrites_only_late_days_and_counts_nothing_twice(spark, table
     assert data_files(table, "event_date=2025-06-02") == untouched
 
 
+def test_a_published_day_that_the_archive_lacks_is_not_restated(spark, table):
+    table.append(cells(spark, cell(1), cell(2, total_views=800)))
+    untouched = data_files(table, "event_date=2025-06-02")
+    late = messages(spark, event("play", at(1)), event("play", at(2)))
+    assert rows(metrics.restate_late_days(events(spark, event()), late, table), "event_date") == [(june(1),)]
+    assert rows(table.read(), "event_date", "total_views") == [(june(1), 2), (june(2), 800)]
+    assert data_files(table, "event_date=2025-06-02") == untouched
+
+
 def test_compaction_merges_files_and_never_makes_more(spark, table):
     many = [cell(2, movie_id=f"movie_{n}") for n in range(50)]
     for appended in ([cell(), *many], [cell()], [cell(total_views=2)]):
@@ -127,7 +144,9 @@ def test_compaction_merges_files_and_never_makes_more(spark, table):
 
 def test_an_interrupted_compaction_loses_no_row(spark, table, monkeypatch):
     table.append(cells(spark, cell(1), cell(1), cell(None, country=None)))
-    interrupt(monkeypatch, table, lambda: metrics.compact(table))
+    interrupt(monkeypatch, lambda: metrics.compact(table))
+    with pytest.raises(UnfinishedChange):
+        metrics.read_newest_day(table)
     table.append(cells(spark, cell(1, total_views=7)))
     metrics.compact(table)
     assert rows(table.read(), "event_date", "total_views") == [(june(1), 1), (june(1), 7), (None, 1)]
@@ -137,18 +156,83 @@ def test_an_interrupted_merge_can_be_run_again(spark, tmp_path, monkeypatch):
     table = upserts.merged_cells_table(spark, str(tmp_path / "cells"))
     upserts.load_cells(cells(spark, cell(country=None), cell(country=None), cell(country=""), cell(country="")), table)
     fresh = cells(spark, cell(country=None, total_views=5), cell(2))
-    interrupt(monkeypatch, table, lambda: upserts.merge_cells(fresh, table))
+    interrupt(monkeypatch, lambda: upserts.merge_cells(fresh, table))
     upserts.merge_cells(fresh, table)
     assert rows(table.read(), "country", "total_views") == [("", 1), ("", 1), ("US", 1), (None, 5)]
 
 
 def test_an_older_rating_never_overwrites_a_newer_one(spark, tmp_path):
     table = upserts.ratings_table(spark, str(tmp_path / "ratings"))
-    for day, rating, expected in [(2, 3, (3, "inserted")), (1, 5, (3, "kept")), (2, 4, (4, "updated"))]:
+    for day, rating, expected in [(2, 3, (3, "inserted")), (1, 5, (3, "inserted")), (2, 4, (4, "updated"))]:
         upserts.merge_ratings(events(spark, event("rate", at(day), rating=rating)), table)
         assert rows(table.read(), "rating", "change_kind") == [expected]
 
 
+def test_a_merge_writes_only_the_ratings_that_change(spark, tmp_path):
+    def ratings(users, day):
+        return events(spark, *[event("rate", at(day), user_id=f"user_{n}", rating=day) for n in users])
+
+    table = upserts.ratings_table(spark, str(tmp_path / "ratings"))
+    upserts.load_ratings(ratings(range(2000), 1), table, buckets=3)
+    loaded = data_files(table.base, "user_bucket=*")
+    for _ in range(2):
+        upserts.merge_ratings(ratings(range(1950, 2050), 2), table)
+        assert table.corrections.read().count() == 100 and data_files(table.base, "user_bucket=*") == loaded
+    expected = [("inserted", 2, 50), ("kept", 1, 1950), ("updated", 2, 50)]
+    assert rows(table.read().groupBy("change_kind", "rating").count()) == expected
+    table.settle()
+    assert rows(table.base.read().groupBy("change_kind", "rating").count()) == expected
+    assert table.base.slices() == ["0", "1", "2"] and table.corrections.slices() == []
+
+
+@pytest.mark.parametrize("moves", [1, 2, 3])
+def test_expired_days_are_folded_in_once_wherever_a_run_dies(spark, table, tmp_path, monkeypatch, moves):
+    monthly = retention.monthly_table(spark, str(tmp_path / "months"))
+    old = [cell(1, avg_rating=1.0), cell(1, avg_rating=1.0), cell(2, avg_rating=4.0), cell(3, avg_rating=float("nan"))]
+    table.append(cells(spark, *old, cell(4), cell(10), cell(None)))
+    kept, move, done = data_files(table, "event_date=2025-06-04"), files.move, []
+    retention.expire(table, monthly, retention_days=9)
+
+    def move_until_death(*args):
+        if len(done) == moves:
+            raise InterruptedError
+        done.append(move(*args))
+
+    with monkeypatch.context() as patch, contextlib.suppress(InterruptedError):
+        patch.setattr(files, "move", move_until_death)
+        retention.expire(table, monthly)
+    retention.expire(table, monthly)
+    assert rows(retention.all_periods(table, monthly), "grain", "period_start", "cells", "rated_cells", "avg_rating") == [
+        ("day", june(4), 1, 0, None),
+        ("day", june(10), 1, 0, None),
+        ("day", None, 1, 0, None),
+        ("month", june(1), 4, 3, 2.0),
+    ]
+    assert data_files(table, "event_date=2025-06-04") == kept
+
+
+def test_an_interrupted_erasure_ends_with_no_trace_and_a_whole_receipt(spark, tmp_path, monkeypatch):
+    lake, accounts = erasure.Lake.at(spark, str(tmp_path)), events(spark, event()).select("user_id")
+    staying = [event("rate", at(1), rating=4), event(user_id=None), event("play", at(3))]
+    going = [event("rate", at(1), user_id="gone", rating=1), event("play", at(2), user_id=""), event("play", None, user_id="gone")]
+    lake.load(events(spark, *staying, *going), events(spark, staying[0], going[0], going[0]))
+    untouched = data_files(lake.metrics, "event_date=2025-06-03")
+
+    def erase():
+        return erasure.erase_unlisted_users(lake, accounts, str(tmp_path / "receipt"))
+
+    interrupt(monkeypatch, erase, "reeltally.sources.partitioned.PartitionedTable._overwrite_from")
+    assert rows(erase()) == [
+        (june(1), 1, 2, 2, 1, 0, 1, 1, 4.0),
+        (june(2), 1, 0, 0, 0, 1, 0, 0, None),
+        (june(3), 0, 1, 0, 0, 0, 0, 1, None),
+        (None, 1, 0, 0, 0, 1, 0, 0, None),
+    ]
+    assert data_files(lake.metrics, "event_date=2025-06-03") == untouched
+    everywhere = [pq.ParquetFile(path).read() for table in lake[:2] for path in Path(table.path).rglob("*.parquet")]
+    assert {user for held in everywhere for user in held["user_id"].to_pylist()} == {"user_1", None}
+
+
 def test_ingesting_again_stores_only_new_messages(spark, tmp_path):
     accepted = ingest.accepted_table(spark, str(tmp_path / "events"))
     quarantine = ingest.quarantine_table(spark, str(tmp_path / "quarantine"))

@@ -32,6 +32,13 @@ def test_every_message_in_a_folder_topic_has_its_own_position(spark, tmp_path):
     assert len(set(rows(topic.read(spark), *POSITION))) == 4
 
 
+def test_offsets_are_consecutive_across_tasks_and_segments(spark, tmp_path):
+    topic = FolderTopic(str(tmp_path / "topic"))
+    for count in (100, 0, 5):
+        topic.publish(events(spark, *[event()] * count).repartition(7))
+    assert rows(topic.read(spark), *POSITION) == [(p, offset) for p, n in enumerate((36, 35, 34)) for offset in range(n)]
+
+
 def test_kafka_options():
     topic = KafkaTopic("broker.example:9092", "plays")
     assert topic.write_options() == {
@@ -46,6 +53,7 @@ def test_kafka_options():
         "startingOffsets": "latest",
         "failOnDataLoss": "false",
     }
+    assert KafkaTopic("broker.example:9092", batch_messages=500).read_options("latest")["maxOffsetsPerTrigger"] == "500"
 
 
 def test_kafka_records_are_unkeyed_and_convert_back_to_messages(spark, awkward_dir):

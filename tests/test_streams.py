@@ -1,9 +1,12 @@
 """The streaming jobs, fed by hand: late events, restarts, and batches that Spark runs twice."""
 
+from contextlib import contextmanager
+from pathlib import Path
+
 import pytest
 
 from reeltally.functions.codec import decode_events
-from reeltally.lake import metrics
+from reeltally.lake import closing, metrics
 from reeltally.lake.daily_run import daily_run
 from reeltally.sources import tables
 from reeltally.sources.topic import FolderTopic
@@ -44,6 +47,18 @@ def stream(spark, tmp_path):
     return lambda *job, **options: Stream(spark, tmp_path, *job, **options)
 
 
+@contextmanager
+def unreadable(folder, pattern):
+    """Fill some data files with made-up bytes for the length of a block, so that opening one fails."""
+    contents = {path: path.read_bytes() for path in Path(folder).glob(f"{pattern}/**/*.parquet")}
+    assert contents
+    for path in contents:
+        path.write_bytes(b"made up for the test, and not Parquet")
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
 def test_a_late_event_updates_its_cell_once(stream):
     job = stream(start_metrics, metrics.metrics_table)
     job.feed(event("rate", at(1), rating=5), event("play", at(1), movie_id="movie_2"), event("play", at(9)))
@@ -55,6 +70,28 @@ def test_a_late_event_updates_its_cell_once(stream):
     ]
 
 
+def test_a_stream_refuses_a_table_that_is_not_its_own(spark, stream, tmp_path):
+    job = stream(start_metrics, metrics.metrics_table)
+    job.feed(event(), event())
+    own_path, job.path = job.path, str(tmp_path / "loaded")
+    metrics.metrics_table(spark, job.path).append(cells(spark, cell(total_views=500)))
+    with pytest.raises(ValueError, match="checkpoint"):
+        job.feed(event())
+    job.path, job.checkpoint = own_path, tmp_path / "new checkpoint"
+    with pytest.raises(ValueError, match="checkpoint"):
+        job.feed()
+    assert rows(job.table.read(), "total_views") == [(2,)]
+
+
+def test_one_run_takes_a_backlog_in_several_batches(spark, stream):
+    job = stream(start_metrics, metrics.metrics_table)
+    job.topic = FolderTopic(job.topic.path, batch_bytes=1)
+    for rating in (1, 2, 6):
+        job.topic.publish(events(spark, event(rating=rating)).coalesce(1))
+    assert rows(job.feed(), "total_views", "avg_rating") == [(3, 3.0)]
+    assert len(list((job.checkpoint / "commits").glob("[0-9]*"))) == 3
+
+
 def test_a_lateness_drops_events_of_forgotten_days(stream):
     job = stream(lambda *args: start_metrics(*args, lateness="2 days"), metrics.metrics_table)
     job.feed(event("play", at(1)), event("play", at(8)), event("play", at(9)))
@@ -92,8 +129,8 @@ def test_tailing_skips_history_but_not_what_arrives_during_a_stop(stream):
     job = stream(delivery.start_tail, delivery.consumption_table, start="latest")
     assert rows(job.feed(event(), event())) == []
     job.feed(event())
-    job.feed(event(), event())
-    assert rows(job.repeat_last_batch().groupBy().sum("messages", "timed_events")) == [(3, 3)]
+    job.feed(*[event()] * 40)
+    assert rows(job.repeat_last_batch().groupBy().sum("messages", "timed_events", "missing_offsets")) == [(41, 41, 0)]
 
 
 def test_copies_are_dropped_however_far_apart(stream):
@@ -117,6 +154,24 @@ def test_a_late_play_renumbers_the_events_after_it(stream):
     ]
 
 
+def test_a_batch_opens_only_the_days_that_it_can_renumber(stream):
+    job = stream(sessions.start_sessions, sessions.numbered_events_table)
+    job.feed(*[event("play", at(day)) for day in range(1, 31)], event("seek", at(30), user_id="user_2"))
+    with unreadable(job.path, "event_date=2025-06-[012]*"):
+        job.feed(event("play", at(30, "13:00")), event("play", at(-20_000), user_id="user_2"))
+    assert rows(job.table.read(["2025-06-30"]), "user_id", "session_id") == [("user_1", 30), ("user_1", 31), ("user_2", 1)]
+    renumbered = job.feed(event("play", at(27, "13:00"))).where("user_id = 'user_1'")
+    assert [number for _, number in rows(renumbered, "timestamp", "session_id")] == list(range(1, 33))
+
+
+def test_a_batch_opens_only_the_visits_that_it_can_reach(stream):
+    job = stream(lambda messages, *args: visits.start_visits(decode_events(messages), *args), visits.visits_table)
+    job.feed(*[event("play", at(day)) for day in range(1, 31)])
+    with unreadable(job.path, "end_date=2025-06-[012]*"):
+        job.feed(event("stop", at(30, "13:00")), event("play", at(-20_000)))
+    assert rows(job.table.read().groupBy("event_count").count()) == [(1, 30), (2, 1)]
+
+
 def test_a_play_may_arrive_after_its_rating(stream):
     job = stream(sessions.start_ratings_after_play, sessions.matched_ratings_table)
     job.feed(event("rate", at(2, "05:00")), event("rate", at(2, "05:00:00.000001")), event("play", at(5, "23:00")))
@@ -130,20 +185,20 @@ def test_a_play_may_arrive_after_its_rating(stream):
 
 
 @pytest.mark.parametrize(
-    ("start", "table", "corrected"),
+    ("start", "table", "column", "corrected"),
     [
-        (sessions.start_sessions, sessions.numbered_events_table, 1),
-        (sessions.start_ratings_after_play, sessions.matched_ratings_table, at(1, "11:00")),
+        (sessions.start_sessions, sessions.numbered_events_table, "session_id", 1),
+        (sessions.start_ratings_after_play, sessions.matched_ratings_table, "played_at", at(1, "11:00")),
     ],
 )
-def test_corrections_are_appended_and_settled_later(stream, start, table, corrected):
-    job = stream(lambda *args: start(*args, settle_every=3), table)
+def test_corrections_are_appended_and_settled_later(stream, start, table, column, corrected):
+    job = stream(lambda *args: start(*args, settle_after=2), table)
     job.feed(event("rate", at(1)), event("rate", at(1), user_id="user_2"))
     current = job.feed(event("play", at(1, "11:00")))
-    assert job.table.versions.read().count() == current.count() + 1
-    settled = job.feed(event("play", at(9), user_id="user_3"))
-    assert rows(job.table.versions.read()) == rows(settled)
-    assert set(rows(settled.where("user_id = 'user_1'"), job.table.rising)) == {(corrected,)}
+    assert job.table.base.read().count() == current.count() and job.table.corrections.read().count() == 1
+    settled = job.feed(event("play", at(1, "11:00"), user_id="user_2"))
+    assert rows(job.table.base.read()) == rows(settled) and not job.table.corrections.slices()
+    assert set(rows(settled, column)) == {(corrected,)}
 
 
 def test_a_late_event_joins_two_visits(stream):
@@ -164,6 +219,13 @@ def test_a_viewer_counts_once_across_batches(stream):
     assert found == [("", 1, 1), ("US", 3, 2), (None, 0, 0)]
 
 
+def test_live_metrics_remember_viewers_until_their_day_is_past_the_lateness(stream):
+    job = stream(lambda *args: serving.start_live_metrics(*args, lateness="2 hours"), serving.live_metrics_table)
+    job.feed(event("play", at(1)), event("play", at(2)), event("play", at(3, "01:00")))
+    table = job.feed(event("stop", at(1), user_id="user_2"), event("stop", at(2)), event("stop", at(2), user_id="user_2"))
+    assert rows(table, "event_date", "total_views", "viewers") == [(june(1), 1, 1), (june(2), 3, 2), (june(3), 1, 1)]
+
+
 def test_a_movie_enters_the_top_with_the_plays_it_had_outside_it(stream):
     job = stream(lambda *args: serving.start_trending(*args, n=1), serving.trending_table)
     job.feed(event(), event(), event(movie_id="movie_2"))
@@ -192,3 +254,37 @@ def test_repeating_a_daily_run_doubles_nothing(spark, tmp_path):
     for run_id, views in [("monday", 2), ("monday", 2), ("tuesday", 4)]:
         report = daily_run(events(spark, event(), event()), run_id, topic, *paths)
         assert rows(report.cells, "total_views") == [(views,)]
+
+
+def test_a_run_that_dies_right_after_publishing_doubles_nothing(spark, tmp_path, monkeypatch):
+    def die(_):
+        raise InterruptedError
+
+    paths = [str(tmp_path / name) for name in ("metrics", "checkpoint", "reports")]
+    arguments = (events(spark, event(), event()), "monday", FolderTopic(str(tmp_path / "topic")), *paths)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("reeltally.sources.files.ScratchFolder.discard", die)
+        daily_run(*arguments)
+    assert rows(daily_run(*arguments).cells, "total_views") == [(2,)]
+
+
+def test_runs_with_a_lateness_close_days_when_they_end_and_record_it(spark, tmp_path):
+    topic = FolderTopic(str(tmp_path / "topic"), batch_bytes=1)
+    paths = [str(tmp_path / name) for name in ("metrics", "checkpoint", "reports")]
+
+    def run(run_id, *records):
+        return daily_run(events(spark, *records).coalesce(1), run_id, topic, *paths, lateness="1 hour")
+
+    run("first", event("rate", at(1), rating=5), event("play", None), event("play", at(2, "00:59:59.999999")))
+    # This batch would close the first day at once, if days closed between the batches of a run.
+    topic.publish(events(spark, event("play", at(2, "01:00"))).coalesce(1))
+    run("second", event("rate", at(1), rating=2))
+    for _ in range(2):
+        report = run("third", event("stop", at(1)), event("stop", at(2)))
+    assert rows(report.cells, "event_date", "total_views") == [(june(1), 2)]
+    assert [row[:11] for row in rows(closing.run_history(spark, paths[1]).read())] == [
+        ("first", 3, 1, 0, 2, 2, None, None, None, None, None),
+        ("second", 2, 0, 0, 2, 2, june(1), 2, 120 / 3600, 3.5, 0),
+        ("third", 2, 0, 1, 1, 3, june(1), 2, 120 / 3600, 3.5, 0),
+    ]
+    assert closing.open_days(spark, paths[1]).slices() == ["2025-06-02"]
