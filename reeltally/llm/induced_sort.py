@@ -10,12 +10,13 @@ Tuples move in blocks, so that NumPy does the work. Neither array is ever held w
 through a file mapping once it exceeds the memory limit.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 
 from reeltally.llm.spill import SpillQueue, stable_order, zeros
+from reeltally.llm.words import concatenated_ranges
 
 # Suffix positions in scan order, and the number of symbols that each shares with the suffix before it.
 Block = tuple[np.ndarray, np.ndarray]
@@ -133,16 +134,29 @@ def _lift(level: _Level, valleys: np.ndarray, reduced: Iterable[Block]) -> Itera
         yield position, parting - position + _match_lengths(level, parting, valleys[previous + shared])
 
 
+def _streaks(holds: Callable[[np.ndarray, np.ndarray], np.ndarray], count: int, budget: float = np.inf) -> np.ndarray:
+    """For each of ``count`` items, for how many steps from 0 on ``holds(items, steps)`` is true.
+
+    Ever more steps are tried at once, so long streaks take few turns. It stops early once they exceed ``budget``.
+    """
+    lengths, active, done, width = np.zeros(count, np.int64), np.arange(count), 0, 1
+    while active.size and budget >= 0:
+        gained = np.logical_and.accumulate(holds(active, done + np.arange(width)[:, None])).sum(axis=0)
+        lengths[active] += gained
+        active, done, budget = active[gained == width], done + width, budget - gained.sum()
+        width = max(1, min(2 * width, _SMALLEST_BLOCK // (active.size + 1)))
+    return lengths
+
+
 def _match_lengths(level: _Level, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Compare pairs of suffixes directly. They are known to part within one substring or run."""
-    lengths = np.zeros(len(left), np.int64)
-    active = np.flatnonzero(left != right)
-    left, right = left[active], right[active]
-    while active.size:
-        same = np.flatnonzero(level.keys[left] >> 1 == level.keys[right] >> 1)
-        active, left, right = active[same], left[same] + 1, right[same] + 1
-        lengths[active] += 1
-    return lengths
+
+    def agree(pairs: np.ndarray, steps: np.ndarray) -> np.ndarray:
+        one, two = left[pairs], right[pairs]
+        keys = level.keys.take(one + steps, mode="clip") ^ level.keys.take(two + steps, mode="clip")
+        return (keys >> 1 == 0) & (one != two)
+
+    return _streaks(agree, len(left))
 
 
 def _induce_all(level: _Level, valleys: Iterable[Block]) -> Iterator[Block]:
@@ -182,35 +196,26 @@ def _induce(level: _Level, seeds: Iterable[Block], flip: int) -> Iterator[Block]
     low_times = low_lcps = np.zeros(0, np.int64)
     clock, last = 0, None
     for tuples, limit in queue.drain():
-        (key, position, lcp), inner = _with_inner_suffixes(level, tuples, limit, flip)
+        tuples, inner = _with_inner_suffixes(level, tuples, limit, flip)
+        key, position, lcp = tuples
         # The text is read as a ring: its first suffix induces its last, which ends a descending scan.
         position[-1] %= len(level.keys)
         last_key, last_position = last or (key[0] - 1, position[0])
-        opens_key = _differs(key, last_key)
-        seams = np.flatnonzero(opens_key)
+        seams = np.flatnonzero(_differs(key, last_key))
         lcp[seams] = _match_lengths(level, position[seams], np.where(seams, position[seams - 1], last_position))
 
         before = level.keys[position - 1] ^ flip
         inducers = np.flatnonzero(before & 1 == 0)
-        inducers = inducers[stable_order(before[inducers])]
+        # The inner suffixes have the smallest keys of all that are induced, and have been scanned already.
+        inducers = inducers[stable_order(before[inducers])[inner:]]
         induced = before[inducers]
         ends = len(low_lcps) + inducers
-        starts = np.roll(ends, 1) + 1
+        starts = np.concatenate([ends[:1], ends[:-1] + 1])
         heads = np.flatnonzero(_differs(induced, 1))
         starts[heads] = np.searchsorted(low_times, last_induced_at[induced[heads] >> 1], side="right")
         last_induced_at[induced[heads - 1] >> 1] = clock + inducers[heads - 1]
-
-        # The inner suffixes lead the induced ones. Their lcps depend on one another and settle from above.
-        unsettled = np.flatnonzero(~opens_key[inner])
-        while True:
-            minima = _RangeMinima(np.concatenate([low_lcps, lcp]))
-            settled = minima.extended(starts[unsettled], ends[unsettled])
-            if np.array_equal(settled, lcp[inner[unsettled]]):
-                break
-            lcp[inner[unsettled]] = settled
-        outer = slice(len(inner), None)
-        carried = minima.extended(starts[outer], ends[outer])
-        queue.push(np.stack([induced[outer], position[inducers[outer]] - 1, carried]))
+        minima = _RangeMinima(np.concatenate([low_lcps, lcp]))
+        queue.push(np.stack([induced, position[inducers] - 1, np.minimum(minima.least(starts, ends) + 1, _TIED)]))
 
         lows = minima.record_lows()
         older = lows[lows < len(low_lcps)]
@@ -225,35 +230,63 @@ def _differs(values: np.ndarray, preceding: int) -> np.ndarray:
     return np.concatenate([values[:1] != preceding, values[1:] != values[:-1]])
 
 
-def _with_inner_suffixes(level: _Level, tuples: np.ndarray, limit: int, flip: int) -> tuple[np.ndarray, np.ndarray]:
-    """Merge into a block the suffixes that it induces within its own keys, below ``limit``. Also say where they went.
+def _with_inner_suffixes(level: _Level, tuples: np.ndarray, limit: int, flip: int) -> tuple[np.ndarray, int]:
+    """Merge into a block the suffixes that it induces within its own keys, below ``limit``, and count them.
 
-    Each follows the queued tuples of its key, in the order of the inducers; chains of them are ranked by doubling.
+    They form chains back from some of its tuples, the *roots*. If they are too many, they are left to the queue.
     """
-
-    def inducing(position: np.ndarray) -> np.ndarray:
-        before = level.keys[position - 1] ^ flip
-        return np.flatnonzero((before < limit) & (before & 1 == 0))
-
-    roots = inducing(tuples[1]) if tuples[0, 0] < limit else np.zeros(0, np.int64)
-    if not roots.size:
-        return tuples, roots
-    frontier, parents, total = tuples[1, roots], np.arange(len(roots)), len(roots)
-    generations = [(frontier, parents)]
-    while frontier.size:
-        generations.append((frontier - 1, parents))
-        going_on = inducing(frontier - 1)
-        frontier, parents, total = frontier[going_on] - 1, total + going_on, total + len(frontier)
-    position, ancestor = map(np.concatenate, zip(*generations))
-    key = (level.keys[position] ^ flip).astype(np.int64)
-    distinct, rank = np.unique(key * total + np.minimum(np.arange(total), len(roots)), return_inverse=True)
-    while len(distinct) < total:
-        distinct, rank = np.unique(rank * total + rank[ancestor], return_inverse=True)
+    key, position, lcp = tuples
+
+    def stays_inside(starts: np.ndarray, steps: np.ndarray | int) -> np.ndarray:
+        before = level.keys.take(starts - steps - 1, mode="wrap") ^ flip
+        return (before < limit) & (before & 1 == 0)
+
+    if key[0] >= limit or not (roots := np.flatnonzero(stays_inside(position, 0))).size:
+        return tuples, 0
+    lengths = _streaks(lambda chains, steps: stays_inside(position[roots[chains]], steps), len(roots), level.block)
+    if lengths.sum() > level.block:
+        return tuples, 0
+
+    root, depth = np.repeat(roots, lengths + 1), concatenated_ranges(np.zeros_like(roots), lengths + 1)
+    node_position = position[root] - depth
+    node_key = (level.keys[node_position] ^ flip).astype(np.int64)
+    # Within a key, the queued tuples come first. The inner suffixes follow in the order of their inducers.
+    order, one, two = _order_chains(node_key * (len(key) + 1) + np.where(depth, len(key), root), depth)
+
+    # Where two neighbours' chains part, either both have reached queued tuples of one key, or the text soon differs.
+    is_queued = (depth[one] + depth[two] == 0) & (node_key[one] == node_key[two])
+    shared = depth[order[1:]] - depth[two]
+    shared[is_queued] += _RangeMinima(lcp).least(root[one[is_queued]] + 1, root[two[is_queued]])
+    parted = [node_position[nodes[~is_queued]] % len(level.keys) for nodes in (one, two)]
+    shared[~is_queued] += _match_lengths(level, *parted)
+
+    slots = np.searchsorted(key, node_key[order], side="right")
+    inner = np.stack([node_key[order], node_position[order], np.minimum(np.append(0, shared), _TIED)])
+    after_queued = np.flatnonzero(_differs(slots, 0))
+    neighbours = position[slots[after_queued] - 1], inner[1, after_queued] % len(level.keys)
+    inner[2, after_queued] = _match_lengths(level, *neighbours)
+    sources = np.insert(np.arange(len(key)), slots, len(key) + np.arange(len(order)))
+    return np.concatenate([tuples, inner], axis=1).take(sources, axis=1), len(order)
+
+
+def _order_chains(labels: np.ndarray, depth: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sort nodes by the labels on their way back to a root, by doubling. A root has depth 0 and a label of its own.
+
+    Gives all other nodes in order, and for each two neighbours the first nodes on their ways whose labels differ.
+    """
+    ancestor, levels = np.arange(len(depth)) - (depth > 0), []
+    distinct, rank = np.unique(labels, return_inverse=True)
+    while len(distinct) < len(depth):
+        levels.append((rank, ancestor))
+        distinct, rank = np.unique(rank * len(depth) + rank[ancestor], return_inverse=True)
         ancestor = ancestor[ancestor]
-    order = len(roots) + np.argsort(rank[len(roots) :])
-    slots = np.searchsorted(tuples[0], key[order], side="right")
-    inner = np.stack([key[order], position[order], np.full(len(order), _TIED)])
-    return np.insert(tuples, slots, inner, axis=1), slots + np.arange(len(slots))
+    order = stable_order(rank)
+    order = order[depth[order] > 0]
+    one, two = order[:-1], order[1:]
+    for rank, ancestor in reversed(levels):
+        alike = rank[one] == rank[two]
+        one, two = np.where(alike, ancestor[one], one), np.where(alike, ancestor[two], two)
+    return order, one, two
 
 
 class _RangeMinima:
@@ -266,11 +299,11 @@ class _RangeMinima:
             half, width, below = 1 << (row - 1), len(values) - (1 << row) + 1, self._table[row - 1]
             np.minimum(below[:width], below[half : half + width], out=self._table[row, :width])
 
-    def extended(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """One more than the least value in each range, ends included. A tie stays a tie."""
+    def least(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The least value in each range, ends included."""
         rows = (np.frexp(ends - starts + 1)[1] - 1).astype(np.int64)
         flat, base = self._table.ravel(), rows * self._table.shape[1]
-        return np.minimum(np.minimum(flat[base + starts], flat[base + ends + 1 - (1 << rows)]) + 1, _TIED)
+        return np.minimum(flat[base + starts], flat[base + ends + 1 - (1 << rows)])
 
     def record_lows(self) -> np.ndarray:
         """Where the values are that lie below every later one."""

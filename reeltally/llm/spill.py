@@ -70,14 +70,17 @@ class SpillQueue:
             self._spill()
 
     def drain(self) -> Iterator[tuple[np.ndarray, int]]:
-        """Pop everything in order, in blocks. Each comes with the smallest key that may still be pushed after it."""
+        """Pop everything in order, in blocks. Each comes with its bucket's end if it is all of it, else its start."""
         try:
             for bucket, low, high in zip(self._buckets, self._bounds.tolist(), self._bounds[1:].tolist()):
-                while bucket and high == low + 1:
-                    yield self._take(bucket, self._block), low
-                if bucket:
+                if bucket and high > low + 1:
                     tuples = self._take(bucket, np.inf)
                     yield tuples.take(stable_order(tuples[0]), axis=1), high
+                elif bucket:
+                    tuples = self._take(bucket, self._block)
+                    yield tuples, low if bucket else high
+                while bucket:
+                    yield self._take(bucket, self._block), low
         finally:
             if self._file:
                 self._file.close()
