@@ -140,6 +140,8 @@ class _BlockReader(HTMLParser):
 def _region(tag: str, attrs: dict[str, str | None], outer: Region) -> Region:
     if outer is Region.UNSEEN or tag in _UNSEEN_TAGS:
         return Region.UNSEEN
+    if tag == "main":
+        return Region.ARTICLE
     if outer is Region.FRAME or tag in ("html", "body"):
         return outer
     names, words = [], set()
@@ -151,8 +153,8 @@ def _region(tag: str, attrs: dict[str, str | None], outer: Region) -> Region:
         names = [name for key in keys for name in (attrs.get(key) or "").split() if not _QUALIFIER.match(name)]
         words = {word.lower() for name in names for word in _WORD.findall(name)}
     is_top = outer is not Region.ARTICLE and (tag == "header" or not words.isdisjoint(_TOP_WORDS))
-    if tag in _FRAME_TAGS or is_top or (tag != "main" and not words.isdisjoint(_FRAME_WORDS)):
+    if tag in _FRAME_TAGS or is_top or not words.isdisjoint(_FRAME_WORDS):
         return Region.FRAME if tag in _BLOCK_TAGS else Region.UNSEEN
-    if tag in ("article", "main") or any(_ARTICLE_NAME.fullmatch(name.lower()) for name in names):
+    if tag == "article" or any(_ARTICLE_NAME.fullmatch(name.lower()) for name in names):
         return Region.ARTICLE
     return Region.FORM if tag == "form" else outer

@@ -32,7 +32,8 @@ def test_without_any_markup_hints_short_blocks_follow_their_neighbours():
 
 
 def test_the_frame_goes_even_where_it_reads_like_prose():
-    page = f"""<title>{OTHER}</title><body class="has-sidebar menu"><header>{OTHER}</header><div id=cookieNotice>{OTHER}</div>
+    page = f"""<title>{OTHER}</title><body class="has-sidebar menu"><header>{OTHER}</header>
+        <div id=cookieNotice>{OTHER}</div>
         <p>{OTHER}</p><main><article class="post tag-cookies"><header><h1><a href=/>Title</a></h1></header><p>Yes
         <div class="ad-slot"><p>{OTHER}</div><p>{FIRST}<aside>{OTHER}</aside><p hidden>{OTHER}</p>{LINKS}
         <ul><li>one<li>two <a href=x>link</a> three</ul><p>{SECOND}<form><p>{OTHER}</form>
@@ -48,12 +49,13 @@ def test_the_frame_goes_even_where_it_reads_like_prose():
         ("<form><article>In a form</article></form>", ["In a form"]),
         ("<article></div></p>a<![if odd]>b<p>cut <a href='", ["ab", "cut"]),
         (f"<article>&#{'9' * 5000};", ["\ufffd"]),
-        (f"<article>Teaser</article><p>{FIRST}", ["Teaser", FIRST][1:]),
+        (f"<article>Teaser</article><p>{FIRST}", [FIRST]),
         ("<div>" * 20_000 + FIRST, [FIRST]),
         (FIRST, [FIRST]),
         (LINKS, []),
+        ("<div class='page sidebar-left'><p>Aside</p><main>Wrapped</main></div>", ["Wrapped"]),
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_awkward_markup(page, expected):
     assert extracted(page) == expected
@@ -71,4 +73,5 @@ def test_the_query_returns_the_whole_article_of_each_page(spark, medium_dir):
         return "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", b)).split()) for b in blocks)))
 
     pages = sorted(stored(medium_dir, "pages", "page_id", "url", "html"))
-    assert rows(main_texts(spark, medium_dir)) == [(n, url, article(page), len(article(page))) for n, url, page in pages]
+    expected = [(page_id, url, article(page), len(article(page))) for page_id, url, page in pages]
+    assert rows(main_texts(spark, medium_dir)) == expected
