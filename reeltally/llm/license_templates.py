@@ -1,4 +1,4 @@
-"""The wording of common licences by SPDX identifier: short notices, standard headers, and the texts of short licences."""
+"""The wording of common licences by SPDX identifier: notices, standard headers, and the texts of short ones."""
 
 TEMPLATES: dict[str, tuple[str, ...]] = {
     "AGPL-3.0": (

@@ -110,7 +110,8 @@ def _best_templates(passages: DataFrame, templates: Mapping[str, Sequence[str]],
     # A term of no template, such as a name or a year, tells no licences apart, like one that all of them have.
     weighted = terms.withColumn("weight", F.col("tf") * F.coalesce("idf", F.lit(1.0)))
     norms = weighted.groupBy("passage_id").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-    products = weighted.select("passage_id", "weight", F.inline("postings")).groupBy("passage_id", "template", "license")
+    products = weighted.select("passage_id", "weight", F.inline("postings"))
+    products = products.groupBy("passage_id", "template", "license")
     dots = products.agg(F.sum(F.col("weight") * F.col("unit_weight")).alias("dot")).join(norms, "passage_id")
     cosine = F.round(F.col("dot") / F.col("norm"), 6)
     is_fallback = (F.col("license") == FALLBACK_LICENSE).alias("is_fallback")
@@ -126,10 +127,12 @@ def _folder() -> Column:
 def _nearest_license_files(files: DataFrame) -> DataFrame:
     """Each ``folder`` with the best licence file ``above``: in itself, or in its nearest ancestor that has one."""
     stated = F.struct(F.col("own").isNull().alias("unrecognised"), F.col("own").alias("match"), "path")
-    holders = files.where("is_license_file").groupBy(F.col("folder").alias("ancestor")).agg(F.min(stated).alias("above"))
+    holders = files.where("is_license_file").groupBy(F.col("folder").alias("ancestor"))
+    holders = holders.agg(F.min(stated).alias("above"))
     # Folders are joined, not files, so a large repository adds no more rows than it has folders.
     names = F.split("folder", "/")
-    depths = files.select("folder").distinct().withColumn("depth", F.explode(F.sequence(F.lit(0), F.array_size(names) - 1)))
+    each_depth = F.explode(F.sequence(F.lit(0), F.array_size(names) - 1))
+    depths = files.select("folder").distinct().withColumn("depth", each_depth)
     ancestor = F.array_join(F.array_append(F.slice(names, 1, F.col("depth")), ""), "/")
     found = join_on(depths.withColumn("ancestor", ancestor), holders, ["ancestor"])
     return found.groupBy("folder").agg(F.max_by("above", "depth").alias("above"))

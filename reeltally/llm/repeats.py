@@ -127,7 +127,8 @@ def _shared_pieces(texts: DataFrame, window: int, anchor_length: int, store: Sto
     return map_rows(
         texts.join(owned.groupBy(*_TEXT).agg(listed), _TEXT),
         partial(_cut_pieces, window=window),
-        "text_high long, text_low long, offset long, owner long, piece_high long, piece_low long, size int, data binary",
+        "text_high long, text_low long, offset long, "
+        "owner long, piece_high long, piece_low long, size int, data binary",
     )
 
 

@@ -53,7 +53,8 @@ def write_shards(
     A large shard is written by several tasks as several files. An existing path is an error.
     """
     spark, placed = docs.sparkSession, assign_shards(docs, shards, key, slots)
-    placed.hint("rebalance", "shard").write.options(**files.write_options(spark, path)).parquet(path, partitionBy="shard")
+    writer = placed.hint("rebalance", "shard").write.options(**files.write_options(spark, path))
+    writer.parquet(path, partitionBy="shard")
     return spark.read.schema(placed.schema).parquet(path)
 
 

@@ -46,7 +46,8 @@ def test_findings_equal_brute_force(spark, automaton_bytes):
 def test_long_spans_are_cut_and_contaminated_texts_emptied(spark):
     benchmark = table(spark, [(1, "Which gâteau is best"), (2, "yes")], "item_id long, text string")
     texts = ["é a b c d (which GâTEAU, is) e yes f", "which gâteau is", "a yes b c", None]
-    docs = table(spark, [(None, n, text, "own") for n, text in enumerate(texts)] * 2, "doc_id long, n int, text string, n_hit string")
+    records = [(None, n, text, "own") for n, text in enumerate(texts)] * 2
+    docs = table(spark, records, "doc_id long, n int, text string, n_hit string")
     result = decontaminate(docs, benchmark, window=3, coverage_percent=50)
     assert "Exchange" not in physical_plan(result)
     expected = [(0, 4, 3, "é a b c d () e yes f"), (1, 3, 3, ""), (2, 1, 1, "a yes b c"), (3, 0, 0, None)]

@@ -26,7 +26,7 @@ def test_files_inherit_from_the_nearest_licence_file(spark, monkeypatch):
         "app/LICENSE": (f"Copyright (c) 2020 Example Ltd\n\n{TEMPLATES['MIT'][1]}", "MIT", "own", "app/LICENSE"),
         "app/a/b/c/deep.py": (None, "MIT", "inherited", "app/LICENSE"),
         "app/license.py": ("", "MIT", "inherited", "app/LICENSE"),
-        "app/gpl.py": (f"# Copyright Example Ltd. All rights reserved.\n#\n{header}\nx = 1", "GPL-2.0", "own", "app/gpl.py"),
+        "app/gpl.py": (f"# Example Ltd. All rights reserved.\n#\n{header}\nx = 1", "GPL-2.0", "own", "app/gpl.py"),
         "app/lib/COPYING.txt": (TEMPLATES["Apache-2.0"][1], "Apache-2.0", "own", "app/lib/COPYING.txt"),
         "app/lib/LICENSE-ISC": (TEMPLATES["ISC"][1], "ISC", "own", "app/lib/LICENSE-ISC"),
         "app/lib/x/y.py": ("He lost his driving licence in May.", "Apache-2.0", "inherited", "app/lib/COPYING.txt"),
@@ -46,7 +46,8 @@ def test_files_inherit_from_the_nearest_licence_file(spark, monkeypatch):
 
 
 def test_every_template_and_identifier_is_recognised_as_its_own_licence(spark):
-    files = [(name, text) for name, texts in TEMPLATES.items() for text in (*texts, f"// SPDX-License-Identifier: {name}")]
+    files = [(name, text) for name, texts in TEMPLATES.items() for text in texts]
+    files += [(name, f"// SPDX-License-Identifier: {name}") for name in TEMPLATES]
     numbered = [(f"{number:03}/LICENSE", text) for number, (_, text) in enumerate(files)]
     assert [name for _, name in rows(scan(spark, numbered), "path", "license")] == [name for name, _ in files]
 
@@ -61,7 +62,8 @@ def test_cosines_equal_dense_arithmetic(spark):
         return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
 
     text = "license red green green green blue purple"
-    cosine, name = max((sum(w * unit(own).get(t, 0) for t, w in unit(text).items()), n) for n, [own] in templates.items())
+    cosines = {n: sum(w * unit(own).get(t, 0) for t, w in unit(text).items()) for n, [own] in templates.items()}
+    cosine, name = max(zip(cosines.values(), cosines))
     found = rows(scan(spark, [("f", text)], templates=templates), "license", "cosine")
     assert found == [(name, pytest.approx(cosine, abs=1e-6))]
 

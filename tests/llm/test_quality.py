@@ -16,7 +16,7 @@ BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "
 def test_statistics_equal_brute_force(spark):
     unique = [f"w{n}" for n in range(100)]
     texts = [*ODD_TEXTS, "a a a", "a a a a", "x\n \nx\n \nx \n\nx", "#*$%&|<>@ a b c\na b c", prose(0, 200_000)]
-    texts += [" ".join(words) for words in (unique[:49], unique[:50], unique[:75] + unique[:25], unique[:74] + unique[:25])]
+    texts += map(" ".join, (unique[:49], unique[:50], unique[:75] + unique[:25], unique[:74] + unique[:25]))
     found = rows(quality.rule_statistics(documents(spark, texts)), "doc_id", *BASE)
     assert [row[1:] for row in found] == [brute_force.base_statistics(text) for text in texts]
     assert [row[-1] for row in found[-4:]] == [True, False, False, True]
@@ -32,7 +32,8 @@ def test_held_out_documents_are_judged_as_labelled(spark, medium_dir):
     labels = read_table(spark, medium_dir, "labels")
     statistics = quality.rule_statistics(read_table(spark, medium_dir, "documents"))
     model = quality.fit_quality_model(statistics, labels.where("doc_id % 2 = 0"))
-    judged = quality.judge_quality(statistics, model).where("NOT base_failed").join(labels.where("doc_id % 2 = 1"), "doc_id")
+    judged = quality.judge_quality(statistics, model).where("NOT base_failed")
+    judged = judged.join(labels.where("doc_id % 2 = 1"), "doc_id")
     [(_, bad_kept), (_, good_kept)] = rows(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))))
     assert good_kept >= 0.98 and bad_kept <= 0.05
 

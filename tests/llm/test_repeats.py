@@ -3,6 +3,7 @@
 import hashlib
 import os
 import tracemalloc
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -28,7 +29,7 @@ def test_suffixes_and_common_prefixes_equal_plain_sorting(motifs, memory_bytes):
     positions, lcps = map(np.concatenate, zip(*sorted_suffixes(np.array(text, np.int16), 4, memory_bytes)))
     expected = sorted(range(len(text)), key=lambda start: text[start:], reverse=True)
     assert positions.tolist() == expected
-    assert lcps.tolist()[1:] == [len(os.path.commonprefix([text[a:], text[b:]])) for a, b in zip(expected, expected[1:])]
+    assert lcps.tolist()[1:] == [len(os.path.commonprefix([text[a:], text[b:]])) for a, b in pairwise(expected)]
 
 
 def test_a_shard_is_sorted_in_far_less_memory_than_its_arrays_need():

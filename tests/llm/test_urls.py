@@ -29,7 +29,8 @@ def test_awkward_urls(spark):
     }
     records = [(number, url, "own", "own") for number, url in enumerate(expected)] * 2
     pages = table(spark, records, "page_id long, url string, winner string, verdict string")
-    found = rows(filter_urls(pages, table(spark, queries.URL_RULES, RULES)), "page_id", "winner", "host", "path", "rule", "verdict")
+    judged = filter_urls(pages, table(spark, queries.URL_RULES, RULES))
+    found = rows(judged, "page_id", "winner", "host", "path", "rule", "verdict")
     assert found == [(number, "own", *row) for number, row in enumerate(expected.values()) for _ in range(2)]
 
 
@@ -38,7 +39,8 @@ def test_colliding_prefixes_and_tied_rules_equal_brute_force(spark, broadcast_by
     chance = random.Random(0)
 
     def place():
-        return ".".join(chance.choices("abc", k=chance.randint(1, 4))), "/" + "".join(chance.choices("xy/", k=chance.randint(0, 4)))
+        host = ".".join(chance.choices("abc", k=chance.randint(1, 4)))
+        return host, "/" + "".join(chance.choices("xy/", k=chance.randint(0, 4)))
 
     rules, urls = [(*place(), chance.choice(["allow", "block"])) for _ in range(300)], [place() for _ in range(400)]
 
