@@ -63,7 +63,8 @@ def _candidates(seen: DataFrame, n: int, orders: int) -> DataFrame:
     filed = stretches = trails.withColumn("signature", signature)
     width = 1
     while not stretches.isEmpty():
-        crowded = stretches.groupBy("signature").agg(F.count_distinct("user_id").alias("users")).where(f"users > {n + 1}")
+        crowded = stretches.select("signature", "user_id").distinct().groupBy("signature").count()
+        crowded = crowded.where(F.col("count") > n + 1)
         grown = join_on(stretches, crowded, ["signature"], "semi").withColumn("end", F.col("end") + width)
         grown = join_on(grown.drop("through"), trails.drop("length", "before"), ["user_id", "order", "end"])
         stretches, width = materialize(grown.withColumn("signature", signature)), 2 * width

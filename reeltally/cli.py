@@ -223,7 +223,8 @@ def _session_settings(args: Namespace) -> dict[str, str]:
     """The connectors and store that the command needs. Whatever ``--conf`` sets takes precedence."""
     given = dict(args.conf)
     settings = object_store_settings(args.s3_endpoint, args.s3_path_style, args.s3_ssl) if args.s3_endpoint else {}
-    needs = {connectors.kafka_package: getattr(args, "brokers", None), connectors.object_store_package: args.s3_endpoint}
+    brokers = getattr(args, "brokers", None)
+    needs = {connectors.kafka_package: brokers, connectors.object_store_package: args.s3_endpoint}
     if any(needs.values()) and connectors.PACKAGES_SETTING not in given:
         settings[connectors.PACKAGES_SETTING] = ",".join(package() for package, needed in needs.items() if needed)
     return settings | given

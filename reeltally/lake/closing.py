@@ -54,7 +54,8 @@ def close_days(messages: DataFrame, run_id: str, table: PartitionedTable, checkp
     history.recover()
     if not history.read().where(F.col("run_id") == run_id).isEmpty():
         return
-    runs, was_open_from, last_batch = history.read().agg(F.count("*"), F.max("first_open_day"), F.max("last_batch")).first()
+    so_far = history.read().agg(F.count("*"), F.max("first_open_day"), F.max("last_batch"))
+    runs, was_open_from, last_batch = so_far.first()
 
     def hold(events: DataFrame, batch_id: int) -> None:
         state.replace(_partial_cells(table.as_stored(events)).withColumn("batch_id", F.lit(batch_id)))
@@ -84,8 +85,8 @@ def close_days(messages: DataFrame, run_id: str, table: PartitionedTable, checkp
 
 
 def _partial_cells(events: DataFrame) -> DataFrame:
-    arrivals = [F.count("*").alias("events"), F.max("timestamp").alias("newest")]
-    return events.withColumn("event_date", utc_day()).groupBy(*CELL_KEY).agg(*cell_measures(), *rating_weights(), *arrivals)
+    measures = [*cell_measures(), *rating_weights(), F.count("*").alias("events"), F.max("timestamp").alias("newest")]
+    return events.withColumn("event_date", utc_day()).groupBy(*CELL_KEY).agg(*measures)
 
 
 def _whole_cells(partial_cells: DataFrame) -> DataFrame:

@@ -154,7 +154,8 @@ def _giant_candidates(seekers: DataFrame, groups: int, partners: DataFrame, star
         leading = np.argsort(-similarity, axis=1, kind="stable")[:, :n]
         row, place = np.nonzero(np.take_along_axis(similarity, leading, 1) >= ours.bar.to_numpy()[:, None])
         column = leading[row, place]
-        return pd.DataFrame(dict(enumerate([ids[row], other_ids[column], shared[row, column], similarity[row, column]])))
+        found = ids[row], other_ids[column], shared[row, column], similarity[row, column]
+        return pd.DataFrame(dict(enumerate(found)))
 
     seeking = seekers.select("*", F.pmod(F.xxhash64("movie_id"), F.lit(groups)).alias("group"))
     sought = partners.where(F.col("block").between(start, end - 1)).withColumn("group", F.explode(_range(0, groups)))

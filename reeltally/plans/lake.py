@@ -186,7 +186,10 @@ ERASE_UNLISTED_USERS_SQL = f"""
     WITH marked AS (
         SELECT *, timestamp::DATE AS event_date,
             user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM user_accounts) AS erased
-        FROM (SELECT *, true AS is_event FROM user_events UNION ALL BY NAME SELECT *, false AS is_event FROM movie_ratings)
+        FROM (
+            SELECT *, true AS is_event FROM user_events
+            UNION ALL BY NAME SELECT *, false AS is_event FROM movie_ratings
+        )
     ),
     parts AS (
         SELECT event_date, count(*) FILTER (erased) AS lost, count(*) FILTER (NOT erased) AS kept

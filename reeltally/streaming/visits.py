@@ -88,7 +88,8 @@ def _touching(table: PartitionedTable, days: list[str]) -> DataFrame:
     """The visits that touch one of the days. No file of any other visit is opened."""
     dates = F.lit(days).cast("array<date>")
     late_enough = [end for end in table.slices() if any(end >= day for day in days)]
-    return table.read(late_enough).where(F.exists(dates, lambda day: day.between(F.col("start_date"), F.col("end_date"))))
+    touches = F.exists(dates, lambda day: day.between(F.col("start_date"), F.col("end_date")))
+    return table.read(late_enough).where(touches)
 
 
 def _each_day(margin: int = 0) -> Column:

@@ -37,7 +37,8 @@ def test_sunday_night_spills_into_monday_from_the_whole_second(answer):
 
 def test_plays_clash_up_to_exactly_an_hour_apart(answer):
     plays = [("a", at(1, "23:30"), "US"), ("a", at(2, "00:30"), " de"), ("a", at(2, "00:40"), "DE")]
-    plays += [("b", at(1, "10:00"), "US"), ("b", at(1, "11:00:00.000001"), "DE"), ("c", at(1), "US"), ("c", at(1), "FR")]
+    plays += [("b", at(1, "10:00"), "US"), ("b", at(1, "11:00:00.000001"), "DE")]
+    plays += [("c", at(1), "US"), ("c", at(1), "FR")]
     found = answer("shared_account_days", [event("play", time, user_id=user, country=c) for user, time, c in plays])
     assert found == [("a", june(2), 1, at(2, "00:30"), 1), ("c", june(1), 2, at(1), 2)]
 
@@ -67,7 +68,8 @@ def test_activity_windows_hold_seven_and_twenty_eight_days(answer):
 
 
 def test_cohorts_part_at_midnight_before_monday(answer):
-    visits = [("a", at(1, "23:59:59.999999")), ("a", at(2, "00:00")), ("b", at(2, "00:00")), ("c", at(8)), ("c", at(16))]
+    visits = [("a", at(1, "23:59:59.999999")), ("a", at(2, "00:00")), ("b", at(2, "00:00"))]
+    visits += [("c", at(8)), ("c", at(16))]
     assert answer("cohort_retention", [event("like", time, user_id=user) for user, time in visits]) == [
         (june(-5), 0, 1, 1, 1.0),
         (june(-5), 1, 1, 1, 1.0),
@@ -111,7 +113,8 @@ def test_half_and_nine_tenths_are_reached_exactly(answer):
 @pytest.mark.parametrize("baskets", [1000, 1001])
 def test_a_set_needs_five_baskets_and_half_a_percent(answer, baskets):
     histories = ["zab"] * 5 + ["az"] + ["ay"] * 4 + ["y"] * (baskets - 10)
-    found = answer("frequent_movie_sets", [event(user_id=str(n), movie_id=m) for n, own in enumerate(histories) for m in own])
+    plays = [event(user_id=str(user), movie_id=movie) for user, own in enumerate(histories) for movie in own]
+    found = answer("frequent_movie_sets", plays)
     sets = [("a", "b", "z", 5, 10 * 5 * 6 / baskets), ("a", "b", None, 5, 10 * 5), ("a", "z", None, 6, 10 * 6)]
     sets = [*sets, ("b", "z", None, 5, 5 * 6)] if baskets == 1000 else sets[2:]
     assert found == [(*movies, n, n / baskets, pytest.approx(n * baskets / chance)) for *movies, n, chance in sets]
@@ -120,7 +123,7 @@ def test_a_set_needs_five_baskets_and_half_a_percent(answer, baskets):
 def test_flow_is_ranked_after_exactly_twenty_steps(answer):
     # From "a" all flows to "b", and from "b" and "c" all to "a": the scores of the two swing for many steps.
     paths = {"one": "aaba", "two": "ca"}
-    plays = [event("play", at(day), user_id=user, movie_id=m) for user, own in paths.items() for day, m in enumerate(own)]
+    plays = [event("play", at(day), user_id=u, movie_id=m) for u, own in paths.items() for day, m in enumerate(own)]
     a = b = c = 1 / 3
     for _ in range(20):
         a, b, c = 0.05 + 0.85 * (b + c), 0.05 + 0.85 * a, 0.05

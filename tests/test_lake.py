@@ -202,7 +202,8 @@ def test_expired_days_are_folded_in_once_wherever_a_run_dies(spark, table, tmp_p
         patch.setattr(files, "move", move_until_death)
         retention.expire(table, monthly)
     retention.expire(table, monthly)
-    assert rows(retention.all_periods(table, monthly), "grain", "period_start", "cells", "rated_cells", "avg_rating") == [
+    periods = retention.all_periods(table, monthly)
+    assert rows(periods, "grain", "period_start", "cells", "rated_cells", "avg_rating") == [
         ("day", june(4), 1, 0, None),
         ("day", june(10), 1, 0, None),
         ("day", None, 1, 0, None),
@@ -214,7 +215,8 @@ def test_expired_days_are_folded_in_once_wherever_a_run_dies(spark, table, tmp_p
 def test_an_interrupted_erasure_ends_with_no_trace_and_a_whole_receipt(spark, tmp_path, monkeypatch):
     lake, accounts = erasure.Lake.at(spark, str(tmp_path)), events(spark, event()).select("user_id")
     staying = [event("rate", at(1), rating=4), event(user_id=None), event("play", at(3))]
-    going = [event("rate", at(1), user_id="gone", rating=1), event("play", at(2), user_id=""), event("play", None, user_id="gone")]
+    going = [event("rate", at(1), user_id="gone", rating=1), event("play", at(2), user_id="")]
+    going.append(event("play", None, user_id="gone"))
     lake.load(events(spark, *staying, *going), events(spark, staying[0], going[0], going[0]))
     untouched = data_files(lake.metrics, "event_date=2025-06-03")
 

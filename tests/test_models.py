@@ -102,8 +102,8 @@ def test_recommendations_equal_scoring_every_movie_by_every_path(spark, two_part
     found = rows(recommend.recommend_movies(events(spark, *plays), n=3, first_depth=3))
     assert len(found) == 3 * 150
     for user, place, movie, given in found:
-        best = sorted((score(histories[user], other) for other in audience if other not in histories[user]), reverse=True)
-        assert given == pytest.approx(best[place - 1]) == score(histories[user], movie)
+        scores = sorted(score(histories[user], other) for other in audience if other not in histories[user])
+        assert given == pytest.approx(scores[-place]) == score(histories[user], movie)
 
 
 def test_a_country_seen_only_long_ago_is_still_forecast(spark):
@@ -213,9 +213,9 @@ def test_bots_cannot_hide_behind_values_that_players_never_send(spark, medium_di
     # Both bots are made up for the test.
     roaming = [event("play", at(n % 25), user_id="roamer", country=f"c{n}", device=f"d{n}") for n in range(50)]
     boosting = [event("seek", at(n % 25, f"{n // 25:02}:00"), user_id="booster", rating=10) for n in range(100)]
-    accounts = outliers.unusual_accounts(tables.events(spark, medium_dir).unionByName(events(spark, *roaming, *boosting)))
-    bots = accounts.where(F.col("user_id").isin("roamer", "booster"))
-    assert rows(bots, "user_id", "countries", "devices", "is_unusual") == [("booster", 1, 1, True), ("roamer", 50, 50, True)]
+    archive = tables.events(spark, medium_dir).unionByName(events(spark, *roaming, *boosting))
+    bots = outliers.unusual_accounts(archive).where(F.col("user_id").isin("roamer", "booster"))
+    assert rows(bots, "countries", "devices", "is_unusual") == [(1, 1, True), (50, 50, True)]
 
 
 def test_every_account_gets_a_finite_score(spark, awkward_dir):

@@ -36,7 +36,8 @@ def test_offsets_are_consecutive_across_tasks_and_segments(spark, tmp_path):
     topic = FolderTopic(str(tmp_path / "topic"))
     for count in (100, 0, 5):
         topic.publish(events(spark, *[event()] * count).repartition(7))
-    assert rows(topic.read(spark), *POSITION) == [(p, offset) for p, n in enumerate((36, 35, 34)) for offset in range(n)]
+    expected = [(partition, offset) for partition, count in enumerate((36, 35, 34)) for offset in range(count)]
+    assert rows(topic.read(spark), *POSITION) == expected
 
 
 def test_kafka_options():

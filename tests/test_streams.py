@@ -159,7 +159,8 @@ def test_a_batch_opens_only_the_days_that_it_can_renumber(stream):
     job.feed(*[event("play", at(day)) for day in range(1, 31)], event("seek", at(30), user_id="user_2"))
     with unreadable(job.path, "event_date=2025-06-[012]*"):
         job.feed(event("play", at(30, "13:00")), event("play", at(-20_000), user_id="user_2"))
-    assert rows(job.table.read(["2025-06-30"]), "user_id", "session_id") == [("user_1", 30), ("user_1", 31), ("user_2", 1)]
+    newest = job.table.read(["2025-06-30"])
+    assert rows(newest, "user_id", "session_id") == [("user_1", 30), ("user_1", 31), ("user_2", 1)]
     renumbered = job.feed(event("play", at(27, "13:00"))).where("user_id = 'user_1'")
     assert [number for _, number in rows(renumbered, "timestamp", "session_id")] == list(range(1, 33))
 
@@ -222,7 +223,7 @@ def test_a_viewer_counts_once_across_batches(stream):
 def test_live_metrics_remember_viewers_until_their_day_is_past_the_lateness(stream):
     job = stream(lambda *args: serving.start_live_metrics(*args, lateness="2 hours"), serving.live_metrics_table)
     job.feed(event("play", at(1)), event("play", at(2)), event("play", at(3, "01:00")))
-    table = job.feed(event("stop", at(1), user_id="user_2"), event("stop", at(2)), event("stop", at(2), user_id="user_2"))
+    table = job.feed(event("stop", at(2)), *[event("stop", at(day), user_id="user_2") for day in (1, 2)])
     assert rows(table, "event_date", "total_views", "viewers") == [(june(1), 1, 1), (june(2), 3, 2), (june(3), 1, 1)]
 
 
