@@ -10,7 +10,7 @@ from reeltally.sources.workspace import Store
 def smallest_reachable(links: DataFrame, store: Store) -> DataFrame:
     """Each ``node`` that links lead to a smaller one, with the smallest of all as its ``root``.
 
-    ``links`` has the same two columns, the root always the smaller. The rounds grow with the logarithm of a
+    ``links`` has the same two columns, the root always the smaller. The passes grow with the logarithm of a
     component's size, and a hub is only ever the key of a partial aggregate or of a join that can be split.
     """
     links = store(links.distinct())

@@ -18,7 +18,7 @@ import struct
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, groupby
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -126,7 +126,7 @@ def _shared_pieces(texts: DataFrame, window: int, anchor_length: int, store: Sto
     listed = F.flatten(F.sort_array(F.collect_set(F.array("start", "end", "owner"))))
     return map_rows(
         texts.join(owned.groupBy(*_TEXT).agg(listed), _TEXT),
-        partial(_cut_pieces, window=window),
+        partial(_cut_pieces, window=window, peel=window / 2 < anchor_length < window),
         "text_high long, text_low long, offset long, "
         "owner long, piece_high long, piece_low long, size int, data binary",
     )
@@ -179,17 +179,27 @@ def _minimizers(data: bytes, window: int, anchor_length: int) -> np.ndarray:
     return least
 
 
-def _cut_pieces(texts: Iterable[tuple], window: int) -> Iterator[tuple]:
+def _cut_pieces(texts: Iterable[tuple], window: int, peel: bool) -> Iterator[tuple]:
     """Pieces overlap in bytes, but every window lies whole in exactly one."""
     for high, low, data, runs in texts:
         for owner, owned in groupby(zip(runs[::3], runs[1::3], runs[2::3]), itemgetter(2)):
-            for start, end in merge_spans(run[:2] for run in owned):
+            for start, end in _stretches({start: end for start, end, _ in owned}, peel):
                 for offset in range(start, end, _PIECE_WINDOWS):
                     piece = data[offset : min(offset + _PIECE_WINDOWS, end) + window - 1]
                     digest = struct.unpack_from("<qq", hashlib.sha256(piece).digest())
                     yield high, low, offset, owner, *digest, len(piece), piece
 
 
+def _stretches(end_of: dict[int, int], peel: bool) -> Iterator[tuple[int, int]]:
+    """Adjacent runs joined up. With ``peel``, the first and last run of each stay apart.
+
+    Only those reach into the text around a shared passage, so what lies between is the same in every copy.
+    """
+    start_of = {end: start for start, end in end_of.items()}
+    for start, end in merge_spans(end_of.items()):
+        yield from pairwise(sorted({start, end_of[start], start_of[end], end} if peel else (start, end)))
+
+
 def _search_shards(pieces: Iterable[tuple], window: int, limits: ShardLimits) -> Iterator[tuple]:
     """Write pieces, which come sorted by owner, to one shard after another, and find each piece's repeated spans."""
     owners = (owned for _, owned in groupby(pieces, itemgetter(0)))
