@@ -34,13 +34,13 @@ def recommend_movies(events: DataFrame, n: int = 10, taste_weight: float = 8, fi
     paths = materialize(join_on(_paths(steps, taste_weight), chart.drop("place"), ["movie_id"]))
     histories = materialize(join_on(seen, users, ["user_id"]).withColumnRenamed("movie_id", "source"))
 
-    rounds, pending, depth = [], histories, max(first_depth, n)
-    while not rounds or not pending.isEmpty():
+    passes, pending, depth = [], histories, max(first_depth, n)
+    while not passes or not pending.isEmpty():
         contenders, unsettled = _contenders(pending, paths, chart, n, depth)
-        rounds.append(contenders)
+        passes.append(contenders)
         pending, depth = materialize(join_on(pending, unsettled, ["user_id"], "semi")), depth * _DEEPENING
 
-    leads = join_on(reduce(DataFrame.union, rounds), histories, ["user_id"])
+    leads = join_on(reduce(DataFrame.union, passes), histories, ["user_id"])
     leads = join_on(leads, paths.select("source", "movie_id", "pull"), ["source", "movie_id"], "left")
     return _best(leads.groupBy(*VIEWING_KEY).agg(_score()), n).select("user_id", "place", "movie_id", "score")
 

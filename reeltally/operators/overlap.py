@@ -6,7 +6,7 @@ the number of all viewings, so there are fewer giants than that number's root. N
 * An ordinary history is cut into tiles of bounded size, whose pairs are summed before the shuffle.
 * A giant's history is never expanded into pairs. Each giant is one bit in a mask on every movie, and the giants
   that two movies share are the bits that their masks share.
-* Partners that share only giants with a movie are sought in rounds of rising audience. A movie retires once no
+* Partners that share only giants with a movie are sought in passes of rising audience. A movie retires once no
   larger audience can reach its list. Masks are compared inside tasks, which emit only what could enter a list.
 """
 
@@ -118,7 +118,7 @@ def _tile_meetings(viewings: DataFrame, tile_side: int) -> DataFrame:
 
 
 def _with_giant_partners(best: DataFrame, movies: DataFrame, n: int, masks_per_block: int) -> DataFrame:
-    """Complete the lists with the partners that only giants connect. Each round takes twice as many as the last."""
+    """Complete the lists with the partners that only giants connect. Each pass takes twice as many as the last."""
     masked = movies.where(_bits("mask") >= MIN_SHARED_VIEWERS)
     ranked = rank_all(masked, ["audience", "movie_id"])
     partners = materialize(ranked.withColumn("block", F.floor((F.col("place") - 1) / masks_per_block)).drop("place"))
