@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from reeltally.llm.batches import annotate, map_rows, unused_name, utf8
 from reeltally.llm.components import smallest_reachable
+from reeltally.llm.lookups import broadcast_if_small
 from reeltally.llm.minhash import Block, Resemblance
 from reeltally.operators.joins import join_on
 from reeltally.sources.workspace import Store, materialize, staging
@@ -59,11 +60,14 @@ def find_near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) -> DataFrame:
     """Keep one row of each group of near copies: the one with the smallest ``doc_id``, and then the smallest text."""
-    dropped = find_near_duplicates(docs, rule).where(~F.col("kept")).select("doc_id")
-    place = unused_name(docs, "place")
-    kept = docs.join(dropped, "doc_id", "left_anti")
-    numbered = kept.withColumn(place, F.row_number().over(Window.partitionBy("doc_id").orderBy("text")))
-    return numbered.where((F.col(place) == 1) | F.col("doc_id").isNull()).drop(place)
+    verdicts = find_near_duplicates(docs, rule).where("doc_id IS NOT NULL").groupBy("doc_id", "kept").count()
+    exceptions = materialize(verdicts.where("NOT kept OR count > 1"))
+    single = join_on(docs, broadcast_if_small(exceptions.select("doc_id")), ["doc_id"], "left_anti")
+    if exceptions.where("kept").isEmpty():
+        return single
+    repeated, place = join_on(docs, exceptions.where("kept"), ["doc_id"], "left_semi"), unused_name(docs, "place")
+    numbered = repeated.withColumn(place, F.row_number().over(Window.partitionBy("doc_id").orderBy("text")))
+    return single.union(numbered.where(F.col(place) == 1).drop(place))
 
 
 def _sketch(text: bytes, rule: Resemblance) -> tuple:
@@ -76,10 +80,10 @@ def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rooted.withColumn("component_id", F.coalesce("root", "doc_id")).drop("root")
 
 
-def _near_roots(texts: DataFrame, distinct: DataFrame, rule: Resemblance, block_shingles: int, store: Store):
+def _near_roots(texts: DataFrame, distinct: DataFrame, rule: Resemblance, block_shingles: int, store: Store) -> DataFrame:
     """The components of the documents that stand for the distinct sets."""
     neighbours = store(_neighbourhoods(distinct, rule, store))
-    members = store(neighbours.join(texts, "doc_id"))
+    members = store(broadcast_if_small(neighbours).join(texts, "doc_id"))
     sizes = store(neighbours.groupBy("pivot").agg(_blocks(F.sum("weight"), block_shingles).alias("blocks")))
 
     own_blocks = F.when(F.col("doc_id") == F.col("pivot"), _range(0, F.col("blocks")))
