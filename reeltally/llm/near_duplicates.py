@@ -9,6 +9,7 @@
    only enough links to span what it connected, never all pairs.
 4. A crowded neighbourhood is cut into blocks that each get a copy of the pivot, which connects a large group of
    near copies in linear time. Only members that are then still outside its largest component meet the other blocks.
+   Where those are many, an exact bound first rules out the ones that cannot link.
 """
 
 import hashlib
@@ -30,6 +31,9 @@ from reeltally.sources.workspace import Store, materialize, staging
 
 BLOCK_SHINGLES = 100_000
 
+_FEWEST_PER_BLOCK = 4
+# Up to so many blocks of outsiders, joining them costs less than screening them first.
+_UNSCREENED_BLOCKS = 4
 _TILE = ["pivot", "probing_block", "probed_block"]
 
 
@@ -80,11 +84,14 @@ def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rooted.withColumn("component_id", F.coalesce("root", "doc_id")).drop("root")
 
 
-def _near_roots(texts: DataFrame, distinct: DataFrame, rule: Resemblance, block_shingles: int, store: Store) -> DataFrame:
+def _near_roots(
+    texts: DataFrame, distinct: DataFrame, rule: Resemblance, block_shingles: int, store: Store
+) -> DataFrame:
     """The components of the documents that stand for the distinct sets."""
     neighbours = store(_neighbourhoods(distinct, rule, store))
     members = store(broadcast_if_small(neighbours).join(texts, "doc_id"))
-    sizes = store(neighbours.groupBy("pivot").agg(_blocks(F.sum("weight"), block_shingles).alias("blocks")))
+    blocks = _blocks(F.sum("weight"), F.max("weight"), block_shingles)
+    sizes = store(neighbours.groupBy("pivot").agg(blocks.alias("blocks")))
 
     own_blocks = F.when(F.col("doc_id") == F.col("pivot"), _range(0, F.col("blocks")))
     block = F.explode(own_blocks.otherwise(F.array(_spread(F.col("blocks"))))).alias("block")
@@ -93,6 +100,9 @@ def _near_roots(texts: DataFrame, distinct: DataFrame, rule: Resemblance, block_
 
     crowded = _with_component(join_on(members, sizes.where("blocks > 1"), ["pivot"], "left_semi"), roots)
     divided = store(_divided_neighbourhoods(crowded, block_shingles))
+    if not divided.where(F.col("outer") > _UNSCREENED_BLOCKS).isEmpty():
+        crowded = _able_to_link(join_on(crowded, divided, ["pivot"], "left_semi"), rule, store)
+        divided = store(_divided_neighbourhoods(crowded, block_shingles))
     if divided.isEmpty():
         return roots
     more = _join_tiles(_outsider_tiles(join_on(crowded, divided, ["pivot"])), rule)
@@ -119,25 +129,45 @@ def _neighbourhoods(sketches: DataFrame, rule: Resemblance, store: Store) -> Dat
 
 def _divided_neighbourhoods(members: DataFrame, block_shingles: int) -> DataFrame:
     """Neighbourhoods of several components: the ``main`` one, and how many blocks lie outside and inside it."""
-    parts = members.groupBy("pivot", "component_id").agg(F.sum("weight").alias("weight"))
+    parts = members.groupBy("pivot", "component_id")
     return (
-        parts.groupBy("pivot")
+        parts.agg(F.sum("weight").alias("weight"), F.max("weight").alias("heaviest"))
+        .groupBy("pivot")
         .agg(
             F.max(F.struct("weight", "component_id"))["component_id"].alias("main"),
-            _blocks(F.sum("weight") - F.max("weight"), block_shingles).alias("outer"),
-            _blocks(F.max("weight"), block_shingles).alias("inner"),
+            _blocks(F.sum("weight") - F.max("weight"), F.max("heaviest"), block_shingles).alias("outer"),
+            _blocks(F.max("weight"), F.max("heaviest"), block_shingles).alias("inner"),
         )
         .where(F.col("outer") > 0)
     )
 
 
+def _able_to_link(members: DataFrame, rule: Resemblance, store: Store) -> DataFrame:
+    """Leave out the members that provably link to no other component, such as pages that only share a template.
+
+    A link's intersection holds only shingles that occur in several components. Its union holds the member's whole set,
+    and those shingles of the partner that do not.
+    """
+    members, key = members.withColumn("text", F.xxhash64("data")), ["doc_id", "text"]
+    texts = members.select(*key, "component_id", "data").distinct()
+    sets = annotate(texts, [F.col("data")], lambda chunk: zip(map(rule.shingles, chunk)), "shingles array<long>")
+    held = store(sets.select(*key, "component_id", F.explode("shingles").alias("shingle")))
+    spread = held.groupBy("shingle").agg((F.min("component_id") < F.max("component_id")).alias("is_spread"))
+    counted = join_on(held, spread, ["shingle"]).groupBy(*key)
+    measured = store(members.join(counted.agg(F.count_if("is_spread").alias("spread"), F.count("*").alias("n")), key))
+    least = measured.groupBy("pivot").agg(F.min(F.col("n") - F.col("spread")).alias("least_own"))
+    may_link = 100 * F.col("spread") >= rule.percent * (F.col("n") + F.col("least_own"))
+    return join_on(measured, least, ["pivot"]).where(may_link)
+
+
 def _outsider_tiles(members: DataFrame) -> DataFrame:
     """Pair each block of outsiders with itself and every later block. Those of the main component come last."""
     outer, inner, block = F.col("outer"), F.col("inner"), F.col("block")
     own = F.when(F.col("component_id") == F.col("main"), outer + _spread(inner)).otherwise(_spread(outer))
     partner = F.explode(_range(0, F.when(block < outer, outer + inner).otherwise(outer)))
     paired = members.withColumn("block", own).withColumn("partner", partner)
-    return paired.select("pivot", F.least(block, "partner"), F.greatest(block, "partner"), block, "component_id", "data")
+    tile = ["pivot", F.least(block, "partner"), F.greatest(block, "partner")]
+    return paired.select(*tile, block, "component_id", "data")
 
 
 def _join_tiles(rows: DataFrame, rule: Resemblance) -> DataFrame:
@@ -155,8 +185,9 @@ def _spanning_links(rows: Iterable[tuple], rule: Resemblance) -> Iterator[tuple[
         yield from {(label, root) for label, root in zip(labels, joined.tolist()) if label != root}
 
 
-def _blocks(weight: Column, block_shingles: int) -> Column:
-    return F.ceil(weight / block_shingles)
+def _blocks(weight: Column, heaviest: Column, block_shingles: int) -> Column:
+    """However long its texts are, a block holds a few of them."""
+    return F.ceil(weight / F.greatest(F.lit(block_shingles), _FEWEST_PER_BLOCK * heaviest))
 
 
 def _spread(blocks: Column) -> Column:

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from reeltally.llm import queries
+from reeltally.llm import near_duplicates, queries
 from reeltally.llm.components import smallest_reachable
 from reeltally.llm.minhash import Resemblance
 from reeltally.llm.near_duplicates import BLOCK_SHINGLES, drop_near_duplicates, find_near_duplicates
@@ -38,6 +38,16 @@ def test_groups_equal_brute_force(spark, block_shingles):
     assert rows(find_near_duplicates(documents(spark, texts), block_shingles=block_shingles)) == expected
 
 
+def test_neither_a_crowd_of_copies_nor_of_templated_pages_meets_itself_in_full(spark, monkeypatch):
+    texts = [edited(prose("crowd", 200), n, 1) for n in range(300)]
+    texts += [f"{prose('template', 84)} own{n} {prose(n, 19)}" for n in range(300)]
+    join, moved = near_duplicates._join_tiles, []
+    monkeypatch.setattr(near_duplicates, "_join_tiles", lambda *args: moved.append(args[0].count()) or join(*args))
+    found = find_near_duplicates(documents(spark, texts), block_shingles=3000)
+    assert rows(found, "component_id") == [(0,)] * 300 + [(n,) for n in range(300, 600)]
+    assert len(moved) == 1 and moved[0] < 5 * len(texts)
+
+
 def test_pairs_at_the_limit_reach_the_match_threshold():
     rule, matches = Resemblance(), []
     for seed in range(1000):
