@@ -8,6 +8,11 @@ from reeltally.session import SHUFFLE_PARTITIONS, build_session, overridden
 from tests import builders
 
 
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    """The slow tests run last, so that most failures show early."""
+    items.sort(key=lambda item: item.get_closest_marker("slow") is not None)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session far from UTC, so that every test also shows that the time zone does not matter."""
