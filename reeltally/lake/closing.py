@@ -4,7 +4,7 @@ Batches only add partial cells to the state, by day. Days close when a run ends,
 Spark's watermark, so how a backlog is batched never decides what counts as late.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions.clock import utc_day
@@ -52,36 +52,36 @@ def close_days(messages: DataFrame, run_id: str, table: PartitionedTable, checkp
     """
     history, state = run_history(table.spark, checkpoint), open_days(table.spark, checkpoint)
     history.recover()
-    if not history.read().where(F.col("run_id") == run_id).isEmpty():
+    so_far = [F.count_if(F.col("run_id") == run_id), F.count("*"), F.max("first_open_day"), F.max("last_batch")]
+    recorded, runs, was_open_from, last_batch = history.read().agg(*so_far).first()
+    if recorded:
         return
-    so_far = history.read().agg(F.count("*"), F.max("first_open_day"), F.max("last_batch"))
-    runs, was_open_from, last_batch = so_far.first()
+    last_batch = -1 if last_batch is None else last_batch
 
     def hold(events: DataFrame, batch_id: int) -> None:
         state.replace(_partial_cells(table.as_stored(events)).withColumn("batch_id", F.lit(batch_id)))
 
     start_updating(decode_events(messages), table, hold, Run(f"{checkpoint}/closing")).awaitTermination()
 
-    day, was_open_from = F.col("event_date"), F.lit(was_open_from).cast(DATE)
-    open_from = F.lit(state.read().agg(F.greatest(was_open_from, _watermark_day(lateness))).first()[0]).cast(DATE)
-    is_new = F.col("batch_id") > (-1 if last_batch is None else last_batch)
-    was_open = day >= F.coalesce(was_open_from, day)
-    table.replace(_whole_cells(state.read().where(was_open & (day < open_from))))
-
-    counts = state.read().agg(
-        _events_where(is_new).alias("messages"),
-        _events_where(is_new & day.isNull()).alias("untimed"),
-        _events_where(is_new & ~was_open).alias("dropped_late"),
-        _events_where(is_new & was_open).alias("accepted"),
-        _events_where(day >= open_from).alias("open_events"),
-        F.greatest(F.max("batch_id"), F.lit(last_batch)).alias("last_batch"),
-    )
-    figures = [F.when(F.count("*") > 0, figure) for figure in headline_figures()]
-    reported = read_newest_day(table).agg(F.max(day), *figures)
-    reported = reported.toDF("reported_date", "total_views", "total_hours", "avg_rating", "watchlist_adds")
-    run = {"run_id": F.lit(run_id), "run_number": F.lit(runs + 1), "first_open_day": open_from}
-    history.replace(counts.withColumns(run | _as_literals(reported)))
-    state.detach(state.slices_of(state.data_files().where(day.isNull() | (day < open_from))))
+    days = _day_totals(state.read(), last_batch, lateness)
+    timed = [day for day in days if day.event_date]
+    taken = [day for day in timed if day.event_date >= (was_open_from or day.event_date)]
+    open_from = max(filter(None, [was_open_from, *(day.closes_before for day in timed)]), default=None)
+    still_open = [day for day in taken if day.event_date >= open_from]
+    if closing := [str(day.event_date) for day in taken if day.event_date < open_from]:
+        table.replace(_whole_cells(state.read(closing)))
+
+    counts = {
+        "messages": _arrived(days),
+        "untimed": _arrived(days) - _arrived(timed),
+        "dropped_late": _arrived(timed) - _arrived(taken),
+        "accepted": _arrived(taken),
+        "open_events": sum(day.held for day in still_open),
+        "last_batch": max([last_batch, *(day.last_batch for day in days)]),
+    }
+    facts = counts | {"run_id": run_id, "run_number": runs + 1, "first_open_day": open_from}
+    history.replace(_reported(table).withColumns({k: F.lit(v).cast(_RUN[k].dataType) for k, v in facts.items()}))
+    state.detach(set(state.slices()) - {str(day.event_date) for day in still_open})
 
 
 def _partial_cells(events: DataFrame) -> DataFrame:
@@ -95,14 +95,25 @@ def _whole_cells(partial_cells: DataFrame) -> DataFrame:
     return partial_cells.groupBy(*CELL_KEY).agg(*sums, rating.alias("avg_rating"))
 
 
-def _watermark_day(lateness: str) -> Column:
+def _day_totals(partial_cells: DataFrame, last_batch: int, lateness: str) -> list[Row]:
+    """One row per calendar day: its events ``held``, those that ``arrived`` after ``last_batch``, and the day before
+    which its newest event closes all others."""
     allowed = F.unix_micros(F.timestamp_micros(F.lit(0)) + F.lit(lateness).cast("interval"))
-    return utc_day(F.timestamp_micros(F.unix_micros(F.max("newest")) - allowed))
+    totals = partial_cells.groupBy("event_date").agg(
+        F.sum("events").alias("held"),
+        F.sum(F.when(F.col("batch_id") > last_batch, F.col("events")).otherwise(0)).alias("arrived"),
+        F.max("batch_id").alias("last_batch"),
+        utc_day(F.timestamp_micros(F.unix_micros(F.max("newest")) - allowed)).alias("closes_before"),
+    )
+    return totals.collect()
 
 
-def _events_where(condition: Column) -> Column:
-    return F.coalesce(F.sum(F.when(condition, F.col("events"))), F.lit(0))
+def _arrived(days: list[Row]) -> int:
+    return sum(day.arrived for day in days)
 
 
-def _as_literals(one_row: DataFrame) -> dict[str, Column]:
-    return {field.name: F.lit(value).cast(field.dataType) for field, value in zip(one_row.schema, one_row.first())}
+def _reported(table: PartitionedTable) -> DataFrame:
+    """One row with the newest day and its headline figures, all null if the table has none."""
+    figures = [F.when(F.count("*") > 0, figure) for figure in headline_figures()]
+    reported = read_newest_day(table).agg(F.max("event_date"), *figures)
+    return reported.toDF("reported_date", "total_views", "total_hours", "avg_rating", "watchlist_adds")
