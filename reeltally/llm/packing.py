@@ -13,12 +13,12 @@ from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.llm.batches import map_rows, utf8
-from reeltally.llm.tokens import ID_BYTES, encoder, pack_ids
+from reeltally.llm.batches import chunked, map_rows, utf8
+from reeltally.llm.tokens import ID_BYTES, Encoder, pack_ids
 
 
 class Piece(NamedTuple):
@@ -61,7 +61,7 @@ class SumOfSquaresPacker:
                     yield from self.finish()
 
     def best_level(self, length: int) -> int:
-        """The fill level, 0 for a new window, at which a piece adds least to the sum of squares; the fullest on a tie."""
+        """The level, 0 for a new window, where a piece adds least to the sum of squares; the fullest on a tie."""
         room = self._capacity - length
         levels = np.append(np.flatnonzero(self._counts[: room + 1] > 0)[::-1], 0)
         leaving = np.where(levels > 0, 1 - 2 * self._counts[levels], 0)
@@ -99,21 +99,17 @@ def pack_documents(
     """Tokenize each ``text``, append ``end_id``, and pack all ids into sequences of at most ``capacity``.
 
     One row per piece: ``doc_id``, ``doc_tokens``, its ``start`` in the document, ``length``, ``sequence_id``, its
-    ``offset`` there, and its ``ids`` as little-endian unsigned 32-bit integers. A null or empty text is just ``end_id``.
-    Every row is packed, whatever its ``doc_id``; other columns are ignored.
+    ``offset`` there, and its ``ids`` as little-endian unsigned 32-bit integers. A null or empty text is just
+    ``end_id``. Every row is packed, whatever its ``doc_id``; other columns are ignored.
 
     A task holds at most ``max_open`` windows. It leaves one sequence short each time that it reaches this bound, and
     one at its end. Sequence ids are unique but not consecutive.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
-    pack = partial(
-        _pack_stream,
-        definition=Path(tokenizer_path).read_text(encoding="utf-8"),
-        end_id=end_id,
-        capacity=capacity,
-        max_open=max_open,
-    )
+    # A worker keeps a broadcast value, with the words that it learns, for as long as its tasks go on using it.
+    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(Path(tokenizer_path).read_text(encoding="utf-8")))
+    pack = partial(_pack_stream, encoder=encoder, end_id=end_id, capacity=capacity, max_open=max_open)
     # In a fixed order, a retried task builds the same sequences again.
     streams = docs.select("doc_id", utf8("text").alias("data")).sortWithinPartitions("doc_id", "data")
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -137,13 +133,16 @@ def assemble_sequences(pieces: DataFrame, capacity: int = 4096, pad_id: int = 0)
     )
 
 
-def _pack_stream(rows: Iterable[tuple], definition: str, end_id: int, capacity: int, max_open: int) -> Iterator[tuple]:
-    encode, ending, packer = encoder(definition), pack_ids([end_id]), SumOfSquaresPacker(capacity, max_open)
+def _pack_stream(
+    rows: Iterable[tuple], encoder: Broadcast, end_id: int, capacity: int, max_open: int
+) -> Iterator[tuple]:
+    encode, ending, packer = encoder.value, pack_ids([end_id]), SumOfSquaresPacker(capacity, max_open)
 
     def windows() -> Iterator[list[Piece]]:
-        for doc_id, text in rows:
-            ids = encode(text) + ending
-            yield from packer.add(Piece(doc_id, len(ids) // ID_BYTES, 0, ids))
+        for chunk in chunked(rows, lambda row: len(row[1])):
+            doc_ids, texts = zip(*chunk)
+            for doc_id, ids in zip(doc_ids, encode(texts)):
+                yield from packer.add(Piece(doc_id, len(ids) // ID_BYTES + 1, 0, ids + ending))
         yield from packer.finish()
 
     for sequence_id, window in enumerate(windows(), start=TaskContext.get().partitionId() << 32):

@@ -1,56 +1,97 @@
 """Turning texts into token ids, held as little-endian unsigned 32-bit integers."""
 
-import struct
-from collections.abc import Callable
-from functools import lru_cache
+from collections.abc import Sequence
+from functools import cached_property
+from itertools import pairwise
 
+import numpy as np
 from tokenizers import Tokenizer
 
+from reeltally.llm.words import concatenated_ranges, split_words
+
 ID_BYTES = 4
 
-_REMEMBERED_BYTES = 128 << 20
-_ENTRY_OVERHEAD_BYTES = 110
-_WHITE_SPACE_PROBE = " One two,  it's\t3\n\nfour.\x0b\x0c\r\nFive "
+_ID_TYPE = "<u4"
+_WORDS_PER_CALL = 256
+_WHITE_SPACE_PROBE = b" One two,  it's\t3\n\nfour.\x0b\x0c\r\nFive "
+
+# The memory of words: its slots, and the longest word and most ids that one holds.
+_SLOT_BITS = 21
+_SLOT_WORD_BYTES = 16
+_SLOT_IDS = 7
+_SLOT_MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 
 
-def pack_ids(ids: list[int]) -> bytes:
+def pack_ids(ids: Sequence[int]) -> bytes:
     """The ids in their stored form."""
-    return struct.pack(f"<{len(ids)}I", *ids)
+    return np.array(ids, _ID_TYPE).tobytes()
 
 
-@lru_cache(maxsize=1)
-def encoder(definition: str) -> Callable[[bytes], bytes]:
-    """A function from UTF-8 text to its ids, without added special tokens, for a ``tokenizers`` JSON definition.
+class Encoder:
+    """Gives UTF-8 texts their ids, without added special tokens, by a ``tokenizers`` JSON definition.
 
-    A tokenizer that drops white space gives each word the same ids wherever it stands. A worker then remembers
-    words, and runs the tokenizer only on new ones.
+    A tokenizer that drops white space gives each word the same ids wherever it stands. Words are then remembered in a
+    table of fixed size, and the tokenizer runs only on the others. Until first used, an encoder holds just its
+    definition, so it is cheap to broadcast.
     """
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def whole(text: bytes) -> bytes:
-        return pack_ids(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
-
-    known = _KnownWords(whole)
-
-    def by_word(text: bytes) -> bytes:
-        return b"".join(map(known.__getitem__, text.split()))
-
-    probe = _WHITE_SPACE_PROBE.encode()
-    return by_word if by_word(probe) == whole(probe) else whole
-
-
-class _KnownWords(dict):
-    """The ids of the words seen so far. When it is full it starts afresh, so it follows a corpus that drifts."""
-
-    def __init__(self, encode: Callable[[bytes], bytes]):
-        self._encode, self._held_bytes = encode, 0
 
-    def __missing__(self, word: bytes) -> bytes:
-        if self._held_bytes > _REMEMBERED_BYTES:
-            self.clear()
-            self._held_bytes = 0
-        ids = self[word] = self._encode(word)
-        self._held_bytes += len(word) + len(ids) + _ENTRY_OVERHEAD_BYTES
-        return ids
+    def __init__(self, definition: str):
+        self._definition = definition
+
+    def __call__(self, texts: Sequence[bytes]) -> list[bytes]:
+        return self._by_word(texts) if self._drops_white_space else self._whole(texts)
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _drops_white_space(self) -> bool:
+        return self._by_word([_WHITE_SPACE_PROBE]) == self._whole([_WHITE_SPACE_PROBE])
+
+    @cached_property
+    def _memory(self) -> np.ndarray:
+        ids = ("ids", np.min_scalar_type(max(self._tokenizer.get_vocab().values())), _SLOT_IDS)
+        return np.zeros(1 << _SLOT_BITS, [("word", f"S{_SLOT_WORD_BYTES}"), ("size", "u1"), ("count", "u1"), ids])
+
+    def _whole(self, texts: Sequence[bytes]) -> list[bytes]:
+        return [pack_ids(self._tokenizer.encode(_decoded(text), add_special_tokens=False).ids) for text in texts]
+
+    def _by_word(self, texts: Sequence[bytes]) -> list[bytes]:
+        words = split_words(texts)
+        pool, starts, counts = self._look_up(words.vocabulary)
+        counts = counts[words.ids]
+        ids = pool[concatenated_ranges(starts[words.ids], counts)].tobytes()
+        bounds = np.append(0, np.cumsum(counts))[words.bounds] * ID_BYTES
+        return [ids[start:end] for start, end in pairwise(bounds.tolist())]
+
+    def _look_up(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A pool of ids, with where each word's ids start in it and how many they are."""
+        keys, sizes = np.array(words, f"S{_SLOT_WORD_BYTES}"), np.fromiter(map(len, words), np.int64)
+        slots = (keys.view(np.uint64).reshape(-1, 2) @ _SLOT_MIXERS >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
+        entries = self._memory.take(slots)
+        new = np.flatnonzero((entries["word"] != keys) | (entries["size"] != sizes))
+        starts, counts = np.arange(len(words)) * _SLOT_IDS, entries["count"].astype(np.int64)
+        pool = [entries["ids"].ravel()]
+        for done in range(0, len(new), _WORDS_PER_CALL):
+            places = new[done : done + _WORDS_PER_CALL]
+            batch = [_decoded(words[place]) for place in places.tolist()]
+            encoding = self._tokenizer.encode(batch, is_pretokenized=True, add_special_tokens=False)
+            pool.append(np.array(encoding.ids, _ID_TYPE))
+            counts[places] = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(places))
+        pool = np.concatenate([*pool, np.zeros(_SLOT_IDS, _ID_TYPE)], dtype=_ID_TYPE)
+        starts[new] = len(words) * _SLOT_IDS + np.cumsum(counts[new]) - counts[new]
+
+        fitting = new[(sizes[new] <= _SLOT_WORD_BYTES) & (counts[new] <= _SLOT_IDS)]
+        learned = entries[: len(fitting)]
+        learned["word"], learned["size"], learned["count"] = keys[fitting], sizes[fitting], counts[fitting]
+        learned["ids"] = pool[starts[fitting, None] + np.arange(_SLOT_IDS)]
+        self._memory.put(slots[fitting], learned)
+        return pool, starts, counts
+
+
+def _decoded(text: bytes) -> str:
+    return text.decode(errors="replace")

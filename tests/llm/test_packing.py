@@ -9,24 +9,26 @@ from tokenizers import Tokenizer
 
 from reeltally.llm.packing import Piece, SumOfSquaresPacker, assemble_sequences, pack_documents
 from reeltally.llm.queries import TOKENIZER_FILE, packed_pieces
-from reeltally.llm.tokens import ID_BYTES, encoder, pack_ids
+from reeltally.llm.tokens import ID_BYTES, Encoder, pack_ids
 from tests.builders import rows
 from tests.compare import physical_plan
 from tests.llm.corpus import ODD_TEXTS, prose, stored, table, tokenizer_path
 
 
 def plain_ids(texts, name=TOKENIZER_FILE):
-    encodings = Tokenizer.from_file(tokenizer_path(name)).encode_batch([t or "" for t in texts], add_special_tokens=False)
+    tokenizer = Tokenizer.from_file(tokenizer_path(name))
+    encodings = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
     return [encoding.ids for encoding in encodings]
 
 
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "byte_bpe_50k.json"])
 def test_remembering_words_never_changes_the_ids(name):
-    parts = [*"aZ9 \t\n\x0b\x0c\r\x1c\x85\u00a0\u0301ΣİßÉ.'😀", "'s", "'ll", "<|endoftext|>", " the", "e\u0301"]
+    parts = [*"aZ9 \t\n\x0b\x0c\r\0\x1c\x85\u00a0\u0301ΣİßÉ.'😀", "'s", "'ll", "<|endoftext|>", " the", "e\u0301"]
     texts = [*ODD_TEXTS[1:], *("".join(random.Random(seed).choices(parts, k=40)) for seed in range(300))]
     with open(tokenizer_path(name), encoding="utf-8") as definition:
-        encode = encoder(definition.read())
-    assert [encode(text.encode()) for text in texts] == [pack_ids(ids) for ids in plain_ids(texts, name)]
+        encode = Encoder(definition.read())
+    for _ in range(2):
+        assert encode([text.encode() for text in texts]) == [pack_ids(ids) for ids in plain_ids(texts, name)]
 
 
 def test_each_piece_goes_where_the_sum_of_squares_is_least():
@@ -62,11 +64,12 @@ def test_sequences_hold_exactly_the_ids_of_all_rows(spark):
     assert {len(held) for held in sequences.values()} == {64 * ID_BYTES}
     found = Counter(
         (doc_id, start + step, sequences[sequence][(offset + step) * ID_BYTES :][:ID_BYTES])
-        for doc_id, start, length, sequence, offset in rows(pieces, "doc_id", "start", "length", "sequence_id", "offset")
+        for doc_id, start, length, sequence, offset in rows(pieces.drop("doc_tokens", "ids"))
         for step in range(length)
     )
     ended = [[*own, 2] for own in plain_ids(texts)]
-    assert found == Counter((doc_id, at, pack_ids([id_])) for doc_id, own in zip(ids, ended) for at, id_ in enumerate(own))
+    expected = ((doc_id, at, pack_ids([token])) for doc_id, own in zip(ids, ended) for at, token in enumerate(own))
+    assert found == Counter(expected)
 
 
 def test_the_query_covers_every_id_once_and_pads_little(spark, medium_dir):
