@@ -48,7 +48,9 @@ def annotate(
     def apply(*arrays: pa.Array) -> pa.Array:
         chunks = chunked(_rows(arrays), lambda row: len(row[0]))
         results = (list(compute(*map(list, zip(*chunk)))) for chunk in chunks)
-        return pa.concat_arrays([_batch(rows, arrow_schema).to_struct_array() for rows in results])
+        computed = pa.concat_arrays([_batch(rows, arrow_schema).to_struct_array() for rows in results])
+        _release_memory()
+        return computed
 
     _expose_library(frame.sparkSession)
     # Unless told that it may not, Spark runs the function again for each filter on its result.
@@ -77,6 +79,7 @@ def map_to_columns(frame: DataFrame, transform: Callable[[Iterator[tuple]], Iter
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for arrays in transform(row for batch in batches for row in _rows(batch.columns)):
             yield pa.record_batch(arrays, schema=arrow_schema)
+        _release_memory()
 
     _expose_library(frame.sparkSession)
     return frame.mapInArrow(apply, columns)
@@ -99,6 +102,12 @@ def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch(list(zip(*rows)), schema=schema)
 
 
+def _release_memory() -> None:
+    """Workers outlive their tasks, and their allocators would hold on to the most that any task has used."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _expose_library(spark: SparkSession) -> None:
     """Let Python workers import this library from where it lies, in case it is not installed."""
     environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[2])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reeltally.llm.automaton import WindowAutomaton
 from reeltally.llm.batches import annotate, utf8
-from reeltally.llm.spans import SPANS_TYPE, merge_spans, outside
+from reeltally.llm.spans import SPANS_TYPE, Span, merge_spans, outside
 from reeltally.llm.words import split_words, true_runs, word_edges
 from reeltally.operators.ranking import rank_all
 from reeltally.sources.workspace import materialize
@@ -24,7 +24,8 @@ from reeltally.sources.workspace import materialize
 _SEPARATORS = bytes(range(0x80)).translate(None, (string.ascii_letters + string.digits).encode())
 _NORMALISED = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS)).lower()
 
-_FINDINGS = f"n_words long, n_hit long, longest_match long, hit_spans {SPANS_TYPE}, item_ids array<string>"
+_FINDINGS = f"""n_words long, n_hit long, longest_match long, hit_spans {SPANS_TYPE}, item_ids array<string>,
+    contaminated boolean, clean_text string"""
 
 
 def decontaminate(
@@ -51,18 +52,11 @@ def decontaminate(
     found = docs.withColumns({**nothing, "item_ids": F.array().cast("array<string>")})
     for number, items in enumerate(_benchmark_parts(benchmark, automaton_bytes)):
         automaton = WindowAutomaton(((item, text.translate(_NORMALISED).split()) for item, text in items), window)
-        match = partial(_match, shared=docs.sparkSession.sparkContext.broadcast(automaton))
+        shared = docs.sparkSession.sparkContext.broadcast(automaton)
+        match = partial(_match, shared=shared, span_words=window, coverage_percent=coverage_percent)
         inputs = [utf8("text"), F.col("longest_match"), F.col("hit_spans"), F.col("item_ids")]
         found = annotate(materialize(found) if number else found, inputs, match, _FINDINGS)
-
-    hits = F.col("n_hit")
-    found = found.withColumn("contaminated", (hits > 0) & (100 * hits >= coverage_percent * F.col("n_words")))
-    long_spans = F.filter("hit_spans", lambda span: span["end"] - span["start"] >= window)
-    is_cut = ~F.col("contaminated") & (F.size(long_spans) > 0)
-    inputs = [F.when(is_cut, utf8("text")).otherwise(F.lit(b"")), F.when(is_cut, long_spans)]
-    cut = annotate(found, inputs, partial(map, _without_words), "clean_text string")
-    clean_text = F.when(is_cut, F.col("clean_text")).when(F.col("contaminated"), "").otherwise(F.col("text"))
-    return cut.withColumn("clean_text", clean_text)
+    return found.withColumn("clean_text", F.coalesce("clean_text", "text"))
 
 
 def _benchmark_parts(benchmark: DataFrame, part_bytes: int) -> Iterator[list[tuple[str | None, bytes]]]:
@@ -78,12 +72,14 @@ def _benchmark_parts(benchmark: DataFrame, part_bytes: int) -> Iterator[list[tup
         yield [(item, bytes(data)) for item, data in part.select("item_id", "data").collect()]
 
 
-def _match(texts: Sequence[bytes], *earlier: list, shared: Broadcast) -> Iterator[tuple]:
-    """Add what this automaton finds to the findings of earlier passes."""
+def _match(
+    texts: Sequence[bytes], *earlier: list, shared: Broadcast, span_words: int, coverage_percent: int
+) -> Iterator[tuple]:
+    """Add what this automaton finds to the findings of earlier passes. Only a text that changes is sent back."""
     automaton: WindowAutomaton = shared.value
     words = split_words([text.translate(_NORMALISED) for text in texts])
     stream = np.fromiter(map(automaton.word_ids.get, words.vocabulary, repeat(-1)), np.int64)[words.ids]
-    for (first, last), longest, known_spans, known_items in zip(words.ranges(), *earlier):
+    for text, (first, last), longest, known_spans, known_items in zip(texts, words.ranges(), *earlier):
         ids, spans, windows = stream[first:last], [(span["start"], span["end"]) for span in known_spans], set()
         # A word of no item sends the automaton back to its root, so short stretches between such words hold no window.
         stretches = true_runs(ids >= 0)
@@ -94,12 +90,13 @@ def _match(texts: Sequence[bytes], *earlier: list, shared: Broadcast) -> Iterato
                 longest = max(longest, length)
         spans = merge_spans(spans)
         items = set(known_items).union(*(automaton.items_of[window] for window in windows)) - {None}
-        yield len(ids), sum(end - start for start, end in spans), longest, spans, sorted(items)
+        hits = sum(end - start for start, end in spans)
+        contaminated = hits > 0 and 100 * hits >= coverage_percent * len(ids)
+        long_spans = [(start, end) for start, end in spans if end - start >= span_words]
+        clean_text = "" if contaminated else _without_words(text, long_spans) if long_spans else None
+        yield len(ids), hits, longest, spans, sorted(items), contaminated, clean_text
 
 
-def _without_words(text: bytes, spans: list[dict] | None) -> tuple[str | None]:
-    if not spans:
-        return (None,)
+def _without_words(text: bytes, spans: list[Span]) -> str:
     starts, ends = word_edges(text.translate(_NORMALISED))
-    kept = outside(text, [(starts[span["start"]], ends[span["end"] - 1]) for span in spans])
-    return (b"".join(kept).decode(errors="replace"),)
+    return b"".join(outside(text, [(starts[start], ends[end - 1]) for start, end in spans])).decode(errors="replace")

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.llm.batches import annotate, utf8
+from reeltally.llm.batches import annotate, unused_name, utf8
 from reeltally.llm.isolation_forest import IsolationForest
 from reeltally.llm.words import WHITE_SPACE, split_words
 from reeltally.sources.workspace import staging
@@ -30,7 +30,6 @@ STATISTICS = ("n_words", *_COUNTED_BYTES, "n_short_words", "n_repeat_words", "n_
 
 _SHORT_WORD_BYTES = 3
 _SCORE_STEPS = 1000
-_SCORED_AT_A_TIME = 512
 
 
 class QualityModel(NamedTuple):
@@ -48,9 +47,7 @@ def rule_statistics(docs: DataFrame) -> DataFrame:
     text all statistics are 0, so it fails.
     """
     measured = annotate(docs, [utf8("text")], _measure, ", ".join(f"{name} long" for name in STATISTICS))
-    words = F.col("n_words")
-    failed = (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words)
-    return measured.withColumn("base_failed", failed)
+    return measured.withColumn("base_failed", _fails_base_rules(F.col("n_words"), F.col("n_repeat_words")))
 
 
 def fit_quality_model(
@@ -73,10 +70,10 @@ def fit_quality_model(
     with staging(statistics.sparkSession) as store:
         labelled = store(passing.join(verdicts, "doc_id"))
         drawn = labelled.where("good").orderBy(F.xxhash64("doc_id"), *STATISTICS).limit(max_training_rows)
-        points = np.array([row[0] for row in drawn.select(_features()).collect()])
-        if len(points) < 2:
+        sample = drawn.select(*STATISTICS).collect()
+        if len(sample) < 2:
             return None
-        forest = IsolationForest.fit(points, trees, rows_per_tree, seed=0)
+        forest = IsolationForest.fit(_features(sample), trees, rows_per_tree, seed=0)
         step = F.ceil(F.col("anomaly_score") * _SCORE_STEPS)
         histogram = _with_scores(labelled, forest).groupBy(step, "good").count().collect()
 
@@ -99,35 +96,41 @@ def judge_quality(statistics: DataFrame, model: QualityModel | None) -> DataFram
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows that pass, with their own columns. The texts are read twice so that they are never shuffled."""
-    statistics = rule_statistics(docs.select("doc_id", "text", F.struct("*").alias("row")))
-    return judge_quality(statistics, fit_quality_model(statistics, labels)).where("kept").select("row.*")
+    model, kept = fit_quality_model(rule_statistics(docs), labels), unused_name(docs, "kept")
+    return annotate(docs, [utf8("text")], partial(_passes, model=model), f"{kept} boolean").where(kept).drop(kept)
 
 
-def _features() -> Column:
-    """Shares and means only, so that length alone never makes a document unusual."""
+def _fails_base_rules(words: Column | np.ndarray, repeat_words: Column | np.ndarray) -> Column | np.ndarray:
+    return (words < MIN_WORDS) | (100 * repeat_words > MAX_REPEAT_PERCENT * words)
 
-    def share(part: Column | str, whole: str) -> Column:
-        return F.try_divide(part, F.greatest(whole, F.lit(1)))
 
-    return F.array(
-        share("word_chars", "n_words"),
-        share("n_short_words", "n_words"),
-        share("n_repeat_words", "n_words"),
-        share("n_symbols", "word_chars"),
-        share("n_punctuation", "word_chars"),
-        share("n_capitals", "word_chars"),
-        share(F.col("n_digits") + F.col("n_punctuation"), "word_chars"),
-        share("n_dup_lines", "n_lines"),
-    )
+def _features(statistics: Sequence[Sequence[int]]) -> np.ndarray:
+    """Shares and means only, so that length alone never makes a document unusual."""
+    counts = dict(zip(STATISTICS, np.array(statistics, float).T))
+    counts["n_non_letters"] = counts["n_digits"] + counts["n_punctuation"]
+    shares = {
+        "n_words": ("word_chars", "n_short_words", "n_repeat_words"),
+        "word_chars": ("n_symbols", "n_punctuation", "n_capitals", "n_non_letters"),
+        "n_lines": ("n_dup_lines",),
+    }
+    return np.column_stack([counts[part] / np.maximum(counts[whole], 1) for whole in shares for part in shares[whole]])
 
 
 def _with_scores(statistics: DataFrame, forest: IsolationForest) -> DataFrame:
-    return annotate(statistics, [_features()], partial(_score, forest=forest), "anomaly_score double")
+    def score(rows: list[list[int]]) -> Iterator[tuple[float]]:
+        return zip(forest.scores(_features(rows)).tolist())
+
+    return annotate(statistics, [F.array(*STATISTICS)], score, "anomaly_score double")
 
 
-def _score(features: list[list[float]], forest: IsolationForest) -> Iterator[tuple[float]]:
-    for start in range(0, len(features), _SCORED_AT_A_TIME):
-        yield from zip(forest.scores(np.array(features[start : start + _SCORED_AT_A_TIME])).tolist())
+def _passes(texts: Sequence[bytes], model: QualityModel | None) -> Iterator[tuple[bool]]:
+    """Measuring and judging in one step takes one Python worker per task instead of two."""
+    statistics = np.array(list(_measure(texts)))
+    counts = dict(zip(STATISTICS, statistics.T))
+    kept = ~_fails_base_rules(counts["n_words"], counts["n_repeat_words"])
+    if model:
+        kept &= model.forest.scores(_features(statistics)) <= model.threshold
+    return zip(kept.tolist())
 
 
 def _measure(texts: Sequence[bytes]) -> Iterator[tuple[int, ...]]:
