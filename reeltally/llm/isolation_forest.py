@@ -4,6 +4,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+_POINTS_AT_A_TIME = 512
+
 
 class IsolationForest(NamedTuple):
     """Complete binary trees, one per row. Node 1 is the root, and the children of node ``n`` are ``2n`` and ``2n + 1``.
@@ -48,6 +50,11 @@ class IsolationForest(NamedTuple):
 
     def scores(self, points: np.ndarray) -> np.ndarray:
         """Anomaly scores in (0, 1]: about 0.5 or less for usual points, and near 1 for those set apart at once."""
+        lengths = [self._path_lengths(part) for part in np.array_split(points, len(points) // _POINTS_AT_A_TIME + 1)]
+        return 2 ** (-np.concatenate(lengths) / max(_expected_path(self.sample_size), 1))
+
+    def _path_lengths(self, points: np.ndarray) -> np.ndarray:
+        """Each point's mean path length. All points go down all trees together."""
         trees, nodes = self.split.shape
         feature, split, low, high, rest = (table.ravel() for table in self[:5])
         point, base = np.repeat(np.arange(len(points)), trees), np.tile(np.arange(trees) * nodes, len(points))
@@ -59,7 +66,7 @@ class IsolationForest(NamedTuple):
             lengths += np.bincount(point[~goes_on], depth + rest[at[~goes_on]], len(points))
             point, base, node = point[goes_on], base[goes_on], (2 * node + (value > split[at]))[goes_on]
             depth += 1
-        return 2 ** (-lengths / trees / max(_expected_path(self.sample_size), 1))
+        return lengths / trees
 
 
 def _expected_path(points: int) -> float:
