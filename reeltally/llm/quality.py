@@ -69,8 +69,7 @@ def fit_quality_model(
     passing = statistics.where(~F.col("base_failed")).select("doc_id", *STATISTICS)
     with staging(statistics.sparkSession) as store:
         labelled = store(passing.join(verdicts, "doc_id"))
-        drawn = labelled.where("good").orderBy(F.xxhash64("doc_id"), *STATISTICS).limit(max_training_rows)
-        sample = drawn.select(*STATISTICS).collect()
+        sample = _lowest_hashes(labelled.where("good"), max_training_rows).select(*STATISTICS).collect()
         if len(sample) < 2:
             return None
         forest = IsolationForest.fit(_features(sample), trees, rows_per_tree, seed=0)
@@ -100,6 +99,13 @@ def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return annotate(docs, [utf8("text")], partial(_passes, model=model), f"{kept} boolean").where(kept).drop(kept)
 
 
+def _lowest_hashes(rows: DataFrame, count: int) -> DataFrame:
+    """So many rows with the lowest hashes. Higher ones are ruled out first, or every task would send as many."""
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    likely = rows.where(draw * rows.count() <= 2 * count + 100)
+    return likely.orderBy(draw, *STATISTICS).limit(count)
+
+
 def _fails_base_rules(words: Column | np.ndarray, repeat_words: Column | np.ndarray) -> Column | np.ndarray:
     return (words < MIN_WORDS) | (100 * repeat_words > MAX_REPEAT_PERCENT * words)
 

@@ -32,6 +32,7 @@ def test_held_out_documents_are_judged_as_labelled(spark, medium_dir):
     labels = read_table(spark, medium_dir, "labels")
     statistics = quality.rule_statistics(read_table(spark, medium_dir, "documents"))
     model = quality.fit_quality_model(statistics, labels.where("doc_id % 2 = 0"))
+    assert quality.fit_quality_model(statistics, labels, max_training_rows=20).forest.sample_size == 20
     judged = quality.judge_quality(statistics, model).where("NOT base_failed")
     judged = judged.join(labels.where("doc_id % 2 = 1"), "doc_id")
     [(_, bad_kept), (_, good_kept)] = rows(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))))
