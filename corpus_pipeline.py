@@ -12,6 +12,9 @@ from reeltally.llm import decontamination, near_duplicates, quality, repeats
 from reeltally.llm.queries import packing_manifest, read_table
 from reeltally.sources.workspace import materialize, staging
 
+# Fifty-one words of prose hardly ever take fewer bytes, so a repeated passage of over fifty words is cut.
+MIN_PASSAGE_BYTES = 240
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that fail the base rules, or that are unlike those labelled good."""
@@ -24,8 +27,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out all 400-byte strings that occur more than once, and drop the documents that this leaves blank."""
-    cut = repeats.remove_repeats(_boxed(docs))
+    """Cut out all passages that occur more than once, and drop the documents that this leaves blank."""
+    cut = repeats.remove_repeats(_boxed(docs), MIN_PASSAGE_BYTES)
     is_cut = F.size("removed_spans") > 0
     return _unboxed(cut.where(~is_cut | F.col("kept_text").rlike(r"\S")), is_cut, F.col("kept_text"))
 
