@@ -23,7 +23,7 @@ def write_corpus(spark, folder, **records):
 
 
 def test_each_stage_takes_out_its_own_case_and_nothing_else(spark, tmp_path, monkeypatch):
-    passage, questions = prose("passage", 90), [prose("first question", 20), prose("second question", 20)]
+    passage, questions = prose("passage", 51), [prose("first question", 20), prose("second question", 20)]
     texts = {n: prose(n, 120 + n) for n in range(30)} | {
         40: " ".join(f"{word}###" for word in prose(40, 100).split()),
         41: None,
