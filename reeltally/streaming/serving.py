@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reeltally.analytics.catalog import main_genre
 from reeltally.analytics.dashboard import TOP_SIZE
-from reeltally.functions.clock import DAY, MICROS, period_number, utc_day
+from reeltally.functions.clock import utc_day
 from reeltally.functions.measures import total
 from reeltally.functions.predicates import did, filled
 from reeltally.lake.upserts import USER_BUCKETS, user_bucket
@@ -18,7 +18,6 @@ from reeltally.operators.ranking import top_per_group
 from reeltally.schema import DATE, DOUBLE, INSTANT, INT, LONG, TEXT, VIEWING_KEY, record
 from reeltally.sources.corrected import CorrectedTable
 from reeltally.sources.partitioned import PartitionedTable
-from reeltally.streaming.delivery import distinct_stream
 from reeltally.streaming.runner import Run, start_updating, timed_events, with_lateness
 
 _LIVE_METRICS = record(
@@ -30,6 +29,8 @@ _LIVE_METRICS = record(
     watchlist_adds=LONG,
     avg_rating=DOUBLE,
 )
+_LIVE_KEY = ("event_date", "country")
+_LIVE_TOTALS = ("total_views", "total_duration", "watchlist_adds", "avg_rating")
 _GENRE_HOURS = record(
     hour_start=INSTANT, genre=TEXT, event_count=LONG, plays=LONG, total_duration=LONG, event_date=DATE
 )
@@ -50,29 +51,44 @@ def live_metrics_table(spark: SparkSession, path: str) -> PartitionedTable:
 
 
 def start_live_metrics(messages: DataFrame, path: str, run: Run, lateness: str | None = None) -> StreamingQuery:
-    """Keep views, exact viewers, watch time, watchlist adds and rating current per day and country."""
+    """Keep views, exact viewers, watch time, watchlist adds and rating current per day and country.
+
+    Streams cannot count distinct values, so one aggregate holds a row per ``viewer`` beside the row for all, whose
+    viewer is null. A changed viewer whom only one batch has ever seen is new, and is added to the stored count.
+    """
     table = live_metrics_table(messages.sparkSession, path)
-    key, sighting = ["event_date", "country"], ["timestamp", "country", "user_id"]
-    events = timed_events(messages, [*sighting, "duration_seconds", "rating", "watchlist_added"])
-    # Streams cannot count distinct values, so each viewer's first sighting is counted as a row of its own.
-    # It is dated in the day's last microsecond, so that it is remembered for as long as the day is open.
-    day_end = F.timestamp_micros((period_number("timestamp", DAY) + 1) * DAY * MICROS - 1).alias("timestamp")
-    viewers = timed_events(messages, sighting).where(filled("user_id"))
-    sightings = distinct_stream(viewers.select(day_end, "country", F.col("user_id").alias("viewer")), lateness)
+    fields = ["timestamp", "country", "user_id", "duration_seconds", "rating", "watchlist_added"]
     figures = (
-        with_lateness(events, lateness)
-        .unionByName(sightings, allowMissingColumns=True)
-        .groupBy(F.window("timestamp", "1 day"), "country")
+        with_lateness(timed_events(messages, fields), lateness)
+        .withColumn("viewer", F.explode(F.array_distinct(F.array(F.lit(None), "user_id"))))
+        # In a stream this is the batch's own time, which the checkpoint keeps for a repeat.
+        .withColumn("batch", F.current_timestamp())
+        .groupBy(F.window("timestamp", "1 day"), "country", "viewer")
         .agg(
             F.count("user_id").alias("total_views"),
-            F.count("viewer").alias("viewers"),
             total("duration_seconds", "total_duration"),
             F.count_if("watchlist_added").alias("watchlist_adds"),
             F.avg("rating").alias("avg_rating"),
+            (F.min("batch") == F.max("batch")).alias("is_new"),
         )
         .withColumn("event_date", utc_day("window.start"))
     )
-    return start_updating(figures, table, lambda changed, _: table.upsert(changed, key), run)
+    return start_updating(figures, table, lambda changed, _: table.merge(_with_newcomers(changed), _add_viewers), run)
+
+
+def _with_newcomers(changed: DataFrame) -> DataFrame:
+    """One row per changed day and country: its totals, and how many viewers it has gained."""
+    totals = [F.max(F.when(~filled("viewer"), F.col(name))).alias(name) for name in _LIVE_TOTALS]
+    return changed.groupBy(*_LIVE_KEY).agg(*totals, F.count_if(filled("viewer") & F.col("is_new")).alias("newcomers"))
+
+
+def _add_viewers(stored: DataFrame, changed: DataFrame) -> DataFrame:
+    """Every new viewer brings a view. So a stored row that has all the views has their viewers too."""
+    rows = stored.unionByName(changed, allowMissingColumns=True).groupBy(*_LIVE_KEY)
+    totals = [F.max_by(name, filled("newcomers")).alias(name) for name in _LIVE_TOTALS]
+    stored_views = F.zeroifnull(F.max(F.when(filled("viewers"), F.col("total_views"))))
+    gained = F.when(F.max("total_views") > stored_views, F.max("newcomers")).otherwise(0)
+    return rows.agg(*totals, (F.zeroifnull(F.max("viewers")) + gained).alias("viewers"))
 
 
 def genre_hours_table(spark: SparkSession, path: str) -> PartitionedTable:

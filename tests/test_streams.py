@@ -220,6 +220,17 @@ def test_a_viewer_counts_once_across_batches(stream):
     assert found == [("", 1, 1), ("US", 3, 2), (None, 0, 0)]
 
 
+def test_live_metrics_read_each_message_once(spark, tmp_path):
+    topic, run = FolderTopic(str(tmp_path / "topic"), batch_bytes=1), Run(str(tmp_path / "checkpoint"))
+    for users in (["a", "a", None], ["a", "b"], [None], ["b"]):
+        topic.publish(events(spark, *[event(user_id=user, duration_seconds=1) for user in users]).coalesce(1))
+    table = serving.live_metrics_table(spark, str(tmp_path / "table"))
+    query = serving.start_live_metrics(topic.stream(spark, run.checkpoint, "earliest"), table.path, run)
+    query.awaitTermination()
+    assert [batch.numInputRows for batch in query.recentProgress] == [3, 2, 1, 1]
+    assert rows(table.read(), "total_views", "viewers", "total_duration") == [(5, 2, 7)]
+
+
 def test_live_metrics_remember_viewers_until_their_day_is_past_the_lateness(stream):
     job = stream(lambda *args: serving.start_live_metrics(*args, lateness="2 hours"), serving.live_metrics_table)
     job.feed(event("play", at(1)), event("play", at(2)), event("play", at(3, "01:00")))
