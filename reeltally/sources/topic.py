@@ -27,7 +27,12 @@ SEND_RETRIES = 3
 SEND_TIMEOUT_MS = 30_000
 
 # Messages cost far more to decode than to read, so segments can be split finely among tasks.
-_SEGMENT_OPTIONS = {"parquet.block.size": str(4 * 1024 * 1024)}
+# Payloads and offsets hardly ever repeat, so a dictionary of them would be built only to be given up.
+_SEGMENT_OPTIONS = {
+    "parquet.block.size": str(4 * 1024 * 1024),
+    "parquet.enable.dictionary#value": "false",
+    "parquet.enable.dictionary#message_offset": "false",
+}
 _ROWS_PER_TASK_ID = 1 << 33
 
 
@@ -118,19 +123,13 @@ class FolderTopic:
 
     def publish(self, events: DataFrame, run_id: str | None = None) -> None:
         """Add one segment with a message for every event. It notes its run, and each partition's next offset."""
-        spark = events.sparkSession
+        spark, events = events.sparkSession, events.select(EVENT.names)
         offsets = self._next_offsets(spark)
-        events, number, count = _numbered(events.select(EVENT.names))
-        partition = number % self.partitions
-        position = {
-            "partition_id": partition,
-            "message_offset": _literal_array(offsets)[partition.cast("int")] + F.floor(number / self.partitions),
-            "broker_time": F.current_timestamp(),
-        }
         outbox = files.ScratchFolder(spark, f"{self.path}/_outbox")
         segment = f"{outbox.path}/messages"
-        messages = events.withColumns({**position, "value": encoded_event()}).select(MESSAGE.names)
-        tables.save(messages, segment, **_SEGMENT_OPTIONS)
+        if (count := self._write_segment(events, offsets, segment)) is None:
+            segment = f"{outbox.path}/settled"
+            count = self._write_segment(materialize(events), offsets, segment)
         for place, offset in enumerate(offsets):
             added = len(range(place, count, self.partitions)) if place < self.partitions else 0
             files.make_folder(spark, f"{segment}/_notes/next={place}-{offset + added}")
@@ -157,6 +156,29 @@ class FolderTopic:
         first = int(files.setting(spark, checkpoint, "first_segment", str(first)))
         return segment_stream(spark, self.path, MESSAGE, first, self.batch_bytes)
 
+    def _write_segment(self, events: DataFrame, offsets: list[int], path: str) -> int | None:
+        """Write the events as messages from ``offsets`` on, without a shuffle or a staged copy, and give their count.
+
+        Each task numbers its rows from where a count of the tasks before it ends. A scan deals its rows to the same
+        tasks every time. If another plan does not, the written offsets are unusable and the result is ``None``.
+        """
+        counted = dict(events.groupBy(F.spark_partition_id()).count().collect())
+        counts = (counted.get(task, 0) for task in range(max(counted, default=0) + 1))
+        starts = list(accumulate(counts, initial=0))
+        start, end = (F.get(_literal_array(starts), F.spark_partition_id() + step) for step in (0, 1))
+        numbered = events.withColumn("number", start + F.monotonically_increasing_id() % _ROWS_PER_TASK_ID)
+        number = F.when(F.col("number") < end, F.col("number"))
+        partition = number % self.partitions
+        position = {
+            "partition_id": partition,
+            "message_offset": _literal_array(offsets)[partition.cast("int")] + F.floor(number / self.partitions),
+            "broker_time": F.current_timestamp(),
+        }
+        messages = numbered.withColumns({**position, "value": encoded_event()}).select(MESSAGE.names)
+        written = tables.save(messages, path, **_SEGMENT_OPTIONS)
+        rows, placed = written.agg(F.count("*"), F.count("partition_id")).first()
+        return rows if rows == placed == starts[-1] else None
+
     def _next_offsets(self, spark: SparkSession) -> list[int]:
         """From the last segment's notes. Only after a replayed segment, which has none, is the topic scanned."""
         last = _next_segment(spark, self.path) - 1
@@ -197,15 +219,6 @@ def replay(rows: DataFrame, delivery: Column, path: str) -> Iterator[int]:
     outbox.discard()
 
 
-def _numbered(rows: DataFrame) -> tuple[DataFrame, Column, int]:
-    """The rows, a column that numbers them from 0 without a gap or a shuffle, and their count."""
-    task, row = F.spark_partition_id().alias("task"), F.monotonically_increasing_id() % _ROWS_PER_TASK_ID
-    placed = materialize(rows.select("*", task, row.alias("row")))
-    counts = dict(placed.groupBy("task").count().collect())
-    starts = list(accumulate((counts.get(task, 0) for task in range(max(counts, default=0) + 1)), initial=0))
-    return placed, _literal_array(starts)[F.col("task")] + F.col("row"), starts[-1]
-
-
 def _literal_array(numbers: list[int]) -> Column:
     """As text, a long list reaches the JVM in one call."""
     return F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<long>")

@@ -40,6 +40,21 @@ def test_offsets_are_consecutive_across_tasks_and_segments(spark, tmp_path):
     assert rows(topic.read(spark), *POSITION) == expected
 
 
+def test_publishing_a_scan_stages_no_copy(spark, tmp_path, small_dir, monkeypatch):
+    monkeypatch.setattr("reeltally.sources.topic.materialize", lambda _: pytest.fail("the events were copied"))
+    topic, archive = FolderTopic(str(tmp_path / "topic")), tables.events(spark, small_dir)
+    topic.publish(archive)
+    assert topic.read(spark).select(*POSITION).distinct().count() == archive.count()
+
+
+def test_offsets_are_consecutive_when_rows_change_tasks_between_readings(spark, tmp_path):
+    topic = FolderTopic(str(tmp_path / "topic"), partitions=1)
+    sent = events(spark, *[event(rating=number) for number in range(200)])
+    topic.publish(sent.repartition(16, F.xxhash64("rating", F.current_timestamp())))
+    assert rows(topic.read(spark), "message_offset") == [(offset,) for offset in range(200)]
+    assert_same_frames(decode_events(topic.read(spark)).select(EVENT.names), sent)
+
+
 def test_kafka_options():
     topic = KafkaTopic("broker.example:9092", "plays")
     assert topic.write_options() == {
