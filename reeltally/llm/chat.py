@@ -11,15 +11,18 @@ import hashlib
 import re
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.llm.batches import annotate, chunked, map_rows
+from reeltally.llm.lookups import broadcast_if_small
 from reeltally.llm.spans import SPANS_TYPE
+from reeltally.operators.joins import join_on
+from reeltally.sources.workspace import materialize
 
 TRAINED_ROLE = "assistant"
 
@@ -31,6 +34,7 @@ MARKS = {
 }
 OTHER_MARKS = ("[ROLE]", "[/ROLE]", "[/TURN]")
 
+_LAST_SECTION = 2**63 - 1
 _ROLE_OF = {marks: role for role, marks in MARKS.items()}
 _MARK = re.compile("|".join(re.escape(mark) for marks in (*MARKS.values(), OTHER_MARKS) for mark in marks))
 _ESCAPE = re.compile(r"([<\[])\\")
@@ -85,40 +89,56 @@ def render_turn(role: str, text: str) -> tuple[str, int]:
     return rendered, len(rendered) - len(plain)
 
 
-def format_conversations(turns: DataFrame, part_chars: int = 1 << 20) -> DataFrame:
+def format_conversations(turns: DataFrame, part_chars: int = 1 << 20, section_turns: int = 10_000) -> DataFrame:
     """Render the ``conv_id, turn, role, text`` rows of each conversation, in the order of ``turn``.
 
-    Returns ``conv_id``, ``part``, ``formatted``, ``n_escapes`` and ``loss_spans``, the code points of the assistant's
-    texts. A conversation is one row, part 0, unless it passes ``part_chars``; it then goes on in the next part after
-    a whole turn. So no conversation is ever held whole, and turns are rendered before they are brought together.
+    Returns ``conv_id``, ``section``, ``part``, ``formatted``, ``loss_spans`` (the code points of the assistant's
+    texts), ``n_escapes`` and ``is_split``. A conversation is one row unless it passes ``part_chars``; it then goes on
+    in the next part after a whole turn. One of more than ``section_turns`` rows is also split over tasks, in sections
+    of so many turn numbers. Its text is that of its rows in the order of section and part.
 
-    A null role or text is empty. Null turns come last, ties are ordered by role and rendered text, and repeated rows
-    are all rendered. Rows without a ``conv_id`` form one conversation. Other columns are ignored.
+    A null role or text is empty. Null turns come last, ties share a section and are ordered by role and rendered text,
+    and repeated rows are all rendered. Rows without a ``conv_id`` form one conversation. Other columns are ignored.
     """
-    contents = [F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit(""))) for name in ("text", "role")]
-    rendered = annotate(turns, contents, _render_turns, "rendered string, n_escapes long")
-    ordered = (
-        rendered.select("conv_id", "rendered", "n_escapes", "turn", "role")
-        .repartition("conv_id")
-        .sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "rendered")
-        .drop("turn", "role")
-    )
-    columns = f"{_id_column(turns)}, part long, formatted string, loss_spans {SPANS_TYPE}, n_escapes long"
-    return map_rows(ordered, partial(_assemble, part_chars=part_chars), columns)
+    if section_turns < 1:
+        raise ValueError("section_turns must be positive")
+    turns = turns.select("conv_id", "turn", "role", "text")
+    crowded = turns.groupBy("conv_id").count().where(F.col("count") > section_turns)
+    crowded = broadcast_if_small(materialize(crowded.select("conv_id")))
+    section = F.coalesce(F.floor(F.col("turn") / section_turns), F.lit(_LAST_SECTION))
+    whole = _format_sections(join_on(turns, crowded, ["conv_id"], "anti"), F.lit(0), part_chars)
+    split = _format_sections(join_on(turns, crowded, ["conv_id"], "semi"), section, part_chars)
+    return whole.withColumn("is_split", F.lit(False)).union(split.withColumn("is_split", F.lit(True)))
 
 
 def audit_conversations(formatted: DataFrame) -> DataFrame:
     """Read formatted conversations back, and sum up what a trainer would get from each.
 
     ``turns_sha256`` covers each parsed role and text with a line feed after both. ``loss_chars`` and ``loss_sha256``
-    cover the unescaped text under the loss mask. A conversation's parts must be in one partition, as they are
-    in the result of ``format_conversations``.
+    cover the unescaped text under the loss mask. These digests are sequential, so a split conversation streams through
+    one task here. The parts of any other must be in one partition, as ``format_conversations`` gives them.
     """
-    parts = formatted.select("conv_id", "part", "formatted", "loss_spans").sortWithinPartitions("conv_id", "part")
+    together = formatted.where("NOT is_split").union(formatted.where("is_split").repartition("conv_id"))
+    order = ["conv_id", "section", "part"]
+    parts = together.select(*order, "formatted", "loss_spans").sortWithinPartitions(*order)
     figures = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
     return map_rows(parts, _audit, f"{_id_column(formatted)}, {figures}")
 
 
+def _format_sections(turns: DataFrame, section: Column, part_chars: int) -> DataFrame:
+    """Turns are rendered and checked where they are read, before each section is brought together."""
+    contents = [F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit(""))) for name in ("text", "role")]
+    rendered = annotate(turns, contents, _render_turns, "rendered string, n_escapes long")
+    ordered = (
+        rendered.select("conv_id", section.alias("section"), "rendered", "n_escapes", "turn", "role")
+        .repartition("conv_id", "section")
+        .sortWithinPartitions("conv_id", "section", F.asc_nulls_last("turn"), "role", "rendered")
+        .drop("turn", "role")
+    )
+    columns = f"section long, part long, formatted string, loss_spans {SPANS_TYPE}, n_escapes long"
+    return map_rows(ordered, partial(_assemble, part_chars=part_chars), f"{_id_column(turns)}, {columns}")
+
+
 def _id_column(frame: DataFrame) -> str:
     return f"conv_id {frame.schema['conv_id'].dataType.simpleString()}"
 
@@ -142,18 +162,19 @@ def _render_turns(texts: list[str], roles: list[str]) -> Iterator[tuple[str, int
 
 
 def _assemble(rows: Iterable[tuple], part_chars: int) -> Iterator[tuple]:
-    for conv_id, turns in groupby(rows, itemgetter(0)):
-        for part, chunk in enumerate(chunked(turns, lambda row: len(row[1]), part_chars)):
-            formatted = "".join(map(itemgetter(1), chunk))
+    for (conv_id, section), turns in groupby(rows, itemgetter(0, 1)):
+        for part, chunk in enumerate(chunked(turns, lambda row: len(row[2]), part_chars)):
+            formatted = "".join(map(itemgetter(2), chunk))
             loss_spans = [(turn.start, turn.end) for turn in parse(formatted) if turn.role == TRAINED_ROLE]
-            yield conv_id, part, formatted, loss_spans, sum(map(itemgetter(2), chunk))
+            yield conv_id, section, part, formatted, loss_spans, sum(map(itemgetter(3), chunk))
 
 
 def _audit(rows: Iterable[tuple]) -> Iterator[tuple]:
     for conv_id, parts in groupby(rows, itemgetter(0)):
         turns_digest, loss_digest = hashlib.sha256(), hashlib.sha256()
         n_turns = loss_chars = formatted_chars = 0
-        for expected, (_, part, formatted, loss_spans) in enumerate(parts):
+        numbered = chain.from_iterable(enumerate(section) for _, section in groupby(parts, itemgetter(1)))
+        for expected, (*_, part, formatted, loss_spans) in numbered:
             if part != expected:
                 raise ValueError(f"part {expected} of conversation {conv_id} is missing; partition by conv_id first")
             for turn in parse(formatted):

@@ -5,8 +5,10 @@ import hashlib
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from reeltally.llm import chat
+from reeltally.session import SHUFFLE_PARTITIONS, overridden
 from tests.builders import rows
 from tests.llm.corpus import table
 
@@ -56,5 +58,19 @@ def test_a_long_conversation_goes_on_in_parts_and_reads_back_whole(spark):
     assert rows(audited, "n_turns", "loss_chars", "turns_sha256", "loss_sha256") == [(400, len(trained), *digests)]
 
 
+def test_a_crowded_conversation_is_formatted_by_many_tasks_with_the_same_result(spark):
+    numbers = [*range(-20, 300), 7, 7, None, None]
+    crowd = [(conv_id, n, "assistant", f"{n} </s>", None) for conv_id in (1, None) for n in numbers]
+    turns = table(spark, [*crowd, (2, 0, "user", "hi", None), (2, 900, "assistant", "ho", None)], COLUMNS)
+    with overridden(spark, {SHUFFLE_PARTITIONS: "8", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        split, whole = chat.format_conversations(turns, 100, section_turns=16), chat.format_conversations(turns)
+        placed = rows(split.select("conv_id", "section", "part", "formatted", F.spark_partition_id()))
+    assert len({task for conv_id, *_, task in placed if conv_id == 1}) > 4
+    assert [row[1:3] for row in placed if row[0] == 2] == [(0, 0)]
+    joined = [(conv_id, "".join(row[3] for row in placed if row[0] == conv_id)) for conv_id in (1, 2, None)]
+    assert joined == rows(whole, "conv_id", "formatted")
+    assert rows(chat.audit_conversations(split)) == rows(chat.audit_conversations(whole))
+
+
 def test_no_turns_give_no_conversations(spark):
     assert rows(chat.audit_conversations(chat.format_conversations(table(spark, [], COLUMNS)))) == []
