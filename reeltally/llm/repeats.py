@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from reeltally.llm import spill
 from reeltally.llm.batches import annotate, chunked, map_rows, map_to_columns, unused_name, utf8
 from reeltally.llm.induced_sort import sorted_suffixes, with_previous
+from reeltally.llm.lookups import broadcast_if_small
 from reeltally.llm.spans import SPANS_TYPE, merge_spans, outside
 from reeltally.llm.words import true_runs
 from reeltally.operators.joins import join_on
@@ -38,6 +39,7 @@ from reeltally.sources.workspace import Store, materialize, staging
 _TEXT = ["text_high", "text_low"]
 _PIECE = ["piece_high", "piece_low"]
 
+_EDGE_BYTES = 8
 _PIECE_WINDOWS = 8192
 _SCAN_BYTES = 1 << 16
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -75,6 +77,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, limits: ShardLimits =
         per_text = spans.groupBy(*_TEXT).agg(F.flatten(F.collect_set(F.array("start", "end"))).alias(edges))
         found = materialize(per_text.select(F.struct(*_TEXT).alias(key), edges))
 
+    found = broadcast_if_small(found, _EDGE_BYTES * F.size(edges).cast("long"))
     marked = docs.withColumn(key, F.struct(*identity)).join(found, key, "left")
     touched = F.when(F.col(edges).isNotNull(), data).otherwise(F.lit(b""))
     columns = f"removed_spans {SPANS_TYPE}, kept_bytes binary, kept_text string"

@@ -12,9 +12,12 @@ from hypothesis import strategies as st
 
 from reeltally.llm import repeats, spill
 from reeltally.llm.induced_sort import sorted_suffixes
+from reeltally.llm.lookups import BROADCAST_BYTES_SETTING
 from reeltally.llm.queries import repeated_passages
 from reeltally.llm.repeats import ShardLimits, remove_repeats
+from reeltally.session import overridden
 from tests.builders import rows
+from tests.compare import physical_plan
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, stored, table
 
@@ -79,6 +82,15 @@ def test_removal_equals_brute_force(spark, limits, monkeypatch):
     assert anchor_lengths == ([10] if limits == ShardLimits() else [10, 37, 40])
 
 
+@pytest.mark.parametrize(("allowed_bytes", "is_broadcast"), [(1000, True), (100, False)])
+def test_spans_are_broadcast_only_if_they_measure_small(spark, allowed_bytes, is_broadcast):
+    settings = {BROADCAST_BYTES_SETTING: str(allowed_bytes), "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with overridden(spark, settings):
+        cut = remove_repeats(documents(spark, ["1 twice over 2", "3 twice over 4", "once"]), 8)
+        assert ("BroadcastHashJoin" in physical_plan(cut)) == is_broadcast
+        assert rows(cut, "doc_id", "kept_text") == [(0, "12"), (1, "34"), (2, "once")]
+
+
 def test_odd_rows_and_cuts_through_characters(spark):
     records = [(1, "é-same-ä", 7), (2, "©-same-ö", 8), (3, "twice over", 9), (3, "twice over", 9)]
     records += [(None, "ab", 1), (None, "cd", 2), (4, "abcd", 3), (4, None, 4)]
