@@ -14,6 +14,8 @@ from reeltally.streaming.runner import Run, start_appending, start_updating, tim
 # is therefore set 2,000 years ahead, a whole number of calendar cycles.
 _DAYS_AHEAD = 730_485
 
+_FIELDS = ("timestamp", "user_id", "movie_id", "country", "device", "duration_seconds", "rating", "watchlist_added")
+
 
 def stream_daily_metrics(events: DataFrame, lateness: str | None = None) -> DataFrame:
     """The daily rollup as a streaming aggregate. Its days are windows, so that a watermark can close them."""
@@ -32,7 +34,7 @@ def start_metrics(messages: DataFrame, path: str, run: Run, lateness: str | None
     Every event counts however late it is, unless a ``lateness`` lets Spark forget older days.
     """
     table = metrics_table(messages.sparkSession, path)
-    cells = stream_daily_metrics(table.as_stored(timed_events(messages)), lateness)
+    cells = stream_daily_metrics(table.as_stored(timed_events(messages, _FIELDS)), lateness)
     return start_updating(cells, table, lambda changed, _: table.upsert(changed, CELL_KEY), run)
 
 
@@ -45,6 +47,6 @@ def start_closed_days(
     has one row per movie however many events it had; for a vast catalog, ``files_per_partition`` spreads it.
     """
     table = metrics_table(messages.sparkSession, path)
-    cells = stream_daily_metrics(table.as_stored(timed_events(messages)), lateness)
+    cells = stream_daily_metrics(table.as_stored(timed_events(messages, _FIELDS)), lateness)
     file_number = F.pmod(F.xxhash64("movie_id"), F.lit(files_per_partition))
     return start_appending(cells.repartition(*LAYOUT, file_number), table, run)
