@@ -16,6 +16,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # This is also the smallest split of a scan. Spark's own 4 MiB hold seconds of decoding, while other cores idle.
+    "spark.sql.files.openCostInBytes": str(128 * 1024),
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Every start of a stream copies the session. Without isolation, the copies share their compiled code.
     "spark.sql.artifact.isolation.enabled": "false",

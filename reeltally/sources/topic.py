@@ -26,10 +26,11 @@ DEFAULT_PARTITIONS = 3
 SEND_RETRIES = 3
 SEND_TIMEOUT_MS = 30_000
 
-# Messages cost far more to decode than to read, so segments can be split finely among tasks.
+# Messages cost far more to decode than to read, so segments can be split among tasks after about each MiB of JSON.
 # Payloads and offsets hardly ever repeat, so a dictionary of them would be built only to be given up.
 _SEGMENT_OPTIONS = {
-    "parquet.block.size": str(4 * 1024 * 1024),
+    "parquet.block.row.count.limit": "4096",
+    "parquet.column.statistics.enabled#value": "false",
     "parquet.enable.dictionary#value": "false",
     "parquet.enable.dictionary#message_offset": "false",
 }
@@ -211,7 +212,7 @@ def replay(rows: DataFrame, delivery: Column, path: str) -> Iterator[int]:
     spark = rows.sparkSession
     outbox = files.ScratchFolder(spark, f"{path}/_outbox")
     waiting = f"{outbox.path}/rows"
-    writer = rows.withColumn("delivery", delivery).write.options(**files.write_options(spark, path))
+    writer = rows.withColumn("delivery", delivery).write.options(**_SEGMENT_OPTIONS, **files.write_options(spark, path))
     writer.partitionBy("delivery").parquet(waiting)
     for number in sorted(map(int, files.partition_values(spark, waiting, "delivery"))):
         _add_segment(spark, f"{waiting}/delivery={number}", path)

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from reeltally.functions.codec import decode_events
 from reeltally.plans.events import publish_events
 from reeltally.schema import EVENT, MESSAGE, POSITION
+from reeltally.session import overridden
 from reeltally.sources import tables, workspace
 from reeltally.sources.object_store import object_store_settings
-from reeltally.sources.topic import FolderTopic, KafkaTopic
+from reeltally.sources.topic import FolderTopic, KafkaTopic, replay
 from tests.builders import event, events, rows
 from tests.compare import assert_same_frames
 
@@ -55,6 +56,15 @@ def test_offsets_are_consecutive_when_rows_change_tasks_between_readings(spark,
     assert_same_frames(decode_events(topic.read(spark)).select(EVENT.names), sent)
 
 
+def test_a_segment_written_by_one_task_is_read_by_several(spark, tmp_path):
+    payloads = spark.range(20_000, numPartitions=1).selectExpr("unhex(sha2(string(id), 512)) AS value")
+    topic = FolderTopic(str(tmp_path / "topic"))
+    assert list(replay(payloads, F.lit(0), topic.path)) == [0]
+    with overridden(spark, {"spark.sql.files.minPartitionNum": "4"}):
+        loads = [load for _, load in rows(topic.read(spark).groupBy(F.spark_partition_id()).count())]
+    assert sum(loads) == 20_000 and max(loads) < 10_000
+
+
 def test_kafka_options():
     topic = KafkaTopic("broker.example:9092", "plays")
     assert topic.write_options() == {
