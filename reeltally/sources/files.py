@@ -12,8 +12,13 @@ _LOCAL_OPTIONS = {
 }
 
 
+def _path_class(spark: SparkSession):
+    """By its whole name, the class is found in one call to the JVM instead of one per package."""
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _path_class(spark)(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
@@ -78,7 +83,7 @@ def swap_in(spark: SparkSession, source: str, target: str, depth: int, replaced:
 
     An innermost folder that is in the way is kept in ``replaced``, under a number.
     """
-    store, locate = _locate(spark, target)[0], spark._jvm.org.apache.hadoop.fs.Path
+    store, locate = _locate(spark, target)[0], _path_class(spark)
     numbers = itertools.count()
 
     def rename(old, new) -> None:

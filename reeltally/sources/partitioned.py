@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reeltally.operators.joins import join_on
+from reeltally.operators.skew import is_among
 from reeltally.schema import INSTANT, LONG, TEXT, record
 from reeltally.session import shuffle_width, with_settings
 from reeltally.sources import files, tables
@@ -17,6 +18,7 @@ from reeltally.sources.workspace import cached
 # Rows to be written may carry this column, to say which file of their partition they belong in.
 FILE_NUMBER = "file_number"
 
+_SPREAD_LEVELS = 2
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _FILE = record(path=TEXT, modificationTime=INSTANT, length=LONG, content=T.BinaryType())
 
@@ -135,13 +137,14 @@ class PartitionedTable:
             self.replace(combine(tables.empty(self.spark, self.schema), changes))
             return
         with cached(changes):
-            touched = self.slices_of(changes)
+            touched = self._partitions_of(changes)
             if not touched:
                 return
-            stored = self.read(touched)
-            if len(self.partition_by) > 1 and not shrinks:
-                stored = join_on(stored, changes.select(*self.partition_by).distinct(), self.partition_by, "semi")
-            self.replace(combine(stored, changes), touched if shrinks else ())
+            stored = self.read(touched.values())
+            if not shrinks:
+                # Unlike a join, a filter on the partition columns keeps the scan out of all other folders.
+                stored = stored.where(is_among(self.partition_by, touched))
+            self.replace(combine(stored, changes), touched.values() if shrinks else ())
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], removed: str | None = None) -> None:
         """Replace the stored rows that have the ``keys`` of a change, and insert the other changes.
@@ -156,6 +159,11 @@ class PartitionedTable:
 
         self.merge(changes, combine, shrinks=removed is not None)
 
+    def _partitions_of(self, rows: DataFrame) -> dict[int, str | None]:
+        """The hash of each partition that ``rows`` fall in, with its slice: one entry per folder to be committed."""
+        values = [F.col(name).cast(self.schema[name].dataType) for name in self.partition_by]
+        return dict(rows.select(F.xxhash64(*values), values[0].cast("string")).distinct().collect())
+
     def _folder(self, value: str | None) -> str:
         return f"{self.partition_by[0]}={value or _NULL_FOLDER}"
 
@@ -211,8 +219,9 @@ class PartitionedTable:
         if FILE_NUMBER in rows.columns:
             rows = rows.repartition(shuffle_width(self.spark), *self.partition_by, FILE_NUMBER)
         else:
-            # A small partition goes to one task and one file; a large one is split over many.
-            rows = rows.hint("rebalance", shuffle_width(self.spark), *self.partition_by)
+            # A small partition goes to one task and one file; a large one is split over many. Deeper folders stay with
+            # their siblings, so that their parent is made by one task and committed by one rename.
+            rows = rows.hint("rebalance", shuffle_width(self.spark), *self.partition_by[:_SPREAD_LEVELS])
         # Writing costs per file as well as per byte, so tasks with few bytes must not be merged.
         rows = with_settings(rows.select(self.schema.names), {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
         writer = rows.write.partitionBy(*self.partition_by).options(**options, **files.write_options(self.spark, path))

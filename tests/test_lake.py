@@ -12,6 +12,7 @@ from reeltally.analytics.rollup import daily_metrics
 from reeltally.lake import erasure, ingest, metrics, retention, upserts
 from reeltally.lake.report import write_report
 from reeltally.plans.lake import last_file_metrics, list_metric_partitions
+from reeltally.schema import CELL_KEY
 from reeltally.session import overridden
 from reeltally.sources import files
 from reeltally.sources.partitioned import UnfinishedChange
@@ -161,6 +162,20 @@ def test_an_interrupted_merge_can_be_run_again(spark, tmp_path, monkeypatch):
     assert rows(table.read(), "country", "total_views") == [("", 1), ("", 1), ("US", 1), (None, 5)]
 
 
+def test_a_merge_opens_only_the_partitions_that_change(spark, table):
+    table.append(cells(spark, cell(1, country="DE"), cell(1, country=None), cell(1, device="tv/box"), cell(2)))
+    # Deliberately corrupted, so that opening them would fail the merge.
+    others = data_files(table, "event_date=*/country=DE") | data_files(table, "event_date=2025-06-02")
+    for file in others:
+        file.write_bytes(b"not parquet")
+    changes = [cell(1, country="", movie_id="movie_2"), cell(1, device="tv/box", movie_id="movie_3")]
+    table.upsert(cells(spark, *changes), CELL_KEY)
+    changed = table.read(["2025-06-01"]).where("country IS DISTINCT FROM 'DE'")
+    expected = [("movie_1", "US"), ("movie_1", None), ("movie_2", None), ("movie_3", "US")]
+    assert rows(changed, "movie_id", "country") == expected
+    assert len(others) == 2 and others < data_files(table)
+
+
 def test_an_older_rating_never_overwrites_a_newer_one(spark, tmp_path):
     table = upserts.ratings_table(spark, str(tmp_path / "ratings"))
     for day, rating, expected in [(2, 3, (3, "inserted")), (1, 5, (3, "inserted")), (2, 4, (4, "updated"))]:
