@@ -102,7 +102,8 @@ class _BlockReader(HTMLParser):
         if tag not in _VOID_TAGS:
             parent = self._open[-1]
             block_tag = tag if tag in _BLOCK_TAGS else parent.block_tag
-            self._open.append(_Element(tag, _region(tag, dict(attrs), parent.region), block_tag))
+            in_code = parent.block_tag == "pre" or self._depth["code"] > 0
+            self._open.append(_Element(tag, _region(tag, dict(attrs), parent.region, in_code), block_tag))
             self._depth[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -137,16 +138,24 @@ class _BlockReader(HTMLParser):
             self._depth[self._open.pop().tag] -= 1
 
 
-def _region(tag: str, attrs: dict[str, str | None], outer: Region) -> Region:
-    if outer is Region.UNSEEN or tag in _UNSEEN_TAGS:
+def _is_hidden(attrs: dict[str, str | None]) -> bool:
+    return "hidden" in attrs or bool(_HIDING_STYLE.search(attrs.get("style") or ""))
+
+
+def _region(tag: str, attrs: dict[str, str | None], outer: Region, in_code: bool) -> Region:
+    # Some pages hide their whole body until a script has run.
+    if tag in ("html", "body"):
+        return outer
+    if outer is Region.UNSEEN or tag in _UNSEEN_TAGS or attrs and _is_hidden(attrs):
         return Region.UNSEEN
-    if tag == "main":
+    if tag == "main" or attrs.get("role") == "main":
         return Region.ARTICLE
-    if outer is Region.FRAME or tag in ("html", "body"):
+    # In a listing, names such as "comment" only colour the code.
+    if outer is Region.FRAME or in_code and tag not in _BLOCK_TAGS:
         return outer
     names, words = [], set()
     if attrs:
-        if "hidden" in attrs or attrs.get("aria-hidden") == "true" or _HIDING_STYLE.search(attrs.get("style") or ""):
+        if attrs.get("aria-hidden") == "true":
             return Region.UNSEEN
         # The id of a heading usually spells out its text, which may hold any word.
         keys = ("class", "role") if tag in _HEADING_TAGS else ("class", "id", "role", "itemprop")

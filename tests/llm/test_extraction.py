@@ -75,3 +75,16 @@ def test_the_query_returns_the_whole_article_of_each_page(spark, medium_dir):
     pages = sorted(stored(medium_dir, "pages", "page_id", "url", "html"))
     expected = [(page_id, url, article(page), len(article(page))) for page_id, url, page in pages]
     assert rows(main_texts(spark, medium_dir)) == expected
+
+
+def test_markup_that_only_looks_like_a_frame_or_an_article(spark):
+    story, stale = prose("story", 60), prose("stale", 60)
+    expected = {
+        f'<div class="content-sidebar-wrap"><div role="main"><p>{story}</p></div></div>': story,
+        f"<main hidden><p>{stale}</p></main><main><p>{story}</p></main>": story,
+        f'<body style="display: none"><main aria-hidden="true"><p>{story}</p></main></body>': story,
+        f'<article><p>{story}</p><pre>x=1 <span class="comment"># one</span></pre></article>': f"{story}\nx=1 # one",
+        f'<article><p>{story} <code>x</code> <span class="comments">3 comments</span></p></article>': f"{story} x",
+    }
+    extracted = extract_main_text(table(spark, enumerate(expected), "page_id long, html string"))
+    assert rows(extracted, "page_id", "text") == list(enumerate(expected.values()))
