@@ -141,8 +141,13 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_manifest(read_table(spark, data_dir, "documents"))
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack ``docs``, and list the pieces with a checksum of their ids. The folder defaults to ``$TOKENIZER_DIR``."""
+def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack ``docs``, and give the pieces with their ids. The folder defaults to ``$TOKENIZER_DIR``."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = packing.pack_documents(docs, tokenizer, END_OF_DOCUMENT_ID).withColumn("ids_crc32", F.crc32("ids"))
+    return packing.pack_documents(docs, tokenizer, END_OF_DOCUMENT_ID)
+
+
+def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack ``docs``, and list the pieces with a checksum in place of their ids."""
+    pieces = token_pieces(docs, tokenizer_dir).withColumn("ids_crc32", F.crc32("ids"))
     return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
