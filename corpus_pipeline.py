@@ -3,13 +3,20 @@
 Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns of ``docs``. Null and empty texts are
 rejected by the first stage, and of repeated rows one survives the second. A stage that is run on its own treats
 them as its operator in ``reeltally.llm`` does, and gives an empty result for an empty table.
+
+As a program, it writes each stage's documents and the sequences themselves, and can be started again after a failure.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.llm import decontamination, near_duplicates, quality, repeats
 from reeltally.llm.queries import packing_manifest, read_table
+from reeltally.llm.training_set import write_training_set
+from reeltally.session import build_session
 from reeltally.sources.workspace import materialize, staging
 
 # Fifty-one words of prose hardly ever take fewer bytes, so a repeated passage of over fifty words is cut.
@@ -62,6 +69,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return materialize(docs)
 
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Write a training set, and print how many rows each of its tables has."""
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("--data", required=True, help="the folder with the documents, labels and benchmark tables")
+    parser.add_argument("--output", required=True, help="a new folder, or that of an unfinished run to resume")
+    options = parser.parse_args(arguments)
+    for name, table in write_training_set(build_session(), options.data, options.output, STAGES[:-1]).items():
+        print(f"{name}: {table.count()} rows")
+
+
 def _boxed(docs: DataFrame) -> DataFrame:
     """The columns that an operator reads, beside the whole ``row``, which those that it adds cannot clash with."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
@@ -74,3 +91,7 @@ def _unboxed(boxed: DataFrame, is_edited: Column, text: Column) -> DataFrame:
     if "n_chars" in fields.names:
         edited = edited.withField("n_chars", F.length(text).cast(fields["n_chars"].dataType))
     return boxed.select(F.when(is_edited, edited).otherwise(row).alias("row")).select("row.*")
+
+
+if __name__ == "__main__":
+    main()
