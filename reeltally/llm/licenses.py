@@ -1,9 +1,10 @@
 """Finding the licence of every file: from its own notice, or else from the nearest licence file above it.
 
 Passages are compared with templates by the cosine of sparse TF-IDF vectors, as a join on their terms. It is all
-built-in Spark SQL, and only passages with legal wording are ever shuffled.
+built-in Spark SQL, and only passages whose cosine could reach the threshold are ever shuffled.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,8 +17,7 @@ from reeltally.sources.workspace import materialize
 
 _FILE = ["doc_id", "path"]
 
-# One of these stems, in lower case, marks a line or paragraph as legal wording.
-_LEGAL_STEMS = ("licen", "copyright", "rights reserved", "permission", "distribut", "public domain", "warrant")
+_COSINE_DIGITS = 6
 _LICENSE_FILE = r"(?i)(^|/)(un)?(licen[cs]e|copying|copyright)([-_][^/.]+(\.\d+)*)?(\.(txt|md|rst|lesser|lib))?$"
 _TERM = r"\p{L}+|\d+(?:\.\d+)*"
 _PARAGRAPH_BREAK = r"\n[^\p{L}\d\n]*+\n"
@@ -40,10 +40,12 @@ def scan_licenses(
     text, path = F.lower(F.col("text").cast("string")), F.col("path").cast("string")
     is_license_file = F.coalesce(path.rlike(_LICENSE_FILE), F.lit(False)).alias("is_license_file")
     lowered = files.select("doc_id", path, is_license_file, text.alias("text"))
-    scanned = materialize(lowered.withColumn("passages", _passages()).drop("text"))
+    # The index is as small as the templates, which the caller holds in memory.
+    index = materialize(_template_index(files.sparkSession, templates))
+    scanned = materialize(lowered.withColumn("passages", _passages(index, min_cosine)).drop("text"))
 
     passages = scanned.select(*_FILE, F.explode("passages").alias("passage"))
-    matches = _best_templates(passages.select("passage").distinct(), templates, min_cosine)
+    matches = _best_templates(passages.select("passage").distinct(), index, min_cosine)
     matched = join_on(passages.select(*_FILE, _passage_id()), matches, ["passage_id"])
     own = matched.groupBy(*_FILE).agg(F.min("match").alias("own"))
     judged = materialize(join_on(scanned.drop("passages"), own, _FILE, "left").withColumn("folder", _folder()))
@@ -61,16 +63,57 @@ def scan_licenses(
     )
 
 
-def _is_legal(text: Column) -> Column:
-    return F.greatest(*[text.contains(stem) for stem in _LEGAL_STEMS])
-
-
-def _passages() -> Column:
-    """What may be a notice: each line and each paragraph with legal wording, and the whole of a licence file."""
+def _passages(index: DataFrame, min_cosine: float) -> Column:
+    """What may be a notice: each line and each paragraph that could match, and the whole of a licence file."""
     text = F.col("text")
-    pieces = F.filter(F.concat(F.split(text, "\n"), F.split(text, _PARAGRAPH_BREAK)), _is_legal)
+    pieces = _within_reach(F.array_union(F.split(text, "\n"), F.split(text, _PARAGRAPH_BREAK)), index, min_cosine)
     whole = F.array_compact(F.array(F.when(F.col("is_license_file"), text)))
-    return F.array_union(F.when(_is_legal(text), pieces).otherwise(F.array()), whole)
+    return F.array_union(F.coalesce(pieces, F.array()), whole)
+
+
+def _within_reach(pieces: Column, index: DataFrame, min_cosine: float) -> Column:
+    """The ``pieces`` less those that cannot reach ``min_cosine`` with any template.
+
+    Each cosine is worked out in place, as if no term outside the templates were repeated. That leaves the dot products
+    as they are and can only shorten the piece's vector, so it never gives less than the true cosine.
+    """
+    # Spark searches a map from its start, so the commonest terms go first.
+    entries = sorted(index.collect(), key=lambda entry: (-len(entry.postings), entry.term))
+    numbers = sorted({posting.template for entry in entries for posting in entry.postings})
+    dense = {}
+    for term, idf, postings in entries:
+        products = {posting.template: idf * posting.unit_weight for posting in postings}
+        dense[term] = {"idf": idf, "products": [products.get(number, 0) for number in numbers]}
+    known = F.from_json(F.lit(json.dumps(dense)), "map<string, struct<idf: double, products: array<double>>>")
+
+    def add(sums: Column, term: Column) -> Column:
+        dots = F.zip_with(sums["dots"], term["entry"]["products"], lambda dot, product: dot + term["tf"] * product)
+        square = sums["square"] - 1 + (term["tf"] * term["entry"]["idf"]) ** 2
+        return F.struct(dots.alias("dots"), square.alias("square"))
+
+    def reaches(sums: Column) -> Column:
+        return F.array_max(sums["dots"]) > (min_cosine - 10**-_COSINE_DIGITS) * F.sqrt(sums["square"])
+
+    def could_match(terms: Column) -> Column:
+        def counted(term: Column) -> Column:
+            tf = _tf(F.size(terms) - F.size(F.array_remove(terms, term)))
+            return F.struct(tf.alias("tf"), known[term].alias("entry"))
+
+        # Every distinct term starts with the least weight, 1, which those of the templates then trade for their own.
+        zeros, square = F.array_repeat(F.lit(0.0), len(numbers)), F.size(F.array_distinct(terms)).cast("double")
+        shared = F.transform(F.array_intersect(F.map_keys(known), terms), counted)
+        return F.aggregate(shared, F.struct(zeros.alias("dots"), square.alias("square")), add, reaches)
+
+    # The array of one binds the terms to a variable, so that they are extracted once.
+    return F.filter(pieces, lambda piece: F.exists(F.array(_terms(piece)), could_match))
+
+
+def _tf(count: Column) -> Column:
+    return 1 + F.log(count)
+
+
+def _terms(text: Column | str) -> Column:
+    return F.regexp_extract_all(text, F.lit(_TERM), 0)
 
 
 def _passage_id() -> Column:
@@ -79,8 +122,8 @@ def _passage_id() -> Column:
 
 def _term_frequencies(rows: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
     """The sparse vector of each text: one row per term, with its damped frequency ``tf``."""
-    terms = rows.select(*keys, F.explode(F.regexp_extract_all(text, F.lit(_TERM), 0)).alias("term"))
-    return terms.groupBy(*terms.columns).agg((1 + F.log(F.count("*"))).alias("tf"))
+    terms = rows.select(*keys, F.explode(_terms(text)).alias("term"))
+    return terms.groupBy(*terms.columns).agg(_tf(F.count("*")).alias("tf"))
 
 
 def _template_index(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -101,19 +144,17 @@ def _idf(licenses_with_term: Column, licenses: int) -> Column:
     return 1 + F.log((1 + licenses) / (1 + licenses_with_term))
 
 
-def _best_templates(passages: DataFrame, templates: Mapping[str, Sequence[str]], min_cosine: float) -> DataFrame:
+def _best_templates(passages: DataFrame, index: DataFrame, min_cosine: float) -> DataFrame:
     """Each passage's best ``match``, as a struct that sorts better matches first."""
-    # The index is as small as the templates, which the caller holds in memory.
-    index = F.broadcast(materialize(_template_index(passages.sparkSession, templates)))
     named = passages.select(_passage_id(), "passage")
-    terms = _term_frequencies(named, ["passage_id"], "passage").join(index, "term", "left")
+    terms = _term_frequencies(named, ["passage_id"], "passage").join(F.broadcast(index), "term", "left")
     # A term of no template, such as a name or a year, tells no licences apart, like one that all of them have.
     weighted = terms.withColumn("weight", F.col("tf") * F.coalesce("idf", F.lit(1.0)))
     norms = weighted.groupBy("passage_id").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
     products = weighted.select("passage_id", "weight", F.inline("postings"))
     products = products.groupBy("passage_id", "template", "license")
     dots = products.agg(F.sum(F.col("weight") * F.col("unit_weight")).alias("dot")).join(norms, "passage_id")
-    cosine = F.round(F.col("dot") / F.col("norm"), 6)
+    cosine = F.round(F.col("dot") / F.col("norm"), _COSINE_DIGITS)
     is_fallback = (F.col("license") == FALLBACK_LICENSE).alias("is_fallback")
     match = F.struct(is_fallback, (-cosine).alias("negated_cosine"), "license")
     return dots.where(cosine >= min_cosine).groupBy("passage_id").agg(F.min(match).alias("match"))

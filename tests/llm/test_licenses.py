@@ -1,13 +1,14 @@
 """Licence scans on a small tree. Its files and their holders are made up for the tests."""
 
 import math
+import random
 import re
 from collections import Counter
 
 import pytest
 
 from reeltally.llm import licenses
-from reeltally.llm.license_templates import TEMPLATES
+from reeltally.llm.license_templates import FALLBACK_LICENSE, TEMPLATES
 from reeltally.sources.workspace import materialize
 from tests.builders import rows
 from tests.compare import physical_plan
@@ -68,5 +69,30 @@ def test_cosines_equal_dense_arithmetic(spark):
     assert found == [(name, pytest.approx(cosine, abs=1e-6))]
 
 
+@pytest.mark.parametrize("min_cosine", [0.2, 0.5])
+def test_results_equal_scoring_every_passage(spark, monkeypatch, min_cosine):
+    notices = {
+        "Released under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "CC BY-SA 4.0": "CC-BY-SA-4.0",
+        "CC0 1.0 Universal": "CC0-1.0",
+        "Proprietary and confidential. Unauthorized copying of this file is strictly prohibited.": FALLBACK_LICENSE,
+    }
+    chance, wordings = random.Random(0), [text.split() for texts in TEMPLATES.values() for text in texts]
+    scraps = [" ".join(chance.sample(words, chance.randint(1, len(words)))) for words in wordings * 5]
+    files = [(f"app/{number:03}.py", f"x = y\n# {line}\ny = z") for number, line in enumerate([*notices, *scraps])]
+    files.append(("app/LICENSE", TEMPLATES["MIT"][1]))
+    columns = "path", "license", "origin", "cosine"
+    found = rows(scan(spark, files, min_cosine=min_cosine), *columns)
+    if min_cosine == 0.5:
+        assert [row[1:3] for row in found[:4]] == [(name, "own") for name in notices.values()]
+    monkeypatch.setattr(licenses, "_within_reach", lambda pieces, *_: pieces)
+    assert found == rows(scan(spark, files, min_cosine=min_cosine), *columns)
+
+
+def test_own_templates_need_no_legal_wording(spark):
+    result = scan(spark, [("f", "x\nFrei für alle")], templates={"free": ["frei für alle"]}, min_cosine=1.0)
+    assert rows(result, "license", "cosine") == [("free", 1.0)]
+
+
 def test_no_files_give_no_rows(spark):
     assert rows(scan(spark, [])) == []
