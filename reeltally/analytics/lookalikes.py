@@ -1,85 +1,123 @@
-"""Look-alike viewers, found without comparing all pairs of users.
+"""Look-alike viewers, found exactly without comparing all pairs of users.
 
-Users are filed under *signatures*, subsets of their history, starting with each single movie. Under a signature with
-few users, all are compared. A crowded one is split: each of its users is filed again under a signature twice as large,
-until the crowd has thinned out or the history is used up. That brings together those who share more than the crowded
-signature. Among those who share no more, the shortest histories are the most similar, so the crowd meets just these.
+Each movie lists its viewers by rising length of history, and each of them goes down that list in ever longer passes.
+Two users need only meet under the rarest movie that they share, so there they share at most the *rest* of either
+history: that movie and the more popular ones. This bounds their similarity. A user leaves a list once nobody further
+down can beat their *bar*, the last of their best so far, and skips a partner only if that partner cannot beat it.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.analytics.affinity import viewings
 from reeltally.functions.generators import both_ways
 from reeltally.operators.joins import join_on
-from reeltally.operators.ranking import top_per_group
+from reeltally.operators.ranking import rank_all, top_per_group
 from reeltally.sources.workspace import materialize
 
+_PASS_GROWTH = 8
+_PARTNERS_PER_BLOCK = 256
+_MASK_WORDS = 4
+_WORD_BITS = 64
 
-def similar_viewers(events: DataFrame, n: int = 5, orders: int = 3) -> DataFrame:
-    """Up to ``n`` similar users for each user. The search is approximate; the Jaccard ``similarity`` is exact.
 
-    Signatures grow along so many ``orders`` of the movies. More of them find more and cost more.
-    """
-    seen = viewings(events)
-    lengths = seen.groupBy("user_id").agg(F.count("*").alias("length"))
-    audiences = seen.groupBy("movie_id").agg(F.count("*").alias("audience")).where(F.col("audience") > 1)
-    shareable = materialize(join_on(join_on(seen, audiences, ["movie_id"]), lengths, ["user_id"]))
+def similar_viewers(events: DataFrame, n: int = 5) -> DataFrame:
+    """For each user, the ``n`` others of greatest Jaccard ``similarity`` above 0. Ties go to the first by id."""
+    lists = materialize(_viewer_lists(viewings(events)))
+    seekers = lists.withColumn("bar", F.lit(None).cast("struct<negated_similarity: double, user_id: string>"))
+    done = n + 1
+    best = _best(_scored(_candidates(seekers, lists, 0, done), lists), n)
+    while not (seekers := _still_seeking(seekers, lists, best, n, done)).isEmpty():
+        found = _scored(_candidates(seekers, lists, done, done * _PASS_GROWTH), lists)
+        best, done = _best(best.drop("place").unionByName(found).distinct(), n), done * _PASS_GROWTH
+    return best
 
-    # Shared movies are counted by looking each movie of the shorter history up in the longer one.
-    pairs = _candidates(shareable, n, orders)
-    shared = (
-        join_on(pairs, shareable.select(F.col("user_id").alias("shorter"), "movie_id"), ["shorter"])
-        .join(shareable.select(F.col("user_id").alias("longer"), "movie_id"), ["longer", "movie_id"], "semi")
-        .groupBy(pairs.columns)
-        .count()
-    )
-    users = both_ways(F.col("shorter"), F.col("longer"), ("user_id", "other_user_id"))
-    similarity = F.col("count") / (F.col("both_lengths") - F.col("count"))
-    scored = shared.select(users, similarity.alias("similarity"))
-    best = top_per_group(scored, ["user_id"], n, [F.desc("similarity"), "other_user_id"])
-    return best.select("user_id", "other_user_id", "place", "similarity")
 
+def _viewer_lists(seen: DataFrame) -> DataFrame:
+    """Each ``viewer`` of each movie that has several, at their ``depth`` in its list, counted from 0.
 
-def _trails(seen: DataFrame, orders: int) -> DataFrame:
-    """Each history in several orders, by popularity and then by hashes, with a running XOR of its movies' hashes.
-
-    The signature of any stretch is then the XOR of the values ``before`` it and ``through`` its end.
+    A viewer has the ``length`` of their history, the size of its ``rest``, and a ``mask`` of the rest's hashes.
     """
-    code = F.xxhash64("movie_id")
-    key = F.when(F.col("order") == 0, F.col("audience")).otherwise(F.xxhash64("movie_id", "order"))
-    in_order = Window.partitionBy("user_id", "order").orderBy(key, "movie_id")
-    return (
-        seen.withColumn("order", F.explode(F.sequence(F.lit(0), F.lit(orders - 1))))
-        .withColumns({"end": F.row_number().over(in_order), "through": F.bit_xor(code).over(in_order)})
-        .select("user_id", "length", "order", "end", "through", code.bitwiseXOR(F.col("through")).alias("before"))
+    lengths = seen.groupBy("user_id").agg(F.count("*").alias("length"))
+    ranked = rank_all(join_on(seen, lengths, ["user_id"]), ["movie_id", "length", "user_id"])
+    movies = ranked.groupBy("movie_id").agg(F.count("*").alias("audience"), F.min("place").alias("head"))
+    rest = Window.partitionBy("user_id").orderBy(F.desc("audience"), "movie_id")
+    code = F.pmod(F.xxhash64("movie_id"), F.lit(_MASK_WORDS * _WORD_BITS)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), code % _WORD_BITS)
+    words = [F.when(F.floor(code / _WORD_BITS) == word, bit).otherwise(0) for word in range(_MASK_WORDS)]
+    mask = F.array(*[F.bit_or(word).over(rest) for word in words])
+    viewer = F.struct("user_id", "length", F.row_number().over(rest).alias("rest"), mask.alias("mask"))
+    return join_on(ranked, movies.where(F.col("audience") > 1), ["movie_id"]).select(
+        "user_id", "movie_id", "audience", (F.col("place") - F.col("head")).alias("depth"), viewer.alias("viewer")
     )
 
 
-def _candidates(seen: DataFrame, n: int, orders: int) -> DataFrame:
-    """Distinct pairs of users worth comparing, as the ``shorter`` and the ``longer`` history."""
-    signature = F.col("before").bitwiseXOR(F.col("through"))
-    trails = materialize(_trails(seen, orders))
-    filed = stretches = trails.withColumn("signature", signature)
-    width = 1
-    while not stretches.isEmpty():
-        crowded = stretches.select("signature", "user_id").distinct().groupBy("signature").count()
-        crowded = crowded.where(F.col("count") > n + 1)
-        grown = join_on(stretches, crowded, ["signature"], "semi").withColumn("end", F.col("end") + width)
-        grown = join_on(grown.drop("through"), trails.drop("length", "before"), ["user_id", "order", "end"])
-        stretches, width = materialize(grown.withColumn("signature", signature)), 2 * width
-        filed = filed.unionByName(stretches)
-
-    filed = filed.select(F.struct("length", "user_id").alias("user"), "signature").distinct()
-    shortest = top_per_group(filed, ["signature"], n + 1, ["user.length", F.xxhash64("user", "signature")])
-    shorter, longer = F.least("user", "other"), F.greatest("user", "other")
+def _still_seeking(seekers: DataFrame, lists: DataFrame, best: DataFrame, n: int, depth: int) -> DataFrame:
+    """The seekers, with their new ``bar``, whose list could hold a better partner from ``depth`` on."""
+    bar = _standing(F.col("similarity"), F.col("other_user_id")).alias("bar")
+    bars = best.where(F.col("place") == n).select("user_id", bar)
+    heads = lists.where(F.col("depth") == depth).select("movie_id", F.col("viewer").alias("next"))
+    seekers = join_on(join_on(seekers.drop("bar"), heads, ["movie_id"]), bars, ["user_id"], "left")
+    rest, shortest = F.col("viewer.rest"), F.col("next.length")
+    at_most = rest / (F.col("viewer.length") + F.greatest(shortest, rest) - rest)
+    # Once longer histories can only do worse, a tie must come from one of this length, and those are listed by id.
+    first_id = F.when(shortest >= rest, F.col("next.user_id")).otherwise("")
+    return materialize(seekers.where(_beats_bar(at_most, first_id)).drop("next"))
+
+
+def _candidates(seekers: DataFrame, lists: DataFrame, start: int, end: int) -> DataFrame:
+    """Distinct pairs worth comparing at depths ``start`` to ``end``, as the ``shorter`` and the ``longer`` history."""
+    partners = lists.where(F.col("depth").between(start, end - 1))
+    partners = partners.select("movie_id", _block(F.col("depth")).alias("block"), F.col("viewer").alias("other"))
+    blocks = F.explode(F.sequence(_block(F.lit(start)), _block(F.least("audience", F.lit(end)) - 1)))
+    viewer, other = F.col("viewer"), F.col("other")
+    both_lengths = viewer["length"] + other["length"]
+    shared = F.least(_most_shared(viewer, other), _most_shared(other, viewer))
+    users = [F.struct(user["length"].alias("length"), user["user_id"].alias("user_id")) for user in (viewer, other)]
     return (
-        join_on(filed, shortest.select("signature", F.col("user").alias("other")), ["signature"])
-        .where(F.col("user.user_id") != F.col("other.user_id"))
+        join_on(seekers.withColumn("block", blocks), partners, ["movie_id", "block"])
+        .where((viewer["user_id"] != other["user_id"]) & _beats_bar(shared / (both_lengths - shared), other["user_id"]))
         .select(
-            shorter["user_id"].alias("shorter"),
-            longer["user_id"].alias("longer"),
-            (F.col("user.length") + F.col("other.length")).alias("both_lengths"),
+            F.least(*users)["user_id"].alias("shorter"),
+            F.greatest(*users)["user_id"].alias("longer"),
+            both_lengths.alias("both_lengths"),
         )
         .distinct()
     )
+
+
+def _block(depth: Column) -> Column:
+    return F.floor(depth / _PARTNERS_PER_BLOCK)
+
+
+def _most_shared(one: Column, two: Column) -> Column:
+    """Each bit that only the mask of ``one`` has stands for at least one movie that the rest of ``two`` lacks."""
+    own_bits = (one["mask"][word].bitwiseAND(F.bitwise_not(two["mask"][word])) for word in range(_MASK_WORDS))
+    return one["rest"] - sum(map(F.bit_count, own_bits))
+
+
+def _standing(similarity: Column, user_id: Column) -> Column:
+    """A struct that sorts better partners first."""
+    return F.struct((-similarity).alias("negated_similarity"), user_id.alias("user_id"))
+
+
+def _beats_bar(similarity: Column, user_id: Column) -> Column:
+    return F.col("bar").isNull() | (_standing(similarity, user_id) < F.col("bar"))
+
+
+def _scored(pairs: DataFrame, lists: DataFrame) -> DataFrame:
+    """Both directions of each pair, with its ``similarity`` over the whole histories."""
+    # Shared movies are counted by looking each movie of the shorter history up in the longer one.
+    shared = (
+        join_on(pairs, lists.select(F.col("user_id").alias("shorter"), "movie_id"), ["shorter"])
+        .join(lists.select(F.col("user_id").alias("longer"), "movie_id"), ["longer", "movie_id"], "semi")
+        .groupBy(pairs.columns)
+        .count()
+    )
+    users = both_ways(F.col("shorter"), F.col("longer"), ("user_id", "other_user_id"))
+    return shared.select(users, (F.col("count") / (F.col("both_lengths") - F.col("count"))).alias("similarity"))
+
+
+def _best(scored: DataFrame, n: int) -> DataFrame:
+    best = top_per_group(scored, ["user_id"], n, [F.desc("similarity"), "other_user_id"])
+    return materialize(best.select("user_id", "other_user_id", "place", "similarity"))

@@ -1,6 +1,7 @@
 """Estimates and samples against exact answers."""
 
 import math
+import random
 from collections import defaultdict
 
 import pytest
@@ -8,9 +9,10 @@ from pyspark.sql import functions as F
 
 from reeltally.analytics import sketches
 from reeltally.analytics.audience import user_panel
+from reeltally.analytics.lookalikes import similar_viewers
 from reeltally.plans import affinity, audience
 from reeltally.sources import tables
-from tests.builders import rows
+from tests.builders import event, events, rows
 from tests.compare import connect
 
 PLAYS = "(FROM user_events WHERE action = 'play' AND user_id IS NOT NULL AND movie_id IS NOT NULL)"
@@ -112,6 +114,20 @@ def test_look_alikes_have_true_similarities_and_come_close_to_the_best(spark, da
     assert -sum(score for matches in found.values() for score, _ in matches) >= 0.95 * best
 
 
+def test_look_alikes_equal_brute_force_when_every_movie_is_crowded(spark):
+    chance = random.Random(0)
+    histories = {f"user_{n}": set(chance.sample(range(14), chance.randint(1, 8))) for n in range(200)}
+    histories |= {f"twin_{n}": {0, 1} for n in range(300)} | {"giant": set(range(600)), "loner": {-1}}
+    histories["collector"] = set(range(10, 700))
+    plays = [event(user_id=user, movie_id=f"movie_{movie}") for user, own in histories.items() for movie in own]
+    expected = []
+    for user, own in sorted(histories.items()):
+        scores = [(-len(own & theirs) / len(own | theirs), other) for other, theirs in histories.items()]
+        best = sorted((score, other) for score, other in scores if score and other != user)[:5]
+        expected += [(user, place, other, -score) for place, (score, other) in enumerate(best, 1)]
+    assert rows(similar_viewers(events(spark, *plays)), "user_id", "place", "other_user_id", "similarity") == expected
+
+
 def test_the_panel_holds_whole_histories_of_a_stable_tenth(spark, data_dir, exact):
     everyone = exact("""
         SELECT user_id, count(*), coalesce(sum(duration_seconds), 0) FROM user_events
