@@ -3,14 +3,15 @@
 The passes follow Pomikálek, "Removing Boilerplate and Duplicate Content from Web Corpora" (2011). The first judges
 each block by its link density, length and stop-word density. In the second, blocks that these leave in doubt take
 their label from the nearest decided blocks. Markup weighs in: the frame of a page is never text, and within a marked
-article it is the article's bounds, not the adverts set into it, that count as a block's neighbours.
+article it is the article's bounds, not the adverts set into it, that count as a block's neighbours. That mark only
+speaks for the blocks inside it: unmarked prose beside an article is judged as on any other page.
 """
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, groupby
 
 from pyspark.sql import DataFrame
 
@@ -51,20 +52,15 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 def main_blocks(blocks: Sequence[TextBlock], rules: BlockRules = BlockRules()) -> list[TextBlock]:
     """The blocks that make up the main text."""
-    labelled = [(block, classify(block, rules)) for block in blocks]
+    labelled = _framed_by_main([(block, classify(block, rules)) for block in blocks])
+    labels = _second_pass(labelled, Label.BAD)
     article = [pair for pair in labelled if pair[0].region is Region.ARTICLE]
     # A marked article is trusted, unless it is a mere teaser beside unmarked prose.
     is_teaser = _length(article, *Label) < _length(labelled, Label.GOOD) / 4 and not _length(article, Label.GOOD)
-    labelled, edge = (article, Label.GOOD) if article and not is_teaser else (labelled, Label.BAD)
-
-    labels = [label for _, label in labelled]
-    # Where no block is good beyond doubt, those that come nearest anchor the rest.
-    if Label.GOOD not in labels:
-        labels = [Label.GOOD if label is Label.NEAR_GOOD else label for label in labels]
-    labels = _inherit(labels, Label.NEAR_GOOD, edge, ((True, True) for _ in labelled))
-    leanings = (_leaning(block, edge) for block, _ in labelled)
-    labels = _inherit(labels, Label.SHORT, edge, leanings)
-    return [block for (block, _), label in zip(labelled, labels) if label is Label.GOOD]
+    if not is_teaser:
+        trusted = iter(_second_pass(article, Label.GOOD))
+        labels = [next(trusted) if block.region is Region.ARTICLE else label for block, label in zip(blocks, labels)]
+    return [block for block, label in zip(blocks, labels) if label is Label.GOOD]
 
 
 def classify(block: TextBlock, rules: BlockRules = BlockRules()) -> Label:
@@ -85,6 +81,27 @@ def classify(block: TextBlock, rules: BlockRules = BlockRules()) -> Label:
     return Label.NEAR_GOOD if in_article or density >= rules.low_stop_density else Label.BAD
 
 
+def _framed_by_main(labelled: list[tuple[TextBlock, Label]]) -> list[tuple[TextBlock, Label]]:
+    """A main element declares the rest of its page a frame. It is believed unless either side has more good prose."""
+    inside = _length((pair for pair in labelled if pair[0].in_main), Label.GOOD, Label.NEAR_GOOD, Label.SHORT)
+    sides = (side for in_main, side in groupby(labelled, lambda pair: pair[0].in_main) if not in_main)
+    if not inside or any(_length(side, Label.GOOD) > inside for side in sides):
+        return labelled
+    return [
+        (block, label if block.in_main or block.region is Region.ARTICLE else Label.BAD) for block, label in labelled
+    ]
+
+
+def _second_pass(labelled: Sequence[tuple[TextBlock, Label]], edge: Label) -> list[Label]:
+    """Each block as good or bad, with ``edge`` as the neighbour beyond both ends."""
+    labels = [label for _, label in labelled]
+    # Where no block is good beyond doubt, those that come nearest anchor the rest.
+    if Label.GOOD not in labels:
+        labels = [Label.GOOD if label is Label.NEAR_GOOD else label for label in labels]
+    labels = _inherit(labels, Label.NEAR_GOOD, edge, ((True, True) for _ in labelled))
+    return _inherit(labels, Label.SHORT, edge, (_leaning(block, edge) for block, _ in labelled))
+
+
 def _inherit(labels: list[Label], doubtful: Label, edge: Label, leanings: Iterable[tuple[bool, bool]]) -> list[Label]:
     """Decide the ``doubtful`` blocks by their nearest decided neighbours, with ``edge`` standing in at both ends.
 

@@ -58,12 +58,14 @@ class TextBlock(NamedTuple):
     link_density: float
     region: Region
     is_heading: bool
+    in_main: bool
 
 
 class _Element(NamedTuple):
     tag: str
     region: Region
     block_tag: str
+    in_main: bool
 
 
 def text_blocks(html: str) -> list[TextBlock]:
@@ -81,7 +83,7 @@ class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[TextBlock] = []
-        self._open = [_Element("", Region.UNMARKED, "")]
+        self._open = [_Element("", Region.UNMARKED, "", False)]
         self._depth: Counter[str] = Counter()
         self._parts: list[str] = []
         self._linked: list[str] = []
@@ -103,7 +105,9 @@ class _BlockReader(HTMLParser):
             parent = self._open[-1]
             block_tag = tag if tag in _BLOCK_TAGS else parent.block_tag
             in_code = parent.block_tag == "pre" or self._depth["code"] > 0
-            self._open.append(_Element(tag, _region(tag, dict(attrs), parent.region, in_code), block_tag))
+            named = dict(attrs)
+            in_main = parent.in_main or _is_main(tag, named)
+            self._open.append(_Element(tag, _region(tag, named, parent.region, in_code), block_tag, in_main))
             self._depth[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -128,7 +132,7 @@ class _BlockReader(HTMLParser):
             text = " ".join(words)
             link_density = sum(map(len, self._linked)) / (len(text) - len(words) + 1)
             is_heading = self._holder.block_tag in _HEADING_TAGS
-            self.blocks.append(TextBlock(text, link_density, self._holder.region, is_heading))
+            self.blocks.append(TextBlock(text, link_density, self._holder.region, is_heading, self._holder.in_main))
         self._parts, self._linked = [], []
 
     def _close(self, tag: str) -> None:
@@ -142,13 +146,17 @@ def _is_hidden(attrs: dict[str, str | None]) -> bool:
     return "hidden" in attrs or bool(_HIDING_STYLE.search(attrs.get("style") or ""))
 
 
+def _is_main(tag: str, attrs: dict[str, str | None]) -> bool:
+    return tag == "main" or attrs.get("role") == "main"
+
+
 def _region(tag: str, attrs: dict[str, str | None], outer: Region, in_code: bool) -> Region:
     # Some pages hide their whole body until a script has run.
     if tag in ("html", "body"):
         return outer
     if outer is Region.UNSEEN or tag in _UNSEEN_TAGS or attrs and _is_hidden(attrs):
         return Region.UNSEEN
-    if tag == "main" or attrs.get("role") == "main":
+    if _is_main(tag, attrs):
         return Region.ARTICLE
     # In a listing, names such as "comment" only colour the code.
     if outer is Region.FRAME or in_code and tag not in _BLOCK_TAGS:

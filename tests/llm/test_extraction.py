@@ -41,6 +41,19 @@ def test_the_frame_goes_even_where_it_reads_like_prose():
     assert extracted(page) == ["Title", "Yes", FIRST, "one", "two link three", SECOND]
 
 
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_an_unmarked_story_survives_beside_a_marked_card(tag):
+    story = f"<div><h1>Title</h1><p>{FIRST}<p>Two words<p>{SECOND}</div>"
+    card, lines = f"<{tag}><p>{OTHER}</{tag}>", ["Title", FIRST, "Two words", SECOND]
+    assert extracted(f"{LINKS}{story}{LINKS}{card}") == [*lines, OTHER]
+    assert extracted(f"{card}{story}{LINKS}<div>Stray.</div>") == [OTHER, *lines]
+
+
+def test_one_good_block_survives_beside_a_longer_article():
+    page = f"<article><p>{FIRST}<p>{SECOND}</article>{LINKS}<div>{OTHER}</div>"
+    assert extracted(page) == extracted(f"<main>{page}</main>") == [FIRST, SECOND, OTHER]
+
+
 @pytest.mark.parametrize(
     ("page", "expected"),
     [
