@@ -1,24 +1,31 @@
 """Finding and removing benchmark passages in training documents.
 
-The benchmark becomes a suffix automaton that is broadcast, and the corpus streams past it without a shuffle.
+The benchmark becomes a suffix automaton that is broadcast, and the corpus streams past it without a shuffle. A large
+benchmark becomes several, which tasks build and store in the shared folder. Only hits are kept between their passes.
 """
 
+import pickle
 import string
 from collections.abc import Iterator, Sequence
-from functools import partial
+from dataclasses import dataclass
+from functools import cached_property, partial, reduce
 from itertools import repeat
+from urllib.parse import unquote
 
 import numpy as np
+import pyarrow.parquet as pq
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.llm.automaton import WindowAutomaton
-from reeltally.llm.batches import annotate, utf8
+from reeltally.llm.batches import annotate, map_rows, unused_name, utf8
+from reeltally.llm.lookups import broadcast_if_small
 from reeltally.llm.spans import SPANS_TYPE, Span, merge_spans, outside
 from reeltally.llm.words import split_words, true_runs, word_edges
 from reeltally.operators.ranking import rank_all
-from reeltally.sources.workspace import materialize
+from reeltally.sources import files
+from reeltally.sources.workspace import materialize, new_folder
 
 # Lower-cases A-Z and blanks all other ASCII but letters and digits. Offsets stay as they are.
 _SEPARATORS = bytes(range(0x80)).translate(None, (string.ascii_letters + string.digits).encode())
@@ -26,6 +33,7 @@ _NORMALISED = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS)).lower()
 
 _FINDINGS = f"""n_words long, n_hit long, longest_match long, hit_spans {SPANS_TYPE}, item_ids array<string>,
     contaminated boolean, clean_text string"""
+_CARRIED = ("longest_match", "hit_spans", "item_ids")
 
 
 def decontaminate(
@@ -46,34 +54,82 @@ def decontaminate(
     - ``clean_text``: empty if contaminated, else the text less every run of ``window`` or more hit words.
 
     Null texts have no words, and stay null. Repeated items count once, and one without an id hits but is not listed.
-    A benchmark of more than ``automaton_bytes`` is matched in several passes, with the same result.
+    A benchmark of more than ``automaton_bytes`` is matched in several passes, with the same result. Each of them
+    reads ``docs``, which must then give the same rows every time.
     """
-    nothing = {"longest_match": F.lit(0), "hit_spans": F.array().cast(SPANS_TYPE)}
-    found = docs.withColumns({**nothing, "item_ids": F.array().cast("array<string>")})
-    for number, items in enumerate(_benchmark_parts(benchmark, automaton_bytes)):
-        automaton = WindowAutomaton(((item, text.translate(_NORMALISED).split()) for item, text in items), window)
-        shared = docs.sparkSession.sparkContext.broadcast(automaton)
+    automata, hits = _automata(benchmark, window, automaton_bytes), []
+    digest = F.unhex(F.sha2(utf8("text"), 256))
+    nothing = [F.lit(0), F.array().cast(SPANS_TYPE), F.array().cast("array<string>")]
+
+    def matched(rows: DataFrame, shared: Broadcast | _StoredAutomaton, earlier: list) -> DataFrame:
         match = partial(_match, shared=shared, span_words=window, coverage_percent=coverage_percent)
-        inputs = [utf8("text"), F.col("longest_match"), F.col("hit_spans"), F.col("item_ids")]
-        found = annotate(materialize(found) if number else found, inputs, match, _FINDINGS)
-    return found.withColumn("clean_text", F.coalesce("clean_text", "text"))
+        return annotate(rows, [utf8("text"), *earlier], match, _FINDINGS)
+
+    closing = next(automata)
+    for shared in automata:
+        found = matched(docs.select("text"), shared, nothing).where(F.col("n_hit") > 0)
+        hits.append(materialize(found.select(digest.alias("digest"), *_CARRIED)))
+    holder, earlier = unused_name(docs, "earlier"), nothing
+    if hits:
+        known = _gathered(hits).select(F.struct("digest", *_CARRIED).alias(holder))
+        docs = docs.join(known, digest == F.col(holder)["digest"], "left")
+        earlier = [F.coalesce(F.col(holder)[name], blank) for name, blank in zip(_CARRIED, nothing)]
+    return matched(docs, closing, earlier).drop(holder).withColumn("clean_text", F.coalesce("clean_text", "text"))
+
+
+@dataclass
+class _StoredAutomaton:
+    """Stands in for a broadcast: each task reads the automaton from its file, once."""
+
+    uri: str
+
+    @cached_property
+    def value(self) -> WindowAutomaton:
+        return pickle.loads(pq.read_table(self.uri, columns=["automaton"])[0][0].as_py())
 
 
-def _benchmark_parts(benchmark: DataFrame, part_bytes: int) -> Iterator[list[tuple[str | None, bytes]]]:
-    """The distinct items, in at least one list. No list exceeds ``part_bytes`` by more than one item."""
+def _automata(benchmark: DataFrame, window: int, part_bytes: int) -> Iterator[Broadcast | _StoredAutomaton]:
+    """At least one automaton, each over a part of the distinct items that exceeds ``part_bytes`` by at most one."""
+    spark = benchmark.sparkSession
     items = benchmark.select(F.col("item_id").cast("string"), utf8("text").alias("data")).distinct()
     items = items.withColumn("size", F.length("data") + F.octet_length(utf8("item_id")) + 1)
     total = items.agg(F.sum("size")).first()[0] or 0
-    parts = [items]
-    if total > part_bytes:
-        placed = materialize(rank_all(items, ["item_id", "data"], filled="size"))
-        parts = (placed.where(F.col("filled").between(at + 1, at + part_bytes)) for at in range(0, total, part_bytes))
-    for part in parts:
-        yield [(item, bytes(data)) for item, data in part.select("item_id", "data").collect()]
+    if total <= part_bytes:
+        yield spark.sparkContext.broadcast(_automaton(items.collect(), window))
+        return
+
+    def build(parts: Iterator[tuple]) -> Iterator[tuple]:
+        return ((part, pickle.dumps(_automaton(own, window))) for part, own in parts)
+
+    placed = rank_all(items, ["item_id", "data"], filled="size")
+    placed = placed.withColumn("part", F.floor((F.col("filled") - 1) / part_bytes))
+    parts = placed.repartition(total // part_bytes + 1, "part").groupBy("part")
+    built = map_rows(parts.agg(F.collect_list(F.struct("item_id", "data"))), build, "part long, automaton binary")
+    folder = new_folder(spark, "automata")
+    built.write.partitionBy("part").parquet(folder)
+    for uri in spark.read.parquet(folder).inputFiles():
+        if files.is_local(spark, folder):
+            yield _StoredAutomaton(uri)
+        else:
+            # Python workers cannot open every store that Spark can, so the finished automaton is passed on to them.
+            yield spark.sparkContext.broadcast(pickle.loads(spark.read.parquet(unquote(uri)).first()["automaton"]))
+
+
+def _automaton(items: Sequence, window: int) -> WindowAutomaton:
+    words = ((item["item_id"], bytes(item["data"]).translate(_NORMALISED).split()) for item in items)
+    return WindowAutomaton(words, window)
+
+
+def _gathered(hits: Sequence[DataFrame]) -> DataFrame:
+    """The hits of several passes, in one row per ``digest`` of a text. Ids would not do, as they may repeat."""
+    texts = reduce(DataFrame.union, hits).distinct().groupBy("digest")
+    lists = [F.flatten(F.collect_list(name)).alias(name) for name in ("hit_spans", "item_ids")]
+    gathered = materialize(texts.agg(F.max("longest_match").alias("longest_match"), *lists))
+    return broadcast_if_small(gathered, 2 * F.octet_length(F.to_json(F.struct(*_CARRIED))))
 
 
 def _match(
-    texts: Sequence[bytes], *earlier: list, shared: Broadcast, span_words: int, coverage_percent: int
+    texts: Sequence[bytes], *earlier: list, shared: Broadcast | _StoredAutomaton, span_words: int, coverage_percent: int
 ) -> Iterator[tuple]:
     """Add what this automaton finds to the findings of earlier passes. Only a text that changes is sent back."""
     automaton: WindowAutomaton = shared.value

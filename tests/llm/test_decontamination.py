@@ -7,9 +7,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from reeltally.llm import decontamination
 from reeltally.llm.automaton import WindowAutomaton
 from reeltally.llm.decontamination import decontaminate
 from reeltally.llm.queries import benchmark_overlap
+from reeltally.sources import files
+from reeltally.sources.workspace import materialize
 from tests.builders import rows
 from tests.compare import physical_plan
 from tests.llm import brute_force
@@ -43,6 +46,20 @@ def test_findings_equal_brute_force(spark, automaton_bytes):
     assert found[-3:-1] == [(260, 13, ["10", "9"], True), (261, 13, ["10", "9"], False)]
 
 
+@pytest.mark.parametrize("mounted", [True, False])
+def test_tasks_build_a_large_benchmark_and_passes_store_no_text(spark, monkeypatch, mounted):
+    items = [prose(seed, 30) for seed in range(3)]
+    benchmark = table(spark, enumerate(items), "item_id long, text string")
+    texts = [None, items[0], items[0], f"{prose('long', 2000)} {' '.join(items)}"]
+    docs = table(spark, [(None, text) for text in texts], "doc_id long, text string")
+    expected, kept = sorted(map(repr, decontaminate(docs, benchmark).collect())), set()
+    monkeypatch.setattr(files, "is_local", lambda *_: mounted)
+    monkeypatch.setattr(WindowAutomaton, "__init__", lambda *_: pytest.fail("built outside a task"))
+    monkeypatch.setattr(decontamination, "materialize", lambda frame: kept.update(frame.columns) or materialize(frame))
+    assert sorted(map(repr, decontaminate(docs, benchmark, automaton_bytes=200).collect())) == expected
+    assert kept == {"digest", "longest_match", "hit_spans", "item_ids"}
+
+
 def test_long_spans_are_cut_and_contaminated_texts_emptied(spark):
     benchmark = table(spark, [(1, "Which gâteau is best"), (2, "yes")], "item_id long, text string")
     texts = ["é a b c d (which GâTEAU, is) e yes f", "which gâteau is", "a yes b c", None]
