@@ -10,6 +10,7 @@ from reeltally.functions.measures import total
 from reeltally.functions.predicates import filled
 from reeltally.operators.joins import join_on
 from reeltally.operators.ranking import rank_all, top_per_group
+from reeltally.operators.sizing import fan_out, join_in, shard_rows, tasks_for
 from reeltally.schema import VIEWING_KEY
 from reeltally.sources.workspace import materialize
 
@@ -37,12 +38,10 @@ def recommend_movies(events: DataFrame, n: int = 10, taste_weight: float = 8, fi
     passes, pending, depth = [], histories, max(first_depth, n)
     while not passes or not pending.isEmpty():
         contenders, unsettled = _contenders(pending, paths, chart, n, depth)
-        passes.append(contenders)
+        passes.append(_in_full(contenders, pending, paths.where(F.col("rank") > depth)))
         pending, depth = materialize(join_on(pending, unsettled, ["user_id"], "semi")), depth * _DEEPENING
 
-    leads = join_on(reduce(DataFrame.union, passes), histories, ["user_id"])
-    leads = join_on(leads, paths.select("source", "movie_id", "pull"), ["source", "movie_id"], "left")
-    return _best(leads.groupBy(*VIEWING_KEY).agg(_score()), n).select("user_id", "place", "movie_id", "score")
+    return _best(reduce(DataFrame.union, passes), n).select("user_id", "place", "movie_id", "score")
 
 
 def _paths(steps: DataFrame, taste_weight: float) -> DataFrame:
@@ -58,7 +57,7 @@ def _paths(steps: DataFrame, taste_weight: float) -> DataFrame:
 
 
 def _score() -> Column:
-    return (F.max("popularity") + total("pull") / F.max("length")).alias("score")
+    return (F.col("popularity") + F.col("pull") / F.col("length")).alias("score")
 
 
 def _best(scored: DataFrame, n: int) -> DataFrame:
@@ -74,23 +73,60 @@ def _contenders(
     """
     beyond = paths.where(F.col("rank") == depth + 1).select("source", "pull")
     users = join_on(histories, beyond, ["source"], "left").groupBy("user_id", "length")
-    users = users.agg((total("pull") / F.col("length")).alias("slack"))
-
-    by_taste = join_on(histories, paths.where(F.col("rank") <= depth), ["source"])
-    places = users.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("length") + depth)))
-    played = histories.select("user_id", F.col("source").alias("movie_id"), F.lit(True).alias("played"))
-    scored = materialize(
-        by_taste.unionByName(join_on(places, chart, ["place"]), allowMissingColumns=True)
-        .unionByName(played, allowMissingColumns=True)
-        .groupBy(*VIEWING_KEY)
-        .agg(_score(), F.max("popularity").alias("popularity"), F.count("played").alias("played"))
-        .where(F.col("played") == 0)
-    )
+    users = materialize(users.agg((total("pull") / F.col("length")).alias("slack")))
+    scored = materialize(_leading(histories, users, paths.where(F.col("rank") <= depth), chart, n, depth))
 
     bars = _best(scored, n).where(F.col("place") == n).select("user_id", F.col("score").alias("bar"))
     unmet = chart.select((F.col("place") - depth - 1).alias("length"), F.col("popularity").alias("next_popularity"))
-    users = join_on(users, unmet, ["length"], "left").join(bars, "user_id", "left").fillna(0.0)
+    users = join_on(users, unmet, ["length"], "left").join(bars, "user_id", "left").fillna(0.0).drop("length")
     slack, bar = F.col("slack"), F.col("bar")
     users = materialize(users.withColumn("settled", (slack == 0) | (F.col("next_popularity") + slack < bar)))
     contenders = join_on(scored, users.where("settled"), ["user_id"]).where(F.col("score") + slack >= bar)
-    return contenders.select(*VIEWING_KEY, "popularity"), users.where("NOT settled")
+    return materialize(contenders.select(*VIEWING_KEY, "popularity", "pull", "length")), users.where("NOT settled")
+
+
+def _leading(
+    histories: DataFrame, users: DataFrame, paths: DataFrame, chart: DataFrame, n: int, depth: int
+) -> DataFrame:
+    """Score the unplayed movies that ``paths`` and the chart lead to, and keep those within slack of the best ``n``.
+
+    A user with many leads is split by movie. Each part then has a lower bar than the whole, and so only keeps more.
+    """
+    spark, length = histories.sparkSession, F.col("length")
+    by_taste, count = fan_out(histories, paths.drop("rank"), "source")
+    reach = length + depth
+    others, deepest = users.agg(F.sum(length + reach), F.max(reach)).first()
+    places = users.repartition(tasks_for(spark, others or 0), "user_id")
+    places = places.withColumn("place", F.explode(F.sequence(F.lit(1), reach)))
+    by_chart, _ = fan_out(places, chart.where(F.col("place") <= (deepest or 0)), "place")
+    played = histories.withColumnRenamed("source", "movie_id").withColumn("played", F.lit(True))
+    leads = by_taste.unionByName(by_chart, allowMissingColumns=True).unionByName(played, allowMissingColumns=True)
+
+    part = F.pmod(F.xxhash64("movie_id"), F.ceil(length * depth / shard_rows(spark)))
+    in_order = Window.partitionBy("user_id", "part").orderBy(F.desc("score"))
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    beaten = F.col("score") + F.max("slack").over(whole) < F.nth_value("score", n).over(whole)
+    return (
+        leads.withColumn("part", part)
+        .repartition(tasks_for(spark, count + (others or 0)), "user_id", "part")
+        .groupBy(*VIEWING_KEY, "part")
+        .agg(total("pull"), *[F.max(name).alias(name) for name in ("popularity", "length", "slack", "played")])
+        .where(~filled("played"))
+        .withColumn("score", _score())
+        .withColumn("beaten", beaten)
+        .where("beaten IS NOT TRUE")
+        .select(*VIEWING_KEY, "popularity", "pull", "length", "score")
+    )
+
+
+def _in_full(contenders: DataFrame, histories: DataFrame, unread: DataFrame) -> DataFrame:
+    """The contenders' whole scores, with the pull of the paths that are still ``unread``."""
+    if unread.isEmpty():
+        return contenders.select(*VIEWING_KEY, _score())
+    sources = join_on(histories, unread.select("source").distinct(), ["source"], "semi").select("user_id", "source")
+    leads, count = fan_out(contenders.select(*VIEWING_KEY), sources, "user_id")
+    tasks = tasks_for(contenders.sparkSession, count + unread.count())
+    pulls = join_in(leads, unread.select("source", "movie_id", "pull"), ["source", "movie_id"], tasks, "shuffle_hash")
+    extra = pulls.groupBy(*VIEWING_KEY).agg(total("pull", "extra"))
+    whole = contenders.join(extra, list(VIEWING_KEY), "left").fillna({"extra": 0.0})
+    return whole.withColumn("pull", F.col("pull") + F.col("extra")).select(*VIEWING_KEY, _score())

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from reeltally.functions.clock import midnight
 from reeltally.models import churn, embeddings, forecast, outliers, recommend, segments
 from reeltally.models.ratings import predict_ratings
+from reeltally.operators.sizing import TASK_ROWS_SETTING
 from reeltally.plans import learning
 from reeltally.plans.learning import EVENT_CUTOFF
+from reeltally.session import overridden
 from reeltally.sources import tables
 from tests.builders import at, event, events, june, rows
 from tests.compare import assert_matches_sql, assert_same_frames, connect
@@ -106,6 +108,26 @@ def test_recommendations_equal_scoring_every_movie_by_every_path(spark, two_part
         assert given == pytest.approx(scores[-place]) == score(histories[user], movie)
 
 
+def test_leads_are_scored_in_tasks_of_bounded_size_with_the_same_result(spark, two_partitions, monkeypatch):
+    chance = random.Random(1)
+    histories = {f"u{user}": chance.sample(range(40), 30 if user < 2 else 4) for user in range(60)}
+    plays = [event("play", at(i), user_id=u, movie_id=f"m{m}") for u in histories for i, m in enumerate(histories[u])]
+    expected = recommend.recommend_movies(events(spark, *plays), n=3)
+
+    tasks, leading = [], recommend._leading
+
+    def recorded(*args):
+        scored = leading(*args)
+        tasks.append(scored.rdd.getNumPartitions())
+        return scored
+
+    monkeypatch.setattr(recommend, "_leading", recorded)
+    with overridden(spark, {TASK_ROWS_SETTING: "200"}):
+        found = recommend.recommend_movies(events(spark, *plays), n=3)
+    assert_same_frames(found.drop("movie_id"), expected.drop("movie_id"))
+    assert tasks[0] >= 60 * 40 / 200
+
+
 def test_a_country_seen_only_long_ago_is_still_forecast(spark):
     views = [event("play", at(day)) for day in range(17, 24)] + [event("play", at(-10), country="DE")]
     found = forecast.forecast_daily_views(events(spark, *views), EVENT_CUTOFF)
