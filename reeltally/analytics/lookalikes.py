@@ -1,123 +1,211 @@
 """Look-alike viewers, found exactly without comparing all pairs of users.
 
-Each movie lists its viewers by rising length of history, and each of them goes down that list in ever longer passes.
-Two users need only meet under the rarest movie that they share, so there they share at most the *rest* of either
-history: that movie and the more popular ones. This bounds their similarity. A user leaves a list once nobody further
-down can beat their *bar*, the last of their best so far, and skips a partner only if that partner cannot beat it.
+Each movie lists its viewers by rising length of history, each with the *rest* of that history: this movie and the more
+popular ones. Under the rarest movie that two users share, their rests give their true similarity, and under any other
+they give less. So the best partners in each list, by rests alone, include the true best, and no pair is scored apart.
+
+Lists are cut into tiles of bounded size, whose tasks emit only each viewer's best. Everyone first meets the head of
+each of their lists. That sets their *bar*, the last of their best so far, and they go on only as far as it can be
+beaten. A *giant*, whose history's square exceeds the number of all viewings, is compared by a join instead.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+import sys
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.analytics.affinity import viewings
 from reeltally.functions.generators import both_ways
 from reeltally.operators.joins import join_on
 from reeltally.operators.ranking import rank_all, top_per_group
+from reeltally.operators.sizing import fan_out, tasks_for
 from reeltally.sources.workspace import materialize
 
-_PASS_GROWTH = 8
-_PARTNERS_PER_BLOCK = 256
-_MASK_WORDS = 4
-_WORD_BITS = 64
+# The tasks' functions travel with the job, so that workers need not have the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_PARTNERS_PER_STEP = 256
+_PARTNERS_PER_BLOCK = 4_096
+# A viewer weighs as much as their movies and this many more.
+_ROW_WEIGHT = 8
+_TILE_WEIGHT = 1 << 17
+_BUCKETS_PER_TASK = 16
+_TILE = ["movie", "block", "group"]
 
 
 def similar_viewers(events: DataFrame, n: int = 5) -> DataFrame:
     """For each user, the ``n`` others of greatest Jaccard ``similarity`` above 0. Ties go to the first by id."""
-    lists = materialize(_viewer_lists(viewings(events)))
-    seekers = lists.withColumn("bar", F.lit(None).cast("struct<negated_similarity: double, user_id: string>"))
-    done = n + 1
-    best = _best(_scored(_candidates(seekers, lists, 0, done), lists), n)
-    while not (seekers := _still_seeking(seekers, lists, best, n, done)).isEmpty():
-        found = _scored(_candidates(seekers, lists, done, done * _PASS_GROWTH), lists)
-        best, done = _best(best.drop("place").unionByName(found).distinct(), n), done * _PASS_GROWTH
-    return best
-
-
-def _viewer_lists(seen: DataFrame) -> DataFrame:
-    """Each ``viewer`` of each movie that has several, at their ``depth`` in its list, counted from 0.
-
-    A viewer has the ``length`` of their history, the size of its ``rest``, and a ``mask`` of the rest's hashes.
+    users, seen = _numbered(viewings(events))
+    count = seen.count()
+    longest, tasks = math.isqrt(count), tasks_for(events.sparkSession, n * count)
+    lists = materialize(_viewer_lists(seen.where(F.col("length") <= longest).repartition(tasks, "user")))
+    is_crowded = F.col("audience") > _PARTNERS_PER_STEP
+    crowded = lists.where(is_crowded)
+    blocks = crowded if crowded.isEmpty() else materialize(_in_blocks(crowded, n))
+
+    heads = lists.where(~is_crowded).unionByName(blocks.where(F.col("block") == 0))
+    found = _matches(lists.withColumns({"bar": F.lit(0.0), "bar_user": F.lit(0).cast("long")}), heads, n)
+    if not users.where(F.col("length") > longest).isEmpty():
+        found = found.unionByName(_giant_matches(seen, longest, n))
+    best = _best(found, n, tasks)
+    if not (deeper := blocks.where(F.col("block") > 0)).isEmpty():
+        seekers = materialize(_still_seeking(crowded, deeper, best.where(F.col("place") == n), tasks))
+        sought = join_on(deeper, seekers.select("movie", "block").distinct(), ["movie", "block"], "semi")
+        best = _best(best.drop("place").unionByName(_matches(seekers, sought, n)), n, tasks)
+
+    names = users.select("user", "user_id")
+    named = join_on(join_on(best, names, ["user"]), names.toDF("other", "other_user_id"), ["other"])
+    return named.select("user_id", "other_user_id", "place", "similarity")
+
+
+def _numbered(seen: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The users, numbered by id, and their viewings of movies that have several, numbered from the most popular.
+
+    Each viewing has its user's ``length``, and its movie's ``audience`` and number of ``groups`` of seekers.
     """
     lengths = seen.groupBy("user_id").agg(F.count("*").alias("length"))
-    ranked = rank_all(join_on(seen, lengths, ["user_id"]), ["movie_id", "length", "user_id"])
-    movies = ranked.groupBy("movie_id").agg(F.count("*").alias("audience"), F.min("place").alias("head"))
-    rest = Window.partitionBy("user_id").orderBy(F.desc("audience"), "movie_id")
-    code = F.pmod(F.xxhash64("movie_id"), F.lit(_MASK_WORDS * _WORD_BITS)).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), code % _WORD_BITS)
-    words = [F.when(F.floor(code / _WORD_BITS) == word, bit).otherwise(0) for word in range(_MASK_WORDS)]
-    mask = F.array(*[F.bit_or(word).over(rest) for word in words])
-    viewer = F.struct("user_id", "length", F.row_number().over(rest).alias("rest"), mask.alias("mask"))
-    return join_on(ranked, movies.where(F.col("audience") > 1), ["movie_id"]).select(
-        "user_id", "movie_id", "audience", (F.col("place") - F.col("head")).alias("depth"), viewer.alias("viewer")
-    )
+    users = materialize(rank_all(lengths, ["user_id"]).withColumnRenamed("place", "user"))
+    seen = join_on(seen, users, ["user_id"]).drop("user_id")
+    groups = F.ceil(F.sum(F.col("length") + _ROW_WEIGHT) / _TILE_WEIGHT).alias("groups")
+    movies = seen.groupBy("movie_id").agg(F.count("*").alias("audience"), groups).where(F.col("audience") > 1)
+    movies = rank_all(movies, [F.desc("audience"), "movie_id"]).withColumn("movie", F.col("place").cast("int"))
+    return users, materialize(join_on(seen, movies, ["movie_id"]).drop("movie_id", "place"))
 
 
-def _still_seeking(seekers: DataFrame, lists: DataFrame, best: DataFrame, n: int, depth: int) -> DataFrame:
-    """The seekers, with their new ``bar``, whose list could hold a better partner from ``depth`` on."""
-    bar = _standing(F.col("similarity"), F.col("other_user_id")).alias("bar")
-    bars = best.where(F.col("place") == n).select("user_id", bar)
-    heads = lists.where(F.col("depth") == depth).select("movie_id", F.col("viewer").alias("next"))
-    seekers = join_on(join_on(seekers.drop("bar"), heads, ["movie_id"]), bars, ["user_id"], "left")
-    rest, shortest = F.col("viewer.rest"), F.col("next.length")
-    at_most = rest / (F.col("viewer.length") + F.greatest(shortest, rest) - rest)
-    # Once longer histories can only do worse, a tie must come from one of this length, and those are listed by id.
-    first_id = F.when(shortest >= rest, F.col("next.user_id")).otherwise("")
-    return materialize(seekers.where(_beats_bar(at_most, first_id)).drop("next"))
-
-
-def _candidates(seekers: DataFrame, lists: DataFrame, start: int, end: int) -> DataFrame:
-    """Distinct pairs worth comparing at depths ``start`` to ``end``, as the ``shorter`` and the ``longer`` history."""
-    partners = lists.where(F.col("depth").between(start, end - 1))
-    partners = partners.select("movie_id", _block(F.col("depth")).alias("block"), F.col("viewer").alias("other"))
-    blocks = F.explode(F.sequence(_block(F.lit(start)), _block(F.least("audience", F.lit(end)) - 1)))
-    viewer, other = F.col("viewer"), F.col("other")
-    both_lengths = viewer["length"] + other["length"]
-    shared = F.least(_most_shared(viewer, other), _most_shared(other, viewer))
-    users = [F.struct(user["length"].alias("length"), user["user_id"].alias("user_id")) for user in (viewer, other)]
-    return (
-        join_on(seekers.withColumn("block", blocks), partners, ["movie_id", "block"])
-        .where((viewer["user_id"] != other["user_id"]) & _beats_bar(shared / (both_lengths - shared), other["user_id"]))
-        .select(
-            F.least(*users)["user_id"].alias("shorter"),
-            F.greatest(*users)["user_id"].alias("longer"),
-            both_lengths.alias("both_lengths"),
-        )
-        .distinct()
+def _viewer_lists(seen: DataFrame) -> DataFrame:
+    """Each viewing with the ``rest`` of its user's history, in ``block`` 0 of its movie's list."""
+    history = F.sort_array(F.collect_list(F.struct("movie", "audience", "groups"))).alias("history")
+    histories = seen.groupBy("user", "length").agg(history).withColumn("movies", F.col("history.movie"))
+    return histories.select("user", "length", "movies", F.posexplode("history")).select(
+        "user", "length", "col.*", F.slice("movies", 1, F.col("pos") + 1).alias("rest"), F.lit(0).alias("block")
     )
 
 
-def _block(depth: Column) -> Column:
-    return F.floor(depth / _PARTNERS_PER_BLOCK)
+def _in_blocks(lists: DataFrame, n: int) -> DataFrame:
+    """The partners worth meeting in each list, in blocks of rising length, of which the first is one step long.
 
-
-def _most_shared(one: Column, two: Column) -> Column:
-    """Each bit that only the mask of ``one`` has stands for at least one movie that the rest of ``two`` lacks."""
-    own_bits = (one["mask"][word].bitwiseAND(F.bitwise_not(two["mask"][word])) for word in range(_MASK_WORDS))
-    return one["rest"] - sum(map(F.bit_count, own_bits))
-
-
-def _standing(similarity: Column, user_id: Column) -> Column:
-    """A struct that sorts better partners first."""
-    return F.struct((-similarity).alias("negated_similarity"), user_id.alias("user_id"))
-
-
-def _beats_bar(similarity: Column, user_id: Column) -> Column:
-    return F.col("bar").isNull() | (_standing(similarity, user_id) < F.col("bar"))
-
-
-def _scored(pairs: DataFrame, lists: DataFrame) -> DataFrame:
-    """Both directions of each pair, with its ``similarity`` over the whole histories."""
-    # Shared movies are counted by looking each movie of the shorter history up in the longer one.
+    Of viewers with equal rests, the first ``n`` and one to stand in for the seeker beat all the others.
+    """
+    partners = top_per_group(lists, ["movie", "rest"], n + 1, ["length", "user"]).drop("place")
+    ranked = rank_all(partners, ["movie", "length", "user"])
+    heads = ranked.groupBy("movie").agg(F.min("place").alias("head"))
+    block = F.floor((F.col("place") - F.col("head") - _PARTNERS_PER_STEP) / _PARTNERS_PER_BLOCK) + 1
+    return join_on(ranked, heads, ["movie"]).withColumn("block", block).select(lists.columns)
+
+
+def _still_seeking(lists: DataFrame, blocks: DataFrame, last: DataFrame, tasks: int) -> DataFrame:
+    """Each viewer with their ``bar``, once for every block of their list that could hold a better partner."""
+    bars = last.select("user", F.col("similarity").alias("bar"), F.col("other").alias("bar_user"))
+    heads = blocks.groupBy("movie", "block").agg(F.min("length").alias("shortest"))
+    seekers = lists.drop("block").repartition(tasks, "user").join(bars, "user", "left").fillna(0, ["bar", "bar_user"])
+    rest = F.size("rest")
+    at_most = rest / (F.col("length") + F.greatest("shortest", rest) - rest)
+    # There is at most one head for every few hundred viewings.
+    return seekers.join(F.broadcast(heads), "movie").where(at_most >= F.col("bar")).drop("shortest")
+
+
+def _matches(seekers: DataFrame, partners: DataFrame, n: int) -> DataFrame:
+    """Each seeker's best partners in their block, by the ``similarity`` of their rests, if they beat the bar."""
+    weight = seekers.agg(F.sum(F.size("rest") + _ROW_WEIGHT)).first()[0] or 0
+    tasks = tasks_for(seekers.sparkSession, weight / _ROW_WEIGHT)
+    seeking = seekers.withColumns({"group": F.pmod(F.xxhash64("user"), "groups"), "sought": F.lit(0)})
+    sought = partners.withColumns({"group": F.explode(F.sequence(F.lit(0), F.col("groups") - 1)), "sought": F.lit(1)})
+    tiles = seeking.unionByName(sought, allowMissingColumns=True).drop("audience", "groups").fillna(0)
+    tiles = tiles.withColumn("bucket", F.pmod(F.xxhash64(*_TILE), F.lit(tasks * _BUCKETS_PER_TASK)))
+
+    def compare(bucket: pa.Table) -> pa.Table:
+        nothing = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+        columns = zip(nothing, *_compare_tiles(bucket, n))
+        return pa.table([np.concatenate(parts) for parts in columns], names=["user", "other", "similarity"])
+
+    buckets = tiles.repartition(tasks, "bucket").groupBy("bucket")
+    return buckets.applyInArrow(compare, "user long, other long, similarity double")
+
+
+def _compare_tiles(tiles: pa.Table, n: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Take each tile's seekers down its partners in steps, and yield the matches of every step."""
+    tiles = tiles.sort_by([(name, "ascending") for name in (*_TILE, "sought", "length", "user")])
+    user, length, sought = (tiles[name].to_numpy() for name in ("user", "length", "sought"))
+    bar, bar_user = (tiles[name].to_numpy().copy() for name in ("bar", "bar_user"))
+    rests = tiles["rest"].combine_chunks()
+    offsets, movies = rests.offsets.to_numpy(), rests.values.to_numpy()
+    size = np.diff(offsets)
+
+    def rests_of(viewers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        sizes = size[viewers]
+        shifts = np.repeat(offsets[viewers + 1] - sizes.cumsum(), sizes)
+        return movies[shifts + np.arange(len(shifts))], sizes
+
+    def may_gain(seekers: np.ndarray, shared: np.ndarray, shortest: int) -> np.ndarray:
+        return shared / (length[seekers] + np.maximum(shortest, shared) - shared) >= bar[seekers]
+
+    edges = np.flatnonzero(np.diff([tiles[name].to_numpy() for name in _TILE]).any(0)) + 1
+    for start, end in pairwise([0, *edges, len(tiles)]):
+        first = end - sought[start:end].sum()
+        seekers = np.arange(start, first)
+        for step in range(first, end, _PARTNERS_PER_STEP):
+            seekers = seekers[may_gain(seekers, size[seekers], length[step])]
+            if not len(seekers):
+                break
+            theirs = step + user[step : min(step + _PARTNERS_PER_STEP, end)].argsort()
+            shared = _shared_counts(*rests_of(seekers), *rests_of(theirs))
+            hopeful = may_gain(seekers, shared.max(1), length[step])
+            ours, shared = seekers[hopeful, None], shared[hopeful]
+            similarity = shared / (length[ours] + length[theirs] - shared)
+            similarity[user[ours] == user[theirs]] = -1
+            columns, scores = _greatest(similarity, n)
+            others = user[theirs[columns]]
+            beats = (scores > bar[ours]) | (scores == bar[ours]) & (others < bar_user[ours])
+            yield user[ours[beats.nonzero()[0], 0]], others[beats], scores[beats]
+            full = beats[:, -1]
+            bar[ours[full, 0]], bar_user[ours[full, 0]] = scores[full, -1], others[full, -1]
+
+
+def _shared_counts(ours: np.ndarray, our_sizes: np.ndarray, theirs: np.ndarray, their_sizes: np.ndarray) -> np.ndarray:
+    """How many movies each of our sets shares with each of theirs. The sets are laid end to end, and none is empty."""
+    known, width = np.unique(theirs), len(their_sizes)
+    played = np.zeros((len(known) + 1, width + -width % 8), np.min_scalar_type(int(their_sizes.max())))
+    played[known.searchsorted(theirs), np.arange(width).repeat(their_sizes)] = 1
+    rows = known.searchsorted(ours)
+    rows[known.take(rows, mode="clip") != ours] = len(known)
+    # No count outgrows its type, so several are added at once as one word.
+    sums = np.add.reduceat(played.view(np.uint64)[rows], our_sizes.cumsum() - our_sizes)
+    return np.ascontiguousarray(sums).view(played.dtype)[:, :width]
+
+
+def _greatest(scores: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The columns and values of each row's ``n`` greatest ``scores``, which become -1. Ties go to the first."""
+    rows = np.arange(len(scores))
+    columns, values = np.empty((len(scores), n), np.int64), np.empty((len(scores), n))
+    for place in range(n):
+        columns[:, place] = column = scores.argmax(1)
+        values[:, place] = scores[rows, column]
+        scores[rows, column] = -1
+    return columns, values
+
+
+def _giant_matches(seen: DataFrame, longest: int, n: int) -> DataFrame:
+    """Each user's best ``n`` among the pairs in which a history has more than ``longest`` movies."""
+    seen = seen.select("movie", "user", "length")
+    giants = seen.where(F.col("length") > longest).toDF("movie", "giant", "giant_length")
+    meetings, count = fan_out(seen, giants, "movie")
     shared = (
-        join_on(pairs, lists.select(F.col("user_id").alias("shorter"), "movie_id"), ["shorter"])
-        .join(lists.select(F.col("user_id").alias("longer"), "movie_id"), ["longer", "movie_id"], "semi")
-        .groupBy(pairs.columns)
+        meetings.where((F.col("length") <= longest) | (F.col("user") < F.col("giant")))
+        .repartition(tasks_for(seen.sparkSession, count), "user", "giant")
+        .groupBy("user", "giant", (F.col("length") + F.col("giant_length")).alias("both_lengths"))
         .count()
     )
-    users = both_ways(F.col("shorter"), F.col("longer"), ("user_id", "other_user_id"))
-    return shared.select(users, (F.col("count") / (F.col("both_lengths") - F.col("count"))).alias("similarity"))
+    similarity = (F.col("count") / (F.col("both_lengths") - F.col("count"))).alias("similarity")
+    scored = shared.select(both_ways(F.col("user"), F.col("giant"), ("user", "other")), similarity)
+    return top_per_group(scored, ["user"], n, [F.desc("similarity"), "other"]).drop("place")
 
 
-def _best(scored: DataFrame, n: int) -> DataFrame:
-    best = top_per_group(scored, ["user_id"], n, [F.desc("similarity"), "other_user_id"])
-    return materialize(best.select("user_id", "other_user_id", "place", "similarity"))
+def _best(matches: DataFrame, n: int, tasks: int) -> DataFrame:
+    pairs = matches.repartition(tasks, "user").groupBy("user", "other").agg(F.max("similarity").alias("similarity"))
+    return materialize(top_per_group(pairs, ["user"], n, [F.desc("similarity"), "other"]))

@@ -4,10 +4,11 @@ import math
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reeltally.analytics import sketches
+from reeltally.analytics import lookalikes, sketches
 from reeltally.analytics.audience import user_panel
 from reeltally.analytics.lookalikes import similar_viewers
 from reeltally.plans import affinity, audience
@@ -128,6 +129,26 @@ def test_look_alikes_equal_brute_force_when_every_movie_is_crowded(spark):
     assert rows(similar_viewers(events(spark, *plays)), "user_id", "place", "other_user_id", "similarity") == expected
 
 
+def test_look_alikes_stay_exact_over_many_tiles_of_bounded_size(spark, monkeypatch):
+    for name, size in {"_PARTNERS_PER_STEP": 9, "_PARTNERS_PER_BLOCK": 30, "_TILE_WEIGHT": 1_000}.items():
+        monkeypatch.setattr(lookalikes, name, size)
+    chance, weights = random.Random(1), [1 / rank for rank in range(1, 81)]
+    histories = {f"user_{n}": set(chance.choices(range(80), weights, k=chance.randint(1, 25))) for n in range(400)}
+    plays = [event(user_id=user, movie_id=f"movie_{movie}") for user, own in histories.items() for movie in own]
+    expected = []
+    for user, own in sorted(histories.items()):
+        scores = sorted((-len(own & theirs) / len(own | theirs), other) for other, theirs in histories.items())
+        scores.remove((-1, user))
+        expected += [(user, place, other, -score) for place, (score, other) in enumerate(scores[:5], 1) if score]
+    assert rows(similar_viewers(events(spark, *plays)), "user_id", "place", "other_user_id", "similarity") == expected
+
+
+def test_shared_movies_are_counted_beyond_one_byte():
+    movies, sizes = np.r_[0:700, 400:1_000, 5], np.array([700, 600, 1])
+    shared = lookalikes._shared_counts(movies, sizes, movies, sizes)
+    assert shared.tolist() == [[700, 300, 1], [300, 600, 0], [1, 0, 1]]
+
+
 def test_the_panel_holds_whole_histories_of_a_stable_tenth(spark, data_dir, exact):
     everyone = exact("""
         SELECT user_id, count(*), coalesce(sum(duration_seconds), 0) FROM user_events
