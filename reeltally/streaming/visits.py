@@ -1,8 +1,8 @@
 """Visits: a user's sittings, cut by idle time across all movies.
 
 Spark's session windows are only emitted under a watermark, which drops the late event that joins two. Here each
-batch merges its events' times into the stored visits near them, and the figures of those visits are then
-recounted from a log of the activity. Both steps can be repeated without changing the outcome.
+batch is lined up with the stored visits near it and with a log of the activity, in one shuffle. Visits that it
+reaches are joined up and recounted from that log, which can be repeated without changing the outcome.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,6 +13,7 @@ from reeltally.functions.clock import MINUTE, period_number, shifted, utc_day, u
 from reeltally.functions.measures import total
 from reeltally.functions.predicates import did, filled
 from reeltally.operators.joins import join_on
+from reeltally.operators.sizing import tasks_for
 from reeltally.schema import DATE, INSTANT, LONG, TEXT, record
 from reeltally.sources.partitioned import PartitionedTable
 from reeltally.sources.workspace import cached
@@ -31,7 +32,7 @@ _VISIT = record(
 _ACTIVITY = record(
     user_id=TEXT, played=TEXT, first_seen=INSTANT, event_count=LONG, total_duration=LONG, event_date=DATE, batch_id=LONG
 )
-_SPAN = ("user_id", "started_at", "ended_at")
+_FIGURES = ("event_count", "movies_played", "total_duration")
 
 
 def visits_table(spark: SparkSession, path: str) -> PartitionedTable:
@@ -49,7 +50,7 @@ def start_visits(events: DataFrame, path: str, run: Run, idle_minutes: int = 90)
     def apply(batch: DataFrame, batch_id: int) -> None:
         with cached(_activity(batch, idle)) as activity:
             log.replace(activity.withColumns({"event_date": utc_day("first_seen"), "batch_id": F.lit(batch_id)}))
-            _update_visits(activity, log, table, idle)
+            _update_visits(activity, batch_id, log, table, idle)
 
     played = F.when(did("play"), F.col("movie_id")).alias("played")
     timed = events.where(filled("user_id", "timestamp")).select("user_id", "timestamp", played, "duration_seconds")
@@ -66,30 +67,29 @@ def _activity(events: DataFrame, idle: int) -> DataFrame:
     )
 
 
-def _update_visits(activity: DataFrame, log: PartitionedTable, table: PartitionedTable, idle: int) -> None:
-    """Merge new activity into the visits near it. Even the busiest user brings only one span per period."""
+def _update_visits(
+    activity: DataFrame, batch_id: int, log: PartitionedTable, table: PartitionedTable, idle: int
+) -> None:
+    """Merge new activity into the visits near it. No file is opened but in the slices that hold such a visit."""
     table.recover()
+    new = activity.withColumnsRenamed({"first_seen": "started_at", "last_seen": "ended_at"}).drop("period")
+    if not (days := log.slices_of(new.select(_each_day(margin=idle)))):
+        return
+    is_near = F.exists(F.lit(days).cast("array<date>"), lambda day: day.between(F.col("start_date"), F.col("end_date")))
+    near = table.read([end for end in table.slices() if end >= min(days)]).where(is_near)
+    overnight = join_on(near.where("start_date < end_date"), new.select("user_id").distinct(), ["user_id"], "semi")
+    logged = log.read(days + log.slices_of(overnight.select(_each_day()))).where(F.col("batch_id") != batch_id)
+    # The stored visits cover all logged activity, so it needs no end of its own.
+    logged = logged.withColumnRenamed("first_seen", "started_at").drop("event_date", "batch_id")
     spans = (
-        activity.groupBy("user_id", "period")
-        .agg(F.min("first_seen").alias("started_at"), F.max("last_seen").alias("ended_at"))
-        .select(*_SPAN)
+        new.withColumn("is_new", F.lit(True))
+        .unionByName(logged, allowMissingColumns=True)
+        .unionByName(near.drop("end_date", "start_date"), allowMissingColumns=True)
     )
-    reached = spans.select("user_id", _each_day(margin=idle))
-    near = _touching(table, log.slices_of(reached)).select(*_SPAN, _each_day())
-    near = near.join(reached, ["user_id", "event_date"], "semi")
-    with cached(near.select(*_SPAN).distinct()) as old, cached(_merge(old.union(spans), idle)) as merged:
-        gone = old.subtract(merged).withColumn("gone", F.lit(True))
-        changes = _count(merged, log).withColumn("gone", F.lit(False)).unionByName(gone, allowMissingColumns=True)
-        days = {"end_date": utc_day("ended_at"), "start_date": utc_day("started_at")}
-        table.upsert(changes.withColumns(days), _SPAN, "gone")
-
-
-def _touching(table: PartitionedTable, days: list[str]) -> DataFrame:
-    """The visits that touch one of the days. No file of any other visit is opened."""
-    dates = F.lit(days).cast("array<date>")
-    late_enough = [end for end in table.slices() if any(end >= day for day in days)]
-    touches = F.exists(dates, lambda day: day.between(F.col("start_date"), F.col("end_date")))
-    return table.read(late_enough).where(touches)
+    spans = spans.repartition(tasks_for(table.spark, spans.count()), "user_id")
+    merged = _merge(spans, idle).withColumns({"end_date": utc_day("ended_at"), "start_date": utc_day("started_at")})
+    slices = table.slices_of(near)
+    table.replace(merged.unionByName(table.read(slices).where(~is_near)), slices)
 
 
 def _each_day(margin: int = 0) -> Column:
@@ -98,24 +98,28 @@ def _each_day(margin: int = 0) -> Column:
 
 
 def _merge(spans: DataFrame, idle: int) -> DataFrame:
-    """Join up each user's spans that are at most ``idle`` seconds apart."""
-    in_order = Window.partitionBy("user_id").orderBy("started_at")
+    """Join up each user's spans that are at most ``idle`` seconds apart, and recount the visits with new activity.
+
+    The others stay as stored. Only a stored visit has ``movies_played``; logged activity outside both is passed over.
+    """
+    in_order = Window.partitionBy("user_id").orderBy("started_at", F.desc("ended_at"))
     active_until = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        spans.withColumn("after_break", F.col("started_at") > shifted(active_until, idle))
-        .withColumn("visit", F.count_if("after_break").over(in_order))
-        .groupBy("user_id", "visit")
-        .agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"))
-        .select(*_SPAN)
-    )
+    is_stored = filled("movies_played")
 
+    def logged_sum(name: str) -> Column:
+        return F.sum(F.when(~is_stored, F.col(name)))
 
-def _count(visits: DataFrame, log: PartitionedTable) -> DataFrame:
-    """The figures of each visit, from the logged days that the visits cover."""
-    days = visits.select(*_SPAN, _each_day())
+    recounted = logged_sum("event_count"), F.count_distinct("played"), logged_sum("total_duration")
+    figures = [
+        F.when(F.max("is_new"), figure).otherwise(F.max(F.when(is_stored, F.col(name)))).alias(name)
+        for name, figure in zip(_FIGURES, recounted)
+    ]
+    after_break = F.coalesce(F.col("started_at") > shifted(active_until, idle), F.lit(True))
     return (
-        join_on(log.read(log.slices_of(days)), days, ["user_id", "event_date"])
-        .where(F.col("first_seen").between(F.col("started_at"), F.col("ended_at")))
-        .groupBy(*_SPAN)
-        .agg(total("event_count"), F.count_distinct("played").alias("movies_played"), total("total_duration"))
+        spans.withColumn("after_break", after_break)
+        .withColumn("visit", F.count_if("after_break").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("user_id", "visit")
+        .agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), *figures)
+        .where(filled("ended_at"))
+        .drop("visit")
     )
