@@ -13,10 +13,18 @@ from reeltally.schema import VIEWING_KEY
 from reeltally.sources.workspace import materialize
 
 
-def number_sessions(events: DataFrame) -> DataFrame:
-    """Add ``session_id``: the number of plays of this user and movie at or before the event's time."""
-    opens_session = F.when(did("play"), 1).otherwise(0)
-    return Timelines.of(events, VIEWING_KEY).running(events, "session_id", F.sum, opens_session)
+def number_sessions(events: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Add ``session_id``: the number of plays of this user and movie at or before the event's time.
+
+    ``earlier`` may give, for some users and movies, the number of ``plays`` that came before all of ``events``.
+    """
+    timelines, opens_session = Timelines.of(events, VIEWING_KEY), F.when(did("play"), 1).otherwise(0)
+    if earlier is None:
+        return timelines.running(events, "session_id", F.sum, opens_session)
+    # These rows have no time, so each opens its timeline.
+    rows = events.unionByName(earlier.select(*VIEWING_KEY, F.col("plays").alias("_plays")), allowMissingColumns=True)
+    numbered = timelines.running(rows, "session_id", F.sum, F.coalesce("_plays", opens_session))
+    return numbered.where(~filled("_plays")).drop("_plays")
 
 
 def enrich_events(events: DataFrame) -> DataFrame:

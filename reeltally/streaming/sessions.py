@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reeltally.analytics.sessions import number_sessions
 from reeltally.functions.clock import HOUR, shifted, utc_day, utc_days
+from reeltally.functions.measures import total
 from reeltally.functions.predicates import did, filled
 from reeltally.operators.joins import join_on
 from reeltally.operators.timeline import Timelines
@@ -40,9 +41,12 @@ def start_sessions(
     counted back from that total, so a batch reads only those days, and none before the viewing's earliest new event.
     """
     table = numbered_events_table(messages.sparkSession, path, settle_after)
-    events = timed_events(messages, [*VIEWING_KEY, "action", "timestamp"]).withColumn("event_date", utc_day())
+    # Events and tallies need the same columns up to this shuffle. So they share it, and a message is decoded once.
+    events = timed_events(messages, [*VIEWING_KEY, "action", "timestamp"]).repartition(*POSITION)
+    events = events.withColumn("event_date", utc_day())
     tallies = events.groupBy(*VIEWING_KEY).agg(_plays().alias("plays"), F.collect_set("event_date").alias("days"))
-    both = events.unionByName(tallies, allowMissingColumns=True)
+    # With the events first, their side would keep column aliases that stop Spark from sharing it.
+    both = tallies.unionByName(events, allowMissingColumns=True)
     return start_updating(both, table.base, lambda batch, _: _renumber(batch, table), run)
 
 
@@ -54,20 +58,20 @@ def _renumber(batch: DataFrame, table: CorrectedTable) -> None:
     """Store a batch's events with their numbers, and correct the stored numbers that its plays change."""
     table.base.recover()
     with cached(batch):
-        tally = [F.min("timestamp").alias("since"), F.max("plays").alias("plays"), F.max("days").alias("days")]
-        viewings = materialize(batch.groupBy(*VIEWING_KEY).agg(*tally))
-        needed = F.explode(F.filter("days", lambda day: day >= utc_day("since"))).alias("event_date")
-        stored = table.read(table.base.slices_of(viewings.select(needed)))
-        later = join_on(stored, viewings.select(*VIEWING_KEY, "since"), VIEWING_KEY).where("timestamp >= since")
+        new, tallies = batch.where(filled("timestamp")), batch.where(filled("plays"))
+        viewings = materialize(new.groupBy(*VIEWING_KEY).agg(F.min("timestamp").alias("since")))
+        # A viewing with only one day has it among the new events.
+        longer = join_on(viewings, tallies.where(F.size("days") > 1).select(*VIEWING_KEY, "days"), VIEWING_KEY)
+        needed = F.explode(F.filter("days", lambda day: day >= utc_day("since")))
+        stored = table.read(table.base.slices_of(new.select("event_date").union(longer.select(needed))))
+        later = join_on(stored, viewings, VIEWING_KEY).where("timestamp >= since")
         # A repeated batch meets its own stored rows here, and so has nothing left to write.
-        events = later.unionByName(batch.where(filled("timestamp")), allowMissingColumns=True)
+        events = later.unionByName(new, allowMissingColumns=True)
         fixed = [name for name in _NUMBERED.names if name != "session_id"]
         with cached(events.groupBy(fixed).agg(F.max("session_id").alias("stored_id"))) as events:
-            recent = events.groupBy(*VIEWING_KEY).agg(_plays().alias("recent"))
-            earlier = (F.col("plays") - F.col("recent")).alias("earlier")
-            counts = join_on(viewings, recent, VIEWING_KEY).select(*VIEWING_KEY, earlier)
-            numbered = join_on(number_sessions(events), counts, VIEWING_KEY)
-            numbered = numbered.withColumn("session_id", F.col("session_id") + F.col("earlier"))
+            recent = events.where(did("play")).select(*VIEWING_KEY, F.lit(-1))
+            earlier = tallies.select(*VIEWING_KEY, "plays").union(recent).groupBy(*VIEWING_KEY).agg(total("plays"))
+            numbered = number_sessions(events, earlier.where(F.col("plays") != 0))
             _store(numbered.where(~F.col("session_id").eqNullSafe(F.col("stored_id"))), filled("stored_id"), table)
 
 

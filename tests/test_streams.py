@@ -8,6 +8,8 @@ import pytest
 from reeltally.functions.codec import decode_events
 from reeltally.lake import closing, metrics
 from reeltally.lake.daily_run import daily_run
+from reeltally.operators.skew import BUSY_ROWS_SETTING
+from reeltally.session import overridden
 from reeltally.sources import tables
 from reeltally.sources.topic import FolderTopic
 from reeltally.streaming import delivery, serving, sessions, visits
@@ -154,6 +156,22 @@ def test_a_late_play_renumbers_the_events_after_it(stream):
     ]
 
 
+def test_numbering_reads_each_message_once(spark, tmp_path):
+    topic, run = FolderTopic(str(tmp_path / "topic")), Run(str(tmp_path / "checkpoint"))
+    topic.publish(events(spark, event("play", at(1)), event("stop", at(2)), event("play", at(3))))
+    query = sessions.start_sessions(topic.stream(spark, run.checkpoint), str(tmp_path / "table"), run)
+    query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 3
+
+
+def test_a_busy_viewing_is_numbered_on_from_its_earlier_plays(spark, stream):
+    job = stream(sessions.start_sessions, sessions.numbered_events_table)
+    with overridden(spark, {BUSY_ROWS_SETTING: "5"}):
+        job.feed(*[event("play", at(1, f"{hour:02}:00")) for hour in range(12)])
+        table = job.feed(*[event("play", at(1, f"{hour:02}:30")) for hour in range(6, 24)])
+    assert [number for _, number in rows(table, "timestamp", "session_id")] == list(range(1, 31))
+
+
 def test_a_batch_opens_only_the_days_that_it_can_renumber(stream):
     job = stream(sessions.start_sessions, sessions.numbered_events_table)
     job.feed(*[event("play", at(day)) for day in range(1, 31)], event("seek", at(30), user_id="user_2"))
