@@ -9,6 +9,8 @@ from reeltally.functions.generators import as_rows
 from reeltally.functions.predicates import in_domain
 from reeltally.operators.joins import join_on
 from reeltally.operators.quantiles import nearest_rank, values_at
+from reeltally.operators.sizing import tasks_for
+from reeltally.operators.skew import busy_keys, is_among
 from reeltally.operators.timeline import with_previous
 from reeltally.schema import EVENT, TEXT
 
@@ -16,8 +18,20 @@ OFFSET_BLOCK_BITS = 16
 
 
 def dedupe_events(events: DataFrame) -> DataFrame:
-    """Each distinct event once, with its number of ``copies``. Events have no id, so all fields must match."""
-    return events.groupBy(*EVENT.names).agg(F.count("*").alias("copies"))
+    """Each distinct event once, with its number of ``copies``. Events have no id, so all fields must match.
+
+    Nearly all events are distinct, so counting before the shuffle would only hold each task's whole input in memory.
+    That is done for floods of one event alone; the others are first dealt over tasks of bounded size.
+    """
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*EVENT.names).agg(F.count("*").alias("copies"))
+
+    if events.isStreaming:
+        return counted(events)
+    floods, tasks = busy_keys(events, EVENT.names), tasks_for(events.sparkSession, events.count())
+    is_flood = is_among(EVENT.names, floods) if floods else F.lit(False)
+    return counted(events.where(~is_flood).repartition(tasks, *EVENT.names)).union(counted(events.where(is_flood)))
 
 
 def event_quality_profile(events: DataFrame) -> DataFrame:

@@ -3,13 +3,19 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from reeltally.analytics.dashboard import filter_cells
+from reeltally.analytics.quality import dedupe_events
 from reeltally.lake.metrics import metrics_table, read_newest_day
+from reeltally.operators.sizing import TASK_ROWS_SETTING
+from reeltally.operators.skew import BUSY_ROWS_SETTING
 from reeltally.plans import dashboard, events, playback, trends
+from reeltally.session import overridden
 from reeltally.sources import tables
 from reeltally.streaming.runner import timed_events
-from tests.builders import cell, cells
+from tests import builders
+from tests.builders import cell, cells, rows
 from tests.compare import physical_plan
 
 
@@ -18,6 +24,15 @@ def test_the_core_jobs_shuffle_once(spark, small_dir, query):
     assert physical_plan(query(spark, small_dir)).count("Exchange") == 1
 
 
+def test_copies_are_counted_in_tasks_of_bounded_size_and_a_flood_before_the_shuffle(spark):
+    archive = builders.events(spark, *[builders.event(duration_seconds=n // 2) for n in range(2_000)], *[{}] * 500)
+    with overridden(spark, {TASK_ROWS_SETTING: "100", BUSY_ROWS_SETTING: "100"}):
+        distinct = dedupe_events(archive)
+    assert rows(distinct.groupBy("copies").count()) == [(2, 1_000), (500, 1)]
+    assert max(count for _, count in rows(distinct.groupBy(F.spark_partition_id()).count())) <= 100
+    assert physical_plan(distinct).count("Exchange hashpartitioning") == 2
+
+
 def test_a_report_reads_only_its_columns_and_sums_before_the_shuffle(spark, small_dir):
     plan = physical_plan(dashboard.views_by_country(spark, small_dir))
     assert "ReadSchema: struct<country:string,total_views:bigint>" in plan
