@@ -20,6 +20,11 @@ _FILE = ["doc_id", "path"]
 _COSINE_DIGITS = 6
 _LICENSE_FILE = r"(?i)(^|/)(un)?(licen[cs]e|copying|copyright)([-_][^/.]+(\.\d+)*)?(\.(txt|md|rst|lesser|lib))?$"
 _TERM = r"\p{L}+|\d+(?:\.\d+)*"
+# Away from words of licensing, "mit" is German for "with", unless its capitals set it apart from its neighbours.
+_PLAIN_MIT = (
+    r"(?s)(?:[Mm]it|MIT(?<=\p{Lu}{2}\P{L}{1,4}...)(?=\P{L}{1,4}\p{Lu}{2}))(?!\p{L})(?<!\p{L}...)"
+    r"(?<!(?i:licen[cs]|under ).{0,40})(?!.{0,40}(?i:licen[cs]))"
+)
 _PARAGRAPH_BREAK = r"\n[^\p{L}\d\n]*+\n"
 
 
@@ -37,7 +42,7 @@ def scan_licenses(
     Among several matches the highest cosine wins, and then the first licence by name. A null text has no notice, and a
     null path inherits nothing. Every row comes back once; rows with the same id and path share one result.
     """
-    text, path = F.lower(F.col("text").cast("string")), F.col("path").cast("string")
+    text, path = _lowered(F.col("text").cast("string")), F.col("path").cast("string")
     is_license_file = F.coalesce(path.rlike(_LICENSE_FILE), F.lit(False)).alias("is_license_file")
     lowered = files.select("doc_id", path, is_license_file, text.alias("text"))
     # The index is as small as the templates, which the caller holds in memory.
@@ -63,6 +68,11 @@ def scan_licenses(
     )
 
 
+def _lowered(text: Column) -> Column:
+    """A text in lower case, with the plain word "mit" spelled so that it stays apart from the name."""
+    return F.lower(F.regexp_replace(text, _PLAIN_MIT, "plainmit"))
+
+
 def _passages(index: DataFrame, min_cosine: float) -> Column:
     """What may be a notice: each line and each paragraph that could match, and the whole of a licence file."""
     text = F.col("text")
@@ -130,9 +140,9 @@ def _template_index(spark: SparkSession, templates: Mapping[str, Sequence[str]])
     """Per term: its ``idf`` over the licences, and its weight in the unit vector of each template that has it."""
     texts = [(name, text) for name, wordings in templates.items() for text in wordings]
     texts += [(name, f"SPDX-License-Identifier: {name}") for name in templates]
-    numbered = [(number, name, text.lower()) for number, (name, text) in enumerate(texts)]
+    numbered = [(number, name, text) for number, (name, text) in enumerate(texts)]
     table = literal_table(spark, numbered, "template: int, license: string, text: string")
-    vectors = _term_frequencies(table, ["template", "license"], "text")
+    vectors = _term_frequencies(table.withColumn("text", _lowered(F.col("text"))), ["template", "license"], "text")
     rarity = vectors.groupBy("term").agg(_idf(F.count_distinct("license"), len(templates)).alias("idf"))
     weighted = vectors.join(rarity, "term").withColumn("weight", F.col("tf") * F.col("idf"))
     norms = weighted.groupBy("template").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))

@@ -96,3 +96,9 @@ def test_own_templates_need_no_legal_wording(spark):
 
 def test_no_files_give_no_rows(spark):
     assert rows(scan(spark, [])) == []
+
+
+def test_the_german_word_mit_is_no_notice(spark):
+    texts = ["Mit Milch.", "mit und.", "MIT", "license: mit", "released under the mit license"]
+    found = rows(scan(spark, [(f"app/{number}.txt", text) for number, text in enumerate(texts)]), "path", "license")
+    assert [name for _, name in found] == [None, None, "MIT", "MIT", "MIT"]
