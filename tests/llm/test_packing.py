@@ -1,11 +1,13 @@
 """Packing: the rule against its definition, and every id back out of the sequences."""
 
 import random
+import string
 import zlib
 from collections import Counter, defaultdict
+from unittest.mock import Mock
 
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer, normalizers, pre_tokenizers
 
 from reeltally.llm.packing import Piece, SumOfSquaresPacker, assemble_sequences, pack_documents
 from reeltally.llm.queries import TOKENIZER_FILE, packed_pieces
@@ -31,6 +33,45 @@ def test_remembering_words_never_changes_the_ids(name):
         assert encode([text.encode() for text in texts]) == [pack_ids(ids) for ids in plain_ids(texts, name)]
 
 
+def assert_encodes_like(tokenizer, texts):
+    expected = [pack_ids(encoding.ids) for encoding in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert Encoder(tokenizer.to_str())([text.encode() for text in texts]) == expected
+
+
+def test_a_word_is_encoded_once_whatever_its_case_and_punctuation():
+    tokenizer = Tokenizer.from_file(tokenizer_path(TOKENIZER_FILE))
+    encode = Encoder(tokenizer.to_str())
+    encode([b"( ) , . !"])
+    encode._tokenizer = spy = Mock(wraps=tokenizer)
+    texts = ["zebra Zebra, ZEBRA!", "(zebra) zebra. zebra😀"]
+    assert [encode([text.encode()])[0] for text in texts] == [pack_ids(ids) for ids in plain_ids(texts)]
+    assert [call.args[0] for call in spy.encode.call_args_list] == [["zebra😀"]]
+    assert [call.args[0] for call in spy.model.tokenize.call_args_list] == ["zebra"]
+
+
+def test_plain_words_get_the_ids_of_the_whole_tokenizer():
+    texts = [f"{c} J{c} {c}a .{c}= 1{c}{c} '{c}" for c in map(chr, [*range(0x600), *range(0x1E00, 0x2200)])]
+    parts = [*string.punctuation, *"sStTdDmM'' 07éÉßЖ’«", "re", "VE", "ll", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    texts += ["".join(random.Random(seed).choices(parts, k=12)) for seed in range(3000)]
+    assert_encodes_like(Tokenizer.from_file(tokenizer_path(TOKENIZER_FILE)), texts)
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        lambda tokenizer: setattr(tokenizer, "normalizer", normalizers.Replace("ph", "f")),
+        lambda tokenizer: setattr(tokenizer, "pre_tokenizer", pre_tokenizers.WhitespaceSplit()),
+        lambda tokenizer: tokenizer.add_tokens([AddedToken("oto", normalized=True)]),
+        lambda tokenizer: tokenizer.add_tokens([AddedToken("oto", normalized=False)]),
+    ],
+    ids=["normalizer", "pre-tokenizer", "normalized token", "literal token"],
+)
+def test_a_tokenizer_keeps_its_own_steps_and_added_tokens(change):
+    tokenizer = Tokenizer.from_file(tokenizer_path(TOKENIZER_FILE))
+    change(tokenizer)
+    assert_encodes_like(tokenizer, ["Photos, 42 PHOTOS and a graph."])
+
+
 def test_each_piece_goes_where_the_sum_of_squares_is_least():
     packer, counts, chance = SumOfSquaresPacker(20, max_open=1000), Counter(), random.Random(0)
 
