@@ -1,6 +1,8 @@
 """The daily rollup. One of its rows, a *cell*, sums up one day, movie, country and device."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.clock import utc_day
@@ -10,13 +12,14 @@ from reeltally.functions.predicates import filled
 from reeltally.schema import CELL_KEY
 
 
-def daily_metrics(events: DataFrame, with_weights: bool = False) -> DataFrame:
+def daily_metrics(events: DataFrame, with_weights: bool = False, extra: Sequence[Column] = ()) -> DataFrame:
     """Views, watch time, rating and watchlist adds per UTC day, movie, country and device.
 
-    Null keys form groups of their own. ``with_weights`` adds the columns that weighted ratings need.
+    Null keys form groups of their own. ``with_weights`` adds the columns that weighted ratings need, and
+    ``extra`` any other aggregates of the same events.
     """
     measures = cell_measures() + (rating_weights() if with_weights else [])
-    return events.withColumn("event_date", utc_day()).groupBy(*CELL_KEY).agg(*measures)
+    return events.withColumn("event_date", utc_day()).groupBy(*CELL_KEY).agg(*measures, *extra)
 
 
 def weighted_ratings(events: DataFrame) -> DataFrame:

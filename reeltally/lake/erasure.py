@@ -14,6 +14,7 @@ from reeltally.operators.joins import join_on
 from reeltally.schema import CELL_KEY, DATE, EVENT, RATING, extend
 from reeltally.sources import tables
 from reeltally.sources.partitioned import PartitionedTable
+from reeltally.sources.workspace import materialize
 
 _COUNTS = ("events_erased", "events_left", "ratings_erased", "ratings_left", "cells_removed", "cells_corrected")
 
@@ -59,12 +60,16 @@ def erase_unlisted_users(lake: Lake, accounts: DataFrame, receipt_path: str) ->
     def remaining(table: PartitionedTable, slices: list[str | None]) -> DataFrame:
         return marked(table.read(slices)).where(~F.col("erased"))
 
-    events, ratings = marked(lake.events.read()), marked(lake.ratings.read())
-    losses = tables.save_once(_losses(lake.metrics.as_stored(events), ratings), receipt_path)
-    if days := lake.events.slices_of(events.where("erased")):
-        lake.metrics.replace(daily_metrics(lake.metrics.as_stored(remaining(lake.events, days))), days)
+    cells = materialize(_recounted_cells(lake.metrics.as_stored(marked(lake.events.read()))))
+    losses = materialize(_losses(cells, marked(lake.ratings.read())))
+    # The receipt may be that of an earlier attempt, so only ``losses`` tells what is still to be erased.
+    receipt = tables.save_once(losses, receipt_path)
+    touched = losses.where("events_erased > 0").select("event_date")
+    if days := lake.events.slices_of(touched):
+        lake.metrics.replace(join_on(cells.where("lost < held"), F.broadcast(touched), ["event_date"], "semi"), days)
         lake.events.replace(remaining(lake.events, days), days)
-    if months := lake.ratings.slices_of(ratings.where("erased")):
+    month = F.trunc("event_date", "month").alias("month")
+    if months := lake.ratings.slices_of(losses.where("ratings_erased > 0").select(month)):
         lake.ratings.replace(remaining(lake.ratings, months), months)
 
     parts = [
@@ -73,17 +78,24 @@ def erase_unlisted_users(lake: Lake, accounts: DataFrame, receipt_path: str) ->
         lake.metrics.read().groupBy("event_date").agg(total("total_views"), mean_rating()),
     ]
     for part in parts:
-        losses = losses.unionByName(part, allowMissingColumns=True)
-    return losses.groupBy("event_date").agg(*map(total, _COUNTS), total("total_views"), mean_rating())
+        receipt = receipt.unionByName(part, allowMissingColumns=True)
+    return receipt.groupBy("event_date").agg(*map(total, _COUNTS), total("total_views"), mean_rating())
 
 
 def _per_day(rows: DataFrame, name: str) -> DataFrame:
     return rows.groupBy(utc_day().alias("event_date")).agg(F.count("*").alias(name))
 
 
-def _losses(events: DataFrame, ratings: DataFrame) -> DataFrame:
+def _recounted_cells(events: DataFrame) -> DataFrame:
+    """Every cell with the measures of the events that stay, and with how many events it ``held`` and has ``lost``."""
+    # An erased event keeps only what places it in its cell. The measures pass over nulls.
+    fields = [name for name in EVENT.names if name not in (*CELL_KEY, "timestamp")]
+    blanked = events.withColumns({name: F.when(~F.col("erased"), F.col(name)) for name in fields})
+    return daily_metrics(blanked, extra=[F.count_if("erased").alias("lost"), F.count("*").alias("held")])
+
+
+def _losses(cells: DataFrame, ratings: DataFrame) -> DataFrame:
     lost, held = F.col("lost"), F.col("held")
-    cells = events.groupBy(*CELL_KEY).agg(F.count_if("erased").alias("lost"), F.count("*").alias("held"))
     days = cells.groupBy("event_date").agg(
         total("lost", "events_erased"),
         F.count_if(lost == held).alias("cells_removed"),

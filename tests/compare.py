@@ -1,13 +1,15 @@
-"""Comparing a Spark result with DuckDB's, as multisets of rows."""
+"""Comparing a Spark result with DuckDB's, as multisets of rows, and looking at the work that Spark did for it."""
 
 import io
 import math
-from contextlib import redirect_stdout
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 TABLES = ("user_events", "event_messages", "stored_metrics", "movie_ratings", "user_accounts", "movie_catalog")
 
@@ -65,3 +67,16 @@ def physical_plan(result: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as shown:
         result.explain()
     return shown.getvalue()
+
+
+@contextmanager
+def counted_rows(spark: SparkSession) -> Iterator[Counter]:
+    """Give a counter that holds, once the block has ended, the rows that its stages ``read`` and ``shuffled``."""
+    context, counts = spark.sparkContext._jsc.sc(), Counter()
+    first = context.dagScheduler().nextStageId()
+    yield counts
+    context.listenerBus().waitUntilEmpty()
+    store, none = context.statusStore(), spark._jvm.java.util.ArrayList()
+    newest_first = store.stageList(none, False, False, getattr(store, "stageList$default$4")(), none).iterator()
+    while newest_first.hasNext() and (stage := newest_first.next()).stageId() >= first:
+        counts.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())

@@ -17,7 +17,7 @@ from reeltally.session import overridden
 from reeltally.sources import files
 from reeltally.sources.partitioned import UnfinishedChange
 from tests.builders import at, cell, cells, event, events, june, messages, rows, write_tables
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, counted_rows
 
 pytestmark = pytest.mark.usefixtures("two_partitions")
 
@@ -250,6 +250,45 @@ def test_an_interrupted_erasure_ends_with_no_trace_and_a_whole_receipt(spark, tm
     assert {user for held in everywhere for user in held["user_id"].to_pylist()} == {"user_1", None}
 
 
+def test_an_erasure_finds_and_recounts_its_losses_in_one_pass(spark, tmp_path):
+    lake, accounts = erasure.Lake.at(spark, str(tmp_path)), events(spark, event()).select("user_id")
+    held = events(spark, *[event()] * 999, event(user_id="gone"))
+    lake.load(held, held)
+    with counted_rows(spark) as counts:
+        erasure.erase_unlisted_users(lake, accounts, str(tmp_path / "receipt"))
+    # Each of the two tables is read to count, to stage what remains, and to put that in place.
+    assert counts["read"] // 1000 == 2 * 3
+
+
+def test_an_erasure_leaves_exactly_the_cells_of_the_remaining_events(spark, tmp_path):
+    lake = erasure.Lake.at(spark, str(tmp_path))
+    accounts = events(spark, event(), event(), event(user_id=None)).select("user_id")
+    bare = event(user_id=None, duration_seconds=None, watchlist_added=None, country="")
+    staying = [bare, bare, event("rate", None, movie_id=None, rating=2), event("play", at(2))]
+    gone = {"user_id": "gone", "rating": 5, "watchlist_added": True}
+    going = [event(country=None, **gone), event("rate", None, movie_id=None, **gone), event(device="", **gone)] * 2
+    lake.load(events(spark, *staying, *going), events(spark, *going))
+    receipt = erasure.erase_unlisted_users(lake, accounts, str(tmp_path / "receipt"))
+    assert rows(receipt) == [
+        (june(1), 4, 2, 4, 0, 1, 1, 0, None),
+        (june(2), 0, 1, 0, 0, 0, 0, 1, None),
+        (None, 2, 1, 2, 0, 0, 1, 1, 2.0),
+    ]
+    assert rows(lake.metrics.read()) == rows(daily_metrics(lake.metrics.as_stored(events(spark, *staying))))
+
+
+def test_erasing_again_goes_by_the_tables_and_not_by_the_old_receipt(spark, tmp_path):
+    lake, receipt = erasure.Lake.at(spark, str(tmp_path)), str(tmp_path / "receipt")
+    held = events(spark, event(), event("play", at(2), user_id="gone"), event("play", at(40), user_id="leaving"))
+    lake.load(held, held)
+    erasure.erase_unlisted_users(lake, held.where("user_id != 'gone'"), receipt)
+    written = set(tmp_path.rglob("*.parquet"))
+    erasure.erase_unlisted_users(lake, held.where("user_id != 'gone'"), receipt)
+    assert set(tmp_path.rglob("*.parquet")) == written
+    erasure.erase_unlisted_users(lake, held.where("user_id = 'user_1'"), receipt)
+    assert [table.read().count() for table in lake] == [1, 1, 1]
+
+
 def test_ingesting_again_stores_only_new_messages(spark, tmp_path):
     accepted = ingest.accepted_table(spark, str(tmp_path / "events"))
     quarantine = ingest.quarantine_table(spark, str(tmp_path / "quarantine"))
