@@ -5,6 +5,8 @@ batch is lined up with the stored visits near it and with a log of the activity,
 reaches are joined up and recounted from that log, which can be repeated without changing the outcome.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,6 +17,7 @@ from reeltally.functions.predicates import did, filled
 from reeltally.operators.joins import join_on
 from reeltally.operators.sizing import tasks_for
 from reeltally.schema import DATE, INSTANT, LONG, TEXT, record
+from reeltally.sources import files
 from reeltally.sources.partitioned import PartitionedTable
 from reeltally.sources.workspace import cached
 from reeltally.streaming.runner import Run, start_updating
@@ -76,9 +79,15 @@ def _update_visits(
     if not (days := log.slices_of(new.select(_each_day(margin=idle)))):
         return
     is_near = F.exists(F.lit(days).cast("array<date>"), lambda day: day.between(F.col("start_date"), F.col("end_date")))
-    near = table.read([end for end in table.slices() if end >= min(days)]).where(is_near)
-    overnight = join_on(near.where("start_date < end_date"), new.select("user_id").distinct(), ["user_id"], "semi")
-    logged = log.read(days + log.slices_of(overnight.select(_each_day()))).where(F.col("batch_id") != batch_id)
+    folders = _folders_near(table, days)
+    slices = {end for _, end in folders}
+    stored = table.read(slices)
+    near = stored.where(is_near)
+    other_days = set(log.slices()) - set(days)
+    if any(_touches(folder, other_days) for folder in folders):
+        overnight = join_on(near.where("start_date < end_date"), new.select("user_id").distinct(), ["user_id"], "semi")
+        days = days + log.slices_of(overnight.select(_each_day()))
+    logged = log.read(days).where(F.col("batch_id") != batch_id)
     # The stored visits cover all logged activity, so it needs no end of its own.
     logged = logged.withColumnRenamed("first_seen", "started_at").drop("event_date", "batch_id")
     spans = (
@@ -86,10 +95,27 @@ def _update_visits(
         .unionByName(logged, allowMissingColumns=True)
         .unionByName(near.drop("end_date", "start_date"), allowMissingColumns=True)
     )
-    spans = spans.repartition(tasks_for(table.spark, spans.count()), "user_id")
+    # The log already holds the new activity.
+    spans = spans.repartition(tasks_for(table.spark, log.row_count(days) + table.row_count(slices)), "user_id")
     merged = _merge(spans, idle).withColumns({"end_date": utc_day("ended_at"), "start_date": utc_day("started_at")})
-    slices = table.slices_of(near)
-    table.replace(merged.unionByName(table.read(slices).where(~is_near)), slices)
+    table.replace(merged.unionByName(stored.where(~is_near)), slices)
+
+
+def _folders_near(table: PartitionedTable, days: Collection[str]) -> list[tuple[str, str]]:
+    """The start and end date of each folder whose visits touch one of ``days``."""
+    first_day = min(days)
+    return [
+        (start, end)
+        for end in table.slices()
+        if end >= first_day
+        for start in files.partition_values(table.spark, table.slice_path(end), "start_date")
+        if _touches((start, end), days)
+    ]
+
+
+def _touches(folder: tuple[str, str], days: Collection[str]) -> bool:
+    start, end = folder
+    return any(day in folder or start < day < end for day in days)
 
 
 def _each_day(margin: int = 0) -> Column:

@@ -1,10 +1,12 @@
 """What a batch of the visits stream costs, and what it leaves alone."""
 
+import datetime as dt
+
 from reeltally.functions.codec import decode_events
 from reeltally.sources.partitioned import PartitionedTable
 from reeltally.streaming import visits
-from tests.builders import at, event, rows
-from tests.compare import physical_plan
+from tests.builders import at, event, events, rows
+from tests.compare import counted_rows, physical_plan
 from tests.test_streams import Stream
 
 
@@ -32,3 +34,31 @@ def test_visits_are_recounted_without_a_join_and_others_stay_whole(spark, two_pa
     ]
     assert plans and not any("Join" in plan for plan in plans)
     assert rows(job.feed(event("stop", at(1, "13:00"), user_id="a")), "event_count") == [(2,), (4,), (5,)]
+
+
+def test_a_batch_reads_its_history_once_and_is_sized_by_it(spark, two_partitions, tmp_path, monkeypatch):
+    job = Stream(spark, tmp_path, start, visits.visits_table)
+    job.feed(*[event(user_id=f"user_{number}") for number in range(1000)], event("play", at(5)))
+    job.topic.publish(events(spark, event("stop")))
+
+    sizes, tasks_for = [], visits.tasks_for
+
+    def recorded(session, count):
+        sizes.append(count)
+        return tasks_for(session, count)
+
+    monkeypatch.setattr(visits, "tasks_for", recorded)
+    with counted_rows(spark) as counts:
+        job.feed()
+    # The day has a thousand stored visits and as many rows of logged activity.
+    assert counts["read"] // 1000 == 2
+    assert sizes == [2001]
+
+
+def test_a_visit_of_several_days_is_recounted_whole_with_its_odd_rows(spark, two_partitions, tmp_path):
+    job = Stream(spark, tmp_path, start, visits.visits_table)
+    hours = [at(1, "23:00") + dt.timedelta(hours=hour) for hour in range(27)]
+    job.feed(*[event("play", time, user_id="", movie_id=f"movie_{time.day}") for time in hours])
+    job.feed(event(user_id=None), event("play", None, user_id=""))
+    job.feed(*[event("play", at(2), user_id="", movie_id=None, duration_seconds=None)] * 2)
+    assert rows(job.repeat_last_batch().drop("end_date", "start_date")) == [("", hours[0], hours[-1], 29, 3, 27 * 60)]
