stream_sessions: sum up a batch's viewings in one pass

Symptom: Every batch was scanned five times, and joined to itself only to list the stored days that it has to open.
Evidence: On 900,000 messages in three batches, finding the viewings, their days and their earlier plays took 21 stages and 336 tasks, which read 255 MB of cached rows.
Fix: One aggregate gives each viewing's earliest new event, plays and days. The later steps read that, so the batch is scanned twice and the join is gone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1620 -> 1359 s, shuffle 2.32 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 7.34 -> 4.95 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 4467 -> 4212 s, shuffle 13.79 -> 13.72 GB, spill 0.00 -> 0.00 GB, read 49.32 -> 33.37 GB, longest task 47 -> 31 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1551 -> 1296 s, shuffle 2.32 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 7.34 -> 4.95 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -54,23 +54,26 @@ def _plays() -> Column:
     return F.count_if(did("play"))
 
 
+def _viewings(batch: DataFrame) -> DataFrame:
+    """Each viewing's one tally, which already counts the batch, with the time of its earliest new event."""
+    tally = [F.first(name, ignorenulls=True).alias(name) for name in ("plays", "days")]
+    return batch.groupBy(*VIEWING_KEY).agg(F.min("timestamp").alias("since"), *tally)
+
+
 def _renumber(batch: DataFrame, table: CorrectedTable) -> None:
     """Store a batch's events with their numbers, and correct the stored numbers that its plays change."""
     table.base.recover()
     with cached(batch):
-        new, tallies = batch.where(filled("timestamp")), batch.where(filled("plays"))
-        viewings = materialize(new.groupBy(*VIEWING_KEY).agg(F.min("timestamp").alias("since")))
-        # A viewing with only one day has it among the new events.
-        longer = join_on(viewings, tallies.where(F.size("days") > 1).select(*VIEWING_KEY, "days"), VIEWING_KEY)
-        needed = F.explode(F.filter("days", lambda day: day >= utc_day("since")))
-        stored = table.read(table.base.slices_of(new.select("event_date").union(longer.select(needed))))
-        later = join_on(stored, viewings, VIEWING_KEY).where("timestamp >= since")
+        new, viewings = batch.where(filled("timestamp")), materialize(_viewings(batch))
+        needed = F.explode(F.filter("days", lambda day: day >= utc_day("since"))).alias("event_date")
+        stored = table.read(table.base.slices_of(viewings.select(needed)))
+        later = join_on(stored, viewings.select(*VIEWING_KEY, "since"), VIEWING_KEY).where("timestamp >= since")
         # A repeated batch meets its own stored rows here, and so has nothing left to write.
         events = later.unionByName(new, allowMissingColumns=True)
         fixed = [name for name in _NUMBERED.names if name != "session_id"]
         with cached(events.groupBy(fixed).agg(F.max("session_id").alias("stored_id"))) as events:
             recent = events.where(did("play")).select(*VIEWING_KEY, F.lit(-1))
-            earlier = tallies.select(*VIEWING_KEY, "plays").union(recent).groupBy(*VIEWING_KEY).agg(total("plays"))
+            earlier = viewings.select(*VIEWING_KEY, "plays").union(recent).groupBy(*VIEWING_KEY).agg(total("plays"))
             numbered = number_sessions(events, earlier.where(F.col("plays") != 0))
             _store(numbered.where(~F.col("session_id").eqNullSafe(F.col("stored_id"))), filled("stored_id"), table)
 

@@ -16,7 +16,7 @@ from reeltally.streaming import delivery, serving, sessions, visits
 from reeltally.streaming.metrics import start_closed_days, start_metrics
 from reeltally.streaming.runner import Run
 from tests.builders import at, cell, cells, event, events, june, rows
-from tests.compare import assert_same_frames, physical_plan
+from tests.compare import assert_same_frames, counted_rows, physical_plan
 
 pytestmark = pytest.mark.usefixtures("two_partitions")
 
@@ -164,6 +164,31 @@ def test_numbering_reads_each_message_once(spark, tmp_path):
     assert physical_plan(query).count("FileScan") == 1
 
 
+def test_numbering_goes_over_a_batch_only_for_its_viewings_and_its_events(spark, stream):
+    job = stream(sessions.start_sessions, sessions.numbered_events_table)
+    job.topic.publish(events(spark, *[event()] * 1000))
+    # Cached rows are counted as read by the block.
+    with overridden(spark, {"spark.sql.inMemoryColumnarStorage.batchSize": "1"}), counted_rows(spark) as counts:
+        job.feed()
+    topic, batch, merged_events = 1, 2, 3
+    assert counts["read"] // 1000 == topic + batch + merged_events
+
+
+def test_null_ids_and_retries_are_renumbered_across_days(stream):
+    job = stream(sessions.start_sessions, sessions.numbered_events_table)
+    unknown = {"user_id": None, "movie_id": None}
+    job.feed(event("seek", at(1), **unknown), event(None, at(3), **unknown), event("stop", at(3), user_id=""))
+    job.feed(event("play", None, **unknown))
+    job.feed(*[event("play", at(2), **unknown)] * 2)
+    assert rows(job.repeat_last_batch(), "user_id", "event_date", "session_id") == [
+        ("", june(3), 0),
+        (None, june(1), 0),
+        (None, june(2), 2),
+        (None, june(2), 2),
+        (None, june(3), 2),
+    ]
+
+
 def test_a_busy_viewing_is_numbered_on_from_its_earlier_plays(spark, stream):
     job = stream(sessions.start_sessions, sessions.numbered_events_table)
     with overridden(spark, {BUSY_ROWS_SETTING: "5"}):
