@@ -289,6 +289,16 @@ def test_erasing_again_goes_by_the_tables_and_not_by_the_old_receipt(spark, tmp_
     assert [table.read().count() for table in lake] == [1, 1, 1]
 
 
+def test_staged_rows_overwrite_their_partitions_without_a_second_shuffle(spark, tmp_path):
+    lake = erasure.Lake.at(spark, str(tmp_path))
+    lake.load(events(spark, *[event("play", time) for time in (at(1), at(2), at(3), None)] * 25), events(spark))
+    before = rows(lake.events.read())
+    with counted_rows(spark) as counts:
+        lake.events.replace(lake.events.read())
+    assert counts["shuffled"] == 100
+    assert rows(lake.events.read()) == before and len(data_files(lake.events)) == 4
+
+
 def test_ingesting_again_stores_only_new_messages(spark, tmp_path):
     accepted = ingest.accepted_table(spark, str(tmp_path / "events"))
     quarantine = ingest.quarantine_table(spark, str(tmp_path / "quarantine"))
